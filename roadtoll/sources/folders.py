@@ -1,0 +1,81 @@
+"""Looking into folders on any file system that Spark can reach, and finding room to work in."""
+
+import tempfile
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+from roadtoll.errors import RoadtollError
+from roadtoll.session import is_local
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def child(folder: str, *names: str) -> str:
+    """The path of something inside a folder."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder ran to its end."""
+    return exists(spark, child(folder, SUCCESS_MARKER))
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
+    file_system, location = _locate(spark, child(folder, pattern))
+    return file_system.globStatus(location) or []
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder that fit a glob pattern."""
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of paths under a folder that fit a glob pattern."""
+    return len(_matches(spark, folder, pattern))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results, which every executor must be able to reach.
+
+    It is the one that the session names. Only a local session that names none falls back to a
+    temporary folder, because there the one machine is the whole cluster.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not is_local(spark):
+            raise RoadtollError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="roadtoll-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a folder of its own in the shared one. It is removed when the application ends."""
+    folder = child(shared_folder(spark), f"roadtoll-{purpose}-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder

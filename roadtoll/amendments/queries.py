@@ -25,10 +25,5 @@ def crash_updates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly totals, bring them up to date after the notices, and show what moved."""
-    register = _new_register(spark, data_dir)
     totals = MonthlyTotals(spark, folders.new_work_folder(spark, "totals"))
-    totals.refresh(register)
-    before = register.version()
-    register.merge(read_raw(spark, data_dir, "crash_updates"))
-    totals.refresh(register)
-    return totals.changes_since(before)
+    return totals.apply(_new_register(spark, data_dir), read_raw(spark, data_dir, "crash_updates"))

@@ -58,8 +58,10 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in names})
 
 
-def sentinel_to_null(frame: DataFrame, sentinel: int, *, strings: bool = False) -> DataFrame:
-    """Null in place of NaN and of a missing-value code, in every numeric column.
+def sentinel_to_null(
+    frame: DataFrame, sentinel: int, *, strings: bool = False, skip: Collection[str] = ()
+) -> DataFrame:
+    """Null in place of NaN and of a missing-value code, in every numeric column but ``skip``.
 
     With ``strings``, text that is exactly the code becomes null too.
     """
@@ -70,6 +72,7 @@ def sentinel_to_null(frame: DataFrame, sentinel: int, *, strings: bool = False)
         {
             name: F.expr(f"if({quoted(name)} = {code}, NULL, {quoted(name)})")
             for name, code in codes.items()
+            if name not in skip
         }
     )
 

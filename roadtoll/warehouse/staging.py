@@ -14,9 +14,12 @@ from roadtoll.operators.unions import union_labelled
 
 
 def decode(rows: DataFrame) -> DataFrame:
-    """Raw rows with the year as a number, and null for the missing-value code in numbers."""
+    """Raw rows with the year as a number, and null for the missing-value code in numbers.
+
+    A notice always has a number, so in ``update_id`` the code means nothing special.
+    """
     year = whole_number(F.col("year")).try_cast("int")
-    return sentinel_to_null(rows.withColumn("year", year), MISSING_CODE)
+    return sentinel_to_null(rows.withColumn("year", year), MISSING_CODE, skip=["update_id"])
 
 
 def clean(rows: DataFrame) -> DataFrame:

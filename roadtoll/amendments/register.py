@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.functions.crash import id_year, in_period
-from roadtoll.operators.joins import lookup_join
+from roadtoll.operators.joins import lookup_join, shuffle_join
 from roadtoll.operators.lineage import materialize
 from roadtoll.operators.ordering import first_row_per_key
 from roadtoll.schemas import CLEAN_CRASHES, NOTICE
@@ -80,7 +80,7 @@ class CrashRegister:
         applied = self.rows(partitions=partitions_of(latest)).where("update_id IS NOT NULL")
         known = applied.select("crash_id", F.struct(*PRECEDENCE).alias("known"))
         is_newer = F.isnull("known") | (F.struct(*PRECEDENCE) > F.col("known"))
-        fresh = materialize(known.join(latest, "crash_id", "right").where(is_newer).drop("known"))
+        fresh = materialize(shuffle_join(latest, known, ["crash_id"], "left").where(is_newer).drop("known"))
 
         touched = partitions_of(fresh)
         if touched:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.crash import vehicle_type
 from roadtoll.operators.itemsets import items_of
+from roadtoll.operators.joins import shuffle_join
 from roadtoll.operators.weights import expand_weights
 from roadtoll.sources.tables import read_csv, write_csv
 from roadtoll.warehouse.star import Star
@@ -29,7 +30,7 @@ def weighted_baskets(star: Star) -> DataFrame:
     people = _per_crash(star.people(), "people", driver_age=F.col("age_group"), gender=F.col("gender"))
     vehicles = _per_crash(star.table("dim_vehicle"), "vehicles", vehicle=vehicle_type())
     places = _per_crash(star.table("dim_location"), "places", state=F.col("state"))
-    joined = people.join(vehicles, "crash_id").join(places, "crash_id")
+    joined = shuffle_join(shuffle_join(people, vehicles, ["crash_id"]), places, ["crash_id"])
     return joined.selectExpr("crash_id", *ATTRIBUTES, "people * vehicles * places AS baskets")
 
 

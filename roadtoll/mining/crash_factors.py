@@ -14,7 +14,7 @@ from roadtoll.operators.itemsets import (
     mark_closed_and_maximal,
     min_count,
 )
-from roadtoll.operators.lineage import checkpoint
+from roadtoll.operators.lineage import checkpoint, measure
 from roadtoll.operators.weights import total_weight
 from roadtoll.sources.tables import small_table
 from roadtoll.warehouse.star import Star
@@ -52,20 +52,16 @@ def factor_itemsets(
     total = total_weight(kinds, "crash_count")
     fewest = min_count(total, min_support)
     common = drop_rare_items(kinds, factors, ["crash_count"], fewest)
-    found = checkpoint(count_itemsets(common, factors, ["crash_count"], F.col("crash_count") >= fewest))
-    supported = found.withColumn("support", F.try_divide("crash_count", F.lit(total)))
+    found = measure(count_itemsets(common, factors, ["crash_count"], F.col("crash_count") >= fewest))
+    supported = found.frame.withColumn("support", F.try_divide("crash_count", F.lit(total)))
     return mark_closed_and_maximal(supported, "crash_count")
 
 
 def _severity_by_kind(star: Star, factors: Sequence[str]) -> tuple[DataFrame, int, int]:
     """Crashes and severe crashes per combination of the factors, and the totals of both."""
     crashes = star.crashes(*factors, DEATHS).where(F.isnotnull(DEATHS))
-    kinds = checkpoint(
-        crashes.groupBy(*factors).agg(
-            F.count("*").alias("crash_count"),
-            F.count_if(F.col(DEATHS) >= SEVERE_DEATHS).alias("severe_count"),
-        )
-    )
+    counts = F.count("*").alias("crash_count"), F.count_if(F.col(DEATHS) >= SEVERE_DEATHS).alias("severe_count")
+    kinds = measure(crashes.groupBy(*factors).agg(*counts)).frame
     total, severe = kinds.agg(F.sum("crash_count"), F.sum("severe_count")).first()
     return kinds, total or 0, severe or 0
 
@@ -110,7 +106,7 @@ def rule_cover(
     """
     remaining, total, _ = _severity_by_kind(star, factors)
     fewest = min_count(total, min_support)
-    remaining = checkpoint(drop_rare_items(remaining, factors, ["crash_count", "severe_count"], fewest))
+    remaining = measure(drop_rare_items(remaining, factors, ["crash_count", "severe_count"], fewest)).frame
     candidates_of = F.expr(f"crash_count >= {fewest} AND severe_count > 0")
     best_first = [
         fraction_sort_key(F.col("severe_count"), F.col("crash_count")).desc(),

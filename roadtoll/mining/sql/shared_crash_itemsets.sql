@@ -4,7 +4,7 @@ WITH RECURSIVE shared AS (
     SELECT * FROM dim_driver QUALIFY count(*) OVER (PARTITION BY crash_id) > 1
 ), items AS (
     SELECT DISTINCT crash_id,
-        unnest(['road_user=' || road_user, 'gender=' || gender, 'age_group=' || age_group]) AS item,
+        unnest(['road_user=' || road_user, 'age_group=' || age_group]) AS item,
         (SELECT count(DISTINCT crash_id) FROM shared) AS total
     FROM shared
 ), grown AS (

@@ -13,8 +13,8 @@ from roadtoll.domain import LAST_TRAINING_YEAR
 from roadtoll.functions.ratios import at_least
 from roadtoll.mining.baskets import ATTRIBUTES
 from roadtoll.operators.itemsets import count_itemsets, items_of, mine_item_lists
-from roadtoll.operators.joins import skew_safe_join
-from roadtoll.operators.lineage import checkpoint, materialize
+from roadtoll.operators.joins import shuffle_join, skew_safe_join
+from roadtoll.operators.lineage import materialize, measure
 from roadtoll.operators.rules import (
     RULE_COLUMNS,
     derive_rules,
@@ -33,7 +33,7 @@ TOP_RULES = 10
 
 def _fold(weighted: DataFrame, counts: Sequence[str]) -> DataFrame:
     """One row per distinct basket, over all crashes."""
-    return checkpoint(weighted.groupBy(*ATTRIBUTES).agg(*[F.sum(name).alias(name) for name in counts]))
+    return measure(weighted.groupBy(*ATTRIBUTES).agg(*[F.sum(name).alias(name) for name in counts])).frame
 
 
 def _frequent(weighted: DataFrame, counts: Sequence[str], min_support: float) -> DataFrame:
@@ -99,8 +99,8 @@ def holdout_check(
     A basket belongs to the lowest year that ``crash_years`` has for its crash id. Early and late
     baskets are counted side by side in one pass.
     """
-    is_early = (F.min("year") <= last_early_year).alias("is_early")
-    split = weighted.join(crash_years.groupBy("crash_id").agg(is_early), "crash_id").withColumns(
+    periods = crash_years.groupBy("crash_id").agg((F.min("year") <= last_early_year).alias("is_early"))
+    split = shuffle_join(weighted, periods, ["crash_id"]).withColumns(
         {"baskets": F.expr("if(is_early, baskets, 0)"), "late": F.expr("if(is_early, 0, baskets)")}
     )
     counts = ["baskets", "late"]
@@ -136,13 +136,12 @@ def sampled_itemsets(
 def killed_together(
     people: DataFrame, min_support: float = 0.05, min_lift: float = MIN_LIFT
 ) -> DataFrame:
-    """Rules among the road users, genders and age groups that die in one crash.
+    """Rules among the road users and age groups that die in one crash.
 
     Here a basket is a crash with several victims, and holds every distinct item of any of them.
     It can have two values of one attribute, so it is mined as a free list of items.
     """
-    attributes = ("road_user", "gender", "age_group")
-    items = [F.collect_set(F.get(items_of([name]), 0)) for name in attributes]
+    items = [F.collect_set(F.get(items_of([name]), 0)) for name in ("road_user", "age_group")]
     crashes = people.where("crash_id IS NOT NULL").groupBy("crash_id")
     lists = crashes.agg(F.count("*").alias("victims"), F.concat(*items).alias("items"))
     frequent = mine_item_lists(materialize(lists.where("victims > 1")), "items", min_support)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.domain import LGA, UNKNOWN
-from roadtoll.operators.lineage import checkpoint
+from roadtoll.operators.lineage import measure
 from roadtoll.session import map_concurrently
 from roadtoll.warehouse.star import Star
 
@@ -40,9 +40,12 @@ def area_profiles(star: Star, min_crashes: int = MIN_CRASHES) -> DataFrame:
 
 def cluster(profiles: DataFrame, kinds: int = KINDS) -> DataFrame:
     """Add a ``cluster_id`` from k-means on the unscaled shares, run until no area moves."""
-    points = checkpoint(profiles.orderBy("lga_name").withColumn("features", array_to_vector(F.array(*SHARES))))
-    variation = points.agg(sum(F.var_pop(name) for name in SHARES) * F.count("*")).first()[0]
-    if not variation:
+    in_fixed_order = measure(profiles.orderBy("lga_name")).frame
+    points = in_fixed_order.withColumn("features", array_to_vector(F.array(*SHARES)))
+    squares = sum(F.var_pop(name) for name in SHARES) * F.count("*")
+    variation, distinct_profiles = points.agg(squares, F.count_distinct(*SHARES)).first()
+    kinds = min(kinds, distinct_profiles)
+    if kinds < 2:
         return points.drop("features").withColumn("cluster_id", F.lit(0))
 
     def fit(seed: int) -> tuple[float, int, KMeansModel]:

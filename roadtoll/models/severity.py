@@ -32,8 +32,8 @@ def train(crashes: DataFrame, features: Sequence[str] = FEATURES) -> PipelineMod
     passes don't grow with the data. Hashing the features copes with null and unseen values.
     """
     label = F.col("is_severe").cast("double").alias("label")
-    examples, size, _ = measure(crashes.groupBy(*features, label).count())
-    if not size:
+    examples = measure(crashes.groupBy(*features, label).count())
+    if not examples.rows:
         return None
     hasher = FeatureHasher(
         inputCols=list(features),
@@ -44,7 +44,7 @@ def train(crashes: DataFrame, features: Sequence[str] = FEATURES) -> PipelineMod
     regression = LogisticRegression(
         family="binomial", weightCol="count", regParam=RIDGE_PENALTY, maxIter=30, tol=1e-5
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    return Pipeline(stages=[hasher, regression]).fit(examples.frame)
 
 
 def score(model: PipelineModel | None, crashes: DataFrame) -> DataFrame:

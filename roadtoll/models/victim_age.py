@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.operators.joins import broadcast_if_small, skew_safe_join
 from roadtoll.operators.lineage import measure
-from roadtoll.operators.medians import histogram, weighted_median
+from roadtoll.operators.medians import histogram, regroup, weighted_median
 from roadtoll.operators.ordering import first_row_per_key
 
 CRASH_FEATURES = ("time_of_day", "crash_type")
@@ -36,12 +36,10 @@ def train(victims: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataFrame:
     """The model as a table: each ``node``, a list of feature values, and its ``median`` age."""
     leaves = histogram(victims.where("age IS NOT NULL"), FEATURES, "age")
     nodes = F.explode(F.array(*[_node(depth) for depth in range(len(FEATURES) + 1)]))
-    counts, size, _ = measure(
-        leaves.withColumn("node", nodes).groupBy("node", "value").agg(F.sum("weight").alias("weight"))
-    )
+    counts = measure(regroup(leaves.withColumn("node", nodes), ["node"]))
     is_trusted = (F.col("examples") >= min_examples) | (F.size("node") == 0)
-    trusted = counts.groupBy("node").agg(F.sum("weight").alias("examples")).where(is_trusted)
-    return weighted_median(counts, ["node"], rows_at_most=size).join(trusted, "node", "left_semi")
+    trusted = counts.frame.groupBy("node").agg(F.sum("weight").alias("examples")).where(is_trusted)
+    return weighted_median(counts.frame, ["node"], counts.rows).join(trusted, "node", "left_semi")
 
 
 def predict(model: DataFrame, victims: DataFrame) -> DataFrame:

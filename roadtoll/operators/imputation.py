@@ -5,23 +5,20 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.operators.joins import lookup_join
-from roadtoll.operators.lineage import checkpoint, measure
-from roadtoll.operators.medians import histogram, weighted_median
+from roadtoll.operators.joins import broadcast_within, shuffle_join, skew_safe_join
+from roadtoll.operators.lineage import Measured, checkpoint, measure
+from roadtoll.operators.medians import histogram, regroup, weighted_median
 
 
-def _fill_values(pooled: DataFrame, value: str) -> DataFrame:
+def _fill_values(pools: Measured) -> DataFrame:
     """What the gaps of each ``pool`` are filled with. The nameless pool draws on all values."""
-    counts, size, _ = measure(histogram(pooled, ["pool"], value))
-    everyone = counts.withColumn("pool", F.expr("named_struct('name', string(NULL))"))
-    donors = counts.where("pool.name IS NOT NULL").union(everyone)
-    medians = weighted_median(donors, ["pool"], rows_at_most=size)
-    first_fills = checkpoint(
-        counts.where("value IS NULL")
-        .join(medians, "pool", "left")
-        .selectExpr("pool", "median AS value", "weight")
+    counts = pools.frame
+    donor_to = F.expr("explode(array_distinct(array(pool, named_struct('name', string(NULL)))))")
+    medians = weighted_median(regroup(counts.withColumn("pool", donor_to), ["pool"]), ["pool"], pools.rows)
+    first_fills = shuffle_join(counts.where("value IS NULL"), medians, ["pool"], "left").selectExpr(
+        "pool", "median AS value", "weight"
     )
-    fallback = weighted_median(counts.union(first_fills), [], rows_at_most=2 * size)
+    fallback = weighted_median(regroup(counts.union(first_fills), []), [], pools.rows)
     return first_fills.select("pool", F.coalesce("value", fallback.scalar()).alias("fill"))
 
 
@@ -38,5 +35,6 @@ def impute_group_median(
     """
     name = F.when(~F.col(group).isin(*unknown_groups), F.col(group).cast("string"))
     pooled = frame.withColumn("pool", F.struct(name.alias("name")))
-    filled = lookup_join(pooled, _fill_values(pooled, value), ["pool"])
+    pools = measure(histogram(pooled, ["pool"], value))
+    filled = skew_safe_join(pooled, broadcast_within(checkpoint(_fill_values(pools)), pools), ["pool"])
     return filled.withColumn(value, F.coalesce(value, "fill")).select(frame.columns)

@@ -6,18 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions.ratios import wide
-from roadtoll.operators.lineage import measure
-
-BROADCAST_LIMIT_SETTING = "spark.roadtoll.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+from roadtoll.operators.lineage import Measured, measure
 
 _KEY_HASH = "_key_hash"
 
 
-def skew_safe_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """An equi-join in which adaptive execution is always able to split a hot key of ``rows``.
+def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join of two tables that grow with the data. ``right`` is broadcast only if marked so.
+
+    Left to itself, Spark guesses sizes from compressed files and would broadcast millions of ids.
+    """
+    return left.hint("merge").join(right, list(on), how)
+
+
+def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``shuffle_join`` in which adaptive execution is always able to split a hot key of ``rows``.
 
     Spark splits a skewed partition only if both sides come straight out of a shuffle. A lookup
     that was just aggregated by the join key doesn't, and then the hot key (often null) silently
@@ -27,19 +30,21 @@ def skew_safe_join(
         raise TypeError(f"The join keys {', '.join(on)} must have the same types on both sides")
     key_hash = F.hash(*on)
     left, right = rows.withColumn(_KEY_HASH, key_hash), lookup.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
+    return shuffle_join(left, right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
+
+
+def broadcast_within(frame: DataFrame, bound: Measured) -> DataFrame:
+    """Mark a frame for broadcast if it was derived, without growing, from a small measured one."""
+    return frame.hint("broadcast" if bound.is_small else "merge")
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute a frame now, and mark it for broadcast if it turns out to be within the limit."""
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     measured = measure(frame)
-    return measured.frame.hint("broadcast" if measured.bytes <= int(limit) else "merge")
+    return broadcast_within(measured.frame, measured)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a lookup that is expected to be small, but isn't bound to be.
 
     If it is small, ``rows`` is not shuffled at all. Otherwise this is a ``skew_safe_join``.

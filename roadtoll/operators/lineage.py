@@ -3,20 +3,29 @@
 Everything is kept in the shared folder that ``spark.checkpoint.dir`` names.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from roadtoll.functions.text import quoted
 from roadtoll.sources import folders
 
+BROADCAST_LIMIT_SETTING = "spark.roadtoll.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-class Measured(NamedTuple):
-    """A checkpointed frame and its size."""
+# Adaptive execution would gather this little data in one partition after every shuffle anyway.
+TINY_BYTES = 1024 * 1024
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A checkpointed frame, its rows, and whether it is small enough to be broadcast."""
 
     frame: DataFrame
     rows: int
-    bytes: int
+    is_small: bool
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -33,15 +42,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def _bytes_in_memory(field: StructField) -> str:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({quoted(field.name)}), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return "8"
+    return f"8 + coalesce(octet_length(to_json({quoted(field.name)})), 0)"
+
+
 def measure(frame: DataFrame) -> Measured:
-    """Checkpoint a frame and take its size in the same pass. Bytes are those of its JSON form."""
+    """Checkpoint a frame and take its size in the same pass.
+
+    A frame that proves tiny is put in one partition, which spares later steps their shuffles.
+    """
     size = Observation()
-    kept = checkpoint(
-        frame.observe(
-            size,
-            F.expr("count(*) AS rows"),
-            F.sum(F.octet_length(F.to_json(F.struct(*frame.columns)))).alias("bytes"),
-        )
-    )
-    figures = size.get
-    return Measured(kept, figures["rows"], figures["bytes"] or 0)
+    row_bytes = " + ".join(_bytes_in_memory(field) for field in frame.schema)
+    figures = [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS bytes")]
+    kept = checkpoint(frame.observe(size, *figures))
+    observed = size.get
+    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    is_tiny = observed["bytes"] <= min(limit, TINY_BYTES)
+    return Measured(kept.coalesce(1) if is_tiny else kept, observed["rows"], observed["bytes"] <= limit)

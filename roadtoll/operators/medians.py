@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.operators.joins import broadcast_if_small, skew_safe_join
-from roadtoll.operators.lineage import checkpoint, measure
+from roadtoll.operators.joins import broadcast_within, skew_safe_join
+from roadtoll.operators.lineage import Measured, checkpoint, measure
 
-VALUES_PER_TASK = 100_000
+# Spark's own percentile holds a group's distinct values in memory: some 20 MB at this limit.
+VALUES_PER_TASK = 500_000
 
 # Each narrowing step keeps at most two of this many equal slices of a group's values.
 _SLICES = 32
@@ -24,57 +25,67 @@ def histogram(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return frame.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
 
 
-def _narrow_once(values: DataFrame) -> DataFrame:
-    """Fold each slice without a middle value into one value of the slice's whole weight."""
+def _pivots_of_large_groups(values: DataFrame, limit: int) -> Measured:
     cuts = [cut / _SLICES for cut in range(1, _SLICES)]
-    pivots = values.groupBy("group").agg(F.percentile_approx("value", cuts, 500).alias("pivots"))
-    slice_no = F.expr(" + ".join(f"int(value > pivots[{cut}])" for cut in range(len(cuts))))
-    sliced = skew_safe_join(values, broadcast_if_small(pivots), ["group"]).select(
-        *values.columns, slice_no.alias("slice")
+    groups = values.groupBy("group").agg(
+        F.percentile_approx("value", cuts, 10 * _SLICES).alias("pivots"), F.count("*").alias("values")
     )
+    return measure(groups.where(F.col("values") > limit))
 
+
+def _narrow_once(values: DataFrame, pivots: Measured) -> DataFrame:
+    """Fold each slice without a middle value into one value that has the slice's whole weight."""
+    slice_no = F.expr("size(filter(pivots, pivot -> pivot < value))")
     group = Window.partitionBy("group")
-    half = F.sum("weight").over(group) / 2
-    through = F.sum("weight").over(group.orderBy("slice"))
-    slices = broadcast_if_small(
-        sliced.groupBy("group", "slice")
-        .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
+    half, through = F.sum("weight").over(group) / 2, F.sum("weight").over(group.orderBy("value"))
+    slices = checkpoint(
+        skew_safe_join(values, broadcast_within(pivots.frame, pivots), ["group"], "inner")
+        .groupBy("group", slice_no.alias("slice"))
+        .agg(F.min("value").alias("value"), F.max("value").alias("last"), F.sum("weight").alias("weight"))
         .withColumn("is_middle", half.between(through - F.col("weight"), through))
     )
-    middle = skew_safe_join(sliced, slices.where("is_middle"), ["group", "slice"], "left_semi")
+    middle = slices.where("is_middle").groupBy("group").agg(
+        F.min("value").alias("low"), F.max("last").alias("high")
+    )
+    kept = skew_safe_join(values, broadcast_within(middle, pivots), ["group"]).where(
+        "low IS NULL OR value BETWEEN low AND high"
+    )
     folded = slices.where("NOT is_middle")
-    return checkpoint(middle.select(values.columns).union(folded.select(values.columns)))
+    return checkpoint(kept.select(values.columns).union(folded.select(values.columns)))
 
 
 def _narrowed(known: DataFrame, keys: Sequence[str], values_per_task: int) -> DataFrame:
     """A histogram with the same medians and no group of more than ``values_per_task`` values."""
-    group = F.struct(*keys) if keys else F.struct(F.isnull("value"))
+    group = F.struct(*keys) if keys else F.struct(F.lit(True).alias("everything"))
     values = known.select(group.alias("group"), "value", "weight")
-    limit = max(values_per_task, 2 * _SLICES)
-    while not values.groupBy("group").count().where(F.col("count") > limit).isEmpty():
-        values = _narrow_once(values)
+    if not keys:
+        # Spark would fold a constant key away and compare all pairs of rows instead.
+        values = checkpoint(values)
+    while (pivots := _pivots_of_large_groups(values, max(values_per_task, 2 * _SLICES))).rows:
+        values = _narrow_once(values, pivots)
     return values.select(*[F.col("group")[key].alias(key) for key in keys], "value", "weight")
 
 
 def weighted_median(
-    counts: DataFrame,
-    keys: Sequence[str],
-    *,
-    rows_at_most: int | None = None,
-    values_per_task: int = VALUES_PER_TASK,
+    counts: DataFrame, keys: Sequence[str], largest_group: int, values_per_task: int = VALUES_PER_TASK
 ) -> DataFrame:
     """The ``median`` of each group of a histogram, averaging the middle pair. Nulls are ignored.
 
-    ``counts`` is read more than once, so it should be stored or checkpointed. A caller that
-    knows its size can pass ``rows_at_most``, which saves the look for large groups.
+    ``counts`` has one row per group and value, and ``largest_group`` bounds the rows of a group.
+    Beyond ``values_per_task`` it is read several times, so it should be stored or checkpointed.
     """
     known = counts.where(F.col("value").isNotNull())
-    if rows_at_most is None or rows_at_most > values_per_task:
+    if largest_group > values_per_task:
         known = _narrowed(known, keys, values_per_task)
     return known.groupBy(*keys).agg(F.expr("percentile(value, 0.5, weight) AS median"))
 
 
+def regroup(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A histogram summed up to one row for each value of each coarser group."""
+    return counts.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+
+
 def group_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact ``median`` of a column in each group that has a known value."""
-    counts, size, _ = measure(histogram(frame, keys, value))
-    return weighted_median(counts, keys, rows_at_most=size)
+    counts = measure(histogram(frame, keys, value))
+    return weighted_median(counts.frame, keys, counts.rows)

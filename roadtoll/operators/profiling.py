@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 from roadtoll.functions.ratios import percentage, wide
 from roadtoll.functions.text import literal, quoted
 from roadtoll.operators.cleaning import FINGERPRINT, columns_of_type, nan_to_null, with_fingerprint
-from roadtoll.operators.lineage import checkpoint, materialize
+from roadtoll.operators.lineage import checkpoint, materialize, measure
 from roadtoll.operators.medians import weighted_median
 from roadtoll.operators.ordering import top_k_per_group
 from roadtoll.operators.unions import union_labelled
@@ -56,35 +56,52 @@ def null_cell_count(columns: Sequence[str]) -> Column:
     return F.expr(f"coalesce(sum({nulls_in_row}), 0)")
 
 
+def _null_figures(columns: Sequence[str]) -> list[Column]:
+    """A table's null cells, their share and their columns, from ``row_count`` and ``nulls``."""
+    cells = F.expr("aggregate(nulls, 0L, (total, count) -> total + count)")
+    names = f"array({', '.join(map(literal, columns))})"
+    return [
+        cells.alias("null_cells"),
+        percentage(cells, F.col("row_count") * len(columns)).alias("null_cell_pct"),
+        F.expr(f"sort_array(filter({names}, (_, place) -> nulls[place] > 0)) AS columns_with_nulls"),
+    ]
+
+
 def null_cells(frame: DataFrame) -> DataFrame:
     """One row: the table's rows, its null cells, their share and the columns that hold them."""
-    names_with_nulls = ", ".join(
-        f"if(bool_or({quoted(name)} IS NULL), {literal(name)}, NULL)" for name in frame.columns
-    )
-    counted = frame.agg(
-        F.count("*").alias("row_count"),
-        null_cell_count(frame.columns).alias("null_cells"),
-        F.expr(f"sort_array(array_compact(array({names_with_nulls}))) AS columns_with_nulls"),
-    )
-    share = percentage(F.col("null_cells"), F.col("row_count") * len(frame.columns))
-    return counted.select("row_count", "null_cells", share.alias("null_cell_pct"), "columns_with_nulls")
+    nulls = ", ".join(f"count_if({quoted(name)} IS NULL)" for name in frame.columns)
+    counted = frame.selectExpr("count(*) AS row_count", f"array({nulls}) AS nulls")
+    return counted.select("row_count", *_null_figures(frame.columns))
 
 
-def duplicate_counts(frame: DataFrame, key: str | None = None) -> DataFrame:
-    """One row: how many rows repeat an earlier row's key, and how many repeat a whole row.
+def table_profile(frame: DataFrame, key: str | None = None) -> DataFrame:
+    """One row: the rows that repeat an earlier key, those that repeat a whole row, and ``null_cells``.
 
-    Nulls are equal. Without a key, ``duplicate_keys`` is null.
+    Nulls are equal. Without a key, the two figures for it are null. Rows are counted by their
+    fingerprint first, so a hot key is spread over all tasks.
     """
-    keys = [key] if key else []
-    distinct = with_fingerprint(frame).groupBy(*keys, *FINGERPRINT).agg(F.count("*").alias("copies"))
-    per_key = distinct.groupBy(*keys).agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("versions")
+    null_counts_of_row = [
+        F.expr(f"count_if({quoted(name)} IS NULL) AS nulls_{place}") for place, name in enumerate(frame.columns)
+    ]
+    distinct = (
+        with_fingerprint(frame)
+        .groupBy(F.expr(f"{quoted(key) if key else 'int(NULL)'} AS key"), *FINGERPRINT)
+        .agg(F.count("*").alias("copies"), *null_counts_of_row)
+    )
+    nulls = ", ".join(f"coalesce(sum(nulls_{place}), 0)" for place in range(len(frame.columns)))
+    counted = distinct.selectExpr(
+        "coalesce(sum(copies), 0) AS row_count",
+        "count(*) AS distinct_rows",
+        "count(DISTINCT key) + int(count_if(key IS NULL) > 0) AS distinct_keys",
+        f"array({nulls}) AS nulls",
     )
-    duplicate_keys = "coalesce(sum(copies - 1), 0)" if key else "bigint(NULL)"
-    return per_key.selectExpr(
-        "coalesce(sum(copies), 0) AS total_rows",
-        f"{duplicate_keys} AS duplicate_keys",
-        "coalesce(sum(copies - versions), 0) AS duplicate_rows",
+    duplicate_keys = F.expr("row_count - distinct_keys" if key else "bigint(NULL)")
+    return counted.select(
+        "row_count",
+        duplicate_keys.alias("duplicate_keys"),
+        percentage(duplicate_keys, F.col("row_count")).alias("duplicate_key_pct"),
+        F.expr("row_count - distinct_rows AS duplicate_rows"),
+        *_null_figures(frame.columns),
     )
 
 
@@ -94,7 +111,7 @@ def missing_patterns(frame: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     ``flags`` maps each column to the name of the flag that says it is null.
     """
     missing = [F.isnull(name).alias(flag) for name, flag in flags.items()]
-    patterns = checkpoint(frame.groupBy(*missing).agg(F.count("*").alias("row_count")))
+    patterns = measure(frame.groupBy(*missing).agg(F.count("*").alias("row_count"))).frame
     all_rows = patterns.agg(F.sum("row_count")).scalar()
     return (
         patterns.withColumn("all_rows", all_rows)
@@ -190,7 +207,7 @@ def text_profile(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
         name: frame.selectExpr(*map(quoted, columns_of_type(frame, StringType)))
         for name, frame in tables.items()
     }
-    counts = checkpoint(value_counts(texts))
+    counts = measure(value_counts(texts)).frame
 
     # One row per profiled column, which bounds the broadcast.
     distinct = counts.groupBy(*COLUMN_KEY).agg(F.count("text").alias("distinct_count"))
@@ -241,7 +258,8 @@ def column_profile(tables: Mapping[str, DataFrame], top: int = 5) -> DataFrame:
             ).alias("std_value")
         )
     )
-    medians = weighted_median(counts, COLUMN_KEY).withColumnRenamed("median", "median_value")
+    most_numbers = figures.where("min_value IS NOT NULL").agg(F.max("distinct_count")).first()[0] or 0
+    medians = weighted_median(counts, COLUMN_KEY, most_numbers).withColumnRenamed("median", "median_value")
     commonest = (
         _commonest_texts(counts, top)
         .groupBy(*COLUMN_KEY)

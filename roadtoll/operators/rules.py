@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions.ratios import at_least, fraction_sort_key, wide
-from roadtoll.operators.joins import broadcast_if_small
+from roadtoll.operators.joins import shuffle_join
+from roadtoll.operators.lineage import measure
 
 SIDES = ("antecedents", "consequents")
 RULE_COLUMNS = (*SIDES, "support", "confidence", "lift")
@@ -22,7 +23,7 @@ def split_itemsets(itemsets: DataFrame, counts: Sequence[str], by: Sequence[str]
     Beside each of the ``counts`` come those of the two sides, as ``antecedents_<count>`` and
     ``consequents_<count>``. Every subset of an itemset must be among the itemsets.
     """
-    itemsets = broadcast_if_small(itemsets)
+    itemsets = measure(itemsets).frame
     rules = (
         itemsets.where("size(itemset) > 1")
         .withColumn("mask", F.expr("explode(sequence(1L, shiftleft(1L, size(itemset)) - 2))"))
@@ -32,7 +33,7 @@ def split_itemsets(itemsets: DataFrame, counts: Sequence[str], by: Sequence[str]
     )
     for side in SIDES:
         of_side = [f"{count} AS {side}_{count}" for count in counts]
-        rules = rules.join(itemsets.selectExpr(*by, f"itemset AS {side}", *of_side), [*by, side])
+        rules = shuffle_join(rules, itemsets.selectExpr(*by, f"itemset AS {side}", *of_side), [*by, side])
     return rules
 
 

@@ -50,14 +50,14 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows repeat an earlier crash id, and how many repeat a whole row."""
-    counts = _for_raw_tables(spark, data_dir, lambda table: profiling.duplicate_counts(table, "crash_id"))
+    counts = _for_raw_tables(spark, data_dir, lambda table: profiling.table_profile(table, "crash_id"))
     checks = "stack(2, 'crash_id', duplicate_keys, 'all columns', duplicate_rows)"
     return counts.selectExpr("*", f"{checks} AS (checked_columns, duplicate_count)").select(
         "table_name",
         "checked_columns",
-        "total_rows",
+        F.col("row_count").alias("total_rows"),
         "duplicate_count",
-        percentage(F.col("duplicate_count"), F.col("total_rows")).alias("duplicate_pct"),
+        percentage(F.col("duplicate_count"), F.col("row_count")).alias("duplicate_pct"),
     )
 
 
@@ -136,13 +136,14 @@ def missing_both_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash ids that the facts have and a dimension lacks, or the victims have and crashes lack."""
     star = derive_star(spark, data_dir)
-    parents = star.tables(star_checks.CRASH_DIMENSIONS)
-
-    # Filling ages and numbering rows change no crash id, so the staged victims stand in.
-    parents["dim_driver"] = star.victims
-    relations = [(parent, star_checks.FACT) for parent in parents] + [("crashes", "fatalities")]
-    tables = parents | star.tables([star_checks.FACT]) | {name: star.raw(name) for name in _PROFILED}
-    return star_checks.crash_id_orphans(tables, relations)
+    derived = star.tables([*star_checks.CRASH_DIMENSIONS, star_checks.FACT])
+
+    # Asking for distinct ids alone lets Spark skip building the tables. Filling ages and numbering
+    # rows change no crash id either, so the staged victims stand in for their dimension.
+    tables = {name: table.select("crash_id").distinct() for name, table in derived.items()}
+    tables |= {"dim_driver": star.victims} | {name: star.raw(name) for name in _PROFILED}
+    relations = [(parent, star_checks.FACT) for parent in (*star_checks.CRASH_DIMENSIONS, "dim_driver")]
+    return star_checks.crash_id_orphans(tables, [*relations, ("crashes", "fatalities")])
 
 
 def time_validity(spark: SparkSession, data_dir: str) -> DataFrame:

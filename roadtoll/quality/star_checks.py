@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.domain import MISSING_CODE
-from roadtoll.functions.ratios import percentage
 from roadtoll.operators.integrity import orphan_keys
-from roadtoll.operators.profiling import duplicate_counts, null_cells, top_values, value_distribution
+from roadtoll.operators.profiling import null_cells, table_profile, top_values, value_distribution
 from roadtoll.operators.unions import union_all, union_labelled
 
 FACT = "fact_monthly"
@@ -30,24 +29,11 @@ def null_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's rows, repeated crash ids, repeated rows and null cells."""
-    duplicates = {
-        name: duplicate_counts(table, "crash_id" if "crash_id" in table.columns else None)
+    profiles = {
+        name: table_profile(table, "crash_id" if "crash_id" in table.columns else None)
         for name, table in tables.items()
     }
-    return (
-        null_summary(tables)
-        .join(union_labelled(duplicates, "table_name"), "table_name")
-        .select(
-            "table_name",
-            "row_count",
-            "duplicate_keys",
-            percentage(F.col("duplicate_keys"), F.col("row_count")).alias("duplicate_key_pct"),
-            "duplicate_rows",
-            "null_cells",
-            "null_cell_pct",
-            "columns_with_nulls",
-        )
-    )
+    return union_labelled(profiles, "table_name")
 
 
 def crash_id_orphans(tables: Mapping[str, DataFrame], relations: list[tuple[str, str]]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadtoll.domain import DEATHS, LGA, YEARS_COVERED
 from roadtoll.functions.ratios import per_100k
 from roadtoll.operators.lineage import measure
-from roadtoll.operators.medians import histogram, weighted_median
+from roadtoll.operators.medians import histogram, regroup, weighted_median
 from roadtoll.operators.ordering import first_row_per_key, rank_rows
 from roadtoll.reports.measures import FATALITIES, totals
 from roadtoll.warehouse.star import Star
@@ -30,7 +30,8 @@ def victim_profiles(victims: DataFrame) -> DataFrame:
     """Each area's victims: their number, their exact median age and their commonest road user."""
     # The area is wrapped in a struct so that the victims without one join like any other group.
     keyed = victims.withColumn("area", F.struct(LGA))
-    counts, size, _ = measure(histogram(keyed, ["area", "road_user"], "age"))
+    measured = measure(histogram(keyed, ["area", "road_user"], "age"))
+    counts = measured.frame
 
     sizes = counts.groupBy("area").agg(
         F.sum("weight").alias("victim_count"), F.expr("sum(nvl2(value, weight, 0)) AS known_ages")
@@ -38,7 +39,7 @@ def victim_profiles(victims: DataFrame) -> DataFrame:
     road_users = counts.where("road_user IS NOT NULL").groupBy("area", "road_user")
     by_rarity = road_users.agg((-F.sum("weight")).alias("rarity"))
     return (
-        sizes.join(weighted_median(counts, ["area"], rows_at_most=size), "area", "left")
+        sizes.join(weighted_median(regroup(counts, ["area"]), ["area"], measured.rows), "area", "left")
         .join(first_row_per_key(by_rarity, ["area"], ["rarity", "road_user"]), "area", "left")
         .selectExpr(
             "area.*",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadtoll.domain import DEATHS, LGA, SA4, UNKNOWN
 from roadtoll.functions import calendar
 from roadtoll.operators import olap
-from roadtoll.operators.lineage import checkpoint
+from roadtoll.operators.lineage import measure
 from roadtoll.reports.measures import FATALITIES, TOTALS, totals, with_rate
 from roadtoll.warehouse.star import Star
 
@@ -63,7 +63,7 @@ def drill_down(star: Star, hierarchy: Sequence[str], path: Sequence[object]) ->
 
 def drill_into_deadliest(star: Star, hierarchy: Sequence[str]) -> DataFrame:
     """Every named top-level member, then at each level the breakdown of the one with most deaths."""
-    named = checkpoint(cells(star, hierarchy).where(F.isnotnull(hierarchy[0])))
+    named = measure(cells(star, hierarchy).where(F.isnotnull(hierarchy[0]))).frame
     return with_rate(olap.drill_into_largest(named, hierarchy, TOTALS, FATALITIES))
 
 

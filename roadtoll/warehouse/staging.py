@@ -9,7 +9,7 @@ from roadtoll.functions.clock import normalize_time
 from roadtoll.functions.crash import in_period
 from roadtoll.functions.text import whole_number
 from roadtoll.operators.cleaning import sentinel_to_null
-from roadtoll.operators.joins import skew_safe_join
+from roadtoll.operators.joins import shuffle_join, skew_safe_join
 from roadtoll.operators.unions import union_labelled
 
 
@@ -57,7 +57,7 @@ def row_outcomes(crashes: DataFrame, fatalities: DataFrame) -> DataFrame:
     kept_ids = clean(crashes).select("crash_id", F.lit("kept").alias("kept")).distinct()
 
     # Counting first leaves at most three rows per crash id, so no id is hot in the join.
-    victims = fatalities.groupBy("crash_id", fault).count().join(kept_ids, "crash_id", "left")
+    victims = shuffle_join(fatalities.groupBy("crash_id", fault).count(), kept_ids, ["crash_id"], "left")
     counts = {
         "crashes": _count_outcomes(
             crashes.groupBy(fault).count(),

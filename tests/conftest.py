@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from roadtoll.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.awkward_data import awkward_tables
+from tests.helpers import write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +37,13 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"))

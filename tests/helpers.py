@@ -108,20 +108,33 @@ def assert_same_rows(actual, expected, ordered=False):
         actual, expected = in_any_order(actual), in_any_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result, name, data_dir):
-    """The result has the columns, types and rows of the SQL, and its order if the SQL has one."""
+def _run_sql(name, data_dir):
     with duckdb.connect() as database:
         for table in RAW_TABLES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        statement = catalog.sql_of(name)
-        expected = database.sql(statement)
-        types = [SQL_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        ordered = statement.rstrip(")\n").splitlines()[-1].startswith("ORDER BY")
-        assert_same_rows(rows(result), _tuples(expected.to_arrow_table()), ordered)
+        result = database.sql(catalog.sql_of(name))
+        types = [SQL_TYPES.get(str(data_type), str(data_type).lower()) for data_type in result.types]
+        return list(zip(result.columns, types)), _tuples(result.to_arrow_table())
+
+
+def sql_rows(name, data_dir):
+    return _run_sql(name, data_dir)[1]
+
+
+def assert_matches_sql(result, name, data_dir):
+    """The result has the columns, types and rows of the SQL, and its order if the SQL has one."""
+    columns, expected = _run_sql(name, data_dir)
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
+    ordered = catalog.sql_of(name).rstrip(")\n").splitlines()[-1].startswith("ORDER BY")
+    assert_same_rows(rows(result), expected, ordered)
+
+
+def plan_of(result):
+    """The physical plan as text: the final one if the frame has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 @contextmanager

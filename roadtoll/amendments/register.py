@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.crash import id_year, in_period
 from roadtoll.operators.joins import lookup_join, shuffle_join
-from roadtoll.operators.lineage import materialize
+from roadtoll.operators.lineage import checkpoint
 from roadtoll.operators.ordering import first_row_per_key
 from roadtoll.schemas import CLEAN_CRASHES, NOTICE
 from roadtoll.sources.numbered import PartitionedTable
@@ -74,13 +74,13 @@ class CrashRegister:
     def merge(self, raw_notices: DataFrame) -> bool:
         """Apply the latest notice of each crash, unless a later one is stored. True if any applied."""
         notices = decode(raw_notices).where("crash_id IS NOT NULL").selectExpr(*CLEAN_CRASHES, *NOTICE)
-        latest = materialize(first_row_per_key(notices, ["crash_id"], PRECEDENCE, descending=True))
+        latest = checkpoint(first_row_per_key(notices, ["crash_id"], PRECEDENCE, descending=True))
 
         # Both sides have one row per crash id: an amended crash keeps no other row.
         applied = self.rows(partitions=partitions_of(latest)).where("update_id IS NOT NULL")
         known = applied.select("crash_id", F.struct(*PRECEDENCE).alias("known"))
         is_newer = F.isnull("known") | (F.struct(*PRECEDENCE) > F.col("known"))
-        fresh = materialize(shuffle_join(latest, known, ["crash_id"], "left").where(is_newer).drop("known"))
+        fresh = checkpoint(shuffle_join(latest, known, ["crash_id"], "left").where(is_newer).drop("known"))
 
         touched = partitions_of(fresh)
         if touched:

@@ -14,11 +14,12 @@ from roadtoll.errors import RoadtollError
 from roadtoll.plans import fact_tables, load, publish, repair
 from roadtoll.plans.audit import audit_warehouse
 from roadtoll.plans.refresh import refresh_warehouse
+from roadtoll.quality.table_report import table_report
 from roadtoll.reports import dashboard
 from roadtoll.session import build_session
 from roadtoll.sources import folders
 from roadtoll.sources.raw import raw_folder, read_raw
-from roadtoll.sources.tables import write_table
+from roadtoll.sources.tables import read_csv, write_table
 from roadtoll.streaming.crash_load import CrashLoad
 from roadtoll.streaming.feeds import Feed
 from roadtoll.streaming.notices import NoticeUpsert, QualityMonitor
@@ -120,6 +121,13 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Profile any Parquet table, or any CSV with a header, whose types are then inferred."""
+    is_csv = args.format == "csv"
+    table = read_csv(spark, args.table, line_end=None) if is_csv else spark.read.parquet(args.table)
+    return table_report(table, args.key)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the named queries on a folder of raw tables."""
     result = catalog.queries()[args.query](spark, args.data)
@@ -130,12 +138,14 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of raw tables, each named <table>.parquet"},
     "--inbox": {"required": True, "help": "folder with a subfolder for each kind of arriving file"},
     "--warehouse": {"required": True, "help": "folder of the stored warehouse"},
-    "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "format of the warehouse"},
+    "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "format of the stored tables"},
     "--output": {"required": True, "help": "folder to write to"},
     "--run-id": {"required": True, "help": "name of this run; give the same one to resume it"},
     "--season-labels": {"help": "Parquet table of season spellings"},
     "--every": {"help": "keep running, and look for new files at this interval, such as '1 minute'"},
     "--save": {"help": "folder to store the result in, as Parquet"},
+    "--key": {"help": "column that should be unique"},
+    "table": {"help": "file or folder"},
     "repair": {"choices": REPAIRS},
     "stream": {"choices": STREAMS},
     "statement": {"help": "the SQL text"},
@@ -158,6 +168,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Seque
     "sql": (_sql, ["statement", *_STORED]),
     "amend": (_amend, ["--data", "--output"]),
     "stream": (_stream, ["stream", "--inbox", "--output", "--every"]),
+    "profile": (_profile, ["table", "--format", "--key"]),
     "query": (_query, ["query", "--data", "--save"]),
 }
 

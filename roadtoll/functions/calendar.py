@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.text import trimmed
 
-MONTHS = range(1, 13)
-
 # The months of each Australian season, tourism period and holiday period.
 SEASONS = {"Summer": (12, 1, 2), "Autumn": (3, 4, 5), "Winter": (6, 7, 8), "Spring": (9, 10, 11)}
 TOURISM_SEASONS = {

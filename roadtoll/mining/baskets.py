@@ -10,28 +10,35 @@ from roadtoll.operators.weights import expand_weights
 from roadtoll.sources.tables import read_csv, write_csv
 from roadtoll.warehouse.star import Star
 
-# The names of a basket's four items in their order, and how an item spells a missing value.
-ATTRIBUTES = ("vehicle", "driver_age", "gender", "state")
+# A basket's four items in their order, the feature behind each, and how an item spells a null.
+FEATURE_OF = {"vehicle": "vehicle_type", "driver_age": "age_group", "gender": "gender", "state": "state"}
 MISSING_VALUE = "nan"
 
+ATTRIBUTES = tuple(FEATURE_OF)
 
-def _per_crash(dimension: DataFrame, count: str, **attributes: Column) -> DataFrame:
-    values = [F.coalesce(value, F.lit(MISSING_VALUE)).alias(name) for name, value in attributes.items()]
-    return dimension.groupBy("crash_id", *values).agg(F.count("*").alias(count))
 
-
-def weighted_baskets(star: Star) -> DataFrame:
-    """Each crash's distinct baskets, as the four attribute columns, and how many ``baskets`` of each.
+def weighted_features(star: Star) -> DataFrame:
+    """Each crash's distinct combinations of the four features, and how many ``baskets`` have each.
 
     There is a basket for every combination of a victim, a vehicle row and a location row of one
     crash id. The three are counted per id and value before they are joined, so a hot id brings
     no more rows to the join than it has distinct values.
     """
-    people = _per_crash(star.people(), "people", driver_age=F.col("age_group"), gender=F.col("gender"))
-    vehicles = _per_crash(star.table("dim_vehicle"), "vehicles", vehicle=vehicle_type())
-    places = _per_crash(star.table("dim_location"), "places", state=F.col("state"))
+
+    def counted(dimension: DataFrame, name: str, *features: str | Column) -> DataFrame:
+        return dimension.groupBy("crash_id", *features).agg(F.count("*").alias(name))
+
+    people = counted(star.people(), "people", "age_group", "gender")
+    vehicles = counted(star.table("dim_vehicle"), "vehicles", vehicle_type().alias("vehicle_type"))
+    places = counted(star.table("dim_location"), "places", "state")
     joined = shuffle_join(shuffle_join(people, vehicles, ["crash_id"]), places, ["crash_id"])
-    return joined.selectExpr("crash_id", *ATTRIBUTES, "people * vehicles * places AS baskets")
+    return joined.selectExpr("crash_id", *FEATURE_OF.values(), "people * vehicles * places AS baskets")
+
+
+def weighted_baskets(star: Star) -> DataFrame:
+    """The rows of ``weighted_features`` with the features as the ``ATTRIBUTES``, never null."""
+    values = [F.coalesce(feature, F.lit(MISSING_VALUE)).alias(name) for name, feature in FEATURE_OF.items()]
+    return weighted_features(star).select("crash_id", *values, "baskets")
 
 
 def as_item_lists(weighted: DataFrame) -> DataFrame:

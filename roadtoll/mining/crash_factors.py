@@ -60,7 +60,8 @@ def factor_itemsets(
 def _severity_by_kind(star: Star, factors: Sequence[str]) -> tuple[DataFrame, int, int]:
     """Crashes and severe crashes per combination of the factors, and the totals of both."""
     crashes = star.crashes(*factors, DEATHS).where(F.isnotnull(DEATHS))
-    counts = F.count("*").alias("crash_count"), F.count_if(F.col(DEATHS) >= SEVERE_DEATHS).alias("severe_count")
+    is_severe = F.col(DEATHS) >= SEVERE_DEATHS
+    counts = F.count("*").alias("crash_count"), F.count_if(is_severe).alias("severe_count")
     kinds = measure(crashes.groupBy(*factors).agg(*counts)).frame
     total, severe = kinds.agg(F.sum("crash_count"), F.sum("severe_count")).first()
     return kinds, total or 0, severe or 0

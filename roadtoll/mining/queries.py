@@ -15,6 +15,11 @@ def _weighted_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.weighted_baskets(derive_star(spark, data_dir))
 
 
+def mining_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle type, age group, gender and state of each basket as plain columns, for other tools."""
+    return expand_weights(baskets.weighted_features(derive_star(spark, data_dir)), "baskets")
+
+
 def transactions_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a basket of four items for every person killed, and return the exported baskets."""
     export = folders.new_work_folder(spark, "transactions")

@@ -1,17 +1,10 @@
--- One basket per victim, vehicle row and location row of a crash id.
--- uses: dim_driver dim_vehicle dim_location
+-- The features of each victim as a basket of four items.
+-- uses: mining_features
 SELECT crash_id,
     [
-        'vehicle=' || CASE
-            WHEN articulated_truck_involvement IN ('Yes', '1') THEN 'Articulated Truck'
-            WHEN heavy_rigid_truck_involvement IN ('Yes', '1') THEN 'Heavy Rigid Truck'
-            WHEN bus_involvement IN ('Yes', '1') THEN 'Bus'
-            ELSE 'Other'
-        END,
+        'vehicle=' || vehicle_type,
         'driver_age=' || coalesce(age_group, 'nan'),
         'gender=' || coalesce(gender, 'nan'),
         'state=' || coalesce(state, 'nan')
     ] AS "transaction"
-FROM dim_driver
-JOIN dim_vehicle USING (crash_id)
-JOIN dim_location USING (crash_id)
+FROM mining_features

@@ -55,7 +55,7 @@ def columns_of_type(frame: DataFrame, *types: type) -> list[str]:
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Null in place of NaN, in every floating-point column."""
     names = columns_of_type(frame, DoubleType, FloatType)
-    return frame.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in names})
+    return frame.withColumns({name: F.when(~F.isnan(quoted(name)), F.col(quoted(name))) for name in names})
 
 
 def sentinel_to_null(

@@ -22,19 +22,27 @@ def _fill_values(pools: Measured) -> DataFrame:
     return first_fills.select("pool", F.coalesce("value", fallback.scalar()).alias("fill"))
 
 
-def impute_group_median(
-    frame: DataFrame, value: str, group: str, unknown_groups: Collection[str]
+def with_fill_value(
+    frame: DataFrame, value: str, group: str, unknown_groups: Collection[str], weight: str | None = None
 ) -> DataFrame:
-    """Fill the nulls of ``value`` in two stages. Known values never change.
+    """Add ``fill``: what a null ``value`` becomes in the row's group, if the group has any nulls.
 
     First a null takes the median of its group, or of the whole table if its group is null or
     one of ``unknown_groups``. A group without any known value then takes the median of the whole
-    table as the first stage left it. With no known value at all, nulls stay.
+    table as the first stage left it. With no known value at all, there is no fill.
 
-    The frame is read twice: once for a histogram and once to be filled.
+    A row counts ``weight`` times. The frame is read twice: for a histogram and to be filled.
     """
     name = F.when(~F.col(group).isin(*unknown_groups), F.col(group).cast("string"))
     pooled = frame.withColumn("pool", F.struct(name.alias("name")))
-    pools = measure(histogram(pooled, ["pool"], value))
-    filled = skew_safe_join(pooled, broadcast_within(checkpoint(_fill_values(pools)), pools), ["pool"])
-    return filled.withColumn(value, F.coalesce(value, "fill")).select(frame.columns)
+    pools = measure(histogram(pooled, ["pool"], value, weight))
+    fills = broadcast_within(checkpoint(_fill_values(pools)), pools)
+    return skew_safe_join(pooled, fills, ["pool"]).drop("pool")
+
+
+def impute_group_median(
+    frame: DataFrame, value: str, group: str, unknown_groups: Collection[str]
+) -> DataFrame:
+    """Replace the nulls of ``value`` as ``with_fill_value`` says. Known values never change."""
+    offered = with_fill_value(frame, value, group, unknown_groups)
+    return offered.withColumn(value, F.coalesce(value, "fill")).select(frame.columns)

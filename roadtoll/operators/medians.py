@@ -20,9 +20,18 @@ VALUES_PER_TASK = 500_000
 _SLICES = 32
 
 
-def histogram(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The number of rows, as ``weight``, for each group and ``value``, null included."""
-    return frame.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
+def histogram(frame: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """The ``weight`` of each group's ``value``, null included: its rows, or the sum of a column."""
+    total = F.sum(weight) if weight else F.count("*")
+    return frame.groupBy(*keys, F.col(value).alias("value")).agg(total.alias("weight"))
+
+
+def _slice_search(first: int = 0, last: int = _SLICES - 1) -> str:
+    """A binary search among the ``pivots`` for the slice that ``value`` lies in."""
+    if first == last:
+        return str(first)
+    cut = (first + last) // 2
+    return f"if(value <= pivots[{cut}], {_slice_search(first, cut)}, {_slice_search(cut + 1, last)})"
 
 
 def _pivots_of_large_groups(values: DataFrame, limit: int) -> Measured:
@@ -35,12 +44,11 @@ def _pivots_of_large_groups(values: DataFrame, limit: int) -> Measured:
 
 def _narrow_once(values: DataFrame, pivots: Measured) -> DataFrame:
     """Fold each slice without a middle value into one value that has the slice's whole weight."""
-    slice_no = F.expr("size(filter(pivots, pivot -> pivot < value))")
     group = Window.partitionBy("group")
     half, through = F.sum("weight").over(group) / 2, F.sum("weight").over(group.orderBy("value"))
     slices = checkpoint(
         skew_safe_join(values, broadcast_within(pivots.frame, pivots), ["group"], "inner")
-        .groupBy("group", slice_no.alias("slice"))
+        .groupBy("group", F.expr(_slice_search()).alias("slice"))
         .agg(F.min("value").alias("value"), F.max("value").alias("last"), F.sum("weight").alias("weight"))
         .withColumn("is_middle", half.between(through - F.col("weight"), through))
     )
@@ -82,7 +90,7 @@ def weighted_median(
 
 def regroup(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A histogram summed up to one row for each value of each coarser group."""
-    return counts.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+    return histogram(counts, keys, "value", "weight")
 
 
 def group_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -81,7 +81,8 @@ def table_profile(frame: DataFrame, key: str | None = None) -> DataFrame:
     fingerprint first, so a hot key is spread over all tasks.
     """
     null_counts_of_row = [
-        F.expr(f"count_if({quoted(name)} IS NULL) AS nulls_{place}") for place, name in enumerate(frame.columns)
+        F.expr(f"count_if({quoted(name)} IS NULL) AS nulls_{place}")
+        for place, name in enumerate(frame.columns)
     ]
     distinct = (
         with_fingerprint(frame)

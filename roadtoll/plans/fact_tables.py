@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadtoll.functions.text import literal, quoted
 from roadtoll.operators.integrity import key_violations
 from roadtoll.schemas import DECLARED_FACT, ddl
-from roadtoll.sources.tables import write_table
+from roadtoll.sources.tables import check_replaceable
 from roadtoll.warehouse import facts
 from roadtoll.warehouse.star import Star, Warehouse, keyed_facts
 
@@ -34,22 +34,20 @@ def build_keyed_fact(warehouse: Warehouse, state_populations: DataFrame) -> Data
     return warehouse.table("fact_keyed")
 
 
-def recreate_fact_table(
-    star: Star, state_populations: DataFrame, location: str, name: str = FACT_TABLE
-) -> DataFrame:
-    """Drop, create and fill the declared fact table in the current database, then check its keys.
+def recreate_fact_table(star: Star, state_populations: DataFrame, location: str) -> DataFrame:
+    """Drop, create and fill ``fact_table`` in the current database, then check its keys.
 
     Spark doesn't enforce keys, so the result reports on the primary key and each foreign key.
     """
     spark = star.spark
+    check_replaceable(spark, location)
     dimensions = star.tables(table for table, _ in FOREIGN_KEYS.values())
     rows = facts.declared(star.table("fact_keyed"), dimensions["dim_driver"])
 
-    table = f"{quoted(spark.catalog.currentDatabase())}.{quoted(name)}"
+    table = f"{quoted(spark.catalog.currentDatabase())}.{FACT_TABLE}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} ({ddl(DECLARED_FACT)}) USING parquet LOCATION {literal(location)}")
-    write_table(rows, location)
-    spark.catalog.refreshTable(table)
+    rows.write.insertInto(table, overwrite=True)
 
     stored = spark.table(table)
     referred = {

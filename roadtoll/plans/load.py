@@ -16,7 +16,7 @@ from roadtoll.schemas import STAR_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources import folders, text_files
 from roadtoll.sources.raw import RawTables, raw_frames
-from roadtoll.warehouse.star import DerivedStar, Warehouse
+from roadtoll.warehouse.star import PARTITION_COLUMNS, DerivedStar, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,10 @@ def load_warehouse(raw: RawTables, warehouse: Warehouse, tables: Collection[str]
     star = DerivedStar(warehouse.spark, raw)
 
     def store(name: str) -> None:
-        warehouse.write(name, star.table(name))
+        table = star.table(name)
+        if name in PARTITION_COLUMNS and warehouse.file_format == "parquet":
+            table = table.hint("rebalance", PARTITION_COLUMNS[name])
+        warehouse.write(name, table)
 
     crash_rows, victim_rows, *_ = run_concurrently(
         warehouse.spark,

@@ -18,7 +18,7 @@ from roadtoll.schemas import STAR_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources import folders, text_files
 from roadtoll.sources.raw import raw_folder, read_raw
-from roadtoll.warehouse import dimensions, repairs
+from roadtoll.warehouse import repairs
 from roadtoll.warehouse.star import Warehouse, derive_star
 
 _RUN_ID = "trial"
@@ -95,7 +95,7 @@ def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_age_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the victims with their ages unfilled, repair the table, and return it."""
     warehouse = _empty_warehouse(spark)
-    warehouse.write("dim_driver", dimensions.unfilled_people(derive_star(spark, data_dir).victims))
+    warehouse.write("dim_driver", derive_star(spark, data_dir).unfilled_people)
     repair.repair_ages(warehouse, _RUN_ID)
     return repairs.with_age_flag(warehouse.stored("dim_driver"))
 
@@ -103,7 +103,7 @@ def driver_age_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_missing_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the locations with their names unfilled, study and repair the table, and return it."""
     star, warehouse = derive_star(spark, data_dir), _empty_warehouse(spark)
-    unfilled = dimensions.unfilled_location(star.cleaned_crashes)
+    unfilled = star.unfilled_locations
     run_concurrently(
         spark,
         lambda: warehouse.write("dim_location", unfilled),

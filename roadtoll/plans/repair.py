@@ -6,20 +6,14 @@ Findings are stored under ``reports/<repair>`` in the warehouse.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from roadtoll.domain import UNKNOWN
-from roadtoll.operators.cleaning import nan_to_null
-from roadtoll.operators.medians import group_medians
-from roadtoll.operators.ordering import ascending
 from roadtoll.operators.profiling import null_counts
-from roadtoll.quality import location_gaps, repair_checks, star_checks
-from roadtoll.quality.repair_checks import Fault
-from roadtoll.quality.validity import EXAMPLES
+from roadtoll.quality import age_gaps, location_gaps, repair_checks, star_checks
+from roadtoll.quality.repair_checks import faulty_rows
 from roadtoll.session import run_concurrently
 from roadtoll.sources.tables import write_tables
 from roadtoll.warehouse import repairs
@@ -54,15 +48,6 @@ def rewrite_with_backup(
     return before, warehouse.stored(name)
 
 
-def _faulty(table: DataFrame, faults: Mapping[str, Fault]) -> DataFrame:
-    conditions = [fault.condition for fault in faults.values()]
-    return table.where(reduce(lambda first, second: first | second, conditions))
-
-
-def _examples(table: DataFrame, faults: Mapping[str, Fault]) -> DataFrame:
-    return _faulty(table, faults).orderBy(ascending(*table.columns)).limit(EXAMPLES)
-
-
 def _finish(warehouse: Warehouse, repair: str, changed: int, **reports: DataFrame) -> Repaired:
     log.info("The %s changed %d rows", repair.replace("_", " "), changed)
     return Repaired(changed, write_tables(reports, warehouse.path("reports", repair)))
@@ -72,17 +57,17 @@ def repair_ages(warehouse: Warehouse, run_id: str) -> Repaired:
     """Fill the missing ages of ``dim_driver``. A table without any is neither copied nor rewritten."""
     faults = repair_checks.age_faults()
     before = after = _as_found(warehouse, "dim_driver", run_id)
-    missing = _faulty(before, faults).count()
+    missing = left = faulty_rows(before, faults).count()
     if missing:
         before, after = rewrite_with_backup(warehouse, "dim_driver", run_id, repairs.fill_ages)
-    in_known_group = nan_to_null(before).where(before.age_group != UNKNOWN)
+        left = faulty_rows(after, faults).count()
     return _finish(
         warehouse,
         "age_repair",
-        missing,
+        missing - left,
         faults=repair_checks.compare(before, after, faults),
-        examples=_examples(before, faults),
-        age_group_medians=group_medians(in_known_group, ["age_group"], "age"),
+        examples=age_gaps.examples(before),
+        age_group_medians=age_gaps.medians_by_age_group(before),
     )
 
 
@@ -94,7 +79,7 @@ def repair_locations(warehouse: Warehouse, run_id: str) -> Repaired:
     return _finish(
         warehouse,
         "location_repair",
-        _faulty(before, faults).count(),
+        faulty_rows(before, faults).count(),
         faults=repair_checks.compare(before, after, faults),
         nulls_before=null_counts(before),
         missing_patterns=location_gaps.patterns(before),
@@ -117,7 +102,7 @@ def repair_times(warehouse: Warehouse, run_id: str) -> Repaired:
     return _finish(
         warehouse,
         "time_repair",
-        _faulty(before, faults).count(),
+        faulty_rows(before, faults).count(),
         faults=repair_checks.compare(before, after, faults),
-        examples=_examples(before, faults),
+        examples=repair_checks.examples(before, faults),
     )

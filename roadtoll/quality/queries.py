@@ -13,12 +13,13 @@ from roadtoll.operators import profiling, sketches
 from roadtoll.operators.cleaning import columns_of_type, sentinel_to_null
 from roadtoll.operators.lineage import materialize
 from roadtoll.operators.unions import union_labelled
-from roadtoll.quality import location_gaps, reconciliation, repair_checks, star_checks, validity
+from roadtoll.quality import age_gaps, location_gaps, reconciliation, repair_checks, star_checks, validity
+from roadtoll.quality.table_report import table_report
 from roadtoll.session import map_concurrently
 from roadtoll.sources import folders, text_files
 from roadtoll.sources.raw import read_raw
 from roadtoll.sources.tables import write_table
-from roadtoll.warehouse import dimensions, repairs
+from roadtoll.warehouse import repairs
 from roadtoll.warehouse.star import derive_star
 
 _PROFILED = ("crashes", "fatalities")
@@ -35,10 +36,6 @@ def _for_raw_tables(
     return union_labelled(profiles, "table_name")
 
 
-def _unfilled_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.unfilled_location(derive_star(spark, data_dir).cleaned_crashes)
-
-
 def _archived_files(spark: SparkSession, data_dir: str, archive: str) -> text_files.TextFiles:
     return text_files.from_lines(read_raw(spark, data_dir, archive))
 
@@ -113,6 +110,11 @@ def warehouse_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_checks.table_summary(derive_star(spark, data_dir).tables(star_checks.AUDITED_TABLES))
 
 
+def fact_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table's size, duplicates, nulls and column profiles, one figure per row."""
+    return table_report(materialize(derive_star(spark, data_dir).table("fact_monthly")), "crash_id")
+
+
 def year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table's rows in each year, which shows a year that was loaded twice or not at all."""
     return profiling.value_distribution(derive_star(spark, data_dir).table("fact_monthly"), "year")
@@ -120,17 +122,27 @@ def year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which location fields are missing together, and how often."""
-    return location_gaps.patterns(_unfilled_locations(spark, data_dir))
+    return location_gaps.patterns(derive_star(spark, data_dir).unfilled_locations)
 
 
 def missing_sa4_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the statistical area is missing in each state and each remoteness area."""
-    return location_gaps.by_group(_unfilled_locations(spark, data_dir))
+    return location_gaps.by_group(derive_star(spark, data_dir).unfilled_locations)
 
 
 def missing_both_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of crash locations that have neither of the two area names."""
-    return location_gaps.unplaced(_unfilled_locations(spark, data_dir))
+    return location_gaps.unplaced(derive_star(spark, data_dir).unfilled_locations)
+
+
+def age_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median age of the people killed in each age group, which a repair fills gaps with."""
+    return age_gaps.medians_by_age_group(derive_star(spark, data_dir).unfilled_people)
+
+
+def missing_age_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five people killed who have no age, as evidence to look at before a repair."""
+    return age_gaps.examples(derive_star(spark, data_dir).unfilled_people)
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +174,7 @@ def date_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the three repairs: the faults that each would find, and would leave."""
     star = derive_star(spark, data_dir)
-    people = materialize(dimensions.unfilled_people(star.victims))
-    places, times = dimensions.unfilled_location(star.cleaned_crashes), star.table("dim_time")
+    people, places, times = materialize(star.unfilled_people), star.unfilled_locations, star.table("dim_time")
     trials = {
         "driver_age_repair": (people, repairs.fill_ages(people), repair_checks.age_faults()),
         "location_missing_repair": (places, repairs.fill_places(places), repair_checks.place_faults()),

@@ -1,6 +1,7 @@
-"""Comparing a table before and after a repair."""
+"""The faults that the repairs look for, and a table compared before and after its repair."""
 
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from roadtoll.domain import LGA, SA4
 from roadtoll.functions.clock import is_malformed_time
+from roadtoll.operators.ordering import ascending
+from roadtoll.quality.validity import EXAMPLES
 
 
 class Fault(NamedTuple):
@@ -32,6 +35,16 @@ def clock_faults() -> dict[str, Fault]:
     return {"time": Fault(is_malformed_time(F.col("time")), "time_of_day")}
 
 
+def faulty_rows(table: DataFrame, faults: Mapping[str, Fault]) -> DataFrame:
+    """The rows that have any of the faults."""
+    return table.where(reduce(lambda first, second: first | second, [it.condition for it in faults.values()]))
+
+
+def examples(table: DataFrame, faults: Mapping[str, Fault]) -> DataFrame:
+    """The first few faulty rows, in the order of the table's columns."""
+    return faulty_rows(table, faults).orderBy(ascending(*table.columns)).limit(EXAMPLES)
+
+
 def compare(before: DataFrame, after: DataFrame, faults: Mapping[str, Fault]) -> DataFrame:
     """For each column: rows and faults on both sides, and the faults whose helper had a value."""
     was = F.col("_is_before")

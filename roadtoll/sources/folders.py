@@ -55,6 +55,12 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(_matches(spark, folder, pattern))
 
 
+def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether the path is a folder whose entries all fit a glob pattern."""
+    file_system, location = _locate(spark, path)
+    return len(file_system.listStatus(location)) <= count_matches(spark, path, pattern)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor must be able to reach.
 

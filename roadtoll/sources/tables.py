@@ -26,8 +26,8 @@ CSV_RECORDS_PER_FILE = 1_000_000
 # Spark reads its null token as null even when quoted. No data holds these two non-characters.
 _UNUSED_NULL_TOKEN = chr(0xFFFE) + chr(0xFFFF)
 
-# Data files, partition folders, markers and checksums: all that a table's folder holds.
-_TABLE_ENTRIES = ("part-*", "*=*", "_*", ".*")
+# Data files, partition folders, markers and checksums: all that Spark puts in a table's folder.
+_TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: Schema) -> DataFrame:
@@ -37,13 +37,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: S
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier table, so that a typing error costs no data."""
+    if folders.exists(spark, path) and not folders.holds_only(spark, path, _TABLE_ENTRIES):
+        raise ForeignFolderError(f"{path} holds something other than a table")
+
+
 def _replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier table whole, but refuses to replace anything else."""
-    spark = frame.sparkSession
-    if folders.exists(spark, path):
-        own_entries = sum(folders.count_matches(spark, path, entry) for entry in _TABLE_ENTRIES)
-        if not folders.is_folder(spark, path) or folders.count_matches(spark, path, "*") > own_entries:
-            raise ForeignFolderError(f"{path} holds something other than a table")
+    check_replaceable(frame.sparkSession, path)
     return (
         frame.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

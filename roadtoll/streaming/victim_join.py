@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from roadtoll import schemas
 from roadtoll.functions.crash import vehicle_type
-from roadtoll.operators.joins import broadcast_if_small
-from roadtoll.operators.lineage import materialize
+from roadtoll.operators.joins import broadcast_within, shuffle_join
+from roadtoll.operators.lineage import measure
 from roadtoll.session import run_concurrently
 from roadtoll.sources.numbered import AppendTable
 from roadtoll.streaming.feeds import Feed
@@ -57,10 +57,11 @@ class VictimCrashJoin(StreamingJob):
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
         counted = batch.groupBy(*_ID, *_CRASH, *_VICTIM).agg(F.sum("victim_count").alias("victim_count"))
-        arrived = materialize(counted)
+        measured = measure(counted)
+        arrived = measured.frame
 
         # The history is cut down to the batch's crash ids while it is scanned, if those are few.
-        ids = broadcast_if_small(arrived.select("crash_id"))
+        ids = broadcast_within(arrived.select("crash_id"), measured)
         old_crashes = self._crashes.read(before=batch_no).join(ids, "crash_id", "left_semi")
         old_victims = self._victims.read(before=batch_no).join(ids, "crash_id", "left_semi")
 
@@ -70,8 +71,8 @@ class VictimCrashJoin(StreamingJob):
             lambda: self._crashes.append(batch_no, crashes),
             lambda: self._victims.append(batch_no, arrived.where("victim_count IS NOT NULL")),
         )
-        pairs = new_victims.join(new_crashes.union(old_crashes), "crash_id").union(
-            old_victims.join(new_crashes, "crash_id")
+        pairs = shuffle_join(new_victims, new_crashes.union(old_crashes), ["crash_id"]).union(
+            shuffle_join(old_victims, new_crashes, ["crash_id"])
         )
         self._baskets.add(batch_no, self.pairs.append(batch_no, pairs).drop("crash_id"))
 

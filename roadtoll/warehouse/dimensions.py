@@ -11,11 +11,12 @@ from roadtoll.domain import LGA, MISSING_CODE, REMOTENESS, REMOTENESS_CATEGORIES
 from roadtoll.functions import calendar
 from roadtoll.functions.crash import provenance, state_from_name
 from roadtoll.functions.text import contained
-from roadtoll.operators.imputation import impute_group_median
+from roadtoll.operators.imputation import with_fill_value
 from roadtoll.operators.lineage import checkpoint, materialize
 from roadtoll.operators.matching import first_containing_match
 from roadtoll.operators.ordering import ascending, number_rows
 from roadtoll.schemas import STAR_TABLES
+from roadtoll.warehouse.staging import stage_victims
 
 PERSON = ["crash_id", "road_user", "gender", "age", "age_group"]
 
@@ -80,15 +81,22 @@ def season(crashes: DataFrame) -> DataFrame:
     )
 
 
-def unfilled_people(victims: DataFrame) -> DataFrame:
-    """The people killed, with missing ages left null. Look-alike victims of a crash are one row."""
-    return victims.select(PERSON).distinct()
+def unfilled_people(fatalities: DataFrame, crashes: DataFrame) -> DataFrame:
+    """The people killed in the crashes, with missing ages left null. Look-alikes are one row."""
+    return stage_victims(fatalities.select(PERSON).distinct(), crashes)
 
 
-def people(victims: DataFrame) -> DataFrame:
-    """The people killed, of any road-user kind, with missing ages filled from their age group."""
-    stored = materialize(victims.select(PERSON))
-    return impute_group_median(stored, "age", "age_group", UNKNOWN_AGE_GROUPS).distinct()
+def people(fatalities: DataFrame, crashes: DataFrame) -> DataFrame:
+    """The people killed in the crashes, of any road-user kind, with missing ages filled.
+
+    Repeated rows count towards the medians, but are folded before anything is shuffled. Filling
+    can then only make a row equal to one whose age is the fill, so only those are folded again.
+    """
+    counted = materialize(stage_victims(fatalities.groupBy(PERSON).count(), crashes))
+    offered = with_fill_value(counted, "age", "age_group", UNKNOWN_AGE_GROUPS, weight="count")
+    has_fill = F.expr("age IS NULL OR age <=> fill")
+    filled = offered.where(has_fill).withColumn("age", F.col("fill")).select(PERSON).distinct()
+    return offered.where(~has_fill).select(PERSON).union(filled)
 
 
 def driver(killed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadtoll.errors import MissingInputError
 from roadtoll.ingest import population_reports
 from roadtoll.operators.cleaning import clean_headers, conform, distinct_rows
-from roadtoll.schemas import REPAIR_FLAGS, WAREHOUSE_TABLES
+from roadtoll.schemas import REPAIR_FLAGS, WAREHOUSE_TABLES, ddl
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources import folders
 from roadtoll.sources.raw import RawTables, raw_folder
@@ -20,6 +20,9 @@ from roadtoll.warehouse import dimensions, facts, staging
 VICTIM_GROUP = ("age_group", "gender")
 FILE_FORMATS = ("parquet", "csv")
 
+# The column by which a Parquet table is partitioned, so that questions about some years skip the rest.
+PARTITION_COLUMNS = {"fact_monthly": "year"}
+
 
 class Star(ABC):
     """The tables that reports, audits and mining read."""
@@ -80,6 +83,16 @@ class DerivedStar(Star):
         """The cleaned victim rows whose crash was kept."""
         return staging.stage_victims(self.cleaned_fatalities, self.cleaned_crashes)
 
+    @cached_property
+    def unfilled_people(self) -> DataFrame:
+        """The distinct victims, before missing ages are filled."""
+        return dimensions.unfilled_people(self.cleaned_fatalities, self.cleaned_crashes)
+
+    @cached_property
+    def unfilled_locations(self) -> DataFrame:
+        """The distinct crash locations, before missing names are filled."""
+        return dimensions.unfilled_location(self.cleaned_crashes)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = _BUILDERS[name](self)
@@ -100,7 +113,7 @@ class DerivedStar(Star):
 
     @cached_property
     def _people(self) -> DataFrame:
-        return dimensions.people(self.victims)
+        return dimensions.people(self.cleaned_fatalities, self.cleaned_crashes)
 
 
 class Warehouse(Star):
@@ -127,7 +140,12 @@ class Warehouse(Star):
             raise MissingInputError(f"{self.root} holds no complete table {name}")
         if self.file_format == "csv":
             return read_csv(self.spark, self.path(name), infer_types=False, keep_empty_text=True)
-        return self.spark.read.parquet(self.path(name))
+        reader, path = self.spark.read, self.path(name)
+
+        # A partitioned table without rows has no file to take a schema from.
+        if name in PARTITION_COLUMNS and not folders.count_matches(self.spark, path, "{part-*,*=*}"):
+            reader = reader.schema(ddl(WAREHOUSE_TABLES[name]))
+        return reader.parquet(path)
 
     def stored(self, name: str) -> DataFrame:
         """A table with every column it was stored with, declared ones in their declared types."""
@@ -141,8 +159,11 @@ class Warehouse(Star):
 
     def write(self, name: str, frame: DataFrame) -> None:
         """Store a table in place of the earlier one."""
-        write = write_csv if self.file_format == "csv" else write_table
-        write(frame, self.path(name))
+        path, column = self.path(name), PARTITION_COLUMNS.get(name)
+        if self.file_format == "csv":
+            write_csv(frame, path)
+        else:
+            write_table(frame, path, partition_by=[column] if column in frame.columns else [])
 
     def backups(self, run_id: str) -> "Warehouse":
         """Where the repairs of one run keep the tables as they found them."""

@@ -10,7 +10,7 @@ from tests.helpers import as_lines
 
 HOT_ID = 20151001
 IDS = [None, -9, -20151, 0, 9999, 10000, 20150001, 20159001, 2**63 - 1]
-IDS += [year * 10_000 + state * 1000 + n for year in (2001, 2015, 2021) for state in (1, 2, 8) for n in range(9)]
+IDS += [int(f"{year}{state}00{n}") for year in (2001, 2015, 2021) for state in (1, 2, 8) for n in range(9)]
 
 YEARS = ["2001", "2015", "2016", "2018", "2019", "2021", "2022", "2023"] * 5
 YEARS += [" 2015\t", "2015.0", "+2015", "2015.", "2.015e3", "2015.5", "2000", "2024", "17", "1e03"]
@@ -41,7 +41,8 @@ CRASH_VALUES = {
     "sa4_name_2021": ["Basin", "Coast", "Unknown", "", None],
     "national_lga_name_2021": ["Alder"] * 4
     + ["North Alder", "Birch (NSW)", "B.rch", "Cedar", "Côte", "Co\N{COMBINING CIRCUMFLEX ACCENT}te"]
-    + ["\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{KANGAROO}", "Zero", "ALDER", "Alder ", "Unknown", "", None],
+    + ["\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{KANGAROO}"]
+    + ["Zero", "ALDER", "Alder ", "Unknown", "", None],
 }
 
 VICTIM_VALUES = {
@@ -159,7 +160,8 @@ def _deliveries(chance, kind, columns, values):
 def _day_books(chance):
     def book():
         entries = [f"{chance.choice(DATES)},{chance.choice(COUNTS)}" for _ in range(30)]
-        return TITLES + "\n".join(["", 'Date,"Number', 'of"', *entries, "", "2015-01-01", '"2015-01-02","4",x'])
+        entries += ["", "2015-01-01", '"2015-01-02","4",x']
+        return TITLES + "\n".join(["", 'Date,"Number', 'of"', *entries])
 
     books = {name: book() for name in ("d1_crash_counts.csv", "d1_fatality_counts.csv", "loose.csv")}
     return books | {"d9_crash_counts.csv": TITLES + "Date,Count\n2015-01-01,0\n,3"}

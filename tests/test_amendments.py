@@ -29,7 +29,8 @@ def months(register):
 @pytest.fixture
 def register(spark, tmp_path):
     started = CrashRegister(spark, tmp_path / "register")
-    started.start(raw_frame(spark, "crashes", [crash(OLD, 1), crash(RECENT, 2), crash(RECENT, 3), crash(None, 1)]))
+    crashes = [crash(OLD, 1), crash(RECENT, 2), crash(RECENT, 3), crash(None, 1)]
+    started.start(raw_frame(spark, "crashes", crashes))
     return started
 
 

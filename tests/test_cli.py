@@ -24,6 +24,15 @@ def test_sql_sees_the_stored_tables(spark, small_dir, tmp_path, capsys):
     assert "Winter" in capsys.readouterr().out
 
 
+def test_any_csv_can_be_profiled(tmp_path, capsys):
+    (tmp_path / "ages.csv").write_text("Crash ID,Age (approx.),value\n1,20,a\n1,25,a\n2,,b\n")
+    assert cli.main(["profile", str(tmp_path / "ages.csv"), "--format", "csv", "--key", "Crash ID"]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|NULL|duplicate_keys|1.0|" in printed
+    assert "|Age(approx.)|median_value|22.5|" in printed
+    assert "|value|top_value|2.0|a|" in printed
+
+
 def test_a_failing_job_ends_with_a_failure_status(tmp_path, caplog):
     assert cli.main(["refresh", "--data", str(tmp_path), "--warehouse", str(tmp_path), "--run-id", "1"]) == 1
     assert "is not at" in caplog.text

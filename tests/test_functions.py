@@ -98,7 +98,8 @@ def test_vehicle_type_follows_priority(spark):
         "bus_involvement string, heavy_rigid_truck_involvement string, articulated_truck_involvement string",
         [("Yes", "Yes", "Yes"), ("Yes", "1", "No"), ("1", None, "yes"), (None, "-9", "0")],
     )
-    assert column_of(flags, crash.vehicle_type()) == ["Articulated Truck", "Heavy Rigid Truck", "Bus", "Other"]
+    labels = column_of(flags, crash.vehicle_type())
+    assert labels == ["Articulated Truck", "Heavy Rigid Truck", "Bus", "Other"]
 
 
 def test_rounding_is_exact(spark):

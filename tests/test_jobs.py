@@ -1,6 +1,7 @@
 """What the warehouse jobs leave in storage, and what they refuse to do."""
 
 import json
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -12,7 +13,7 @@ from roadtoll.plans.audit import audit_warehouse
 from roadtoll.schemas import DECLARED_FACT, STAR_TABLES
 from roadtoll.sources.raw import raw_folder, raw_frames, read_raw
 from roadtoll.warehouse.star import FILE_FORMATS, Warehouse
-from tests.helpers import assert_matches_sql, raw_frame, rows
+from tests.helpers import assert_matches_sql, plan_of, raw_frame, rows
 
 
 def files_under(folder):
@@ -33,11 +34,17 @@ def test_the_stored_tables_hold_exactly_their_rows(warehouses, awkward_dir, file
         assert_matches_sql(table, name, awkward_dir)
 
 
+def test_a_question_about_one_year_reads_only_that_partition(warehouses):
+    one_year = warehouses["parquet"].table("fact_monthly").where("year = 2015")
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2015", plan_of(one_year))
+
+
 def test_a_load_replaces_the_earlier_one_and_reports_the_rows_it_kept(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     for years in (["2001", "2002", "2003"], ["2023", "2023", "2024"]):
         crashes = raw_frame(spark, "crashes", [{"crash_id": int(year), "year": year} for year in years])
-        loaded = load.load_warehouse(raw_frames(crashes=crashes.drop("bus_involvement")), warehouse, ["dim_vehicle"])
+        raw = raw_frames(crashes=crashes.drop("bus_involvement"))
+        loaded = load.load_warehouse(raw, warehouse, ["dim_vehicle"])
     assert loaded.crash_rows == 2
     assert rows(warehouse.table("dim_vehicle")) == [(2023, None, None, None)]
 
@@ -79,12 +86,12 @@ def test_the_keyed_fact_takes_any_spelling_of_a_column_but_needs_the_month(
 
 def test_the_declared_table_replaces_one_of_another_shape(spark, warehouses, awkward_dir, tmp_path):
     warehouse, populations = warehouses["csv"], read_raw(spark, awkward_dir, "state_populations")
-    spark.range(3).write.saveAsTable("declared_facts", path=str(tmp_path))
+    spark.range(3).write.saveAsTable("fact_table", path=str(tmp_path))
     keyed = fact_tables.build_keyed_fact(warehouse, populations)
-    checks = fact_tables.recreate_fact_table(warehouse, populations, str(tmp_path), "declared_facts")
+    checks = fact_tables.recreate_fact_table(warehouse, populations, str(tmp_path))
     assert_matches_sql(checks, "fact_table_recreate", awkward_dir)
-    assert spark.table("declared_facts").dtypes == list(DECLARED_FACT.items())
-    assert spark.table("declared_facts").count() == keyed.count()
+    assert spark.table("fact_table").dtypes == list(DECLARED_FACT.items())
+    assert spark.table("fact_table").count() == keyed.count()
 
 
 def test_an_audit_writes_its_reports_and_leaves_the_warehouse_alone(warehouses, awkward_dir, tmp_path):
@@ -104,7 +111,7 @@ def test_an_audit_needs_every_table(spark, tmp_path):
     assert not files_under(tmp_path)
 
 
-def test_reports_are_published_in_their_order_and_tables_opened_to_sql(spark, warehouses, awkward_dir, tmp_path):
+def test_reports_are_published_in_order_and_tables_opened_to_sql(spark, warehouses, awkward_dir, tmp_path):
     labels = read_raw(spark, awkward_dir, "season_labels")
     publish.publish_reports(warehouses["parquet"], str(tmp_path), labels)
     assert len(list(tmp_path.iterdir())) == 8

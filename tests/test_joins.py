@@ -5,7 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roadtoll.operators.joins import attach_child_summary, lookup_join, shuffle_join, skew_safe_join, star_join
+from roadtoll.operators.joins import (
+    attach_child_summary,
+    lookup_join,
+    shuffle_join,
+    skew_safe_join,
+    star_join,
+)
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
 from roadtoll.operators.matching import first_containing_match
 from tests.helpers import assert_same_rows, frame, plan_of, rows, settings

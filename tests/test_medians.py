@@ -24,6 +24,10 @@ def groups_of_values():
     }
 
 
+def true_medians():
+    return [(group, median(values)) for group, values in groups_of_values().items()]
+
+
 @pytest.fixture(scope="module")
 def values(spark):
     known = [(group, value) for group, values in groups_of_values().items() for value in values]
@@ -31,13 +35,12 @@ def values(spark):
 
 
 def test_group_medians(values):
-    expected = [(group, median(values)) for group, values in groups_of_values().items()]
-    assert_same_rows(rows(group_medians(values, ["kind"], "x")), expected)
+    assert_same_rows(rows(group_medians(values, ["kind"], "x")), true_medians())
 
 
 def test_groups_too_large_for_a_task_are_narrowed_to_the_same_median(values):
     narrowed = weighted_median(histogram(values, ["kind"], "x"), ["kind"], 3000, values_per_task=64)
-    assert_same_rows(rows(narrowed), [(group, median(values)) for group, values in groups_of_values().items()])
+    assert_same_rows(rows(narrowed), true_medians())
 
 
 def test_a_whole_table_is_narrowed_to_the_same_median(values):

@@ -14,7 +14,7 @@ from tests.helpers import assert_same_rows, frame, rows
 PEOPLE = "crash_id bigint, age double, age_group string"
 TIMES = "crash_id bigint, time string, time_of_day string, note string"
 FAULTY_TIMES = [(1, "dusk", "Night", "kept"), (2, "09:30", "Day", None), (3, None, None, None)]
-REPAIRED_TIMES = [(1, "00:00", "Night", "kept", True), (2, "09:30", "Day", None, False), (3, None, None, None, False)]
+REPAIRED_TIMES = [(1, "00:00", "Night", "kept", True), *[(*row, False) for row in FAULTY_TIMES[1:]]]
 
 
 @pytest.fixture
@@ -70,8 +70,8 @@ def test_times_and_fact_dates_are_rewritten_with_all_other_columns(spark, wareho
 def test_a_repair_that_died_while_writing_is_redone_from_its_backup(spark, warehouse, monkeypatch):
     warehouse.write("dim_time", frame(spark, TIMES, FAULTY_TIMES))
     warehouse.write("fact_monthly", frame(spark, "crash_id bigint", [1]))
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost power"):
-        patch.setattr(repairs, "fix_times", lambda times: times.selectExpr("string(raise_error('lost power'))"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="is not true"):
+        patch.setattr(repairs, "fix_times", lambda times: times.where("assert_true(crash_id < 2) IS NULL"))
         repair.repair_times(warehouse, "first")
     with pytest.raises(MissingInputError):
         warehouse.stored("dim_time")

@@ -13,7 +13,8 @@ from roadtoll.sources.tables import read_csv, write_csv, write_table
 from tests.helpers import assert_same_rows, frame, rows
 
 # Made-up text that is hard on a CSV writer.
-HARD_TEXT = ["", None, " ", " a\t", 'say "hi", then', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r"]
+HARD_TEXT = ["", None, " ", " a\t", 'say "hi", then', '"', '""', "\\", '\\"']
+HARD_TEXT += ["a\nb", "a\r\nb", "a\rb", "\n", "\r"]
 HARD_TEXT += ["#1", "null", "NULL", "\\N", "007", "first", "é\N{KANGAROO}", "\0", "a\0b", "x" * 100_000]
 
 

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtoll import folders
 from roadtoll.amendments.register import CrashRegister
 from roadtoll.amendments.totals import MonthlyTotals
 from roadtoll.domain import DEATHS, LGA
-from roadtoll.sources import folders
 from roadtoll.sources.raw import read_raw
 
 
 def _new_register(spark: SparkSession, data_dir: str) -> CrashRegister:
-    register = CrashRegister(spark, folders.new_work_folder(spark, "register"))
-    register.start(read_raw(spark, data_dir, "crashes"))
+    crashes = read_raw(spark, data_dir, "crashes")
+    register = CrashRegister(spark, folders.new_work_folder(spark, "register"), crashes.count())
+    register.start(crashes)
     return register
 
 

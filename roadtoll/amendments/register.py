@@ -5,6 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll import folders
+from roadtoll.domain import YEARS_COVERED
 from roadtoll.functions.crash import id_year, in_period
 from roadtoll.operators.joins import lookup_join, shuffle_join
 from roadtoll.operators.lineage import checkpoint
@@ -15,6 +17,9 @@ from roadtoll.warehouse.staging import clean, decode
 
 WITHDRAW = "withdraw"
 
+# About as many rows as a single notice causes to be rewritten.
+ROWS_PER_PARTITION = 5_000_000
+
 # Of two notices for one crash, the one that is later in this order wins. Null is the earliest.
 PRECEDENCE = ("issued_at", "update_id")
 
@@ -32,26 +37,31 @@ def in_force(rows: DataFrame) -> DataFrame:
     return rows.where(~is_withdrawal() & in_period(F.col("year")))
 
 
-def _partition() -> Column:
-    """The year in the crash id. Unlike the ``year`` column, no revision can change it."""
-    return F.zeroifnull(id_year(F.col("crash_id")))
-
-
-def partitions_of(rows: DataFrame) -> list[int]:
-    """The partitions that the rows' crashes lie in: at most one for each four-digit year."""
-    return [row[0] for row in rows.select(_partition()).distinct().collect()]
-
-
 class CrashRegister:
     """Every crash in its latest known form.
 
     A merge rewrites only the partitions that it touches, as a new version beside the old one.
     Withdrawn crashes stay as marked rows, so an older notice that arrives later cannot bring one
     back. The outcome therefore doesn't depend on how notices are ordered, batched or repeated.
+
+    A partition is one hash bucket of one id year, so no revision can move a crash to another.
+    ``expected_crashes`` sets the number of buckets of a new register. An existing one keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = PartitionedTable(spark, root, CLEAN_CRASHES | _ORIGIN)
+    def __init__(self, spark: SparkSession, root: str, expected_crashes: int = 0) -> None:
+        existing = [int(path.rpartition("-")[2]) for path in folders.find(spark, root, "buckets-*")]
+        wanted = max(1, expected_crashes // (YEARS_COVERED * ROWS_PER_PARTITION))
+        self._buckets = existing[0] if existing else wanted
+        folder = folders.child(root, f"buckets-{self._buckets}")
+        self._table = PartitionedTable(spark, folder, CLEAN_CRASHES | _ORIGIN)
+
+    def _partition(self) -> Column:
+        year = F.zeroifnull(id_year(F.col("crash_id"))).cast("bigint")
+        return year * self._buckets + F.pmod(F.xxhash64("crash_id"), self._buckets)
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The numbers of the partitions that the rows' crashes lie in."""
+        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
 
     def version(self) -> int | None:
         """The number of the latest write, or None before the first."""
@@ -77,12 +87,12 @@ class CrashRegister:
         latest = checkpoint(first_row_per_key(notices, ["crash_id"], PRECEDENCE, descending=True))
 
         # Both sides have one row per crash id: an amended crash keeps no other row.
-        applied = self.rows(partitions=partitions_of(latest)).where("update_id IS NOT NULL")
+        applied = self.rows(partitions=self.partitions_of(latest)).where("update_id IS NOT NULL")
         known = applied.select("crash_id", F.struct(*PRECEDENCE).alias("known"))
         is_newer = F.isnull("known") | (F.struct(*PRECEDENCE) > F.col("known"))
         fresh = checkpoint(shuffle_join(latest, known, ["crash_id"], "left").where(is_newer).drop("known"))
 
-        touched = partitions_of(fresh)
+        touched = self.partitions_of(fresh)
         if touched:
             version = (self.version() or 0) + 1
             stored = self.rows(partitions=touched)
@@ -91,4 +101,4 @@ class CrashRegister:
         return bool(touched)
 
     def _write(self, version: int, rows: DataFrame) -> None:
-        self._table.write(version, rows.withColumn(PartitionedTable.PARTITION, _partition()))
+        self._table.write(version, rows.withColumn(PartitionedTable.PARTITION, self._partition()))

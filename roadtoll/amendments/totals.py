@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.amendments.register import CrashRegister, in_force, partitions_of
+from roadtoll.amendments.register import CrashRegister, in_force
 from roadtoll.domain import DEATHS
 from roadtoll.functions.calendar import is_month
 from roadtoll.operators.joins import lookup_join
@@ -45,7 +45,7 @@ class MonthlyTotals:
             parts = [_contributions(register.rows(target), 1)]
         else:
             amended = register.rows(target).where(F.col("merged_in") > reached)
-            earlier = register.rows(reached, partitions_of(amended))
+            earlier = register.rows(reached, register.partitions_of(amended))
             replaced = lookup_join(earlier, amended.select("crash_id"), ["crash_id"], "left_semi")
             parts = [self.read(), _contributions(replaced, -1), _contributions(amended, 1)]
         totals = union_all(parts).groupBy(_MONTH).agg(*[F.sum(name).alias(name) for name in _MEASURES])

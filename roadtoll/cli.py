@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll import catalog
+from roadtoll import catalog, folders
 from roadtoll.amendments.register import CrashRegister
 from roadtoll.amendments.totals import MonthlyTotals
 from roadtoll.errors import RoadtollError
@@ -17,14 +17,13 @@ from roadtoll.plans.refresh import refresh_warehouse
 from roadtoll.quality.table_report import table_report
 from roadtoll.reports import dashboard
 from roadtoll.session import build_session
-from roadtoll.sources import folders
 from roadtoll.sources.raw import raw_folder, read_raw
 from roadtoll.sources.tables import read_csv, write_table
 from roadtoll.streaming.crash_load import CrashLoad
 from roadtoll.streaming.feeds import Feed
 from roadtoll.streaming.notices import NoticeUpsert, QualityMonitor
 from roadtoll.streaming.victim_join import VictimCrashJoin
-from roadtoll.warehouse.star import FILE_FORMATS, Warehouse
+from roadtoll.warehouse.store import FILE_FORMATS, Warehouse
 
 log = logging.getLogger("roadtoll")
 
@@ -106,10 +105,10 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _amend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge amendment notices into a crash register, and show the months whose totals moved."""
-    register = CrashRegister(spark, folders.child(args.output, "register"))
+    crashes = read_raw(spark, args.data, "crashes")
+    register = CrashRegister(spark, folders.child(args.output, "register"), crashes.count())
+    register.start(crashes)
     totals = MonthlyTotals(spark, folders.child(args.output, "monthly_totals"))
-    if register.version() is None:
-        register.start(read_raw(spark, args.data, "crashes"))
     return totals.apply(register, read_raw(spark, args.data, "crash_updates")).where("changed")
 
 

@@ -35,6 +35,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the path's absolute form."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, child(folder, SUCCESS_MARKER))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtoll import folders
 from roadtoll.ingest import deliveries, population_reports
 from roadtoll.ingest.layouts import describe_columns
 from roadtoll.operators.unions import union_labelled
 from roadtoll.session import map_concurrently
-from roadtoll.sources import folders, text_files
+from roadtoll.sources import text_files
 from roadtoll.sources.raw import read_raw
 from roadtoll.sources.tables import read_csv, write_csv, write_table
 

@@ -16,7 +16,7 @@ from roadtoll.operators.itemsets import (
 )
 from roadtoll.operators.lineage import checkpoint, measure
 from roadtoll.operators.weights import total_weight
-from roadtoll.sources.tables import small_table
+from roadtoll.session import small_table
 from roadtoll.warehouse.star import Star
 
 # Attributes with many values come first, which lets the search prune early.

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtoll import folders
 from roadtoll.mining import baskets, crash_factors, victim_rules
 from roadtoll.operators.itemsets import one_hot, vocabulary
 from roadtoll.operators.lineage import materialize
 from roadtoll.operators.weights import expand_weights
-from roadtoll.sources import folders
 from roadtoll.sources.tables import write_table
 from roadtoll.warehouse.star import derive_star
 

@@ -1,6 +1,10 @@
-"""Forecasting each state's monthly deaths as a yearly trend times a seasonal share."""
+"""Forecasting each state's monthly deaths as a yearly total times a seasonal share.
 
-from pyspark.sql import DataFrame, Window
+The yearly total continues the trend of recent years. Where the last year left that trend by more
+than chance explains, the level is taken to have shifted, and the shift is carried forward.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.reports.measures import CRASHES, FATALITIES
@@ -13,6 +17,25 @@ TREND_YEARS = 10
 PRIOR_DEATHS_PER_MONTH = 50
 
 
+def _not_negative(value: Column) -> Column:
+    return F.greatest(value, F.lit(0.0))
+
+
+def _of_year(monthly: str) -> Column:
+    return F.sum(monthly).over(Window.partitionBy("state"))
+
+
+def _yearly_total() -> Column:
+    """Least squares is linear, so the twelve monthly lines add up to the line of the yearly totals.
+
+    A count varies by chance about as much as it is large, and that part of the surprise is dropped.
+    """
+    expected = _of_year("trend") - _of_year("slope")
+    surprise = _of_year("year_ago_deaths") - expected
+    beyond_chance = _not_negative(1 - F.try_divide(_not_negative(expected), surprise**2))
+    return _not_negative(_of_year("trend") + surprise * beyond_chance)
+
+
 def forecast_year(series: DataFrame, year: int) -> DataFrame:
     """Each month of a year forecast from the years before it, beside what happened.
 
@@ -26,18 +49,13 @@ def forecast_year(series: DataFrame, year: int) -> DataFrame:
         F.sum(F.when(years_ahead == 0, deaths)).alias("actual_deaths"),
         F.sum(F.when(years_ahead == -1, deaths)).alias("year_ago_deaths"),
         F.sum(F.when(is_past, F.col(CRASHES))).alias("past_crashes"),
-        (F.greatest(F.sum(F.when(is_past, deaths)), F.lit(0)) + PRIOR_DEATHS_PER_MONTH).alias("weight"),
+        (_not_negative(F.sum(F.when(is_past, deaths))) + PRIOR_DEATHS_PER_MONTH).alias("weight"),
         F.coalesce(F.regr_intercept(recent, years_ahead), F.avg(recent)).alias("trend"),
+        F.zeroifnull(F.regr_slope(recent, years_ahead)).alias("slope"),
     )
-
-    # Least squares is linear, so the twelve monthly lines add up to the line of the yearly totals.
-    state = Window.partitionBy("state")
-    yearly_total = F.greatest(F.sum("trend").over(state), F.lit(0.0))
-    share = F.col("weight") / F.sum("weight").over(state)
+    forecast = _yearly_total() * F.col("weight") / _of_year("weight")
     return (
-        months.withColumns(
-            {"forecast_deaths": yearly_total * share, "past_crashes": F.sum("past_crashes").over(state)}
-        )
+        months.withColumns({"forecast_deaths": forecast, "past_crashes": _of_year("past_crashes")})
         .where("past_crashes > 0")
         .select("state", "month", "actual_deaths", "year_ago_deaths", "forecast_deaths")
     )

@@ -4,11 +4,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll import folders
 from roadtoll.domain import LAST_TRAINING_YEAR, LAST_YEAR
 from roadtoll.models import area_clusters, forecast, severity, victim_age
 from roadtoll.operators.lineage import materialize
 from roadtoll.reports.trends import monthly_series
-from roadtoll.sources import folders
 from roadtoll.warehouse.star import derive_star
 
 

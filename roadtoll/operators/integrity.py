@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType, StructField
 from roadtoll.functions.text import quoted
 from roadtoll.operators.ordering import lowest_values
 from roadtoll.operators.unions import union_all
-from roadtoll.sources.tables import small_table
+from roadtoll.session import small_table
 
 
 def orphan_keys(

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from roadtoll import folders
 from roadtoll.functions.text import quoted
-from roadtoll.sources import folders
 
 BROADCAST_LIMIT_SETTING = "spark.roadtoll.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024

@@ -1,4 +1,4 @@
-"""Profiles of any table: nulls, duplicates and the distribution of values.
+"""Profiles of any table: its nulls and its duplicates.
 
 Each profile reads its table once, however many columns it has.
 """
@@ -7,18 +7,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
+from pyspark.sql.types import NumericType, StringType, StructField
 
-from roadtoll.functions.ratios import percentage, wide
+from roadtoll.functions.ratios import percentage
 from roadtoll.functions.text import literal, quoted
-from roadtoll.operators.cleaning import FINGERPRINT, columns_of_type, nan_to_null, with_fingerprint
-from roadtoll.operators.lineage import checkpoint, materialize, measure
-from roadtoll.operators.medians import weighted_median
-from roadtoll.operators.ordering import top_k_per_group
-from roadtoll.operators.unions import union_labelled
-from roadtoll.sources.tables import small_table
-
-COLUMN_KEY = ["table_name", "column_name"]
+from roadtoll.operators.cleaning import FINGERPRINT, nan_to_null, with_fingerprint
+from roadtoll.operators.lineage import measure
 
 
 def _sentinel_test(field: StructField, sentinel: int | None) -> str:
@@ -146,140 +140,3 @@ def missing_by_group(
         )
         .withColumn("missing_pct", percentage(F.col("missing_count"), F.col("total_count")))
     )
-
-
-def value_distribution(frame: DataFrame, column: str) -> DataFrame:
-    """The ``row_count`` of each non-null value of a column, in the order of the values."""
-    counted = frame.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
-    return counted.orderBy(column)
-
-
-def top_values(frame: DataFrame, column: str, k: int) -> DataFrame:
-    """The ``k`` commonest non-null values of a column. Ties go to the lower value."""
-    return value_distribution(frame, column).orderBy(F.desc("row_count"), column).limit(k)
-
-
-def _column_value_counts(frame: DataFrame) -> DataFrame:
-    names = [quoted(name) for name in frame.columns]
-    integers = columns_of_type(frame, IntegralType)
-    numbers = columns_of_type(frame, NumericType)
-    others = [name for name in frame.columns if name not in numbers]
-
-    def grouped_value(columns: Sequence[str], data_type: str) -> str:
-        candidates = [f"{data_type}({quoted(name)})" for name in columns]
-        return f"coalesce({', '.join([*candidates, f'{data_type}(NULL)'])})"
-
-    grouped_column = ", ".join(
-        f"if(grouping({quoted(name)}) = 0, {literal(name)}, NULL)" for name in frame.columns
-    )
-    counted = (
-        nan_to_null(frame)
-        .groupingSets([[name] for name in names], *names)
-        .agg(F.expr(f"coalesce({grouped_column}) AS _column"), F.expr("count(*) AS _weight"))
-    )
-    return counted.selectExpr(
-        "_column AS column_name",
-        f"{grouped_value(numbers, 'double')} AS value",
-        f"{grouped_value(integers, 'bigint')} AS integer",
-        f"{grouped_value(others, 'string')} AS text",
-        "_weight AS weight",
-    )
-
-
-def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows, as ``weight``, for every value of every column of the tables.
-
-    A number is in ``value``, and an integer also in ``integer`` with all its digits. Any other
-    value is in ``text``. The row in which all three are null counts the column's nulls.
-    """
-    counts = {name: _column_value_counts(frame) for name, frame in tables.items()}
-    return union_labelled(counts, "table_name")
-
-
-def _commonest_texts(counts: DataFrame, k: int) -> DataFrame:
-    """Each column's ``k`` commonest texts in ``value_counts``, with their ``value_rank``."""
-    texts = counts.where("text IS NOT NULL").select(*COLUMN_KEY, "text", "weight")
-    return top_k_per_group(texts, COLUMN_KEY, [F.desc("weight"), F.asc("text")], k, "value_rank")
-
-
-def text_profile(tables: Mapping[str, DataFrame], k: int = 10) -> DataFrame:
-    """The ``k`` commonest values of every text column, each with the column's distinct count."""
-    texts = {
-        name: frame.selectExpr(*map(quoted, columns_of_type(frame, StringType)))
-        for name, frame in tables.items()
-    }
-    counts = measure(value_counts(texts)).frame
-
-    # One row per profiled column, which bounds the broadcast.
-    distinct = counts.groupBy(*COLUMN_KEY).agg(F.count("text").alias("distinct_count"))
-    return (
-        _commonest_texts(counts, k)
-        .join(F.broadcast(distinct), COLUMN_KEY)
-        .selectExpr(
-            *COLUMN_KEY, "value_rank", "text AS value_text", "weight AS value_count", "distinct_count"
-        )
-    )
-
-
-def _catalogue(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The columns of the tables, which are listed even if a table has no rows."""
-    rows = [(table, *column) for table, frame in tables.items() for column in frame.dtypes]
-    spark = next(iter(tables.values())).sparkSession
-    return small_table(spark, rows, dict.fromkeys([*COLUMN_KEY, "data_type"], "string"))
-
-
-def column_profile(tables: Mapping[str, DataFrame], top: int = 5) -> DataFrame:
-    """One row for every column of the tables, with exact figures throughout.
-
-    All columns get their nulls and distinct values. Numeric ones get their range, mean, median
-    and sample standard deviation, and the others their ``top`` commonest values.
-    """
-    counts = materialize(value_counts(tables))
-    is_null = "value IS NULL AND text IS NULL"
-    total = F.coalesce(
-        F.sum(wide(F.col("integer")) * F.col("weight")).cast("double"), F.expr("sum(value * weight)")
-    )
-    figures = checkpoint(
-        counts.groupBy(*COLUMN_KEY).agg(
-            F.expr(f"sum(weight) FILTER (WHERE {is_null}) AS null_count"),
-            F.expr(f"sum(weight) FILTER (WHERE NOT ({is_null})) AS value_count"),
-            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            (total / F.expr("sum(weight) FILTER (WHERE value IS NOT NULL)")).alias("mean_value"),
-        )
-    )
-    deviations = (
-        counts.where("value IS NOT NULL")
-        .join(F.broadcast(figures), COLUMN_KEY)
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            F.expr(
-                "sqrt(try_divide(sum(weight * pow(value - mean_value, 2)), sum(weight) - 1))"
-            ).alias("std_value")
-        )
-    )
-    most_numbers = figures.where("min_value IS NOT NULL").agg(F.max("distinct_count")).first()[0] or 0
-    medians = weighted_median(counts, COLUMN_KEY, most_numbers).withColumnRenamed("median", "median_value")
-    commonest = (
-        _commonest_texts(counts, top)
-        .groupBy(*COLUMN_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(value_rank, text, weight))) AS commonest"))
-    )
-
-    # Every part has at most one row per profiled column, which bounds the broadcasts.
-    profile = _catalogue(tables)
-    for part in (figures, medians, deviations, commonest):
-        profile = profile.join(F.broadcast(part), COLUMN_KEY, "left")
-    nulls = F.col("null_count")
-    return profile.fillna(0, ["null_count", "value_count", "distinct_count"]).select(
-        *COLUMN_KEY,
-        "data_type",
-        nulls,
-        percentage(nulls, nulls + F.col("value_count")).alias("null_pct"),
-        "value_count",
-        "distinct_count",
-        *[f"{figure}_value" for figure in ("min", "max", "mean", "median", "std")],
-        F.expr("coalesce(commonest.text, array()) AS top_values"),
-        F.expr("coalesce(commonest.weight, array()) AS top_counts"),
-    )

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from roadtoll import folders
 from roadtoll.operators.cleaning import clean_headers
-from roadtoll.operators.profiling import column_profile, value_distribution
+from roadtoll.operators.distributions import column_profile, value_distribution
 from roadtoll.quality import star_checks, validity
 from roadtoll.session import map_concurrently
-from roadtoll.sources import folders
 from roadtoll.sources.tables import write_table
-from roadtoll.warehouse.star import Warehouse
+from roadtoll.warehouse.store import Warehouse
 
 
 def audit_warehouse(warehouse: Warehouse, report_dir: str) -> dict[str, DataFrame]:

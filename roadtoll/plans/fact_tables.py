@@ -8,7 +8,8 @@ from roadtoll.operators.integrity import key_violations
 from roadtoll.schemas import DECLARED_FACT, ddl
 from roadtoll.sources.tables import check_replaceable
 from roadtoll.warehouse import facts
-from roadtoll.warehouse.star import Star, Warehouse, keyed_facts
+from roadtoll.warehouse.star import Star, keyed_facts
+from roadtoll.warehouse.store import Warehouse
 
 FACT_TABLE = "fact_table"
 

@@ -8,15 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtoll import folders
 from roadtoll.errors import MissingInputError
 from roadtoll.ingest import deliveries
 from roadtoll.operators.profiling import null_cell_count
 from roadtoll.operators.unions import union_labelled
 from roadtoll.schemas import STAR_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
-from roadtoll.sources import folders, text_files
+from roadtoll.sources import text_files
 from roadtoll.sources.raw import RawTables, raw_frames
-from roadtoll.warehouse.star import PARTITION_COLUMNS, DerivedStar, Warehouse
+from roadtoll.warehouse.star import DerivedStar
+from roadtoll.warehouse.store import PARTITION_COLUMNS, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from roadtoll import folders
 from roadtoll.mining import baskets, victim_rules
 from roadtoll.operators.lineage import materialize
 from roadtoll.operators.unions import union_labelled
@@ -11,9 +12,8 @@ from roadtoll.operators.weights import total_weight
 from roadtoll.reports import standard
 from roadtoll.reports.measures import RATE, TOTALS
 from roadtoll.session import run_concurrently
-from roadtoll.sources import folders
 from roadtoll.sources.tables import write_table, write_tables
-from roadtoll.warehouse.star import Warehouse
+from roadtoll.warehouse.store import Warehouse
 
 # The stored tables that the reports read, and those that the mining reads.
 REPORT_INPUTS = ("crash_records", "dim_driver")

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll import folders
 from roadtoll.functions.calendar import iso_date
 from roadtoll.plans import fact_tables, load, publish, repair
 from roadtoll.plans.audit import audit_warehouse
@@ -16,10 +17,11 @@ from roadtoll.plans.refresh import refresh_warehouse
 from roadtoll.quality.star_checks import AUDITED_TABLES, KEYED_DIMENSIONS
 from roadtoll.schemas import STAR_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
-from roadtoll.sources import folders, text_files
+from roadtoll.sources import text_files
 from roadtoll.sources.raw import raw_folder, read_raw
 from roadtoll.warehouse import repairs
-from roadtoll.warehouse.star import Warehouse, derive_star
+from roadtoll.warehouse.star import derive_star
+from roadtoll.warehouse.store import Warehouse
 
 _RUN_ID = "trial"
 

@@ -12,11 +12,10 @@ from roadtoll.plans.fact_tables import build_keyed_fact
 from roadtoll.plans.load import load_warehouse
 from roadtoll.plans.publish import mine_warehouse, publish_reports
 from roadtoll.schemas import STAR_TABLES
-from roadtoll.session import map_concurrently
+from roadtoll.session import map_concurrently, small_table
 from roadtoll.sources.numbered import AppendTable
 from roadtoll.sources.raw import RawTables
-from roadtoll.sources.tables import small_table
-from roadtoll.warehouse.star import Warehouse
+from roadtoll.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 

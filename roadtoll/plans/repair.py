@@ -17,7 +17,7 @@ from roadtoll.quality.repair_checks import faulty_rows
 from roadtoll.session import run_concurrently
 from roadtoll.sources.tables import write_tables
 from roadtoll.warehouse import repairs
-from roadtoll.warehouse.star import Warehouse
+from roadtoll.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 

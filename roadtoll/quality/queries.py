@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from roadtoll import folders
 from roadtoll.domain import DEATHS, MISSING_CODE
 from roadtoll.functions.ratios import percentage
 from roadtoll.ingest import deliveries
-from roadtoll.operators import profiling, sketches
+from roadtoll.operators import distributions, profiling, sketches
 from roadtoll.operators.cleaning import columns_of_type, sentinel_to_null
 from roadtoll.operators.lineage import materialize
 from roadtoll.operators.unions import union_labelled
 from roadtoll.quality import age_gaps, location_gaps, reconciliation, repair_checks, star_checks, validity
 from roadtoll.quality.table_report import table_report
 from roadtoll.session import map_concurrently
-from roadtoll.sources import folders, text_files
+from roadtoll.sources import text_files
 from roadtoll.sources.raw import read_raw
 from roadtoll.sources.tables import write_table
 from roadtoll.warehouse import repairs
@@ -60,7 +61,7 @@ def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest values and the number of distinct values of every raw text column."""
-    return profiling.text_profile(_raw_tables(spark, data_dir))
+    return distributions.text_profile(_raw_tables(spark, data_dir))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +72,11 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "fatalities": star.victims.select("year", "age"),
     }
     figures = ["value_count", "min_value", "max_value", "mean_value", "median_value", "std_value"]
-    return profiling.column_profile(tables).select(*profiling.COLUMN_KEY, *figures)
+    return distributions.column_profile(tables).select(*distributions.COLUMN_KEY, *figures)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the distinct values of every raw column, in one scan and without a shuffle."""
+    """An estimate of the distinct values of every raw column, from one scan and small sketches."""
     return _for_raw_tables(spark, data_dir, sketches.estimate_distinct)
 
 
@@ -102,7 +103,7 @@ def approx_distinct_crash_rollup(spark: SparkSession, data_dir: str) -> DataFram
 def warehouse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every column of the audited warehouse tables."""
     tables = derive_star(spark, data_dir).tables(star_checks.AUDITED_TABLES)
-    return profiling.column_profile(tables).drop("value_count", "std_value")
+    return distributions.column_profile(tables).drop("value_count", "std_value")
 
 
 def warehouse_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,7 @@ def fact_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table's rows in each year, which shows a year that was loaded twice or not at all."""
-    return profiling.value_distribution(derive_star(spark, data_dir).table("fact_monthly"), "year")
+    return distributions.value_distribution(derive_star(spark, data_dir).table("fact_monthly"), "year")
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

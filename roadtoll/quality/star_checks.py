@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.domain import MISSING_CODE
+from roadtoll.operators.distributions import top_values, value_distribution
 from roadtoll.operators.integrity import orphan_keys
-from roadtoll.operators.profiling import null_cells, table_profile, top_values, value_distribution
+from roadtoll.operators.profiling import null_cells, table_profile
 from roadtoll.operators.unions import union_all, union_labelled
 
 FACT = "fact_monthly"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtoll.operators.distributions import column_profile
 from roadtoll.operators.lineage import checkpoint
-from roadtoll.operators.profiling import column_profile, table_profile
+from roadtoll.operators.profiling import table_profile
 from roadtoll.operators.unions import union_all
 
 _TABLE_FIGURES = ("row_count", "duplicate_keys", "duplicate_key_pct", "duplicate_rows", "null_cells")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtoll import folders
 from roadtoll.reports import areas, cube, dashboard, legacy, standard, trends
-from roadtoll.sources import folders
 from roadtoll.sources.tables import write_table
 from roadtoll.warehouse.star import derive_star
 

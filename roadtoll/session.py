@@ -1,11 +1,15 @@
-"""Starting a Spark session, and running independent Spark jobs side by side."""
+"""Starting a Spark session, making small frames in it, and running its jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadtoll.schemas import Schema, ddl
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -41,6 +45,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: Schema) -> DataFrame:
+    """A few rows of plain values as a frame. Unlike ``createDataFrame``, it needs no Python worker."""
+    text = json.dumps([dict(zip(schema, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(text), f"array<struct<{ddl(schema)}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

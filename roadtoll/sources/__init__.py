@@ -1 +1 @@
-"""Reading and writing: folders, tables, text files and CSV deliveries."""
+"""Reading and writing: raw tables, Parquet and CSV tables, text files and their CSV records."""

@@ -8,9 +8,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtoll import folders
 from roadtoll.schemas import Schema, ddl
-from roadtoll.sources import folders
-from roadtoll.sources.tables import small_table, write_table
+from roadtoll.session import small_table
+from roadtoll.sources.tables import write_table
 
 
 class _NumberedWrites:

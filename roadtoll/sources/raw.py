@@ -5,10 +5,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll import schemas
+from roadtoll import folders, schemas
 from roadtoll.errors import MissingInputError
 from roadtoll.operators.cleaning import conform
-from roadtoll.sources import folders
 
 RawTables = Callable[[str], DataFrame]
 """Gives the raw table of a name in its declared schema, or raises if it cannot."""

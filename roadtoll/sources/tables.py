@@ -1,16 +1,13 @@
 """Reading and replacing Parquet and CSV tables."""
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadtoll import folders
 from roadtoll.errors import ForeignFolderError
-from roadtoll.schemas import Schema, ddl
 from roadtoll.session import map_concurrently
-from roadtoll.sources import folders
 
 # Standard CSV: quotes are doubled, backslashes mean nothing and white space is data.
 CSV_DIALECT = {
@@ -30,13 +27,6 @@ _UNUSED_NULL_TOKEN = chr(0xFFFE) + chr(0xFFFF)
 _TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: Schema) -> DataFrame:
-    """A few rows of plain values as a frame. Unlike ``createDataFrame``, it needs no Python worker."""
-    text = json.dumps([dict(zip(schema, row, strict=True)) for row in rows])
-    parsed = F.from_json(F.lit(text), f"array<struct<{ddl(schema)}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
-
-
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier table, so that a typing error costs no data."""
     if folders.exists(spark, path) and not folders.holds_only(spark, path, _TABLE_ENTRIES):

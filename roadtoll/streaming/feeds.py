@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtoll import folders
 from roadtoll.schemas import Schema, ddl
-from roadtoll.sources import folders
 from roadtoll.sources.raw import raw_path, read_raw
 
 REPLAY_BATCHES = 3

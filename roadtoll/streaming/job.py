@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll import folders
 from roadtoll.schemas import Schema
 from roadtoll.session import is_local
-from roadtoll.sources import folders
 from roadtoll.sources.numbered import SnapshotTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

@@ -28,9 +28,9 @@ _COUNTS = (
 class NoticeUpsert(StreamingJob):
     """Merges each batch of notices into ``register``, which may be started from stored crashes."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, expected_crashes: int = 0) -> None:
         super().__init__(spark, root)
-        self.register = CrashRegister(spark, self.path("register"))
+        self.register = CrashRegister(spark, self.path("register"), expected_crashes)
 
     def run(self, notices: Feed, every: str | None = None) -> None:
         """Apply what has arrived. The register is the only state, and merging twice does no harm."""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtoll.folders import new_work_folder
 from roadtoll.session import map_concurrently
-from roadtoll.sources.folders import new_work_folder
+from roadtoll.sources.raw import read_raw
 from roadtoll.streaming.crash_load import CrashLoad
 from roadtoll.streaming.feeds import replay
 from roadtoll.streaming.notices import NoticeUpsert, QualityMonitor
@@ -19,7 +20,8 @@ def stream_crash_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_updates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the notices into a register, and return the current version of each amended crash."""
-    job = NoticeUpsert(spark, new_work_folder(spark, "stream"))
+    notices = read_raw(spark, data_dir, "crash_updates").count()
+    job = NoticeUpsert(spark, new_work_folder(spark, "stream"), expected_crashes=notices)
     job.run(replay(spark, data_dir, "crash_updates"))
     return job.result()
 

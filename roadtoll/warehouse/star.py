@@ -1,27 +1,19 @@
-"""The star schema as analyses see it: derived from raw tables on demand, or stored in a folder."""
+"""The star schema as analyses see it, and how its tables are derived from the raw ones."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadtoll.errors import MissingInputError
 from roadtoll.ingest import population_reports
-from roadtoll.operators.cleaning import clean_headers, conform, distinct_rows
-from roadtoll.schemas import REPAIR_FLAGS, WAREHOUSE_TABLES, ddl
+from roadtoll.operators.cleaning import distinct_rows
+from roadtoll.schemas import WAREHOUSE_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
-from roadtoll.sources import folders
 from roadtoll.sources.raw import RawTables, raw_folder
-from roadtoll.sources.tables import read_csv, write_csv, write_table
 from roadtoll.warehouse import dimensions, facts, staging
 
 VICTIM_GROUP = ("age_group", "gender")
-FILE_FORMATS = ("parquet", "csv")
-
-# The column by which a Parquet table is partitioned, so that questions about some years skip the rest.
-PARTITION_COLUMNS = {"fact_monthly": "year"}
 
 
 class Star(ABC):
@@ -116,82 +108,6 @@ class DerivedStar(Star):
         return dimensions.people(self.cleaned_fatalities, self.cleaned_crashes)
 
 
-class Warehouse(Star):
-    """The star schema stored under one folder, with a subfolder per table."""
-
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
-        if file_format not in FILE_FORMATS:
-            raise ValueError(f"A warehouse is stored as {' or '.join(FILE_FORMATS)}")
-        self.spark = spark
-        self.root = str(root)
-        self.file_format = file_format
-
-    def path(self, *names: str) -> str:
-        """The path of a table or of another folder in the warehouse."""
-        return folders.child(self.root, *names)
-
-    def has(self, name: str) -> bool:
-        """Whether the table is stored whole. One whose write was cut short doesn't count."""
-        return folders.is_complete(self.spark, self.path(name))
-
-    def untyped(self, name: str) -> DataFrame:
-        """A table exactly as its files hold it."""
-        if not self.has(name):
-            raise MissingInputError(f"{self.root} holds no complete table {name}")
-        if self.file_format == "csv":
-            return read_csv(self.spark, self.path(name), infer_types=False, keep_empty_text=True)
-        reader, path = self.spark.read, self.path(name)
-
-        # A partitioned table without rows has no file to take a schema from.
-        if name in PARTITION_COLUMNS and not folders.count_matches(self.spark, path, "{part-*,*=*}"):
-            reader = reader.schema(ddl(WAREHOUSE_TABLES[name]))
-        return reader.parquet(path)
-
-    def stored(self, name: str) -> DataFrame:
-        """A table with every column it was stored with, declared ones in their declared types."""
-        frame, declared = clean_headers(self.untyped(name)), WAREHOUSE_TABLES[name] | REPAIR_FLAGS
-        casts = {
-            column: F.col(column).try_cast(declared[column])
-            for column, data_type in frame.dtypes
-            if declared.get(column, data_type) != data_type
-        }
-        return frame.withColumns(casts)
-
-    def write(self, name: str, frame: DataFrame) -> None:
-        """Store a table in place of the earlier one."""
-        path, column = self.path(name), PARTITION_COLUMNS.get(name)
-        if self.file_format == "csv":
-            write_csv(frame, path)
-        else:
-            write_table(frame, path, partition_by=[column] if column in frame.columns else [])
-
-    def backups(self, run_id: str) -> "Warehouse":
-        """Where the repairs of one run keep the tables as they found them."""
-        return Warehouse(self.spark, self.path("backups", run_id), self.file_format)
-
-    def register_views(self) -> list[str]:
-        """Make every stored table available to SQL under its name, and return the names."""
-        tables = self.tables(name for name in WAREHOUSE_TABLES if self.has(name))
-        for name, frame in tables.items():
-            frame.createOrReplaceTempView(name)
-        return list(tables)
-
-    def table(self, name: str) -> DataFrame:
-        return conform(self.stored(name), WAREHOUSE_TABLES[name], name)
-
-    def crashes(self, *columns: str) -> DataFrame:
-        return self.table("crash_records").select(*columns)
-
-    def people(self) -> DataFrame:
-        return self.table("dim_driver").drop("driver_id")
-
-    def lga_populations(self) -> DataFrame:
-        return self.table("dim_lga").drop("lga_id")
-
-    def victim_groups(self) -> DataFrame:
-        return self.people().select("crash_id", *VICTIM_GROUP).distinct()
-
-
 def keyed_facts(star: Star, state_populations: DataFrame) -> DataFrame:
     """The keyed fact table of a star."""
     seasons = star.table("dim_season")

@@ -39,10 +39,19 @@ def test_a_merge_rewrites_only_its_partition_and_only_once(spark, register, tmp_
     assert register.merge(revision)
     assert not register.merge(revision)
     assert_same_rows(months(register), [(OLD, 1), (RECENT, 5), (None, 1)])
-    _, merged = sorted((tmp_path / "register").iterdir())
+    _, merged = sorted((tmp_path / "register").glob("*/*"))
     assert [folder.name for folder in merged.glob("*=*")] == ["partition_no=2020"]
 
 
+def test_a_large_register_rewrites_one_bucket_of_a_year_and_remembers_its_buckets(spark, tmp_path):
+    crashes = raw_frame(spark, "crashes", [crash(RECENT + n, 1) for n in range(40)])
+    CrashRegister(spark, tmp_path, expected_crashes=500_000_000).start(crashes)
+    reopened = CrashRegister(spark, tmp_path)
+    reopened.merge(notice(spark, 1, "revise", crash(RECENT, 5)))
+    assert [len(list(version.glob("*=*"))) for version in sorted(tmp_path.glob("*/*"))] == [4, 1]
+    assert_same_rows(months(reopened), [(RECENT, 5), *[(RECENT + n, 1) for n in range(1, 40)]])
+
+
 def test_only_a_later_notice_revives_a_withdrawn_crash(spark, register):
     register.merge(notice(spark, 2, "withdraw", {"crash_id": RECENT}))
     register.merge(notice(spark, 1, "revise", crash(RECENT, 5)))

@@ -1,9 +1,12 @@
 """The command line runs jobs and ends with their status."""
 
+from pathlib import Path
+
 import pytest
 
-from roadtoll import cli
-from roadtoll.warehouse.star import Warehouse, derive_star
+from roadtoll import catalog, cli
+from roadtoll.warehouse.star import derive_star
+from roadtoll.warehouse.store import Warehouse
 from tests.helpers import assert_matches_sql
 
 
@@ -33,6 +36,11 @@ def test_any_csv_can_be_profiled(tmp_path, capsys):
     assert "|value|top_value|2.0|a|" in printed
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in catalog.queries() if f"| `{name}` |" not in listing] == []
+
+
 def test_a_failing_job_ends_with_a_failure_status(tmp_path, caplog):
     assert cli.main(["refresh", "--data", str(tmp_path), "--warehouse", str(tmp_path), "--run-id", "1"]) == 1
     assert "is not at" in caplog.text

@@ -12,7 +12,7 @@ from roadtoll.plans import fact_tables, load, publish
 from roadtoll.plans.audit import audit_warehouse
 from roadtoll.schemas import DECLARED_FACT, STAR_TABLES
 from roadtoll.sources.raw import raw_folder, raw_frames, read_raw
-from roadtoll.warehouse.star import FILE_FORMATS, Warehouse
+from roadtoll.warehouse.store import FILE_FORMATS, Warehouse
 from tests.helpers import assert_matches_sql, plan_of, raw_frame, rows
 
 

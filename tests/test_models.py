@@ -75,14 +75,21 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_dir):
     assert error < (months.year_ago_deaths - months.actual_deaths).abs().sum()
 
 
-def test_the_forecast_follows_a_trend_and_ignores_the_year_it_predicts(spark, tmp_path):
-    def monthly(state, deaths_by_year):
-        return [
-            {"state": state, "year": str(year), "month": month, "number_fatalities": deaths}
-            for year, deaths in deaths_by_year.items()
-            for month in range(1, 13)
-        ]
+def monthly(state, deaths_by_year):
+    return [
+        {"state": state, "year": str(year), "month": month, "number_fatalities": deaths}
+        for year, deaths in deaths_by_year.items()
+        for month in range(1, 13)
+    ]
+
+
+def test_the_forecast_carries_a_shift_of_level_forward(spark, tmp_path):
+    crashes = monthly("NSW", dict.fromkeys(range(2001, 2022), 1000) | {2022: 1100})
+    months = queries.monthly_deaths_forecast(spark, write_data_dir(tmp_path, crashes=crashes))
+    assert months.first().forecast_deaths == pytest.approx(1100, abs=10)
+
 
+def test_the_forecast_follows_a_trend_and_ignores_the_year_it_predicts(spark, tmp_path):
     rising = monthly(" nsw", {year: year - 2000 for year in range(2001, 2023)} | {2023: 999})
     crashes = rising + monthly("WA", {2013: 50}) + monthly("NT", {2023: 1})
     months = queries.monthly_deaths_forecast(spark, write_data_dir(tmp_path, crashes=crashes))

@@ -6,9 +6,9 @@ from roadtoll.errors import MissingInputError
 from roadtoll.plans import repair
 from roadtoll.quality.star_checks import KEYED_DIMENSIONS
 from roadtoll.schemas import STAR_TABLES
-from roadtoll.sources.tables import small_table
+from roadtoll.session import small_table
 from roadtoll.warehouse import repairs
-from roadtoll.warehouse.star import Warehouse
+from roadtoll.warehouse.store import Warehouse
 from tests.helpers import assert_same_rows, frame, rows
 
 PEOPLE = "crash_id bigint, age double, age_group string"

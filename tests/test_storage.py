@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from roadtoll import folders
 from roadtoll.errors import ForeignFolderError, RoadtollError
 from roadtoll.operators.lineage import materialize
-from roadtoll.sources import folders
 from roadtoll.sources.numbered import AppendTable, PartitionedTable
 from roadtoll.sources.tables import read_csv, write_csv, write_table
 from tests.helpers import assert_same_rows, frame, rows

@@ -176,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser("roadtoll", description="A warehouse of fatal road crashes on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, default=50, help="rows of the result to print")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (job, arguments) in _COMMANDS.items():
@@ -192,7 +193,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.job(build_session(args.master), args).show(args.show, truncate=60)
+        spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+        args.job(spark, args).show(args.show, truncate=60)
     except RoadtollError as error:
         log.error("%s", error)
         return 1

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.operators.joins import skew_safe_join
-from roadtoll.operators.lineage import checkpoint, materialize
+from roadtoll.operators.lineage import materialize, measure
 
 # monotonically_increasing_id() keeps the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -37,7 +37,7 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFra
 
 def rank_rows(frame: DataFrame, score: Column, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher score, so that ties share a rank."""
-    scored = checkpoint(frame.withColumn("_score", score))
+    scored = measure(frame.withColumn("_score", score)).frame
     numbered = number_rows(scored, [F.desc("_score"), *ascending(*frame.columns)], name)
     ranks = numbered.groupBy("_score").agg(F.min(name).alias(name))
     return skew_safe_join(scored, ranks, ["_score"]).drop("_score")

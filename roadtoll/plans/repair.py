@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from roadtoll.operators.profiling import null_counts
+from roadtoll.operators.weights import total_weight
 from roadtoll.quality import age_gaps, location_gaps, repair_checks, star_checks
-from roadtoll.quality.repair_checks import faulty_rows
-from roadtoll.session import run_concurrently
+from roadtoll.session import map_concurrently
 from roadtoll.sources.tables import write_tables
 from roadtoll.warehouse import repairs
 from roadtoll.warehouse.store import Warehouse
@@ -48,39 +48,41 @@ def rewrite_with_backup(
     return before, warehouse.stored(name)
 
 
-def _finish(warehouse: Warehouse, repair: str, changed: int, **reports: DataFrame) -> Repaired:
-    log.info("The %s changed %d rows", repair.replace("_", " "), changed)
-    return Repaired(changed, write_tables(reports, warehouse.path("reports", repair)))
+def _store_reports(warehouse: Warehouse, repair: str, **reports: DataFrame) -> dict[str, DataFrame]:
+    folder = warehouse.path("reports", repair)
+    log.info("Writing the findings to %s", folder)
+    return write_tables(reports, folder)
+
+
+def _faults_fixed(reports: dict[str, DataFrame]) -> int:
+    counts = reports["faults"].first()
+    return counts.faults_before - counts.faults_after
 
 
 def repair_ages(warehouse: Warehouse, run_id: str) -> Repaired:
     """Fill the missing ages of ``dim_driver``. A table without any is neither copied nor rewritten."""
     faults = repair_checks.age_faults()
     before = after = _as_found(warehouse, "dim_driver", run_id)
-    missing = left = faulty_rows(before, faults).count()
-    if missing:
+    if not repair_checks.faulty_rows(before, faults).isEmpty():
         before, after = rewrite_with_backup(warehouse, "dim_driver", run_id, repairs.fill_ages)
-        left = faulty_rows(after, faults).count()
-    return _finish(
+    reports = _store_reports(
         warehouse,
         "age_repair",
-        missing - left,
         faults=repair_checks.compare(before, after, faults),
         examples=age_gaps.examples(before),
         age_group_medians=age_gaps.medians_by_age_group(before),
     )
+    return Repaired(_faults_fixed(reports), reports)
 
 
 def repair_locations(warehouse: Warehouse, run_id: str) -> Repaired:
     """Fill the missing area names of ``dim_location``, and look for nulls in the other dimensions."""
     others = warehouse.tables(name for name in star_checks.KEYED_DIMENSIONS if name != "dim_location")
-    faults = repair_checks.place_faults()
     before, after = rewrite_with_backup(warehouse, "dim_location", run_id, repairs.fill_places)
-    return _finish(
+    reports = _store_reports(
         warehouse,
         "location_repair",
-        faulty_rows(before, faults).count(),
-        faults=repair_checks.compare(before, after, faults),
+        faults=repair_checks.compare(before, after, repair_checks.place_faults()),
         nulls_before=null_counts(before),
         missing_patterns=location_gaps.patterns(before),
         missing_both_names=location_gaps.unplaced(before),
@@ -88,21 +90,23 @@ def repair_locations(warehouse: Warehouse, run_id: str) -> Repaired:
         nulls_after=null_counts(after.select(before.columns)),
         dimension_nulls=star_checks.null_summary(warehouse.tables(["dim_location"]) | others),
     )
+    filled = reports["missing_patterns"].where("sa4_missing OR lga_missing")
+    return Repaired(total_weight(filled, "row_count"), reports)
 
 
 def repair_times(warehouse: Warehouse, run_id: str) -> Repaired:
     """Set the malformed times of ``dim_time`` to midnight, and standardise the facts' dates."""
-    faults = repair_checks.clock_faults()
-    rewrites = [lambda: rewrite_with_backup(warehouse, "dim_time", run_id, repairs.fix_times)]
+    fixes = {"dim_time": repairs.fix_times}
     if "date" in _as_found(warehouse, "fact_monthly", run_id).columns:
-        rewrites.append(
-            lambda: rewrite_with_backup(warehouse, "fact_monthly", run_id, repairs.standardise_dates)
-        )
-    before, after = run_concurrently(warehouse.spark, *rewrites)[0]
-    return _finish(
+        fixes["fact_monthly"] = repairs.standardise_dates
+    (before, after), *_ = map_concurrently(
+        warehouse.spark, lambda name: rewrite_with_backup(warehouse, name, run_id, fixes[name]), fixes
+    )
+    faults = repair_checks.clock_faults()
+    reports = _store_reports(
         warehouse,
         "time_repair",
-        faulty_rows(before, faults).count(),
         faults=repair_checks.compare(before, after, faults),
         examples=repair_checks.examples(before, faults),
     )
+    return Repaired(_faults_fixed(reports), reports)

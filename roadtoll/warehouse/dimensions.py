@@ -12,7 +12,7 @@ from roadtoll.functions import calendar
 from roadtoll.functions.crash import provenance, state_from_name
 from roadtoll.functions.text import contained
 from roadtoll.operators.imputation import with_fill_value
-from roadtoll.operators.lineage import checkpoint, materialize
+from roadtoll.operators.lineage import materialize, measure
 from roadtoll.operators.matching import first_containing_match
 from roadtoll.operators.ordering import ascending, number_rows
 from roadtoll.schemas import STAR_TABLES
@@ -146,7 +146,7 @@ def lga_populations(crashes: DataFrame, report: DataFrame) -> DataFrame:
     names = crashes.select(F.col(LGA).alias("lga_name")).where(F.col("lga_name") != UNKNOWN)
     entries = report.selectExpr("file_name", "line_no", "lga_name", "lga_population AS population")
     matched = first_containing_match(
-        checkpoint(names.distinct()), "lga_name", entries, "lga_name", ["file_name", "line_no"]
+        measure(names.distinct()).frame, "lga_name", entries, "lga_name", ["file_name", "line_no"]
     )
     return matched.withColumn("data_source", provenance(F.col("population")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.ingest import population_reports
 from roadtoll.operators.cleaning import distinct_rows
+from roadtoll.operators.lineage import measure
 from roadtoll.schemas import WAREHOUSE_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources.raw import RawTables, raw_folder
@@ -97,7 +98,7 @@ class DerivedStar(Star):
         return self._people
 
     def lga_populations(self) -> DataFrame:
-        report = population_reports.lga_populations(self.raw("lga_report_lines"))
+        report = population_reports.lga_populations(measure(self.raw("lga_report_lines")).frame)
         return dimensions.lga_populations(self.cleaned_crashes, report)
 
     def victim_groups(self) -> DataFrame:

@@ -14,6 +14,8 @@ from tests.helpers import write_data_dir
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Generated code sees so few rows here that optimising it costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

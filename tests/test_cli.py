@@ -12,7 +12,7 @@ from tests.helpers import assert_matches_sql
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_a_named_query_is_printed_and_saved(spark, small_dir, tmp_path, capsys):

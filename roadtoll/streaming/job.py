@@ -1,7 +1,9 @@
 """What the streaming jobs share: running a stream, dropping repeats and keeping totals."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ def _stream_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     chosen, inherited = spark.conf.getAll, session.conf.getAll
     for name, value in (_STATE_SETTINGS | chosen).items() - inherited.items():
-        session.conf.set(name, value)
+        # Spark refuses start-up settings here. They had no effect in the caller's session either.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
 
     # Every shuffle partition opens a state store. One machine gains nothing from more than cores.
     if is_local(spark):

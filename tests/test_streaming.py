@@ -4,6 +4,7 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from roadtoll.sources.numbered import PartitionedTable, SnapshotTable
 from roadtoll.streaming.crash_load import CrashLoad
@@ -71,6 +72,13 @@ def test_each_victim_is_paired_once_whichever_side_comes_first(interrupted, awkw
     assert job.pairs.read().groupBy().sum("victim_count").first()[0] == pairs
 
 
+def test_a_stream_tolerates_start_up_settings_and_leaves_the_session_as_it_was(spark, tmp_path):
+    SparkSession.builder.config("spark.executor.memory", "2g").getOrCreate()
+    before = spark.conf.getAll
+    QualityMonitor(spark, tmp_path / "job").run(shuffled_feed(tmp_path, "crash_updates", files=1))
+    assert spark.conf.getAll == before
+
+
 def test_a_table_is_replayed_in_several_batches_and_copied_only_if_it_must_be(spark, small_dir, tmp_path):
     in_place = shuffled_feed(tmp_path, "crashes", files=6)
     assert replay(spark, str(tmp_path), "crashes") == Feed(in_place.folder, files_per_batch=2)

@@ -60,7 +60,7 @@ class CrashRegister:
         return year * self._buckets + F.pmod(F.xxhash64("crash_id"), self._buckets)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The numbers of the partitions that the rows' crashes lie in."""
+        """The numbers of the partitions that the rows' crashes lie in: one for every few million rows."""
         return [row[0] for row in rows.select(self._partition()).distinct().collect()]
 
     def version(self) -> int | None:

@@ -5,7 +5,7 @@ FIRST_YEAR = 2001
 LAST_YEAR = 2023
 YEARS_COVERED = LAST_YEAR - FIRST_YEAR + 1
 
-# Models and rules are learnt up to this year and judged on the years after it.
+# Models and rules are learnt up to this year and tested on the years after it.
 LAST_TRAINING_YEAR = 2018
 
 # What the register writes for "not known", and the label that stands in for a missing name.

@@ -1,6 +1,6 @@
 """Rates, percentages and comparisons of ratios.
 
-Doubles misjudge ties and thresholds (0.07 * 100 is above 7), and products of large counts
+Doubles get ties and thresholds wrong (0.07 * 100 is above 7), and products of large counts
 overflow 64 bits. Rounding and comparing are therefore done in 38-digit integers.
 """
 

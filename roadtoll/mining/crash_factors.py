@@ -44,9 +44,7 @@ RISK_FACTORS = (
 MAX_RULE_ITEMS = 3
 
 
-def factor_itemsets(
-    star: Star, factors: Sequence[str] = FACTORS, min_support: float = 0.01
-) -> DataFrame:
+def factor_itemsets(star: Star, factors: Sequence[str] = FACTORS, min_support: float = 0.01) -> DataFrame:
     """Every frequent combination of the factors, of any size, marked as closed and as maximal."""
     kinds = checkpoint(star.crashes(*factors).groupBy(*factors).agg(F.count("*").alias("crash_count")))
     total = total_weight(kinds, "crash_count")
@@ -108,7 +106,7 @@ def rule_cover(
     remaining, total, _ = _severity_by_kind(star, factors)
     fewest = min_count(total, min_support)
     remaining = measure(drop_rare_items(remaining, factors, ["crash_count", "severe_count"], fewest)).frame
-    candidates_of = F.expr(f"crash_count >= {fewest} AND severe_count > 0")
+    is_candidate = F.expr(f"crash_count >= {fewest} AND severe_count > 0")
     best_first = [
         fraction_sort_key(F.col("severe_count"), F.col("crash_count")).desc(),
         F.desc("crash_count"),
@@ -117,7 +115,7 @@ def rule_cover(
     ]
     picks = []
     while len(picks) < length:
-        best = _candidates(remaining, factors, candidates_of).orderBy(best_first).first()
+        best = _candidates(remaining, factors, is_candidate).orderBy(best_first).first()
         if best is None:
             break
         picks.append((len(picks) + 1, *best, best.severe_count / best.crash_count))

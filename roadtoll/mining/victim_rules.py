@@ -53,9 +53,7 @@ def itemsets(weighted: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame
     )
 
 
-def all_rules(
-    weighted: DataFrame, min_support: float = MIN_SUPPORT, min_lift: float = MIN_LIFT
-) -> DataFrame:
+def all_rules(weighted: DataFrame, min_support: float = MIN_SUPPORT, min_lift: float = MIN_LIFT) -> DataFrame:
     """Every rule that reaches both thresholds, those with several consequents included."""
     return derive_rules(_frequent(weighted, ["baskets"], min_support), min_lift).select(*RULE_COLUMNS)
 
@@ -133,9 +131,7 @@ def sampled_itemsets(
     return found.selectExpr("itemset", "support AS support_estimate")
 
 
-def killed_together(
-    people: DataFrame, min_support: float = 0.05, min_lift: float = MIN_LIFT
-) -> DataFrame:
+def killed_together(people: DataFrame, min_support: float = 0.05, min_lift: float = MIN_LIFT) -> DataFrame:
     """Rules among the road users and age groups that die in one crash.
 
     Here a basket is a crash with several victims, and holds every distinct item of any of them.

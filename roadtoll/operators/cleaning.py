@@ -25,9 +25,7 @@ def clean_headers(frame: DataFrame) -> DataFrame:
     return frame if names == frame.columns else frame.toDF(*names)
 
 
-def conform(
-    frame: DataFrame, schema: Schema, table_name: str, optional: Collection[str] = ()
-) -> DataFrame:
+def conform(frame: DataFrame, schema: Schema, table_name: str, optional: Collection[str] = ()) -> DataFrame:
     """Exactly the declared columns, in their order and types, however their names were spelled.
 
     Of two columns with one name the first counts. An absent optional column is null, and so is

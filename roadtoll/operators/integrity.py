@@ -25,28 +25,34 @@ def orphan_keys(
     of them. Null is no key.
     """
     bits = {name: 1 << place for place, name in enumerate(tables)}
-    holders = (
+    keys = (
         union_all(frame.selectExpr(quoted(key), f"{bits[name]}L AS bit") for name, frame in tables.items())
         .where(F.isnotnull(key))
         .groupBy(key)
         .agg(F.bit_or("bit").alias("holders"))
     )
-    verdicts = ", ".join(
-        f"""struct({place} AS relation,
-                   holders & {bits[parent]} > 0 AS in_parent,
-                   holders & {bits[child]} > 0 AS in_child)"""
-        for place, (parent, child) in enumerate(relations)
-    )
-    checked = holders.selectExpr(quoted(key), f"inline(array({verdicts}))")
-    counts = checked.groupBy("relation").agg(
-        F.expr("count_if(in_parent) AS parent_keys"),
-        F.expr("count_if(in_child) AS child_keys"),
-        F.expr("count_if(in_child AND NOT in_parent) AS orphan_keys"),
+    sides = [(f"holders & {bits[parent]} > 0", f"holders & {bits[child]} > 0") for parent, child in relations]
+    cells = ", ".join(f"{place}, {parent}, {child}" for place, (parent, child) in enumerate(sides))
+    per_relation = f"stack({len(sides)}, {cells}) AS (relation, in_parent, in_child)"
+    is_orphan = "in_child AND NOT in_parent"
+
+    # Keys are counted per set of holders, or cut down to orphans, before each relation looks at them.
+    counts = (
+        keys.groupBy("holders")
+        .count()
+        .selectExpr("count", per_relation)
+        .groupBy("relation")
+        .agg(
+            F.expr("sum(if(in_parent, count, 0)) AS parent_keys"),
+            F.expr("sum(if(in_child, count, 0)) AS child_keys"),
+            F.expr(f"sum(if({is_orphan}, count, 0)) AS orphan_keys"),
+        )
     )
-    orphans = checked.where("in_child AND NOT in_parent")
+    suspects = keys.where(" OR ".join(f"{child} AND NOT {parent}" for parent, child in sides))
+    orphans = suspects.selectExpr(quoted(key), per_relation).where(is_orphan)
     samples = lowest_values(orphans, ["relation"], key, examples, "sample_keys")
     listed = small_table(
-        holders.sparkSession,
+        keys.sparkSession,
         [(place, *relation) for place, relation in enumerate(relations)],
         {"relation": "int", "parent_table": "string", "child_table": "string"},
     )

@@ -60,9 +60,7 @@ def attach_child_summary(
     return skew_safe_join(parents, per_parent, [key]).fillna({count_as: 0})
 
 
-def star_join(
-    cells: DataFrame, dimensions: Mapping[str, DataFrame], measures: Sequence[str]
-) -> DataFrame:
+def star_join(cells: DataFrame, dimensions: Mapping[str, DataFrame], measures: Sequence[str]) -> DataFrame:
     """The totals that inner-joining facts to dimensions and grouping by their attributes gives.
 
     ``cells`` holds the facts' additive measures per combination of keys, and ``dimensions`` maps

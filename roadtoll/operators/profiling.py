@@ -122,9 +122,7 @@ def co_missing(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counted.withColumn("missing_pct", percentage(F.col("missing_count"), F.col("total_count")))
 
 
-def missing_by_group(
-    frame: DataFrame, column: str, companion: str, groups: Sequence[str]
-) -> DataFrame:
+def missing_by_group(frame: DataFrame, column: str, companion: str, groups: Sequence[str]) -> DataFrame:
     """How often a column is null, alone or with a companion, for each value of each group column."""
     flagged = frame.select(
         F.isnull(column).alias("is_missing"), F.isnull(companion).alias("lacks_companion"), *groups

@@ -30,9 +30,7 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, which ``settings`` may add to or override."""
     builder = SparkSession.builder.appName("roadtoll")
     if master:

@@ -5,7 +5,7 @@ WITH raw_rows AS (
     UNION ALL
     SELECT 'fatalities', whole_year, crash_id IN (SELECT crash_id FROM cleaned_crashes)
     FROM decoded_fatalities
-), judged AS (
+), classified AS (
     SELECT table_name,
         CASE
             WHEN whole_year IS NULL OR whole_year = -9 THEN 'bad_year'
@@ -15,11 +15,11 @@ WITH raw_rows AS (
         END AS outcome
     FROM raw_rows
 )
-SELECT table_name, outcome, count(judged.outcome) AS row_count
+SELECT table_name, outcome, count(classified.outcome) AS row_count
 FROM (VALUES
     ('crashes', 'bad_year'), ('crashes', 'out_of_range'), ('crashes', 'kept'),
     ('fatalities', 'bad_year'), ('fatalities', 'out_of_range'), ('fatalities', 'no_crash'),
     ('fatalities', 'kept')
 ) AS possible(table_name, outcome)
-LEFT JOIN judged USING (table_name, outcome)
+LEFT JOIN classified USING (table_name, outcome)
 GROUP BY ALL

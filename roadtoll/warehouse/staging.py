@@ -35,9 +35,13 @@ def stage_crashes(cleaned: DataFrame) -> DataFrame:
 
 
 def stage_victims(cleaned_fatalities: DataFrame, cleaned_crashes: DataFrame) -> DataFrame:
-    """The cleaned victim rows whose crash was kept."""
+    """The cleaned victim rows whose crash was kept.
+
+    The ids are distinct, so an inner join does the work of a semi-join. Spark would move a
+    semi-join below an aggregation of the victims, and so shuffle a hot id before it was folded.
+    """
     kept_ids = cleaned_crashes.select("crash_id").distinct()
-    return skew_safe_join(cleaned_fatalities, kept_ids, ["crash_id"], "left_semi")
+    return skew_safe_join(cleaned_fatalities, kept_ids, ["crash_id"], "inner")
 
 
 def _year_fault() -> Column:

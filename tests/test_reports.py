@@ -5,7 +5,7 @@ import re
 from roadtoll.reports import cube, queries, standard
 from roadtoll.sources.raw import raw_frames
 from roadtoll.warehouse.queries import dim_road_condition
-from roadtoll.warehouse.star import DerivedStar
+from roadtoll.warehouse.star import DerivedStar, derive_star
 from tests.helpers import assert_same_rows, plan_of, raw_frame, rows, settings
 
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "2000"}
@@ -41,6 +41,11 @@ def test_a_dimension_reads_only_its_own_columns(spark, small_dir):
     assert "struct<crash_id:bigint,year:string,speed_limit:int,national_road_type:string>" in plan
 
 
+def test_repeated_victims_are_folded_before_they_are_joined_to_crashes(spark, small_dir):
+    plan = plan_of(derive_star(spark, small_dir).unfilled_people)
+    assert plan.index("SortMergeJoin") < plan.index("HashAggregate")
+
+
 def test_dropping_repeats_shuffles_only_the_columns_that_a_report_needs(spark, small_dir):
     shuffles = re.findall(r"hashpartitioning\((.*)\)", plan_of(queries.rate_by_state(spark, small_dir)))
     shuffled = set(re.findall(r"(\w+)#", " ".join(shuffles)))

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -67,6 +68,21 @@ def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
     return len(file_system.listStatus(location)) <= count_matches(spark, path, pattern)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small new file, and return its full address."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise RoadtollError(f"{path} could not be renamed to {new_path}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor must be able to reach.
 

@@ -9,10 +9,19 @@ from collections.abc import Iterable
 
 import numpy as np
 
-UNPACKED = -1
+UNPACKED = _NO_ITEM = -1
 
+# How much one birth changes: bins taken from the donor, further bins dissolved, and how often so
+# many displaced items look for a better place before all of them are best-fitted.
 MAX_INJECTED_BINS = 8
 MUTATED_BINS = 3
+TRADING_STEPS = 4
+TRADERS = 48
+
+
+def _singles_and_pairs(items: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    singles = np.column_stack([items, np.full(len(items), _NO_ITEM)])
+    return np.concatenate([singles, np.column_stack([items[firsts], items[seconds]])])
 
 
 class Island:
@@ -58,43 +67,62 @@ class Island:
         packing[items] = chosen
         return (np.cumsum(np.bincount(packing) > 0) - 1)[packing].astype(np.int32)
 
+    def _repack(self, packing: np.ndarray, noise: float) -> np.ndarray:
+        """Best-fit the unpacked items in the order of decreasing size, with each size blurred by the noise."""
+        items = np.flatnonzero(packing == UNPACKED)
+        blurred = self.sizes[items] * (1 + noise * self.random.standard_normal(len(items)))
+        return self.best_fit(packing, items[np.argsort(-blurred, kind="stable")])
+
     def founder(self, noise: float) -> np.ndarray:
-        """A best-fit packing in the order of decreasing size, with each size blurred by the noise."""
-        blurred = self.sizes * (1 + noise * self.random.standard_normal(len(self.sizes)))
-        return self.best_fit(np.full(len(self.sizes), UNPACKED), np.argsort(-blurred, kind="stable"))
+        """A packing to start from. Without noise it is that of best fit decreasing."""
+        return self._repack(np.full(len(self.sizes), UNPACKED), noise)
 
-    def _displaced(self, packing: np.ndarray) -> np.ndarray:
-        items = np.flatnonzero(packing == UNPACKED)
-        return items[np.argsort(-self.sizes[items], kind="stable")]
+    def _trade_up(self, packing: np.ndarray) -> bool:
+        """Let one or two displaced items replace one or two that are smaller. True if any could.
 
-    def _trade_up(self, packing: np.ndarray) -> None:
-        """Let displaced items take the place of smaller ones, which fills bins and leaves easier items."""
-        room = self.capacity - self._loads(packing)
-        packed = np.flatnonzero(packing != UNPACKED)
+        That fills bins further, and leaves items that are easier to place.
+        """
+        room, sizes = self.capacity - self._loads(packing), np.append(self.sizes, 0)
+        packed = self.random.permutation(np.flatnonzero(packing != UNPACKED))
         packed = packed[room[packing[packed]] > 0]
-        homes, sizes = packing[packed], self.sizes[packed]
-        for item in self._displaced(packing) if len(packed) else ():
-            gain = self.sizes[item] - sizes
-            left = np.where((gain > 0) & (gain <= room[homes]), room[homes] - gain, self.capacity)
-            best = left.argmin()
-            if left[best] < self.capacity:
-                packing[item], packing[packed[best]] = homes[best], UNPACKED
-                room[homes[best]], packed[best], sizes[best] = left[best], item, self.sizes[item]
+        packed = packed[np.argsort(packing[packed], kind="stable")]
+        mates = np.flatnonzero(packing[packed[:-1]] == packing[packed[1:]])
+        leaving = _singles_and_pairs(packed, mates, mates + 1)
+        displaced = self.random.permutation(np.flatnonzero(packing == UNPACKED))[:TRADERS]
+        entering = _singles_and_pairs(displaced, *np.triu_indices(len(displaced), 1))
+
+        entering = entering[np.argsort(sizes[entering].sum(axis=1), kind="stable")]
+        offered, freed, homes = sizes[entering].sum(axis=1), sizes[leaving].sum(axis=1), packing[leaving[:, 0]]
+        largest = np.searchsorted(offered, freed + room[homes], "right") - 1
+        gain = np.where(largest >= 0, offered[largest] - freed, 0)
+        trades, changed = np.flatnonzero(gain > 0), set()
+        for trade in trades[np.argsort((room[homes] - gain)[trades], kind="stable")[:TRADERS]]:
+            old, new = (items[items != _NO_ITEM] for items in (leaving[trade], entering[largest[trade]]))
+            if homes[trade] not in changed and np.all(packing[new] == UNPACKED):
+                packing[new], packing[old] = homes[trade], UNPACKED
+                changed.add(homes[trade])
+        return bool(changed)
+
+    def _by_waste(self, packing: np.ndarray) -> np.ndarray:
+        """The bins, roughly from the fullest to the emptiest."""
+        waste = self.capacity + 1 - self._loads(packing)
+        return np.argsort(waste * self.random.random(len(waste)), kind="stable")
 
     def child(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """Inject some of the donor's fuller bins into the host, mutate, and repack what is displaced."""
-        donor_loads, host_loads = self._loads(donor), self._loads(host)
-        well_filled = self.random.permutation(np.flatnonzero(donor_loads >= np.median(donor_loads)))
-        is_injected = np.isin(donor, well_filled[: self.random.integers(1, MAX_INJECTED_BINS + 1)])
+        """Inject well-filled bins of the donor, dissolve the host's bins that duplicate their items, and repack.
 
-        is_dissolved = np.zeros(len(host_loads), bool)
-        is_dissolved[host[is_injected]] = True
-        waste = (self.capacity - host_loads) * self.random.random(len(host_loads))
-        is_dissolved[np.argsort(waste, kind="stable")[-MUTATED_BINS:]] = True
+        As a mutation, some of the host's emptier bins are dissolved too.
+        """
+        donor_bins, host_bins = self._by_waste(donor), self._by_waste(host)
+        well_filled = self.random.permutation(donor_bins[: len(donor_bins) // 2 + 1])
+        is_injected = np.isin(donor, well_filled[: self.random.integers(1, MAX_INJECTED_BINS + 1)])
+        is_displaced = np.isin(host, [*host[is_injected], *host_bins[-MUTATED_BINS:]])
 
-        packing = np.where(is_injected, donor + len(host_loads), np.where(is_dissolved[host], UNPACKED, host))
-        self._trade_up(packing)
-        return self.best_fit(packing, self._displaced(packing))
+        packing = np.where(is_injected, donor + len(host_bins), np.where(is_displaced, UNPACKED, host))
+        for _ in range(TRADING_STEPS):
+            if not self._trade_up(packing):
+                break
+        return self._repack(packing, noise=self.random.random())
 
     def evolve(self, packings: Iterable[np.ndarray], size: int, births: int) -> list[np.ndarray]:
         """The best ``size`` packings, best first, after so many births or as soon as one is optimal."""

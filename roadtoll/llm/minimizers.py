@@ -11,12 +11,11 @@ from typing import NamedTuple
 import numpy as np
 
 from roadtoll.llm.batches import bounds_of, places, spans
+from roadtoll.llm.words import GOLDEN_MULTIPLIER
 
 # Windows are hashed this many at a time, however long a text is.
 WINDOWS_PER_STEP = 1 << 16
 
-# 2^64 over the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _POSITION = np.uint64(2**32 - 1)
 
 
@@ -41,11 +40,11 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     hashes = np.ndarray(len(data) - covered + 1, "<u8", padded, strides=1) << np.uint64(64 - 8 * covered)
     for step in _doubling_steps(covered, length):
-        left = hashes[:-step] * _MULTIPLIER
+        left = hashes[:-step] * GOLDEN_MULTIPLIER
         left ^= left >> 29
         left += hashes[step:]
         hashes = left
-    return (hashes ^ hashes >> 32) * _MULTIPLIER
+    return (hashes ^ hashes >> 32) * GOLDEN_MULTIPLIER
 
 
 def anchored_runs(

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,16 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadtoll.llm.batches import Columns, bounds_of, map_batches, places, slices
+from roadtoll.llm.batches import Columns, bounds_of, map_batches, places, raw_bytes, slices
 from roadtoll.llm.expressions import or_empty
-from roadtoll.llm.words import split_words
+from roadtoll.llm.words import as_bytes, split_words
 
 TOKEN_ID = np.dtype("<u4")
 
-# Each Python worker remembers the ids of the words that it has met, up to this many bytes.
-MEMO_BYTES = 64 * 1024 * 1024
+# Each Python worker remembers the ids of this many words, in some 160 MB.
+MEMO_WORDS = 1 << 20
+
+# New words are encoded so many to a text, with a rare word between them, which halves the cost of each.
+_WORDS_PER_TEXT = 128
+_SEPARATOR = b" ^ "
 
-_TEXTS_PER_CALL = 1000
 _SPACING_PROBE = " It's  one\ttwo,\n\nthree 4 5\r\n( é ) 's\x0b\x0cend. "
 
 
@@ -36,39 +40,49 @@ class Encoder:
     each distinct word is encoded only once, which is several times faster. Others see whole texts.
     """
 
-    def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES) -> None:
-        self._tokenizer, self._memo_bytes = Tokenizer.from_str(definition), memo_bytes
+    def __init__(self, definition: str, memo_words: int = MEMO_WORDS) -> None:
+        self._tokenizer, self._memo_words = Tokenizer.from_str(definition), memo_words
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._ids = self._encode(self._words)
-        probe = pa.array([_SPACING_PROBE])
-        self.is_wordwise = self._encode(probe).values.equals(self._encode(split_words(probe)[0]).values)
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            batch = texts[first : first + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(pa.array([text.ids for text in encoded], parts[0].type))
-        return pa.concat_arrays(parts)
+        self._memo: dict[bytes, bytes] = {}
+        self._separator = self._encode(_SEPARATOR)
+        probe = _SPACING_PROBE.encode()
+        self.is_wordwise = self._encode(probe) == b"".join(map(self._encode, probe.split()))
+
+    def _encode(self, text: bytes) -> bytes:
+        (encoded,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoded.ids, TOKEN_ID).tobytes()
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        joined, size = self._encode(_SEPARATOR.join(words)), TOKEN_ID.itemsize
+        if len(self._separator) == size:
+            is_separator = np.frombuffer(joined, TOKEN_ID) == np.frombuffer(self._separator, TOKEN_ID)
+            cuts = [-size, *(size * np.flatnonzero(is_separator)).tolist(), len(joined)]
+            if len(cuts) == len(words) + 1:
+                return [joined[before + size : after] for before, after in pairwise(cuts)]
+        return list(map(self._encode, words))
+
+    def _recall(self, words: list[bytes]) -> list[bytes]:
+        known = list(map(self._memo.get, words))
+        gaps = [place for place, ids in enumerate(known) if ids is None]
+        for first in range(0, len(gaps), _WORDS_PER_TEXT):
+            some = gaps[first : first + _WORDS_PER_TEXT]
+            for place, ids in zip(some, self._encode_words([words[place] for place in some])):
+                known[place] = self._memo[words[place]] = ids
+        # The latest words go, since those that were met first are mostly the frequent ones.
+        if len(self._memo) > self._memo_words:
+            for _ in range(len(self._memo) - self._memo_words * 7 // 8):
+                self._memo.popitem()
+        return known
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the bounds of each text in them."""
-        if not self.is_wordwise:
-            ids = self._encode(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words, bounds = split_words(texts)
-        n_known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        self._words = encoded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._words[n_known:])])
-        ids = self._ids.take(encoded.indices[n_known:])
-        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._memo_bytes:
-            # The words that were met first are mostly the frequent ones.
-            kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
+        parts, bounds = split_words(texts) if self.is_wordwise else (texts, np.arange(len(texts) + 1))
+        encoded = parts.dictionary_encode()
+        distinct = as_bytes(encoded.dictionary)
+        ids = self._recall(distinct) if self.is_wordwise else list(map(self._encode, distinct))
+        data, offsets = raw_bytes(pa.array(ids, pa.large_binary()).take(encoded.indices))
+        return data.view(TOKEN_ID), offsets[bounds] // TOKEN_ID.itemsize
 
 
 @lru_cache(maxsize=1)
@@ -91,7 +105,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_token
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices(batches, "text"):
             ids, bounds = _worker_encoder(definition.value).encode(part["text"])
-            ids, lengths = np.insert(ids.astype(TOKEN_ID), bounds[1:], end_id), np.diff(bounds) + 1
+            ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             row, piece = places(-(-lengths // max_tokens))
             start = piece * max_tokens
             length = np.minimum(lengths[row] - start, max_tokens)

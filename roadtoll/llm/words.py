@@ -9,6 +9,9 @@ import xxhash
 
 from roadtoll.llm.batches import bounds_of, places
 
+# 2^64 over the golden ratio, which spreads numbers over the high bits of a product.
+GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 # The multipliers of the SplitMix64 finaliser.
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
@@ -28,11 +31,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.values.filter(is_word), bounds_of(is_word)[parts.offsets.to_numpy()]
 
 
+def as_bytes(texts: pa.Array) -> list[bytes]:
+    """The texts as Python's bytes, whether or not they are valid UTF-8."""
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
-    encoded = words.cast(pa.large_binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    encoded = words.dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(encoded.dictionary)), np.uint64)
     return hashes[encoded.indices.to_numpy()]
 
 

@@ -31,6 +31,11 @@ def document_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("owner"), version.alias("version")]
 
 
+def joined_bytes(parts: Column) -> Column:
+    """An array of binary values end to end. Neither cast looks at the bytes, so they need not be text."""
+    return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+
 def count_characters(text: Column, character_class: str) -> Column:
     """The number of the text's code points that are in a regular expression's character class."""
     return F.length(text) - F.length(F.regexp_replace(text, character_class, ""))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm.batches import Columns, list_array, map_batches
 from roadtoll.llm.bin_evolution import Island
-from roadtoll.llm.expressions import row_columns, whole_row
+from roadtoll.llm.expressions import joined_bytes, row_columns, whole_row
 from roadtoll.llm.storage import store, store_with_total
 from roadtoll.operators.joins import shuffle_join
 
@@ -78,7 +78,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, plan: Evolution = Evolution(
     """
     length = F.coalesce("length", F.lit(0))
     size = F.when(length.between(0, max_tokens), length).otherwise(F.raise_error("A piece does not fit a sequence"))
-    numbered = pieces.select(whole_row(pieces), size.cast("int").alias("size"), F.monotonically_increasing_id().alias("item"))
+    sized = pieces.select(whole_row(pieces), size.cast("int").alias("size"))
+    numbered = sized.withColumn("item", F.monotonically_increasing_id())
     has_room = F.col("size") < max_tokens
     items, n_open = store_with_total(numbered, F.count_if(has_room))
 
@@ -105,7 +106,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``ids``, and each piece's document and offset."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
-        F.array_join(parts["ids"].cast("array<string>"), "").cast("binary").alias("ids"),
+        joined_bytes(parts["ids"]).alias("ids"),
         parts["doc_id"].alias("doc_ids"),
         parts["offset"].alias("offsets"),
     )

@@ -146,7 +146,8 @@ def calibrate(
     tested = outcomes.withColumns({"p_value": p_value, "level": F.lit((1 - limit.confidence) / max(n_strata, 1))})
     best_first = Window.partitionBy("stratum").orderBy(F.col("good_rejected") - F.col("bad_rejected"), F.desc("rung"))
     chosen = tested.where("p_value <= level").withColumn("place", F.row_number().over(best_first)).where("place = 1")
-    return Calibration(rules, chosen.drop("place").withColumn("cutoffs", F.map_from_arrays(F.lit(list(rules)), cutoffs)))
+    by_rule = F.map_from_arrays(F.lit(list(rules)), cutoffs)
+    return Calibration(rules, chosen.drop("place").withColumn("cutoffs", by_rule))
 
 
 def apply_cutoffs(measured: DataFrame, calibration: Calibration) -> DataFrame:
@@ -162,7 +163,9 @@ def apply_cutoffs(measured: DataFrame, calibration: Calibration) -> DataFrame:
     return joined.withColumns(verdict).drop("cutoffs", "text_hash")
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()
+) -> DataFrame:
     """The counts and the verdict of every row of ``docs``, under cutoffs calibrated on its labelled rows.
 
     A null, empty or short text fails the base rules. A stratum with too few good labels to certify
@@ -174,7 +177,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", lim
     return apply_cutoffs(measured, calibrate(measured, labels, limit))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()
+) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns. The texts are never shuffled."""
     measured = store(measure_texts(docs, stratum, whole_row(docs)))
     return apply_cutoffs(measured, calibrate(measured, labels, limit)).where("kept").select(row_columns(docs))

@@ -41,8 +41,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = folders.child(folders.new_work_folder(spark, "archives"), "crawl")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     records = warc.read_archives(spark, folder).withColumn("payload_bytes", F.length("payload").cast("bigint"))
-    resolved = warc.resolve_revisits(store(records.drop("payload")), ["payload_bytes", "payload_digest"])
-    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "problem")
+    described = ["payload_bytes", "payload_digest"]
+    resolved = warc.resolve_revisits(store(records.drop("payload")), described)
+    return resolved.select("page_id", *described, "record_type", "refers_to", "n_segments", "problem")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.llm.batches import Columns, map_batches, raw_bytes, slices, whole_groups
-from roadtoll.llm.expressions import document_key, let, or_empty
+from roadtoll.llm.expressions import document_key, joined_bytes, let, or_empty
 from roadtoll.llm.minimizers import anchored_runs
 from roadtoll.llm.storage import store
 from roadtoll.llm.suffix_sort import sort_suffixes
@@ -147,7 +147,7 @@ def _without_repeats(data: Column, window: int) -> Column:
         parts = F.transform(kept, lambda span: F.substr(data, span.start + 1, span.stop - span.start))
         return F.struct(
             F.zip_with(*_gaps(kept.start, kept.stop, size), _span).alias("removed_spans"),
-            F.array_join(parts.cast("array<string>"), "").cast("binary").alias("kept_bytes"),
+            joined_bytes(parts).alias("kept_bytes"),
         )
 
     kept = F.filter(F.zip_with("starts", "stops", kept_bytes), lambda span: span.start < span.stop)

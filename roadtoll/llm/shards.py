@@ -188,7 +188,8 @@ class ShardedCorpus:
         rows = self._scan(list(quotas))
         members = F.sort_array(F.collect_list(F.struct("place", "size", "text_hash"))).alias("members")
         files = lookup_join(rows.groupBy("path").agg(members), table, ["path"], "inner")
-        return shuffle_join(rows, map_batches(files, _deal_rows, "path string, place bigint, shard int"), ["path", "place"])
+        dealt = map_batches(files, _deal_rows, "path string, place bigint, shard int")
+        return shuffle_join(rows, dealt, ["path", "place"])
 
     def reshard(self, capacities: Mapping[int, int], zones: Mapping[int, Hashable] | None = None) -> "ShardedCorpus":
         """Bring the shards to new capacities in bytes, and return the new version.

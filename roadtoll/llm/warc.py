@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from roadtoll import folders
 from roadtoll.llm import warc_format
 from roadtoll.llm.batches import Columns, map_batches, slices
-from roadtoll.llm.expressions import or_empty, text_digest
+from roadtoll.llm.expressions import joined_bytes, or_empty, text_digest
 from roadtoll.llm.storage import freeing_shuffles
 from roadtoll.operators.joins import lookup_join, skew_safe_join
 
@@ -45,7 +45,9 @@ _TEXT_FIELDS = {
     "origin_id": "warc-segment-origin-id",
 }
 _NUMBER_FIELDS = {"page_id": "page-id", "segment": "warc-segment-number", "total_length": "warc-segment-total-length"}
-_HEAD = ["file", "record_id", "record_type", "page_id", "url", "date", "content_type", "declared_digest", "refers_to_record"]
+
+# The columns that a reassembled record takes from its first segment.
+_HEAD = ["file", "page_id", *[name for name in _TEXT_FIELDS if name != "origin_id"]]
 
 
 @dataclass(frozen=True)
@@ -211,7 +213,7 @@ def reassemble(records: DataFrame) -> DataFrame:
         *[F.coalesce(F.col("head")[name], fallbacks.get(name, F.lit(None))).alias(name) for name in _HEAD],
         F.size(numbers).alias("n_segments"),
         problem.alias("problem"),
-        F.when(F.isnull(problem), F.array_join(F.col("parts.block").cast("array<string>"), "").cast("binary")).alias("block"),
+        F.when(F.isnull(problem), joined_bytes(F.col("parts.block"))).alias("block"),
         F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
     )
     return whole.unionByName(joined.drop("copy"))
@@ -257,6 +259,6 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     responses = records.where("record_type = 'response' AND problem IS NULL").dropDuplicates(["record_id"])
-    originals = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns)
+    originals = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *columns)
     resolved = skew_safe_join(records.where(is_revisit).drop(*columns), originals, ["refers_to_record"])
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)

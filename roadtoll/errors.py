@@ -13,5 +13,9 @@ class MissingColumnError(RoadtollError):
     """A table lacks a column that the job needs."""
 
 
+class UnreadableValueError(RoadtollError):
+    """A table holds values that cannot be read as their declared types."""
+
+
 class ForeignFolderError(RoadtollError):
     """An output location holds something other than an earlier table, so it is not replaced."""

@@ -2,17 +2,21 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from roadtoll.errors import RoadtollError
+from roadtoll.errors import ForeignFolderError, RoadtollError
 from roadtoll.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+_scratch_folders: ContextVar[list["OwnFolder"]] = ContextVar("scratch_folders")
+
 
 def child(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
@@ -47,14 +51,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, SUCCESS_MARKER))
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str) -> list[JavaObject]:
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     file_system, location = _locate(spark, child(folder, pattern))
     return file_system.globStatus(location) or []
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that fit a glob pattern."""
-    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+    """The paths under a folder that fit a glob pattern. They cross from the JVM in one call."""
+    matches = _matches(spark, folder, pattern)
+    if not matches:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def first_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name of the first file under a folder that fits a glob pattern."""
+    matches = _matches(spark, folder, pattern)
+    return matches[0].getPath().getName() if matches else None
 
 
 def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
@@ -79,10 +93,32 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is still free."""
     file_system, location = _locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+    _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
         raise RoadtollError(f"{path} could not be renamed to {new_path}")
 
 
+class OwnFolder:
+    """A folder that this run has made. Nothing else in the library can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise ForeignFolderError(f"{path} exists already")
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._location)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor must be able to reach.
 
@@ -94,16 +130,30 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RoadtollError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="roadtoll-")
+        made = OwnFolder(spark, child(tempfile.gettempdir(), f"roadtoll-{uuid.uuid4().hex}"))
+        made.remove_at_exit()
+        folder = made.path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a folder of its own in the shared one. It is removed when the application ends."""
-    folder = child(shared_folder(spark), f"roadtoll-{purpose}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    """Make a folder of its own in the shared one, to last as long as the ``scratch`` block or the application."""
+    made = OwnFolder(spark, child(shared_folder(spark), f"roadtoll-{purpose}-{uuid.uuid4().hex}"))
+    made.remove_at_exit()
+    _scratch_folders.get([]).append(made)
+    return made.path
+
+
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove the work folders that are made in the block when it ends. Its results must lie elsewhere."""
+    made: list[OwnFolder] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            folder.remove()

@@ -34,11 +34,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a frame now and keep it as Parquet, so that readers can skip columns and rows."""
     spark = frame.sparkSession
     folder = folders.new_work_folder(spark, "table")
-    frame.write.mode("append").parquet(folder)
+    frame.write.mode("append").parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

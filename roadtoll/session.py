@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,11 +56,13 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``work`` to the items at the same time, so that one job's tail doesn't idle the cluster.
 
-    Every call inherits the caller's job group and runs to its end before a failure is raised,
-    so no write is still in flight when the caller sees the error.
+    Every call inherits the caller's job group and context. It runs to its end before a failure is
+    raised, so no write is still in flight when the caller sees the error.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
     return [job.result() for job in running]
 
 

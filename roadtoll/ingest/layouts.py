@@ -1,26 +1,28 @@
 """Describing the layout of delivered files, so that drift is seen before a load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtoll.errors import MissingColumnError
 from roadtoll.functions.csv_text import clean_header, column_name, split_fields
 from roadtoll.functions.text import finite_number, integer
-from roadtoll.sources.csv_records import read_records
+from roadtoll.sources.csv_records import TITLE_LINES, read_records
 from roadtoll.sources.text_files import TextFiles
 
 # From the narrowest type to the widest. A column has the widest type that any of its values needs.
 TYPES = ["bigint", "double", "string"]
 
 
-def describe_columns(files: TextFiles) -> DataFrame:
+def describe_columns(files: TextFiles, title_lines: int = TITLE_LINES) -> DataFrame:
     """Each header field of each file: its raw and cleaned names, its filled rows and its type.
 
-    Records with more fields than their header are left out, as they are in a load.
+    The records that a load would quarantine are left out.
     """
     is_header, value = F.col("is_header"), F.col("value")
     fields = F.when(F.isnull("record"), F.col("layout")).otherwise(split_fields(F.col("record")))
     cells = (
-        read_records(files, lambda header: header)
+        read_records(files, lambda header: header, title_lines)
+        .where("NOT is_unclosed")
         .withColumn("fields", fields)
         .selectExpr(
             "file_name",
@@ -48,3 +50,26 @@ def describe_columns(files: TextFiles) -> DataFrame:
         F.expr("sum(nvl2(type_no, count, 0)) AS filled_count"),
         F.get(F.lit(TYPES), F.max("type_no")).alias("inferred_type"),
     )
+
+
+def read_any(files: TextFiles) -> DataFrame:
+    """The rows of CSV files that start with one same header, in the types that the values turn out to have.
+
+    Unlike with Spark's own reader, a large file with quoted line breaks is spread over many tasks.
+    A record that an ingest would quarantine is an error here.
+    """
+    widest = F.max_by("inferred_type", F.array_position(F.lit(TYPES), F.col("inferred_type")))
+    described = describe_columns(files, title_lines=0).groupBy("field_no", "clean_name").agg(widest)
+    columns = sorted(described.collect())
+    if not columns or columns[-1].field_no != len(columns):
+        raise MissingColumnError("The files don't all start with the same header")
+
+    def typed(field_no: int, data_type: str | None) -> Column:
+        text = F.nullif(F.get("fields", field_no - 1), F.lit(""))
+        return {"bigint": integer(text), "double": finite_number(text)}.get(data_type, text)
+
+    records = read_records(files, F.size, title_lines=0).where("record IS NOT NULL")
+    split = records.withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
+    fault = F.format_string("%s has a broken record: %s", "file_name", F.left("record", F.lit(200)))
+    checked = split.where(F.isnull(F.assert_true(F.expr("NOT is_unclosed AND size(fields) <= layout"), fault)))
+    return checked.select([typed(field_no, data_type).alias(name) for field_no, name, data_type in columns])

@@ -1,8 +1,10 @@
 """Ingest jobs for deliveries and reports that a data folder holds as tables of lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll import folders
+from roadtoll import folders, schemas
 from roadtoll.ingest import deliveries, population_reports
 from roadtoll.ingest.layouts import describe_columns
 from roadtoll.operators.unions import union_labelled
@@ -11,9 +13,10 @@ from roadtoll.sources import text_files
 from roadtoll.sources.raw import read_raw
 from roadtoll.sources.tables import read_csv, write_csv, write_table
 
-_INGEST_JOBS = {
-    "crash_file_lines": deliveries.ingest_crashes,
-    "fatality_file_lines": deliveries.ingest_fatalities,
+# The columns that are wanted of each archive's files, and those of them that a file may lack.
+_COLUMNS = {
+    "crash_file_lines": (schemas.CRASHES, schemas.OPTIONAL_COLUMNS["crashes"]),
+    "fatality_file_lines": (schemas.VICTIMS, ()),
 }
 
 
@@ -25,12 +28,12 @@ def _restored(spark: SparkSession, data_dir: str, archive: str) -> tuple[text_fi
 
 
 def _ingested(spark: SparkSession, data_dir: str, archive: str) -> deliveries.Ingested:
-    return _INGEST_JOBS[archive](*_restored(spark, data_dir, archive))
+    (files, table), (schema, optional) = _restored(spark, data_dir, archive), _COLUMNS[archive]
+    return deliveries.ingest(files, schema, table, optional)
 
 
-def _all_ingested(spark: SparkSession, data_dir: str) -> dict[str, deliveries.Ingested]:
-    results = map_concurrently(spark, lambda archive: _ingested(spark, data_dir, archive), _INGEST_JOBS)
-    return dict(zip(_INGEST_JOBS, results))
+def _of_both_archives(spark: SparkSession, report: Callable[[str], DataFrame]) -> DataFrame:
+    return union_labelled(dict(zip(_COLUMNS, map_concurrently(spark, report, _COLUMNS))), "table_name")
 
 
 def crash_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +54,17 @@ def count_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_delivery_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files that an ingest rejects, with the columns to ask their office for."""
-    ingested = _all_ingested(spark, data_dir)
-    return union_labelled({name: it.rejected_files for name, it in ingested.items()}, "table_name")
+
+    def rejected(archive: str) -> DataFrame:
+        files = text_files.from_lines(read_raw(spark, data_dir, archive))
+        return deliveries.rejected_files(files, *_COLUMNS[archive])
+
+    return _of_both_archives(spark, rejected)
 
 
 def quarantined_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered records that an ingest sets aside for having more fields than their header."""
-    ingested = _all_ingested(spark, data_dir)
-    return union_labelled({name: it.quarantined for name, it in ingested.items()}, "table_name")
+    """The delivered records that an ingest sets aside, for too many fields or an unclosed quote."""
+    return _of_both_archives(spark, lambda archive: _ingested(spark, data_dir, archive).quarantined)
 
 
 def extract_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +73,7 @@ def extract_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def described(archive: str) -> DataFrame:
         return describe_columns(text_files.from_lines(read_raw(spark, data_dir, archive)))
 
-    reports = map_concurrently(spark, described, _INGEST_JOBS)
-    return union_labelled(dict(zip(_INGEST_JOBS, reports)), "table_name")
+    return _of_both_archives(spark, described)
 
 
 def lga_population_extract(spark: SparkSession, data_dir: str) -> DataFrame:

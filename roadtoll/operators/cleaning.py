@@ -1,4 +1,4 @@
-"""Bringing a table's names, types and missing values into shape, and dropping repeated rows."""
+"""Bringing a table's names, types and missing values into shape."""
 
 import re
 from collections.abc import Collection, Sequence
@@ -11,8 +11,6 @@ from roadtoll.errors import MissingColumnError
 from roadtoll.functions.text import quoted
 from roadtoll.schemas import Schema
 
-FINGERPRINT = ("record_hash", "second_hash")
-
 
 def snake_case(name: str) -> str:
     """A header trimmed and in lower case, with one underscore for each run of white space."""
@@ -75,28 +73,7 @@ def sentinel_to_null(
     )
 
 
-def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
-    """A 64-bit hash of the columns. Spark's hash skips nulls, so each column's is marked."""
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns, for spreading rows over tasks. It never decides that rows are equal."""
     marked = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in columns)
-    return F.expr(f"xxhash64({seed:d}, {marked})")
-
-
-def with_fingerprint(frame: DataFrame) -> DataFrame:
-    """Add the two ``FINGERPRINT`` columns: 128 bits that stand for the whole row.
-
-    Among a trillion different rows, the chance that any two share them is below 1e-14.
-    """
-    return frame.withColumns(
-        {name: row_hash(frame.columns, seed) for seed, name in enumerate(FINGERPRINT)}
-    )
-
-
-def distinct_rows(frame: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """Some columns of the frame's distinct rows: ``frame.distinct().select(columns)``, but narrow.
-
-    Only the key, the wanted columns and the row's fingerprint are shuffled, instead of every
-    column. Copies of a row fold together before the shuffle, and the different rows of one key
-    spread over all tasks. ``record_hash`` may be among the wanted columns.
-    """
-    shuffled = dict.fromkeys([key, *columns, *FINGERPRINT])
-    return with_fingerprint(frame).select(*shuffled).distinct().select(*columns)
+    return F.expr(f"xxhash64({marked})")

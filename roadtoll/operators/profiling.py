@@ -11,7 +11,7 @@ from pyspark.sql.types import NumericType, StringType, StructField
 
 from roadtoll.functions.ratios import percentage
 from roadtoll.functions.text import literal, quoted
-from roadtoll.operators.cleaning import FINGERPRINT, nan_to_null, with_fingerprint
+from roadtoll.operators.cleaning import nan_to_null
 from roadtoll.operators.lineage import measure
 
 
@@ -61,43 +61,46 @@ def _null_figures(columns: Sequence[str]) -> list[Column]:
     ]
 
 
-def null_cells(frame: DataFrame) -> DataFrame:
-    """One row: the table's rows, its null cells, their share and the columns that hold them."""
-    nulls = ", ".join(f"count_if({quoted(name)} IS NULL)" for name in frame.columns)
-    counted = frame.selectExpr("count(*) AS row_count", f"array({nulls}) AS nulls")
-    return counted.select("row_count", *_null_figures(frame.columns))
+def null_cells(columns: DataFrame) -> DataFrame:
+    """Each table's rows, null cells, their share and their columns, from the ``null_counts`` of its columns."""
+    cells, rows = F.sum("null_count"), F.max("total_rows")
+    names = F.collect_list(F.when(F.col("null_count") > 0, F.col("column_name")))
+    return columns.groupBy("table_name").agg(
+        rows.alias("row_count"),
+        cells.alias("null_cells"),
+        percentage(cells, F.sum("total_rows")).alias("null_cell_pct"),
+        F.sort_array(names).alias("columns_with_nulls"),
+    )
+
+
+def duplicate_figures() -> list[Column]:
+    """The rows that repeat a key or a whole row, from ``row_count``, ``distinct_keys`` and ``distinct_rows``."""
+    duplicate_keys = F.expr("row_count - distinct_keys")
+    return [
+        duplicate_keys.alias("duplicate_keys"),
+        percentage(duplicate_keys, F.col("row_count")).alias("duplicate_key_pct"),
+        F.expr("row_count - distinct_rows AS duplicate_rows"),
+    ]
 
 
 def table_profile(frame: DataFrame, key: str | None = None) -> DataFrame:
-    """One row: the rows that repeat an earlier key, those that repeat a whole row, and ``null_cells``.
+    """One row: the rows that repeat an earlier key, those that repeat a whole row, and the null cells.
 
-    Nulls are equal. Without a key, the two figures for it are null. Rows are counted by their
-    fingerprint first, so a hot key is spread over all tasks.
+    Nulls are equal. Without a key, the two figures for it are null. Equal rows are folded first,
+    so a hot key is spread over all tasks.
     """
-    null_counts_of_row = [
-        F.expr(f"count_if({quoted(name)} IS NULL) AS nulls_{place}")
-        for place, name in enumerate(frame.columns)
-    ]
-    distinct = (
-        with_fingerprint(frame)
-        .groupBy(F.expr(f"{quoted(key) if key else 'int(NULL)'} AS key"), *FINGERPRINT)
-        .agg(F.count("*").alias("copies"), *null_counts_of_row)
-    )
-    nulls = ", ".join(f"coalesce(sum(nulls_{place}), 0)" for place in range(len(frame.columns)))
+    names = [f"column_{place}" for place in range(len(frame.columns))]
+    folded = frame.toDF(*names).groupBy(names).agg(F.count("*").alias("copies"))
+    distinct = folded.withColumn("key", F.expr(names[frame.columns.index(key)] if key else "int(NULL)"))
+    nulls = ", ".join(f"coalesce(sum(nvl2({name}, 0, copies)), 0)" for name in names)
+    distinct_keys = "count(DISTINCT key) + int(count_if(key IS NULL) > 0)" if key else "bigint(NULL)"
     counted = distinct.selectExpr(
         "coalesce(sum(copies), 0) AS row_count",
         "count(*) AS distinct_rows",
-        "count(DISTINCT key) + int(count_if(key IS NULL) > 0) AS distinct_keys",
+        f"{distinct_keys} AS distinct_keys",
         f"array({nulls}) AS nulls",
     )
-    duplicate_keys = F.expr("row_count - distinct_keys" if key else "bigint(NULL)")
-    return counted.select(
-        "row_count",
-        duplicate_keys.alias("duplicate_keys"),
-        percentage(duplicate_keys, F.col("row_count")).alias("duplicate_key_pct"),
-        F.expr("row_count - distinct_rows AS duplicate_rows"),
-        *_null_figures(frame.columns),
-    )
+    return counted.select("row_count", *duplicate_figures(), *_null_figures(frame.columns))
 
 
 def missing_patterns(frame: DataFrame, flags: Mapping[str, str]) -> DataFrame:

@@ -1,23 +1,24 @@
 """Loading the warehouse from raw tables, or from a folder of delivered files."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import folders
 from roadtoll.errors import MissingInputError
 from roadtoll.ingest import deliveries
+from roadtoll.operators.lineage import materialize
 from roadtoll.operators.profiling import null_cell_count
 from roadtoll.operators.unions import union_labelled
+from roadtoll.operators.weights import total_weight
 from roadtoll.schemas import STAR_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources import text_files
-from roadtoll.sources.raw import RawTables, raw_frames
-from roadtoll.warehouse.star import DerivedStar
+from roadtoll.sources.raw import RawTables, raw_folder, raw_frames
+from roadtoll.warehouse.star import DerivedStar, Star
 from roadtoll.warehouse.store import PARTITION_COLUMNS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,15 +46,18 @@ class Loaded:
     victim_rows: int | None
 
 
-def load_warehouse(raw: RawTables, warehouse: Warehouse, tables: Collection[str] = FULL_LOAD) -> Loaded:
-    """Build the tables from raw rows and store them in place of earlier ones.
+def store_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store ``crash_records``, and return them in a form that is cheap to read again and again."""
+    if warehouse.file_format == "parquet":
+        warehouse.write("crash_records", records)
+        return warehouse.table("crash_records")
+    staged = materialize(records)
+    warehouse.write("crash_records", staged)
+    return staged
 
-    Every input is opened and checked first, so a missing table or column fails before any write.
-    The tables are then built side by side, each reading only the columns that it needs.
-    """
-    inputs = ["crashes", *[name for table, name in _FURTHER_INPUTS.items() if table in tables]]
-    map_concurrently(warehouse.spark, raw, inputs)
-    star = DerivedStar(warehouse.spark, raw)
+
+def store_tables(star: Star, warehouse: Warehouse, tables: Iterable[str]) -> None:
+    """Build tables of a star side by side, and store them in place of earlier ones."""
 
     def store(name: str) -> None:
         table = star.table(name)
@@ -61,16 +65,45 @@ def load_warehouse(raw: RawTables, warehouse: Warehouse, tables: Collection[str]
             table = table.hint("rebalance", PARTITION_COLUMNS[name])
         warehouse.write(name, table)
 
-    crash_rows, victim_rows, *_ = run_concurrently(
-        warehouse.spark,
-        star.cleaned_crashes.count,
-        star.cleaned_fatalities.count if "fatalities" in inputs else lambda: None,
-        *[partial(store, name) for name in tables],
-    )
+    map_concurrently(warehouse.spark, store, tables)
+
+
+def _build(raw: RawTables, warehouse: Warehouse, tables: Collection[str]) -> DerivedStar:
+    inputs = ["crashes", *[name for table, name in _FURTHER_INPUTS.items() if table in tables]]
+    map_concurrently(warehouse.spark, raw, inputs)
+    star = DerivedStar(warehouse.spark, raw)
+    if "crash_records" in tables:
+        star = DerivedStar(warehouse.spark, raw, store_records(star.table("crash_records"), warehouse))
+    store_tables(star, warehouse, [name for name in tables if name != "crash_records"])
+    return star
+
+
+def load_warehouse(raw: RawTables, warehouse: Warehouse, tables: Collection[str] = FULL_LOAD) -> Loaded:
+    """Build the tables from raw rows and store them in place of earlier ones.
+
+    Every input is opened and checked first, so a missing table or column fails before any write.
+    A full load then reads and cleans the raw crashes once, into ``crash_records``. The other tables
+    are built from those side by side, each reading only the columns that it needs.
+    """
+    with folders.scratch():
+        star = _build(raw, warehouse, tables)
+        crash_rows, victim_rows = run_concurrently(
+            warehouse.spark,
+            lambda: total_weight(star.counted_crashes, "copies"),
+            lambda: star.cleaned_fatalities.count() if "dim_driver" in tables else None,
+        )
     log.info("After the year filter: %s crash rows, %s victim rows", crash_rows, victim_rows)
     return Loaded(crash_rows, victim_rows)
 
 
+def trial_warehouse(spark: SparkSession, data_dir: str, tables: Collection[str]) -> Warehouse:
+    """A warehouse in a work folder that holds just some tables, for trying a job on raw data."""
+    warehouse = Warehouse(spark, folders.new_work_folder(spark, "warehouse"))
+    with folders.scratch():
+        _build(raw_folder(spark, data_dir), warehouse, tables)
+    return warehouse
+
+
 def load_from_files(input_dir: str, warehouse: Warehouse, tables: Collection[str] = FULL_LOAD) -> Loaded:
     """Ingest the files under the ``FILE_KINDS`` subfolders and load the warehouse from them.
 

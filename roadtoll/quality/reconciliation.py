@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from roadtoll.domain import DEATHS
 from roadtoll.functions.crash import id_state, id_year, in_period
 from roadtoll.functions.text import literal, quoted
-from roadtoll.operators.cleaning import FINGERPRINT, distinct_rows, with_fingerprint
 from roadtoll.operators.joins import lookup_join
 from roadtoll.warehouse.staging import clean
 
@@ -22,25 +21,22 @@ FATALITY_COUNTS_SUFFIX = "_fatality_counts.csv"
 def conflicting_versions(cleaned_crashes: DataFrame) -> DataFrame:
     """The crash ids that have differing rows, and the columns in which they differ.
 
-    Such ids are rare. They are found from narrow fingerprints, and only their rows are compared.
+    Few ids have several rows at all. They are found from the ids alone, and only their rows are compared.
     """
     rows = cleaned_crashes.where("crash_id IS NOT NULL")
-    contested = (
-        with_fingerprint(rows)
-        .groupBy("crash_id")
-        .agg(F.count_distinct(*FINGERPRINT).alias("version_count"), F.count("*").alias("row_count"))
-        .where("version_count > 1")
-    )
+    repeated = rows.groupBy("crash_id").count().where("count > 1").select("crash_id")
+    versions = lookup_join(rows, repeated, ["crash_id"], "left_semi").groupBy(rows.columns).count()
     disputed = ", ".join(
         f"""if(min({quoted(name)}) != max({quoted(name)}) OR count({quoted(name)}) NOT IN (0, count(*)),
                {literal(name)}, NULL)"""
         for name in sorted(set(rows.columns) - {"crash_id"})
     )
-    return (
-        lookup_join(rows, contested, ["crash_id"], "inner")
-        .groupBy(contested.columns)
-        .agg(F.expr(f"array_compact(array({disputed})) AS differing_columns"))
+    compared = versions.groupBy("crash_id").agg(
+        F.count("*").alias("version_count"),
+        F.sum("count").alias("row_count"),
+        F.expr(f"array_compact(array({disputed})) AS differing_columns"),
     )
+    return compared.where("version_count > 1")
 
 
 def id_disagreements(cleaned_crashes: DataFrame) -> DataFrame:
@@ -86,7 +82,7 @@ def victim_count_findings(cleaned_crashes: DataFrame, cleaned_fatalities: DataFr
 def delivery_totals(crash_rows: DataFrame, daily_counts: DataFrame) -> DataFrame:
     """For each delivery and year, the crashes and deaths it lists against those in its day books."""
     delivery = F.substring_index("file_name", "_", 1).alias("delivery")
-    listed = distinct_rows(clean(crash_rows), ["file_name", "year", DEATHS], "crash_id").select(
+    listed = clean(crash_rows).distinct().select(
         delivery, "year", F.lit(1).alias("listed_crashes"), F.col(DEATHS).alias("listed_fatalities")
     )
     books = {"reported_crashes": CRASH_COUNTS_SUFFIX, "reported_fatalities": FATALITY_COUNTS_SUFFIX}

@@ -187,7 +187,7 @@ DECLARED_FACT = {
 }
 
 WAREHOUSE_TABLES = STAR_TABLES | {
-    "crash_records": CLEAN_CRASHES | {"record_hash": "bigint"},
+    "crash_records": CLEAN_CRASHES | {"copies": "bigint", "record_hash": "bigint"},
     "fact_keyed": FACT_KEYED,
 }
 

@@ -18,7 +18,7 @@ KEYED_SOURCE_COLUMNS = ("crash_id", "year", "month", LGA, DEATHS, "record_hash")
 
 
 def monthly(crashes: DataFrame) -> DataFrame:
-    """Each crash with its month's totals and season. The totals count repeated rows too."""
+    """Each crash with its month's totals and season. The totals count all ``copies`` of a row."""
     year, month = F.col("year"), F.col("month")
 
     # One row per month of the reporting period, which bounds the broadcast.
@@ -27,8 +27,8 @@ def monthly(crashes: DataFrame) -> DataFrame:
         .groupBy(year, month)
         .agg(
             calendar.month_start(year, month).alias("date"),
-            F.count("crash_id").alias("monthly_crash_count"),
-            F.sum(DEATHS).alias("monthly_fatality_count"),
+            F.expr("sum(nvl2(crash_id, copies, 0)) AS monthly_crash_count"),
+            F.sum(F.col(DEATHS) * F.col("copies")).alias("monthly_fatality_count"),
             calendar.season_of(month).alias("season"),
             calendar.season_id(year, month).alias("season_id"),
         )

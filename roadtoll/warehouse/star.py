@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtoll.ingest import population_reports
-from roadtoll.operators.cleaning import distinct_rows
+from roadtoll.operators.cleaning import row_hash
 from roadtoll.operators.lineage import measure
-from roadtoll.schemas import WAREHOUSE_TABLES
+from roadtoll.schemas import CLEAN_CRASHES
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources.raw import RawTables, raw_folder
 from roadtoll.warehouse import dimensions, facts, staging
@@ -49,18 +50,27 @@ class Star(ABC):
 
 
 class DerivedStar(Star):
-    """The star schema computed from raw tables. Only what is asked for is read and built."""
+    """The star schema computed from raw tables. Only what is asked for is read and built.
 
-    def __init__(self, spark: SparkSession, raw: RawTables) -> None:
+    If the table ``crash_records`` is given, the other tables start from it and not from the raw crashes.
+    """
+
+    def __init__(self, spark: SparkSession, raw: RawTables, crash_records: DataFrame | None = None) -> None:
         self.spark = spark
         self.raw = raw
-        self._tables: dict[str, DataFrame] = {}
+        self._records = crash_records
+        self._tables = {} if crash_records is None else {"crash_records": crash_records}
 
     @cached_property
     def cleaned_crashes(self) -> DataFrame:
         """The crash rows of the reporting period, repeats included."""
         return staging.clean(self.raw("crashes"))
 
+    @cached_property
+    def counted_crashes(self) -> DataFrame:
+        """The cleaned crash rows, each standing for so many ``copies``."""
+        return self.cleaned_crashes.withColumn("copies", F.lit(1)) if self._records is None else self._records
+
     @cached_property
     def staged_crashes(self) -> DataFrame:
         """The cleaned crash rows with a standard time and date."""
@@ -92,21 +102,27 @@ class DerivedStar(Star):
         return self._tables[name]
 
     def crashes(self, *columns: str) -> DataFrame:
-        return distinct_rows(self.cleaned_crashes, columns, "crash_id")
+        return self.table("crash_records").select(*columns)
 
     def people(self) -> DataFrame:
         return self._people
 
     def lga_populations(self) -> DataFrame:
         report = population_reports.lga_populations(measure(self.raw("lga_report_lines")).frame)
-        return dimensions.lga_populations(self.cleaned_crashes, report)
+        return dimensions.lga_populations(self.counted_crashes, report)
 
     def victim_groups(self) -> DataFrame:
         return self.cleaned_fatalities.select("crash_id", *VICTIM_GROUP).distinct()
 
     @cached_property
     def _people(self) -> DataFrame:
-        return dimensions.people(self.cleaned_fatalities, self.cleaned_crashes)
+        return dimensions.people(self.cleaned_fatalities, self.counted_crashes)
+
+
+def crash_records(cleaned_crashes: DataFrame) -> DataFrame:
+    """Each distinct crash row, with its number of ``copies`` and a hash to spread rows by."""
+    counted = cleaned_crashes.groupBy(*CLEAN_CRASHES).agg(F.count("*").alias("copies"))
+    return counted.withColumn("record_hash", row_hash(list(CLEAN_CRASHES)))
 
 
 def keyed_facts(star: Star, state_populations: DataFrame) -> DataFrame:
@@ -119,21 +135,21 @@ def keyed_facts(star: Star, state_populations: DataFrame) -> DataFrame:
 
 def _population_dimension(star: DerivedStar) -> DataFrame:
     report = population_reports.remoteness_populations(star.raw("remoteness_report_lines"))
-    return dimensions.population(star.cleaned_crashes, report)
+    return dimensions.population(star.counted_crashes, report)
 
 
 _BUILDERS: dict[str, Callable[[DerivedStar], DataFrame]] = {
-    "dim_location": lambda star: dimensions.location(star.cleaned_crashes),
-    "dim_vehicle": lambda star: dimensions.vehicle(star.cleaned_crashes),
-    "dim_road_condition": lambda star: dimensions.road_condition(star.cleaned_crashes),
+    "dim_location": lambda star: dimensions.location(star.counted_crashes),
+    "dim_vehicle": lambda star: dimensions.vehicle(star.counted_crashes),
+    "dim_road_condition": lambda star: dimensions.road_condition(star.counted_crashes),
     "dim_driver": lambda star: dimensions.driver(star.people()),
-    "dim_time": lambda star: dimensions.time(star.staged_crashes),
+    "dim_time": lambda star: dimensions.time(staging.stage_crashes(star.counted_crashes)),
     "dim_population": _population_dimension,
     "dim_lga": lambda star: dimensions.lga(star.lga_populations()),
-    "dim_crash_type": lambda star: dimensions.crash_type(star.cleaned_crashes),
-    "dim_season": lambda star: dimensions.season(star.cleaned_crashes),
-    "fact_monthly": lambda star: facts.monthly(star.cleaned_crashes),
-    "crash_records": lambda star: star.crashes(*WAREHOUSE_TABLES["crash_records"]),
+    "dim_crash_type": lambda star: dimensions.crash_type(star.counted_crashes),
+    "dim_season": lambda star: dimensions.season(star.counted_crashes),
+    "fact_monthly": lambda star: facts.monthly(star.counted_crashes),
+    "crash_records": lambda star: crash_records(star.cleaned_crashes),
     "fact_keyed": lambda star: keyed_facts(star, star.raw("state_populations")),
 }
 

@@ -5,8 +5,11 @@ import itertools
 import pytest
 
 from roadtoll.errors import MissingColumnError
-from roadtoll.operators.cleaning import clean_headers, conform, distinct_rows, sentinel_to_null
-from tests.helpers import assert_same_rows, frame, rows
+from roadtoll.operators.cleaning import clean_headers, conform, sentinel_to_null
+from roadtoll.operators.profiling import table_profile
+from roadtoll.quality.queries import conflicting_crash_ids, duplicate_profile
+from roadtoll.reports.queries import rate_by_state
+from tests.helpers import frame, rows, write_data_dir
 
 
 def test_headers_become_snake_case(spark):
@@ -34,8 +37,19 @@ def test_the_missing_code_is_only_nulled_in_text_on_request(spark):
     assert rows(sentinel_to_null(table, -9, strings=True, skip=["n"])) == [(-9, None, None), (9, None, "-9 ")]
 
 
-def test_distinct_rows_tells_apart_rows_that_differ_only_in_where_a_value_stands(spark):
+def test_rows_are_told_apart_by_their_values_even_if_their_hashes_collide(spark, tmp_path):
+    # Two texts made up to have the same xxhash64 under more than one seed.
+    filler = "x" * 24
+    texts = [f"!!!A}}LT!{filler}!!!!g!a8{filler}", f'5#j!!!!"{filler}!!!!!1!!{filler}']
+    crash = {"crash_id": 20151001, "year": "2015", "state": "NSW", "number_fatalities": 1}
+    data_dir = write_data_dir(tmp_path, crashes=[crash | {"national_road_type": text} for text in texts])
+    assert rows(rate_by_state(spark, data_dir)) == [("NSW", 2, 2, 100.0)]
+    assert rows(conflicting_crash_ids(spark, data_dir)) == [(20151001, 2, 2, ("national_road_type",))]
+    assert ("crashes", "all columns", 2, 0, 0.0) in rows(duplicate_profile(spark, data_dir))
+
+
+def test_rows_that_differ_only_in_where_a_value_stands_are_not_duplicates(spark):
     texts, numbers = [None, "", "a", "aa"], [None, 0, 1]
     variants = list(itertools.product([None, 1], texts, texts, numbers, numbers))
     table = frame(spark, "id bigint, s string, t string, m int, n int", variants * 2)
-    assert_same_rows(rows(distinct_rows(table, ["s"], "id")), [(row[1],) for row in variants])
+    assert table_profile(table, "id").first().duplicate_rows == len(variants)

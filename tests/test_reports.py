@@ -3,6 +3,7 @@
 import re
 
 from roadtoll.reports import cube, queries, standard
+from roadtoll.schemas import CRASHES
 from roadtoll.sources.raw import raw_frames
 from roadtoll.warehouse.queries import dim_road_condition
 from roadtoll.warehouse.star import DerivedStar, derive_star
@@ -46,7 +47,7 @@ def test_repeated_victims_are_folded_before_they_are_joined_to_crashes(spark, sm
     assert plan.index("SortMergeJoin") < plan.index("HashAggregate")
 
 
-def test_dropping_repeats_shuffles_only_the_columns_that_a_report_needs(spark, small_dir):
-    shuffles = re.findall(r"hashpartitioning\((.*)\)", plan_of(queries.rate_by_state(spark, small_dir)))
-    shuffled = set(re.findall(r"(\w+)#", " ".join(shuffles)))
-    assert shuffled == {"crash_id", "state", "number_fatalities", "record_hash", "second_hash"}
+def test_repeats_are_dropped_by_whole_rows_so_that_no_id_is_hot(spark, small_dir):
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        shuffles = re.findall(r"hashpartitioning\((.*)\)", plan_of(queries.rate_by_state(spark, small_dir)))
+    assert [set(re.findall(r"(\w+)#", keys)) for keys in shuffles] == [{"state"}, set(CRASHES)]

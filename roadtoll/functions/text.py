@@ -74,3 +74,22 @@ def whole_number(text: Column) -> Column:
         F.when(F.octet_length(text) == 4, text.try_cast("int")).cast("double"),
         F.when(_is_padded(text, DECIMAL_NUMBER) & (number % 1 == 0), number),
     )
+
+
+def read_as(value: Column, data_type: str) -> Column:
+    """The value in a declared type, or null if that would lose anything.
+
+    Tools that hold whole numbers as floats write ``2.0``. That is read as 2, digit for digit.
+    """
+    if data_type not in ("int", "bigint"):
+        return value.try_cast(data_type)
+    text = value.cast("string")
+    exact = text.try_cast("decimal(38,18)")
+    return F.coalesce(text.try_cast(data_type), F.when(exact == F.floor(exact), exact.try_cast(data_type)))
+
+
+def read_or_fail(column: str, data_type: str) -> Column:
+    """``read_as`` for a column in which any value but a blank must be readable."""
+    text = F.col(column).cast("string")
+    message = F.concat(F.lit(f"{column} holds a value that is no {data_type}: "), text)
+    return F.coalesce(read_as(F.col(column), data_type), F.when(trimmed(text) != "", F.raise_error(message)))

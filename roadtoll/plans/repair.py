@@ -1,8 +1,10 @@
 """Repairing stored tables: study the faults, keep a backup, rewrite, and count again.
 
-Backups belong to a run. A repair that is done again under the same ``run_id`` starts from the
-backup of its first attempt, so it succeeds even if that attempt left the table half written.
-Findings are stored under ``reports/<repair>`` in the warehouse.
+A repair always starts from the table that is stored now, never from a backup, so it cannot undo a
+later load. It writes the repaired rows aside, moves the table to the run's backups, and moves the
+repaired one into its place. Done again under the same ``run_id``, it finishes what a stop cut
+short, and reports the same findings as long as the table has not been written since. Findings are
+stored under ``reports/<repair>`` in the warehouse.
 """
 
 import logging
@@ -11,9 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from roadtoll.operators.profiling import null_counts
+from roadtoll import folders
+from roadtoll.operators.cleaning import clean_headers, snake_case
+from roadtoll.operators.lineage import checkpoint
+from roadtoll.operators.profiling import null_cells, null_counts
+from roadtoll.operators.unions import union_labelled
 from roadtoll.operators.weights import total_weight
-from roadtoll.quality import age_gaps, location_gaps, repair_checks, star_checks
+from roadtoll.quality import age_gaps, location_gaps, repair_checks, star_checks, validity
 from roadtoll.session import map_concurrently
 from roadtoll.sources.tables import write_tables
 from roadtoll.warehouse import repairs
@@ -30,22 +36,48 @@ class Repaired:
     reports: dict[str, DataFrame]
 
 
-def _as_found(warehouse: Warehouse, name: str, run_id: str) -> DataFrame:
-    """A table as it was before this run first tried to repair it."""
-    backups = warehouse.backups(run_id)
-    return (backups if backups.has(name) else warehouse).stored(name)
+class _Rewrite:
+    """One run's replacement of one table."""
 
+    def __init__(self, warehouse: Warehouse, name: str, run_id: str) -> None:
+        self._spark, self._warehouse, self._name = warehouse.spark, warehouse, name
+        self._backups = warehouse.backups(run_id)
+        self._aside = Warehouse(self._spark, self._backups.path("repaired"), warehouse.file_format, edition=0)
+        if not folders.exists(self._spark, warehouse.table_path(name)) and self._aside.has(name):
+            self._move(self._aside, warehouse)
 
-def rewrite_with_backup(
-    warehouse: Warehouse, name: str, run_id: str, repair: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """Back a table up, replace it with the repaired backup, and return it before and after."""
-    backups = warehouse.backups(run_id)
-    if not backups.has(name):
-        backups.write(name, warehouse.untyped(name))
-    before = backups.stored(name)
-    warehouse.write(name, repair(before))
-    return before, warehouse.stored(name)
+    def _move(self, source: Warehouse, target: Warehouse, suffix: str = "") -> None:
+        folders.rename(self._spark, source.table_path(self._name), target.table_path(self._name) + suffix)
+
+    def _receipt(self, holder: Warehouse) -> str:
+        """The file that says that this very write of the table came from this run's backup."""
+        return self._backups.path("receipts", self._name, holder.write_id(self._name))
+
+    def _is_done(self) -> bool:
+        return folders.exists(self._spark, self._receipt(self._warehouse)) and self._backups.has(self._name)
+
+    def before(self) -> DataFrame:
+        """The table as this run found it."""
+        return (self._backups if self._is_done() else self._warehouse).stored(self._name, strict=False)
+
+    def after(self) -> DataFrame:
+        """The table as it is now."""
+        return self._warehouse.stored(self._name, strict=False)
+
+    def apply(self, repair: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by its repair. A backup of an earlier load is kept under a numbered name."""
+        if self._is_done():
+            return
+        table = self._warehouse.untyped(self._name)
+        headers = {snake_case(header): header for header in table.columns}
+        self._aside.write(self._name, repair(clean_headers(table)).withColumnsRenamed(headers))
+        if not folders.exists(self._spark, self._receipt(self._aside)):
+            folders.write_bytes(self._spark, self._receipt(self._aside), b"")
+        if folders.exists(self._spark, self._backups.table_path(self._name)):
+            earlier = folders.count_matches(self._spark, self._backups.root, f"{self._name}.*")
+            self._move(self._backups, self._backups, f".{earlier + 1}")
+        self._move(self._warehouse, self._backups)
+        self._move(self._aside, self._warehouse)
 
 
 def _store_reports(warehouse: Warehouse, repair: str, **reports: DataFrame) -> dict[str, DataFrame]:
@@ -61,10 +93,10 @@ def _faults_fixed(reports: dict[str, DataFrame]) -> int:
 
 def repair_ages(warehouse: Warehouse, run_id: str) -> Repaired:
     """Fill the missing ages of ``dim_driver``. A table without any is neither copied nor rewritten."""
-    faults = repair_checks.age_faults()
-    before = after = _as_found(warehouse, "dim_driver", run_id)
-    if not repair_checks.faulty_rows(before, faults).isEmpty():
-        before, after = rewrite_with_backup(warehouse, "dim_driver", run_id, repairs.fill_ages)
+    faults, rewrite = repair_checks.age_faults(), _Rewrite(warehouse, "dim_driver", run_id)
+    if not repair_checks.faulty_rows(rewrite.before(), faults).isEmpty():
+        rewrite.apply(repairs.fill_ages)
+    before, after = rewrite.before(), rewrite.after()
     reports = _store_reports(
         warehouse,
         "age_repair",
@@ -78,7 +110,12 @@ def repair_ages(warehouse: Warehouse, run_id: str) -> Repaired:
 def repair_locations(warehouse: Warehouse, run_id: str) -> Repaired:
     """Fill the missing area names of ``dim_location``, and look for nulls in the other dimensions."""
     others = warehouse.tables(name for name in star_checks.KEYED_DIMENSIONS if name != "dim_location")
-    before, after = rewrite_with_backup(warehouse, "dim_location", run_id, repairs.fill_places)
+    rewrite = _Rewrite(warehouse, "dim_location", run_id)
+    rewrite.apply(repairs.fill_places)
+    before, after = rewrite.before(), rewrite.after()
+    dimensions = warehouse.tables(["dim_location"]) | others
+    counts = {name: null_counts(table) for name, table in dimensions.items()}
+    nulls = checkpoint(union_labelled(counts, "table_name"))
     reports = _store_reports(
         warehouse,
         "location_repair",
@@ -87,26 +124,34 @@ def repair_locations(warehouse: Warehouse, run_id: str) -> Repaired:
         missing_patterns=location_gaps.patterns(before),
         missing_both_names=location_gaps.unplaced(before),
         missing_by_group=location_gaps.by_group(before),
-        nulls_after=null_counts(after.select(before.columns)),
-        dimension_nulls=star_checks.null_summary(warehouse.tables(["dim_location"]) | others),
+        nulls_after=nulls.where("table_name = 'dim_location'").drop("table_name"),
+        dimension_column_nulls=nulls,
+        dimension_nulls=null_cells(nulls),
     )
     filled = reports["missing_patterns"].where("sa4_missing OR lga_missing")
     return Repaired(total_weight(filled, "row_count"), reports)
 
 
 def repair_times(warehouse: Warehouse, run_id: str) -> Repaired:
-    """Set the malformed times of ``dim_time`` to midnight, and standardise the facts' dates."""
-    fixes = {"dim_time": repairs.fix_times}
-    if "date" in _as_found(warehouse, "fact_monthly", run_id).columns:
-        fixes["fact_monthly"] = repairs.standardise_dates
-    (before, after), *_ = map_concurrently(
-        warehouse.spark, lambda name: rewrite_with_backup(warehouse, name, run_id, fixes[name]), fixes
-    )
+    """Set the malformed times of ``dim_time`` to midnight, and standardise the facts' dates.
+
+    Dates that cannot be read are left as they are, and counted in the report ``dates``.
+    """
+    times, facts = (_Rewrite(warehouse, name, run_id) for name in ("dim_time", "fact_monthly"))
+    fixes = {times: repairs.fix_times}
+    if "date" in facts.before().columns:
+        fixes[facts] = repairs.standardise_dates
+    map_concurrently(warehouse.spark, lambda rewrite: rewrite.apply(fixes[rewrite]), fixes)
+
+    before, after = times.before(), times.after()
+    written = {name: clean_headers(warehouse.untyped(name)) for name in ("dim_time", "fact_monthly")}
+    dates = {name: validity.date_faults(rows, "date") for name, rows in written.items() if "date" in rows.columns}
     faults = repair_checks.clock_faults()
     reports = _store_reports(
         warehouse,
         "time_repair",
         faults=repair_checks.compare(before, after, faults),
         examples=repair_checks.examples(before, faults),
+        **({"dates": union_labelled(dates, "table_name")} if dates else {}),
     )
     return Repaired(_faults_fixed(reports), reports)

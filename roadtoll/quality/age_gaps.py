@@ -5,14 +5,42 @@ from pyspark.sql import functions as F
 
 from roadtoll.domain import UNKNOWN
 from roadtoll.operators.cleaning import nan_to_null
-from roadtoll.operators.medians import group_medians
+from roadtoll.operators.imputation import with_fill_value
+from roadtoll.operators.joins import shuffle_join
+from roadtoll.operators.lineage import measure
+from roadtoll.operators.medians import histogram, weighted_median
 from roadtoll.quality import repair_checks
 
 
 def medians_by_age_group(people: DataFrame) -> DataFrame:
-    """The median age of each age group that has one: what a repair would fill its gaps with."""
-    grouped = nan_to_null(people).where(F.col("age_group") != UNKNOWN)
-    return group_medians(grouped, ["age_group"], "age").withColumnRenamed("median", "median_age")
+    """Every age group's known and missing ages, its ``median_age``, and what a repair fills its gaps with.
+
+    ``fill_stage`` says where ``fill_age`` comes from: the ``group`` itself, the ``overall`` median
+    if the group is null or unknown, or the overall one ``after_filling`` the others if the group
+    has no known age. Both are null where nothing is filled.
+    """
+    # The group is wrapped in a struct so that the people without one join like any other group.
+    ages = measure(histogram(nan_to_null(people).withColumn("key", F.struct("age_group")), ["key"], "age"))
+    offered = with_fill_value(ages.frame.select("*", "key.*"), "value", "age_group", [UNKNOWN], "weight")
+    groups = offered.groupBy("key", "age_group").agg(
+        F.expr("sum(nvl2(value, weight, 0)) AS known_ages"),
+        F.expr("sum(nvl2(value, 0, weight)) AS missing_ages"),
+        F.expr("max(nvl2(value, NULL, fill)) AS fill_age"),
+    )
+    stage = (
+        F.when(F.isnull("fill_age"), None)
+        .when(F.isnull("age_group") | (F.col("age_group") == UNKNOWN), "overall")
+        .when(F.col("known_ages") > 0, "group")
+        .otherwise("after_filling")
+    )
+    return shuffle_join(groups, weighted_median(ages.frame, ["key"], ages.rows), ["key"], "left").select(
+        "age_group",
+        "known_ages",
+        "missing_ages",
+        F.col("median").alias("median_age"),
+        "fill_age",
+        stage.alias("fill_stage"),
+    )
 
 
 def examples(people: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """What each repair does to a table.
 
 A repair keeps every row and column, and adds a flag that marks the rows it changed. Repairing a
-table again changes neither its values nor its flags.
+table again changes neither its values nor its flags. The table's columns may be typed or all text:
+whatever a repair doesn't mend stays exactly as it was written.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from roadtoll.domain import LGA, SA4, UNKNOWN
 from roadtoll.functions.calendar import iso_date
 from roadtoll.functions.clock import is_malformed_time, repair_time
-from roadtoll.operators.cleaning import nan_to_null
+from roadtoll.functions.text import read_or_fail
 from roadtoll.operators.imputation import impute_group_median
 from roadtoll.warehouse.dimensions import fill_place_names
 
@@ -20,14 +21,21 @@ def _flagged(table: DataFrame, **faults: Column) -> DataFrame:
     return table.withColumns(flags)
 
 
+def _known_age() -> Column:
+    return F.nanvl(read_or_fail("age", "double"), F.lit(None))
+
+
 def with_age_flag(people: DataFrame) -> DataFrame:
     """Mark, in ``age_was_null``, the people whose age is missing or was filled by a repair."""
-    return _flagged(nan_to_null(people), age_was_null=F.isnull("age"))
+    return _flagged(people, age_was_null=F.isnull(_known_age()))
 
 
 def fill_ages(people: DataFrame) -> DataFrame:
     """Fill missing ages with age-group medians. Unlike in the load, ``-9`` is a group like any other."""
-    return impute_group_median(with_age_flag(people), "age", "age_group", [UNKNOWN])
+    numbers = with_age_flag(people).withColumn("_age", _known_age())
+    filled = impute_group_median(numbers, "_age", "age_group", [UNKNOWN])
+    fill = F.col("_age").cast("string") if ("age", "string") in people.dtypes else F.col("_age")
+    return filled.withColumn("age", F.nvl2(_known_age(), "age", fill)).drop("_age")
 
 
 def fill_places(locations: DataFrame) -> DataFrame:
@@ -42,5 +50,5 @@ def fix_times(times: DataFrame) -> DataFrame:
 
 
 def standardise_dates(facts: DataFrame) -> DataFrame:
-    """Write the ``date`` column as YYYY-MM-DD."""
-    return facts.withColumn("date", iso_date(F.col("date")))
+    """Write the ``date`` column as YYYY-MM-DD. A date that cannot be read stays as it is."""
+    return facts.withColumn("date", F.coalesce(iso_date(F.col("date")), F.col("date").cast("string")))

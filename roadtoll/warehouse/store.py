@@ -1,10 +1,12 @@
 """The stored warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import folders
-from roadtoll.errors import MissingInputError
+from roadtoll.errors import MissingInputError, RoadtollError
+from roadtoll.functions.calendar import parse_date
+from roadtoll.functions.text import read_as, read_or_fail
 from roadtoll.operators.cleaning import clean_headers, conform
 from roadtoll.schemas import REPAIR_FLAGS, WAREHOUSE_TABLES, ddl
 from roadtoll.sources.tables import read_csv, write_csv, write_table
@@ -15,51 +17,88 @@ FILE_FORMATS = ("parquet", "csv")
 # The column by which a Parquet table is partitioned, so that questions about some years skip the rest.
 PARTITION_COLUMNS = {"fact_monthly": "year"}
 
+_PUBLISHED = "_PUBLISHED"
+
 
 class Warehouse(Star):
-    """The star schema stored under one folder, with a subfolder per table."""
+    """The star schema stored under one folder, with a subfolder per table.
+
+    A job that changes all tables together writes them as a new *edition*, which counts once it is
+    published. A ``Warehouse`` keeps to the edition that was the latest when it was opened.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, file_format: str = "parquet", edition: int | None = None
+    ) -> None:
         if file_format not in FILE_FORMATS:
             raise ValueError(f"A warehouse is stored as {' or '.join(FILE_FORMATS)}")
         self.spark = spark
         self.root = str(root)
         self.file_format = file_format
+        self.edition = self._latest_edition() if edition is None else edition
+
+    def _latest_edition(self) -> int:
+        markers = folders.find(self.spark, self.root, f"editions/[0-9]*/{_PUBLISHED}")
+        return max((int(marker.split("/")[-2]) for marker in markers), default=0)
+
+    def next_edition(self) -> "Warehouse":
+        """Where to write the tables that are to follow these. No reader sees them before ``publish``."""
+        if self.edition != self._latest_edition():
+            raise RoadtollError(f"{self.root} has a newer edition than the one that was opened")
+        return Warehouse(self.spark, self.root, self.file_format, self.edition + 1)
+
+    def publish(self) -> None:
+        """Make this the edition that readers open."""
+        folders.write_bytes(self.spark, self.table_path(_PUBLISHED), b"")
 
     def path(self, *names: str) -> str:
-        """The path of a table or of another folder in the warehouse."""
+        """The path of a folder that all editions share, such as that of the reports."""
         return folders.child(self.root, *names)
 
+    def table_path(self, name: str) -> str:
+        """The folder of a table. The first edition lies in the warehouse's own folder."""
+        return self.path("editions", str(self.edition), name) if self.edition else self.path(name)
+
     def has(self, name: str) -> bool:
         """Whether the table is stored whole. One whose write was cut short doesn't count."""
-        return folders.is_complete(self.spark, self.path(name))
+        return folders.is_complete(self.spark, self.table_path(name))
+
+    def write_id(self, name: str) -> str:
+        """A text that changes whenever the table is written: Spark puts its job's id in each file name."""
+        return folders.first_name(self.spark, self.table_path(name), "{part-*,*=*/part-*}") or "empty"
 
     def untyped(self, name: str) -> DataFrame:
         """A table exactly as its files hold it."""
         if not self.has(name):
             raise MissingInputError(f"{self.root} holds no complete table {name}")
+        reader, path = self.spark.read, self.table_path(name)
         if self.file_format == "csv":
-            return read_csv(self.spark, self.path(name), infer_types=False, keep_empty_text=True)
-        reader, path = self.spark.read, self.path(name)
+            return read_csv(self.spark, path, infer_types=False, keep_empty_text=True)
 
         # A partitioned table without rows has no file to take a schema from.
         if name in PARTITION_COLUMNS and not folders.count_matches(self.spark, path, "{part-*,*=*}"):
             reader = reader.schema(ddl(WAREHOUSE_TABLES[name]))
         return reader.parquet(path)
 
-    def stored(self, name: str) -> DataFrame:
-        """A table with every column it was stored with, declared ones in their declared types."""
+    def stored(self, name: str, strict: bool = True) -> DataFrame:
+        """A table with every column it was stored with, declared ones in their declared types.
+
+        A number that cannot be read fails the query that uses it, or is null if not ``strict``.
+        A date that cannot be read is null; the audit and the time repair count those.
+        """
         frame, declared = clean_headers(self.untyped(name)), WAREHOUSE_TABLES[name] | REPAIR_FLAGS
-        casts = {
-            column: F.col(column).try_cast(declared[column])
-            for column, data_type in frame.dtypes
-            if declared.get(column, data_type) != data_type
-        }
-        return frame.withColumns(casts)
+        changed = {column: declared[column] for column, kind in frame.dtypes if declared.get(column, kind) != kind}
+
+        def typed(column: str, data_type: str) -> Column:
+            if data_type == "date":
+                return parse_date(F.col(column))
+            return read_or_fail(column, data_type) if strict else read_as(F.col(column), data_type)
+
+        return frame.withColumns({column: typed(column, data_type) for column, data_type in changed.items()})
 
     def write(self, name: str, frame: DataFrame) -> None:
         """Store a table in place of the earlier one."""
-        path, column = self.path(name), PARTITION_COLUMNS.get(name)
+        path, column = self.table_path(name), PARTITION_COLUMNS.get(name)
         if self.file_format == "csv":
             write_csv(frame, path)
         else:
@@ -67,7 +106,7 @@ class Warehouse(Star):
 
     def backups(self, run_id: str) -> "Warehouse":
         """Where the repairs of one run keep the tables as they found them."""
-        return Warehouse(self.spark, self.path("backups", run_id), self.file_format)
+        return Warehouse(self.spark, self.path("backups", run_id), self.file_format, edition=0)
 
     def register_views(self) -> list[str]:
         """Make every stored table available to SQL under its name, and return the names."""

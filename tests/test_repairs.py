@@ -2,8 +2,9 @@
 
 import pytest
 
-from roadtoll.errors import MissingInputError
+from roadtoll import folders
 from roadtoll.plans import repair
+from roadtoll.quality import age_gaps
 from roadtoll.quality.star_checks import KEYED_DIMENSIONS
 from roadtoll.schemas import STAR_TABLES
 from roadtoll.session import small_table
@@ -32,7 +33,20 @@ def test_ages_are_filled_backed_up_and_reported(spark, warehouse):
     assert sorted(rows(filled)) == [(3, 21.5), (4, 23.0)]
     assert rows(repaired.reports["faults"]) == [("age", 5, 5, 2, 1, 0)]
     assert rows(repaired.reports["examples"]) == people[2:4]
-    assert dict(rows(repaired.reports["age_group_medians"])) == {"young": 21.5, "old": 80.0}
+    medians = repaired.reports["age_group_medians"].select("age_group", "median_age")
+    assert dict(rows(medians)) == {"young": 21.5, "old": 80.0, None: None}
+
+
+def test_every_fill_is_reported_with_its_stage(spark):
+    # Three young people are filled with 20 and one of no group with 50, which pulls the median down to 20.
+    ages = [(20.0, "young"), (50.0, "old"), (80.0, "old"), *[(None, "young")] * 3]
+    people = frame(spark, "age double, age_group string", [*ages, (None, "Unknown"), (None, "Not stated")])
+    assert sorted(rows(age_gaps.medians_by_age_group(people))) == [
+        ("Not stated", 0, 1, None, 20.0, "after_filling"),
+        ("Unknown", 0, 1, None, 50.0, "overall"),
+        ("old", 2, 0, 65.0, None, None),
+        ("young", 1, 3, 20.0, 20.0, "group"),
+    ]
 
 
 def test_a_table_without_missing_ages_is_left_alone(spark, warehouse, tmp_path):
@@ -52,6 +66,8 @@ def test_repairing_locations_again_changes_nothing(spark, warehouse):
     assert first.rows_changed == 2
     assert rows(first.reports["missing_both_names"]) == [(3, 1, 33.33)]
     assert first.reports["dimension_nulls"].count() == 6
+    nulls = first.reports["dimension_column_nulls"].select("table_name", "column_name", "null_count", "null_pct")
+    assert {("dim_location", "state", 1, 33.33), ("dim_time", "time", 0, None)} <= set(rows(nulls))
 
     assert repair.repair_locations(warehouse, "second").rows_changed == 0
     assert_same_rows(rows(warehouse.stored("dim_location")), repaired)
@@ -67,14 +83,60 @@ def test_times_and_fact_dates_are_rewritten_with_all_other_columns(spark, wareho
     assert rows(warehouse.backups("first").untyped("fact_monthly")) == [("1", "2015-3-1 00:00:00")]
 
 
-def test_a_repair_that_died_while_writing_is_redone_from_its_backup(spark, warehouse, monkeypatch):
-    warehouse.write("dim_time", frame(spark, TIMES, FAULTY_TIMES))
+def test_what_a_repair_does_not_mend_stays_as_another_tool_wrote_it(spark, warehouse):
+    def written(name, headers, values):
+        table = frame(spark, ", ".join(f"c{place} string" for place in range(len(headers))), values)
+        warehouse.write(name, table.toDF(*headers))
+
+    written("dim_time", ["Year", "Time", "Time of Day"], [("2015.0", "dusk", "Night"), ("unknown", "09:30", "")])
+    written("fact_monthly", ["Number Fatalities", "Date"], [("2.0", "01/03/2015"), ("1.0", "2015-3-1")])
+    written("dim_driver", ["Crash ID", "Age", "Age Group"], [("7.0", "030", "a"), ("8.0", None, "a")])
+    dates = repair.repair_times(warehouse, "first").reports["dates"]
+    repair.repair_ages(warehouse, "first")
+
+    assert warehouse.untyped("dim_time").columns == ["Year", "Time", "Time of Day", "time_was_bad"]
+    assert sorted(rows(warehouse.untyped("dim_time"))) == [
+        ("2015.0", "00:00", "Night", "true"),
+        ("unknown", "09:30", "", "false"),
+    ]
+    assert sorted(rows(warehouse.untyped("fact_monthly"))) == [("1.0", "2015-03-01"), ("2.0", "01/03/2015")]
+    assert sorted(rows(warehouse.untyped("dim_driver"))) == [("7.0", "030", "a", "false"), ("8.0", "30.0", "a", "true")]
+    assert rows(dates.select("table_name", "bad_dates")) == [("fact_monthly", 1)]
+    assert sorted(rows(warehouse.stored("fact_monthly").select("number_fatalities"))) == [(1,), (2,)]
+    with pytest.raises(Exception, match="year holds a value that is no int: unknown"):
+        warehouse.stored("dim_time").collect()
+
+
+def load_times(spark, warehouse, times):
+    warehouse.write("dim_time", frame(spark, TIMES, times))
     warehouse.write("fact_monthly", frame(spark, "crash_id bigint", [1]))
+
+
+def test_a_repair_under_the_same_run_id_works_on_the_new_load(spark, warehouse):
+    for copies in (1, 3):
+        load_times(spark, warehouse, FAULTY_TIMES * copies)
+        assert repair.repair_times(warehouse, "nightly").rows_changed == copies
+    assert_same_rows(rows(warehouse.stored("dim_time")), REPAIRED_TIMES * 3)
+    assert_same_rows(rows(warehouse.backups("nightly").stored("dim_time")), FAULTY_TIMES * 3)
+    assert warehouse.backups("nightly").untyped("dim_time.1").count() == len(FAULTY_TIMES)
+
+
+def test_a_repair_that_died_while_writing_has_not_touched_the_table(spark, warehouse, monkeypatch):
+    load_times(spark, warehouse, FAULTY_TIMES)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="is not true"):
         patch.setattr(repairs, "fix_times", lambda times: times.where("assert_true(crash_id < 2) IS NULL"))
         repair.repair_times(warehouse, "first")
-    with pytest.raises(MissingInputError):
-        warehouse.stored("dim_time")
+    assert_same_rows(rows(warehouse.stored("dim_time")), FAULTY_TIMES)
+    assert repair.repair_times(warehouse, "first").rows_changed == 1
+
+
+@pytest.mark.parametrize("moves", [1, 2])
+def test_a_repair_that_died_while_moving_tables_is_finished(spark, warehouse, monkeypatch, moves):
+    load_times(spark, warehouse, FAULTY_TIMES)
+    rename, left = folders.rename, iter(range(moves - 1, -1, -1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(folders, "rename", lambda *arguments: rename(*arguments) or 1 / next(left))
+        repair.repair_times(warehouse, "first")
 
     assert repair.repair_times(warehouse, "first").rows_changed == 1
     assert_same_rows(rows(warehouse.stored("dim_time")), REPAIRED_TIMES)

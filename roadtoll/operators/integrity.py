@@ -4,7 +4,7 @@ The keys of all tables are stacked and counted in one aggregation. That replaces
 relation with a single shuffle, in which a hot key costs no more than any other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +16,21 @@ from roadtoll.operators.unions import union_all
 from roadtoll.session import small_table
 
 
+def key_holders(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Each key but null, and as the bits of ``holders`` the tables that have it, in their order."""
+    marked = [frame.selectExpr(quoted(key), f"{1 << place}L AS bit") for place, frame in enumerate(tables.values())]
+    return union_all(marked).where(F.isnotnull(key)).groupBy(key).agg(F.bit_or("bit").alias("holders"))
+
+
 def orphan_keys(
-    tables: Mapping[str, DataFrame], relations: Sequence[tuple[str, str]], key: str, examples: int = 5
+    keys: DataFrame, tables: Iterable[str], relations: Sequence[tuple[str, str]], examples: int = 5
 ) -> DataFrame:
-    """For each (parent, child) pair of tables, the distinct keys that only the child has.
+    """For each (parent, child) pair of the tables of ``key_holders``, the keys that only the child has.
 
     The result has both sides' numbers of distinct keys, the number of orphans and the lowest few
-    of them. Null is no key.
+    of them.
     """
-    bits = {name: 1 << place for place, name in enumerate(tables)}
-    keys = (
-        union_all(frame.selectExpr(quoted(key), f"{bits[name]}L AS bit") for name, frame in tables.items())
-        .where(F.isnotnull(key))
-        .groupBy(key)
-        .agg(F.bit_or("bit").alias("holders"))
-    )
+    key, bits = keys.columns[0], {name: 1 << place for place, name in enumerate(tables)}
     sides = [(f"holders & {bits[parent]} > 0", f"holders & {bits[child]} > 0") for parent, child in relations]
     cells = ", ".join(f"{place}, {parent}, {child}" for place, (parent, child) in enumerate(sides))
     per_relation = f"stack({len(sides)}, {cells}) AS (relation, in_parent, in_child)"

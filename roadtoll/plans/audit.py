@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from roadtoll import folders
+from roadtoll.operators.census import Census
 from roadtoll.operators.cleaning import clean_headers
-from roadtoll.operators.distributions import column_profile, value_distribution
 from roadtoll.quality import star_checks, validity
-from roadtoll.session import map_concurrently
-from roadtoll.sources.tables import write_table
+from roadtoll.sources.tables import write_tables
 from roadtoll.warehouse.store import Warehouse
 
 
@@ -16,24 +15,22 @@ def audit_warehouse(warehouse: Warehouse, report_dir: str) -> dict[str, DataFram
 
     ``columns`` and ``tables`` profile each audited table. ``time_validity``, ``date_validity``,
     ``integrity`` and ``year_distribution`` are what they say, and ``summary`` has the headline
-    figures. A missing table fails the audit before it writes. The warehouse is only read.
+    figures. All come from one census, so each table is scanned once. A missing table fails the
+    audit before it writes. The warehouse is only read.
     """
     tables = warehouse.tables(star_checks.AUDITED_TABLES)
-    facts = tables[star_checks.FACT]
     relations = [(dimension, star_checks.FACT) for dimension in star_checks.CRASH_DIMENSIONS]
-    checks = {
-        "columns": lambda: column_profile(tables),
-        "tables": lambda: star_checks.table_summary(tables),
-        "time_validity": lambda: validity.time_faults(tables["dim_time"]),
-        "date_validity": lambda: validity.date_faults(clean_headers(warehouse.untyped("dim_time")), "date"),
-        "integrity": lambda: star_checks.crash_id_orphans(tables, relations),
-        "year_distribution": lambda: value_distribution(facts, "year"),
-    }
-
-    def write(name: str, report: DataFrame) -> DataFrame:
-        return write_table(report, folders.child(report_dir, name))
-
-    written = map_concurrently(warehouse.spark, lambda name: write(name, checks[name]()), checks)
-    reports = dict(zip(checks, written))
-    summary = star_checks.headline_figures(facts, reports["tables"], reports["time_validity"])
-    return reports | {"summary": write("summary", summary)}
+    with folders.scratch():
+        census = Census(tables)
+        years, times = (census.distribution("dim_time", column) for column in ("year", "time"))
+        checks = {
+            "columns": census.columns,
+            "tables": census.table_profiles("crash_id"),
+            "time_validity": validity.counted_time_faults(years, times),
+            "date_validity": validity.date_faults(clean_headers(warehouse.untyped("dim_time")), "date"),
+            "integrity": star_checks.crash_id_orphans(census.holders("crash_id"), tables, relations),
+            "year_distribution": census.distribution(star_checks.FACT, "year").dropna().orderBy("year"),
+        }
+        reports = write_tables(checks, report_dir)
+        summary = star_checks.headline_figures(census, reports["tables"], reports["time_validity"])
+        return reports | write_tables({"summary": summary}, report_dir)

@@ -11,9 +11,12 @@ from roadtoll.domain import DEATHS, MISSING_CODE
 from roadtoll.functions.ratios import percentage
 from roadtoll.ingest import deliveries
 from roadtoll.operators import distributions, profiling, sketches
+from roadtoll.operators.census import Census
 from roadtoll.operators.cleaning import columns_of_type, sentinel_to_null
+from roadtoll.operators.integrity import key_holders
 from roadtoll.operators.lineage import materialize
 from roadtoll.operators.unions import union_labelled
+from roadtoll.plans.load import trial_warehouse
 from roadtoll.quality import age_gaps, location_gaps, reconciliation, repair_checks, star_checks, validity
 from roadtoll.quality.table_report import table_report
 from roadtoll.session import map_concurrently
@@ -72,7 +75,7 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "fatalities": star.victims.select("year", "age"),
     }
     figures = ["value_count", "min_value", "max_value", "mean_value", "median_value", "std_value"]
-    return distributions.column_profile(tables).select(*distributions.COLUMN_KEY, *figures)
+    return Census(tables).columns.select(*distributions.COLUMN_KEY, *figures)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +106,7 @@ def approx_distinct_crash_rollup(spark: SparkSession, data_dir: str) -> DataFram
 def warehouse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every column of the audited warehouse tables."""
     tables = derive_star(spark, data_dir).tables(star_checks.AUDITED_TABLES)
-    return distributions.column_profile(tables).drop("value_count", "std_value")
+    return Census(tables).columns.drop("value_count", "whole_sum", "std_value")
 
 
 def warehouse_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +120,9 @@ def fact_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table's rows in each year, which shows a year that was loaded twice or not at all."""
-    return distributions.value_distribution(derive_star(spark, data_dir).table("fact_monthly"), "year")
+    """Every year's staged rows beside its fact rows, which shows a year delivered twice or not at all."""
+    star = derive_star(spark, data_dir)
+    return star_checks.year_coverage(star.cleaned_crashes, star.table("fact_monthly"))
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +141,7 @@ def missing_both_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median age of the people killed in each age group, which a repair fills gaps with."""
+    """The median age of the people killed in each age group, and what a repair fills its gaps with."""
     return age_gaps.medians_by_age_group(derive_star(spark, data_dir).unfilled_people)
 
 
@@ -148,15 +152,11 @@ def missing_age_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash ids that the facts have and a dimension lacks, or the victims have and crashes lack."""
-    star = derive_star(spark, data_dir)
-    derived = star.tables([*star_checks.CRASH_DIMENSIONS, star_checks.FACT])
-
-    # Asking for distinct ids alone lets Spark skip building the tables. Filling ages and numbering
-    # rows change no crash id either, so the staged victims stand in for their dimension.
-    tables = {name: table.select("crash_id").distinct() for name, table in derived.items()}
-    tables |= {"dim_driver": star.victims} | {name: star.raw(name) for name in _PROFILED}
-    relations = [(parent, star_checks.FACT) for parent in (*star_checks.CRASH_DIMENSIONS, "dim_driver")]
-    return star_checks.crash_id_orphans(tables, [*relations, ("crashes", "fatalities")])
+    parents = [*star_checks.CRASH_DIMENSIONS, "dim_driver"]
+    built = [*parents, star_checks.FACT]
+    tables = trial_warehouse(spark, data_dir, built).tables(built) | _raw_tables(spark, data_dir)
+    relations = [*[(parent, star_checks.FACT) for parent in parents], ("crashes", "fatalities")]
+    return star_checks.crash_id_orphans(key_holders(tables, "crash_id"), tables, relations)
 
 
 def time_validity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Checks of the warehouse as a whole."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.domain import MISSING_CODE
-from roadtoll.operators.distributions import top_values, value_distribution
+from roadtoll.domain import FIRST_YEAR, LAST_YEAR, MISSING_CODE
+from roadtoll.operators.census import Census
 from roadtoll.operators.integrity import orphan_keys
-from roadtoll.operators.profiling import null_cells, table_profile
+from roadtoll.operators.profiling import table_profile
 from roadtoll.operators.unions import union_all, union_labelled
 
 FACT = "fact_monthly"
@@ -23,11 +23,6 @@ AUDITED_TABLES = (*KEYED_DIMENSIONS, FACT, "dim_population")
 TOP_STATES = 3
 
 
-def null_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's rows, its null cells, their share and the columns that hold them."""
-    return union_labelled({name: null_cells(table) for name, table in tables.items()}, "table_name")
-
-
 def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's rows, repeated crash ids, repeated rows and null cells."""
     profiles = {
@@ -37,17 +32,32 @@ def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(profiles, "table_name")
 
 
-def crash_id_orphans(tables: Mapping[str, DataFrame], relations: list[tuple[str, str]]) -> DataFrame:
-    """The crash ids that each child table uses and its parent lacks. The missing code is no id."""
-    related = dict.fromkeys(name for relation in relations for name in relation)
-    keys = {name: tables[name].where(F.col("crash_id") != MISSING_CODE) for name in related}
-    return orphan_keys(keys, relations, "crash_id")
+def crash_id_orphans(ids: DataFrame, tables: Iterable[str], relations: list[tuple[str, str]]) -> DataFrame:
+    """The crash ids that each child table uses and its parent lacks. The missing code is no id.
+
+    ``ids`` says which of the tables hold each id, as ``key_holders`` or a census gives it.
+    """
+    return orphan_keys(ids.where(F.col("crash_id") != MISSING_CODE), tables, relations)
+
+
+def year_coverage(cleaned_crashes: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every year of the reporting period, with its staged rows beside its fact rows.
+
+    The ``finding`` is ``missing`` for a year without rows. It is ``repeated`` for one that has half
+    as many staged rows again as facts, or more, as it has when it is delivered twice.
+    """
+    years = facts.sparkSession.range(FIRST_YEAR, LAST_YEAR + 1, numPartitions=1).selectExpr("int(id) AS year")
+    sources = {"calendar": years, "staged": cleaned_crashes.select("year"), "fact": facts.select("year")}
+    counts = [F.count_if(F.col("source") == source).alias(f"{source}_rows") for source in ("staged", "fact")]
+    finding = "CASE WHEN staged_rows = 0 THEN 'missing' WHEN 2 * staged_rows >= 3 * fact_rows THEN 'repeated' END"
+    counted = union_labelled(sources, "source").groupBy("year").agg(*counts)
+    return counted.withColumn("finding", F.expr(finding)).orderBy("year")
 
 
-def headline_figures(facts: DataFrame, summary: DataFrame, time_faults: DataFrame) -> DataFrame:
+def headline_figures(census: Census, summary: DataFrame, time_faults: DataFrame) -> DataFrame:
     """The first page of an audit, as ``metric``, ``subject``, ``amount`` and ``pct``.
 
-    ``summary`` is the warehouse's ``table_summary`` and ``time_faults`` those of its time dimension.
+    ``summary`` has the census's table profiles, and ``time_faults`` those of the time dimension.
     """
 
     def figures(rows: DataFrame, metric: str, subject: str, amount: str, pct: str = "NULL") -> DataFrame:
@@ -66,9 +76,9 @@ def headline_figures(facts: DataFrame, summary: DataFrame, time_faults: DataFram
             figures(keyed, "null_cells", "table_name", "null_cells", "null_cell_pct"),
             figures(time_faults, "years_out_of_range", "'dim_time'", "years_out_of_range"),
             figures(time_faults, "bad_times", "'dim_time'", "bad_times"),
-            figures(value_distribution(facts, "year"), "rows_in_year", "year", "row_count"),
-            figures(top_values(facts, "state", TOP_STATES), "top_state", "state", "row_count"),
-            figures(top_values(facts, "year", 1), "busiest_year", "year", "row_count"),
-            figures(top_values(facts, "month", 1), "busiest_month", "month", "row_count"),
+            figures(census.distribution(FACT, "year").dropna(), "rows_in_year", "year", "row_count"),
+            figures(census.top_values(FACT, "state", TOP_STATES), "top_state", "state", "row_count"),
+            figures(census.top_values(FACT, "year", 1), "busiest_year", "year", "row_count"),
+            figures(census.top_values(FACT, "month", 1), "busiest_month", "month", "row_count"),
         ]
     )

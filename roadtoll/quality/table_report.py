@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.operators.distributions import column_profile
-from roadtoll.operators.lineage import checkpoint
-from roadtoll.operators.profiling import table_profile
+from roadtoll.operators.census import Census
 from roadtoll.operators.unions import union_all
 
 _TABLE_FIGURES = ("row_count", "duplicate_keys", "duplicate_key_pct", "duplicate_rows", "null_cells")
@@ -35,13 +33,14 @@ def table_report(table: DataFrame, key: str | None = None) -> DataFrame:
     Figures of the table as a whole come first and have no column name. A figure that doesn't
     apply, such as the mean of a text column, has no row.
     """
-    columns = checkpoint(column_profile({"table": table}))
+    census = Census({"table": table})
+    columns = census.columns
     types = columns.selectExpr("column_name", "'data_type' AS metric", "NULL AS number", "data_type AS text")
     commonest = columns.selectExpr(
         "column_name", "'top_value' AS metric", "inline(arrays_zip(top_counts, top_values)) AS (number, text)"
     )
     parts = [
-        _one_row_per_figure(table_profile(table, key), "string(NULL)", _TABLE_FIGURES),
+        _one_row_per_figure(census.table_profiles(key), "string(NULL)", _TABLE_FIGURES),
         _one_row_per_figure(columns, "column_name", _COLUMN_FIGURES),
         types,
         commonest,

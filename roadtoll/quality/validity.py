@@ -11,6 +11,7 @@ from roadtoll.functions.calendar import parse_date
 from roadtoll.functions.clock import is_malformed_time
 from roadtoll.functions.crash import in_period
 from roadtoll.functions.text import whole_number
+from roadtoll.operators.lineage import measure
 
 EXAMPLES = 5
 
@@ -26,18 +27,24 @@ def time_faults(rows: DataFrame) -> DataFrame:
     A year that is missing or unreadable is not out of range. Rows are counted per year and time
     first, so each spelling is only examined once.
     """
-    spellings = rows.groupBy("year", "time").count()
+    spellings = measure(rows.groupBy("year", "time").agg(F.count("*").alias("row_count"))).frame
+    return counted_time_faults(spellings, spellings)
+
+
+def counted_time_faults(years: DataFrame, times: DataFrame) -> DataFrame:
+    """The ``time_faults`` of a table, from the ``row_count`` of each of its years and of its times."""
     is_bad_time = is_malformed_time(F.col("time"))
-    examples = spellings.where(is_bad_time).select("time").distinct().orderBy("time").limit(EXAMPLES)
+    examples = times.where(is_bad_time).select("time").distinct().orderBy("time").limit(EXAMPLES)
 
     def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+        return F.zeroifnull(F.sum(F.when(condition, F.col("row_count"))))
 
-    return spellings.agg(
-        rows_where(F.lit(True)).alias("total_rows"),
-        rows_where(_is_out_of_range(F.col("year"))).alias("years_out_of_range"),
-        rows_where(is_bad_time).alias("bad_times"),
-    ).withColumn("sample_times", examples.agg(F.sort_array(F.collect_list("time"))).scalar())
+    return times.agg(rows_where(F.lit(True)).alias("total_rows"), rows_where(is_bad_time).alias("bad_times")).select(
+        "total_rows",
+        years.agg(rows_where(_is_out_of_range(F.col("year")))).scalar().alias("years_out_of_range"),
+        "bad_times",
+        examples.agg(F.sort_array(F.collect_list("time"))).scalar().alias("sample_times"),
+    )
 
 
 def date_faults(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

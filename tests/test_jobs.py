@@ -10,10 +10,14 @@ import pytest
 from roadtoll.errors import MissingColumnError, MissingInputError
 from roadtoll.plans import fact_tables, load, publish
 from roadtoll.plans.audit import audit_warehouse
+from roadtoll.quality.queries import referential_integrity
+from roadtoll.quality.star_checks import AUDITED_TABLES
 from roadtoll.schemas import DECLARED_FACT, STAR_TABLES
 from roadtoll.sources.raw import raw_folder, raw_frames, read_raw
+from roadtoll.warehouse import dimensions
 from roadtoll.warehouse.store import FILE_FORMATS, Warehouse
-from tests.helpers import assert_matches_sql, plan_of, raw_frame, rows
+from tests.awkward_data import awkward_tables
+from tests.helpers import assert_matches_sql, plan_of, raw_frame, rows, write_data_dir
 
 
 def files_under(folder):
@@ -49,6 +53,20 @@ def test_a_load_replaces_the_earlier_one_and_reports_the_rows_it_kept(spark, tmp
     assert rows(warehouse.table("dim_vehicle")) == [(2023, None, None, None)]
 
 
+def test_a_full_load_reads_the_raw_crashes_once_and_leaves_no_work_folder(spark, tmp_path, monkeypatch):
+    data_dir, store_tables = write_data_dir(tmp_path / "data", **awkward_tables()), load.store_tables
+
+    def without_raw_crashes(*arguments):
+        Path(data_dir, "crashes.parquet").write_bytes(b"")
+        store_tables(*arguments)
+
+    monkeypatch.setattr(load, "store_tables", without_raw_crashes)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("roadtoll-*"))
+    assert load.load_warehouse(raw_folder(spark, data_dir), Warehouse(spark, tmp_path / "warehouse")).crash_rows
+    assert set(shared.glob("roadtoll-*")) == before
+
+
 def test_a_load_fails_before_any_write(spark, awkward_dir, tmp_path):
     names = ("crashes", "fatalities", "lga_report_lines", "remoteness_report_lines")
     inputs = {name: read_raw(spark, awkward_dir, name) for name in names}
@@ -105,6 +123,21 @@ def test_an_audit_writes_its_reports_and_leaves_the_warehouse_alone(warehouses,
     assert rows(reports["integrity"].select("orphan_keys")) == [(0,)] * 4
 
 
+def test_a_dimension_that_lost_crashes_is_noticed(spark, tmp_path, monkeypatch):
+    records = [{"crash_id": crash_id, "year": "2015"} for crash_id in (1, 2, 3)]
+    data_dir = write_data_dir(tmp_path / "data", crashes=records, fatalities=records)
+    for name, lost in (("vehicle", 1), ("driver", 3)):
+        build = getattr(dimensions, name)
+        monkeypatch.setattr(dimensions, name, lambda it, build=build, lost=lost: build(it).where(f"crash_id != {lost}"))
+
+    def orphans(report):
+        return dict(rows(report.where("orphan_keys > 0").select("parent_table", "sample_keys")))
+
+    assert orphans(referential_integrity(spark, data_dir)) == {"dim_vehicle": (1,), "dim_driver": (3,)}
+    audit = audit_warehouse(load.trial_warehouse(spark, data_dir, AUDITED_TABLES), str(tmp_path / "audit"))
+    assert orphans(audit["integrity"]) == {"dim_vehicle": (1,)}
+
+
 def test_an_audit_needs_every_table(spark, tmp_path):
     with pytest.raises(MissingInputError):
         audit_warehouse(Warehouse(spark, tmp_path), str(tmp_path))
@@ -127,3 +160,11 @@ def test_mining_exports_baskets_that_other_tools_can_read(warehouses, tmp_path):
     assert len(exported) == mined.baskets
     names = [item.partition("=")[0] for item in json.loads(exported.transaction.iloc[0])]
     assert names == ["vehicle", "driver_age", "gender", "state"]
+
+
+def test_the_example_in_the_readme_runs(spark, warehouses, awkward_dir, monkeypatch, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+    monkeypatch.setattr("roadtoll.session.build_session", lambda: spark)
+    exec(example.replace("/data/warehouse", warehouses["parquet"].root).replace("/data/raw", awkward_dir), {})
+    assert "Non-Holiday" in capsys.readouterr().out

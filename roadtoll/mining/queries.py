@@ -42,7 +42,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent combinations as a sample of fixed size shows them, to within 0.02."""
-    return victim_rules.sampled_itemsets(_weighted_baskets(spark, data_dir))
+    return victim_rules.sampled_itemsets(derive_star(spark, data_dir))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def killed_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which kinds of road user and age group die together, in crashes with several victims."""
-    return victim_rules.killed_together(derive_star(spark, data_dir).people())
+    """Which kinds of victim, by road user and age group, die together in crashes with several victims."""
+    return victim_rules.killed_together(derive_star(spark, data_dir).victims)
 
 
 def crash_factor_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

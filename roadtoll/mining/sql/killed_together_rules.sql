@@ -7,7 +7,7 @@ WITH counts AS (
         list_filter(itemset, lambda item, place: (mask >> (place - 1)) & 1 = 1) AS antecedents,
         list_filter(itemset, lambda item, place: (mask >> (place - 1)) & 1 = 0) AS consequents
     FROM (SELECT *, unnest(range(1, (1 << len(itemset)) - 1)) AS mask FROM counts)
-    WHERE 20 * held >= total
+    WHERE 100 * held >= total
 )
 SELECT antecedents, consequents, rule.held / rule.total AS support,
     rule.held / x.held AS confidence, rule.held * rule.total / (x.held * y.held) AS lift
@@ -15,3 +15,5 @@ FROM splits AS rule
 JOIN counts AS x ON x.itemset = antecedents
 JOIN counts AS y ON y.itemset = consequents
 WHERE rule.held * rule.total >= x.held * y.held
+    AND list_has_all(antecedents, list_transform(antecedents, lambda item: split_part(item, '#2', 1)))
+    AND list_has_all(rule.itemset, list_transform(consequents, lambda item: split_part(item, '#2', 1)))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from roadtoll.domain import LAST_TRAINING_YEAR
 from roadtoll.functions.ratios import at_least
-from roadtoll.mining.baskets import ATTRIBUTES
+from roadtoll.mining.baskets import ATTRIBUTES, MISSING_VALUE, weighted_baskets
 from roadtoll.operators.itemsets import count_itemsets, items_of, mine_item_lists
-from roadtoll.operators.joins import shuffle_join, skew_safe_join
+from roadtoll.operators.joins import broadcast_if_small, shuffle_join, skew_safe_join
 from roadtoll.operators.lineage import materialize, measure
 from roadtoll.operators.rules import (
     RULE_COLUMNS,
@@ -23,7 +23,10 @@ from roadtoll.operators.rules import (
     split_itemsets,
     top_rules,
 )
-from roadtoll.operators.weights import sample_weights, total_weight
+from roadtoll.operators.unions import union_labelled
+from roadtoll.session import map_concurrently
+from roadtoll.sources.raw import raw_frames
+from roadtoll.warehouse.star import DerivedStar
 
 # The thresholds of the standard mining run, and the length of its list of rules.
 MIN_SUPPORT = 0.2
@@ -113,32 +116,64 @@ def holdout_check(
     )
 
 
+def _sample_of_crash_ids(star: DerivedStar, size: int) -> DataFrame:
+    """About ``size`` or more of the ids that have baskets, each standing for ``stride`` ids like it.
+
+    An id's rows bound its baskets, and it is drawn with a chance in proportion to that bound. So no
+    drawn id stands for more than one ``size``-th of all baskets, and a heavy id is always drawn.
+    """
+    sides = {"crash": star.cleaned_crashes, "victim": star.cleaned_fatalities}
+    ids = union_labelled({side: rows.select("crash_id") for side, rows in sides.items()}, "side").dropna()
+    most_baskets = F.expr("count_if(side = 'victim') * pow(count_if(side = 'crash'), 2) AS most_baskets")
+    matched = measure(ids.groupBy("crash_id").agg(most_baskets).where("most_baskets > 0"))
+    stride = F.greatest(F.floor(matched.rows / size / F.col("most_baskets")), F.lit(1))
+    return matched.frame.select("crash_id", stride.alias("stride")).where("pmod(xxhash64(crash_id), stride) = 0")
+
+
 def sampled_itemsets(
-    weighted: DataFrame,
+    star: DerivedStar,
     min_support: float = MIN_SUPPORT,
     max_error: float = 0.02,
-    failure_chance: float = 1e-12,
+    failure_chance: float = 1e-9,
 ) -> DataFrame:
-    """The frequent itemsets of a repeatable random sample, with each one's estimated support.
+    """The frequent itemsets of a repeatable sample of crashes, with each one's estimated support.
 
-    Hoeffding's inequality sizes the sample so that an estimate is off by more than ``max_error``
-    with at most the given chance. The size doesn't grow with the data.
+    Only crash ids are shuffled for the whole table; baskets are built for the sample alone.
+    Bernstein's inequality sizes it so that an estimate is off by more than ``max_error`` with about
+    the given chance at most. The size doesn't grow with the data.
     """
-    stored = materialize(weighted)
-    sample_size = math.log(2 / failure_chance) / (2 * max_error**2)
-    fraction = sample_size / max(total_weight(stored, "baskets"), sample_size)
-    found = itemsets(sample_weights(stored, "baskets", fraction), min_support)
-    return found.selectExpr("itemset", "support AS support_estimate")
+    size = math.ceil(math.log(2 / failure_chance) * (0.5 + max_error) / max_error**2)
+    sample = broadcast_if_small(_sample_of_crash_ids(star, size))
+
+    def drawn(name: str) -> DataFrame:
+        return materialize(skew_safe_join(star.raw(name), sample, ["crash_id"], "left_semi"))
 
+    crashes, fatalities = map_concurrently(star.spark, drawn, ["crashes", "fatalities"])
+    weighted = weighted_baskets(DerivedStar(star.spark, raw_frames(crashes=crashes, fatalities=fatalities)))
+    scaled = skew_safe_join(weighted, sample, ["crash_id"]).withColumn("baskets", F.expr("baskets * stride"))
+    return itemsets(scaled, min_support).selectExpr("itemset", "support AS support_estimate")
 
-def killed_together(people: DataFrame, min_support: float = 0.05, min_lift: float = MIN_LIFT) -> DataFrame:
-    """Rules among the road users and age groups that die in one crash.
 
-    Here a basket is a crash with several victims, and holds every distinct item of any of them.
-    It can have two values of one attribute, so it is mined as a free list of items.
+def killed_together(
+    victims: DataFrame, min_support: float = 0.01, min_lift: float = MIN_LIFT, max_victims: int = 3
+) -> DataFrame:
+    """Rules about up to ``max_victims`` people who die in one crash.
+
+    A basket is a crash with several victim records. Each item is one victim, as road user and age
+    group, such as ``Passenger/17_to_25``; ``#2`` after it is a second victim of that kind. Every
+    record counts, since a look-alike cannot be told from a record that was entered twice.
     """
-    items = [F.collect_set(F.get(items_of([name]), 0)) for name in ("road_user", "age_group")]
-    crashes = people.where("crash_id IS NOT NULL").groupBy("crash_id")
-    lists = crashes.agg(F.count("*").alias("victims"), F.concat(*items).alias("items"))
-    frequent = mine_item_lists(materialize(lists.where("victims > 1")), "items", min_support)
-    return derive_rules(frequent, min_lift).select(*RULE_COLUMNS)
+    kind = F.concat_ws("/", *[F.coalesce(name, F.lit(MISSING_VALUE)) for name in ("road_user", "age_group")])
+    kinds = victims.where("crash_id IS NOT NULL").groupBy("crash_id", kind.alias("kind")).count()
+    lists = kinds.groupBy("crash_id").agg(
+        F.expr("flatten(collect_list(if(count > 1, array(kind, kind || '#2'), array(kind)))) AS items"),
+        F.expr("sum(count) AS victims"),
+    )
+    frequent = mine_item_lists(lists.where("victims > 1"), "items", min_support, max_victims)
+
+    # A second victim implies a first, so a rule says something only if it names the first no later.
+    def names_firsts(side: str, earlier: str) -> str:
+        return f"forall({side}, item -> array_contains({earlier}, regexp_replace(item, '#2$', '')))"
+
+    rules = derive_rules(frequent, min_lift).where(names_firsts("antecedents", "antecedents"))
+    return rules.where(names_firsts("consequents", "antecedents || consequents")).select(*RULE_COLUMNS)

@@ -3,21 +3,22 @@
 Where a basket is a row of attributes, its itemsets are the cells of a cube, and the frequent ones
 form an iceberg cube (Beyer and Ramakrishnan, SIGMOD 1999). Equal baskets are first folded into one
 weighted row, so everything after that aggregation depends on the variety of the baskets and not
-on their number. Baskets that are free lists of items go to Spark's FP-growth.
+on their number. Baskets that are free lists of items are mined by growing their prefixes.
 """
 
 import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions.text import literal, quoted
-from roadtoll.operators.joins import lookup_join, skew_safe_join
-from roadtoll.operators.lineage import checkpoint
+from roadtoll.operators.joins import broadcast_within, lookup_join, skew_safe_join
+from roadtoll.operators.lineage import checkpoint, materialize, measure
 from roadtoll.operators.ordering import ascending, number_rows
+from roadtoll.operators.unions import union_all
+from roadtoll.operators.weights import total_weight
 
 # Rows multiply by at most two to this power before infrequent combinations are pruned.
 ATTRIBUTES_PER_STEP = 4
@@ -117,18 +118,27 @@ def mark_closed_and_maximal(itemsets: DataFrame, weight: str) -> DataFrame:
     return itemsets.join(supersets, "itemset", "left").withColumns(marks).drop("_superset")
 
 
-def mine_item_lists(baskets: DataFrame, items: str, min_support: float) -> DataFrame:
-    """The frequent itemsets of baskets that are arrays of any items.
+def mine_item_lists(baskets: DataFrame, items: str, min_support: float, max_size: int | None = None) -> DataFrame:
+    """The frequent itemsets, of up to ``max_size`` items, of baskets that are arrays of any items.
 
-    The result has ``all_baskets``, ``itemset`` and ``baskets``. The input is read several times.
+    The result has ``all_baskets``, ``itemset`` and ``baskets``. Itemsets grow by one item at a time,
+    each only by the items after it in its baskets, and only while it stays frequent.
     """
-    lists = baskets.select(F.array_distinct(F.array_compact(items)).alias("items")).dropna()
-    total = lists.count()
-
-    # FP-growth rounds support times total upwards in doubles. Half a basket less lands it exactly.
-    support = (min_count(total, min_support) - 0.5) / max(total, 1)
-    found = FPGrowth(itemsCol="items", minSupport=support).fit(lists).freqItemsets
-    return found.selectExpr(f"{total}L AS all_baskets", "sort_array(items) AS itemset", "freq AS baskets")
+    ordered = F.sort_array(F.array_distinct(F.array_compact(items))).alias("rest")
+    rows = checkpoint(baskets.groupBy(ordered).agg(F.count("*").alias("baskets")).dropna())
+    total, levels = total_weight(rows, "baskets"), []
+    rows = rows.withColumn("itemset", F.slice("rest", 1, 0))
+    while len(levels) != max_size and (not levels or levels[-1].rows):
+        grown = rows.select("*", F.posexplode("rest")).selectExpr(
+            "array_append(itemset, col) AS itemset", "slice(rest, pos + 2, size(rest)) AS rest", "baskets"
+        )
+        grown = materialize(_summed(grown, ["itemset", "rest"], ["baskets"]))
+        counted = _summed(grown, ["itemset"], ["baskets"])
+        levels.append(measure(counted.where(F.col("baskets") >= min_count(total, min_support))))
+        frequent = broadcast_within(levels[-1].frame, levels[-1])
+        rows = skew_safe_join(grown, frequent, ["itemset"], "left_semi")
+    found = union_all(level.frame for level in levels)
+    return found.selectExpr(f"{total}L AS all_baskets", "itemset", "baskets")
 
 
 def vocabulary(baskets: DataFrame, items: str) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Rows that stand for several equal rows: totalling, sampling and expanding them."""
+"""Rows that stand for several equal rows: totalling and expanding them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions.text import quoted
-from roadtoll.operators.cleaning import row_hash
 
 COPIES_PER_CHUNK = 100_000
 
@@ -14,23 +13,13 @@ def total_weight(frame: DataFrame, weight: str) -> int:
     return frame.agg(F.sum(weight)).first()[0] or 0
 
 
-def sample_weights(frame: DataFrame, weight: str, fraction: float, seed: int = 0) -> DataFrame:
-    """A random sample of the rows that the frame stands for, again as weighted rows.
-
-    Each weight is scaled by the fraction and rounded up or down at random, without bias. The
-    draw is a hash of the row, so it depends on neither partitioning nor retries. Rows must differ.
-    """
-    draw = F.shiftrightunsigned(row_hash(frame.columns, seed), 32) / 2**32
-    sampled = frame.withColumn(weight, F.floor(F.col(weight) * fraction + draw))
-    return sampled.where(F.col(weight) > 0)
-
-
 def expand_weights(frame: DataFrame, weight: str, copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Each row as many times as its weight says. A heavy row is spread over tasks in chunks."""
+    """Each row as many times as its weight says. Only heavy rows are shuffled, to spread them in chunks."""
     copies = quoted(weight)
-    chunks = frame.where(f"{copies} > 0").withColumn(
-        "_first", F.expr(f"explode(sequence(1L, {copies}, {copies_per_chunk}))")
+    light = frame.where(f"{copies} BETWEEN 1 AND {copies_per_chunk}")
+    chunks = frame.where(f"{copies} > {copies_per_chunk}").withColumn(
+        "_before", F.expr(f"explode(sequence(0L, {copies} - 1, {copies_per_chunk}))")
     )
-    in_chunk = f"explode(sequence(_first, least({copies}, _first + {copies_per_chunk - 1})))"
-    spread = chunks.repartition(*chunks.columns).withColumn("_copy", F.expr(in_chunk))
-    return spread.drop(weight, "_first", "_copy")
+    spread = chunks.repartition(*chunks.columns)
+    heavy = spread.withColumn(weight, F.expr(f"least({copies} - _before, {copies_per_chunk})")).drop("_before")
+    return light.union(heavy).withColumn(weight, F.expr(f"explode(sequence(1L, {copies}))")).drop(weight)

@@ -8,8 +8,10 @@ from roadtoll.mining import victim_rules
 from roadtoll.mining.baskets import weighted_baskets
 from roadtoll.mining.queries import frequent_itemsets, sampled_frequent_itemsets
 from roadtoll.quality import queries
+from roadtoll.schemas import RAW_TABLES
+from roadtoll.sources.raw import raw_frames
 from roadtoll.warehouse.queries import staged_fatalities
-from roadtoll.warehouse.star import derive_star
+from roadtoll.warehouse.star import DerivedStar
 from tests.helpers import rows
 
 
@@ -59,31 +61,24 @@ def test_distinct_crashes_at_every_level(spark, data_dir):
     assert {row[:4]: row[4:] for row in estimated} == exact
 
 
-def assert_sample_is_close(weighted):
-    exact = dict(rows(victim_rules.itemsets(weighted, min_support=0.18).select("itemset", "support")))
-    sampled = dict(rows(victim_rules.sampled_itemsets(weighted)))
+def test_a_sample_of_many_crashes_estimates_their_supports_despite_a_hot_id(spark):
+    # Made-up rows, far more than the sample holds. Crash 0 has only 550 of them, but a third of the baskets.
+    def table(name, hot_rows, **values):
+        ids = spark.range(1 - hot_rows, 150_000).selectExpr("id", "greatest(id, 0) AS crash_id")
+        filled = {"crash_id": "crash_id", "year": "2015", **values}
+        return ids.selectExpr(*[f"{filled.get(column, 'NULL')} AS {column}" for column in RAW_TABLES[name]])
+
+    crashes = table("crashes", 250, state="if(id % 13 < 5, 'NSW', 'WA')", sa4_name_2021="id")
+    victims = table("fatalities", 300, gender="if(id % 11 < 3, 'Female', 'Male')", road_user="id")
+    star = DerivedStar(spark, raw_frames(crashes=crashes, fatalities=victims))
+
+    exact = victim_rules.itemsets(weighted_baskets(star), min_support=0.18).select("itemset", "support")
+    exact, sampled = dict(rows(exact)), dict(rows(victim_rules.sampled_itemsets(star)))
     clearly_frequent = {itemset for itemset, support in exact.items() if support >= 0.22}
     assert clearly_frequent <= sampled.keys() <= exact.keys()
     assert 0 < max(abs(estimate - exact[itemset]) for itemset, estimate in sampled.items()) <= 0.02
 
 
-def test_a_sample_of_many_baskets_estimates_their_supports(spark):
-    # Made-up baskets, far more than the sample holds. One crash has a third of them.
-    weighted = spark.range(200_000).selectExpr(
-        "id AS crash_id",
-        "if(id % 10 = 0, 'Bus', 'Other') AS vehicle",
-        "string(id % 7 div 3) AS driver_age",
-        "if(id % 11 < 8, 'Male', 'Female') AS gender",
-        "string(id % 13 div 5) AS state",
-        "if(id = 0, 100000L, 1L) AS baskets",
-    )
-    assert_sample_is_close(weighted)
-
-
-def test_a_sample_of_odd_baskets_estimates_their_supports(spark, awkward_dir):
-    assert_sample_is_close(weighted_baskets(derive_star(spark, awkward_dir)))
-
-
-def test_few_baskets_are_sampled_whole(spark, small_dir):
-    exact = frequent_itemsets(spark, small_dir).select("itemset", "support")
-    assert sorted(rows(sampled_frequent_itemsets(spark, small_dir))) == sorted(rows(exact))
+def test_few_crashes_are_sampled_whole(spark, data_dir):
+    exact = frequent_itemsets(spark, data_dir).select("itemset", "support")
+    assert sorted(rows(sampled_frequent_itemsets(spark, data_dir))) == sorted(rows(exact))

@@ -1,18 +1,25 @@
 """Applying a data folder's amendment notices to its crashes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtoll import folders
+from roadtoll.amendments.history import CrashHistory
 from roadtoll.amendments.register import CrashRegister
+from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.amendments.totals import MonthlyTotals
 from roadtoll.domain import DEATHS, LGA
-from roadtoll.sources.raw import read_raw
+from roadtoll.plans.load import FULL_LOAD, trial_warehouse
+from roadtoll.sources.raw import raw_folder, read_raw
+
+HISTORY_BATCHES = 3
+
+_SHOWN = ["crash_id", "state", "year", "month", DEATHS, "speed_limit", LGA, "update_id"]
 
 
 def _new_register(spark: SparkSession, data_dir: str) -> CrashRegister:
-    crashes = read_raw(spark, data_dir, "crashes")
-    register = CrashRegister(spark, folders.new_work_folder(spark, "register"), crashes.count())
-    register.start(crashes)
+    register = CrashRegister(spark, folders.new_work_folder(spark, "register"))
+    register.start(read_raw(spark, data_dir, "crashes"))
     return register
 
 
@@ -20,11 +27,29 @@ def crash_updates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the crashes, merge the notices into them, and return the crashes then in force."""
     register = _new_register(spark, data_dir)
     register.merge(read_raw(spark, data_dir, "crash_updates"))
-    columns = ["crash_id", "state", "year", "month", DEATHS, "speed_limit", LGA, "update_id"]
-    return register.crashes().select(columns)
+    return register.crashes().select(_SHOWN)
 
 
 def monthly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly totals, bring them up to date after the notices, and show what moved."""
     totals = MonthlyTotals(spark, folders.new_work_folder(spark, "totals"))
     return totals.apply(_new_register(spark, data_dir), read_raw(spark, data_dir, "crash_updates"))
+
+
+def crash_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the notices to a stored history in batches, as they arrived, and return each version's period."""
+    history = CrashHistory(spark, folders.new_work_folder(spark, "history"))
+    history.start(read_raw(spark, data_dir, "crashes"))
+    notices, arrival = read_raw(spark, data_dir, "crash_updates"), F.unix_micros("received_at")
+    shares = [batch / HISTORY_BATCHES for batch in range(1, HISTORY_BATCHES)]
+    cuts = notices.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    batch_no = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    for batch in range(len(cuts) + 1):
+        history.add(notices.where(batch_no == batch))
+    return history.versions().select(*_SHOWN, "valid_from", "valid_to")
+
+
+def warehouse_apply_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse, carry the notices through all its tables, and return how each changed."""
+    before, raw = trial_warehouse(spark, data_dir, FULL_LOAD), raw_folder(spark, data_dir)
+    return compare_editions(before, apply_amendments(before, raw, raw("crash_updates")))

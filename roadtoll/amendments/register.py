@@ -1,104 +1,70 @@
 """The stored crash table that amendment notices are merged into."""
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import folders
-from roadtoll.domain import YEARS_COVERED
-from roadtoll.functions.crash import id_year, in_period
-from roadtoll.operators.joins import lookup_join, shuffle_join
-from roadtoll.operators.lineage import checkpoint
-from roadtoll.operators.ordering import first_row_per_key
-from roadtoll.schemas import CLEAN_CRASHES, NOTICE
-from roadtoll.sources.numbered import PartitionedTable
-from roadtoll.warehouse.staging import clean, decode
-
-WITHDRAW = "withdraw"
-
-# About as many rows as a single notice causes to be rewritten.
-ROWS_PER_PARTITION = 5_000_000
-
-# Of two notices for one crash, the one that is later in this order wins. Null is the earliest.
-PRECEDENCE = ("issued_at", "update_id")
-
-# Beside the crash: the notice that supplied the row, and the version of the table that it entered.
-_ORIGIN = NOTICE | {"merged_in": "bigint"}
+from roadtoll.amendments.notices import DECODED_NOTICES, decoded, in_force, newer_than, winners
+from roadtoll.operators.joins import broadcast_within, lookup_join, skew_safe_join
+from roadtoll.operators.lineage import measure
+from roadtoll.schemas import CLEAN_CRASHES
+from roadtoll.sources.numbered import ChangeLog, SnapshotTable
+from roadtoll.warehouse.staging import clean
 
 
-def is_withdrawal() -> Column:
-    """Whether a notice withdraws its crash."""
-    return F.col("change_type").eqNullSafe(WITHDRAW)
+class OriginalCrashes:
+    """The distinct cleaned crashes as they were before any notice. They are written once."""
 
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._originals = SnapshotTable(spark, folders.child(root, "originals"), CLEAN_CRASHES)
 
-def in_force(rows: DataFrame) -> DataFrame:
-    """The stored rows that stand for a crash: not withdrawn, and within the reporting period."""
-    return rows.where(~is_withdrawal() & in_period(F.col("year")))
+    def start(self, raw_crashes: DataFrame) -> None:
+        """Store the crashes that the notices amend, unless that has been done."""
+        if not self._originals.numbers():
+            self._originals.write(0, clean(raw_crashes).distinct())
 
 
-class CrashRegister:
+class CrashRegister(OriginalCrashes):
     """Every crash in its latest known form.
 
-    A merge rewrites only the partitions that it touches, as a new version beside the old one.
-    Withdrawn crashes stay as marked rows, so an older notice that arrives later cannot bring one
-    back. The outcome therefore doesn't depend on how notices are ordered, batched or repeated.
-
-    A partition is one hash bucket of one id year, so no revision can move a crash to another.
-    ``expected_crashes`` sets the number of buckets of a new register. An existing one keeps its own.
+    A merge only appends its winning notices to a log, so it writes as many rows as it amends
+    crashes, however large the register is. Readers take each crash's latest notice in place of its
+    original rows. Withdrawals stay in the log, so an older notice that arrives later cannot bring
+    a crash back, and the outcome doesn't depend on how notices are ordered, batched or repeated.
     """
 
-    def __init__(self, spark: SparkSession, root: str, expected_crashes: int = 0) -> None:
-        existing = [int(path.rpartition("-")[2]) for path in folders.find(spark, root, "buckets-*")]
-        wanted = max(1, expected_crashes // (YEARS_COVERED * ROWS_PER_PARTITION))
-        self._buckets = existing[0] if existing else wanted
-        folder = folders.child(root, f"buckets-{self._buckets}")
-        self._table = PartitionedTable(spark, folder, CLEAN_CRASHES | _ORIGIN)
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._log = ChangeLog(spark, folders.child(root, "notices"), DECODED_NOTICES)
 
-    def _partition(self) -> Column:
-        year = F.zeroifnull(id_year(F.col("crash_id"))).cast("bigint")
-        return year * self._buckets + F.pmod(F.xxhash64("crash_id"), self._buckets)
+    def version(self) -> int:
+        """The number of writes to the log so far."""
+        return self._log.version()
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The numbers of the partitions that the rows' crashes lie in: one for every few million rows."""
-        return [row[0] for row in rows.select(self._partition()).distinct().collect()]
+    def amended(self) -> DataFrame:
+        """The winning notice of every amended crash, withdrawals included."""
+        return winners(self._log.read().drop("version"))
 
-    def version(self) -> int | None:
-        """The number of the latest write, or None before the first."""
-        return max(self._table.numbers(), default=None)
+    def amended_ids(self, after: int, as_of: int | None = None) -> DataFrame:
+        """The ``crash_id`` of each crash that some versions have a notice for."""
+        return self._log.read(after, as_of).select("crash_id").distinct()
 
-    def rows(self, as_of: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
-        """All stored rows, withdrawn ones included."""
-        return self._table.read(as_of, partitions)
+    def crashes(self, as_of: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+        """All crashes in force, or those with some ids. ``update_id`` is null for one that was never amended."""
+        originals, notices = self._originals.read(), self._log.read(as_of=as_of).drop("version")
+        if ids is not None:
+            originals, notices = (skew_safe_join(rows, ids, ["crash_id"], "left_semi") for rows in (originals, notices))
+        untouched = lookup_join(originals, notices.select("crash_id").distinct(), ["crash_id"], "left_anti")
+        return untouched.unionByName(in_force(winners(notices)), allowMissingColumns=True)
 
-    def crashes(self, as_of: int | None = None) -> DataFrame:
-        """The crashes in force. ``update_id`` is null for one that was never amended."""
-        return in_force(self.rows(as_of))
-
-    def start(self, raw_crashes: DataFrame) -> None:
-        """Store the distinct cleaned crashes as the first version, unless there is one already."""
-        if self.version() is None:
-            no_origin = {name: F.lit(None).cast(data_type) for name, data_type in _ORIGIN.items()}
-            self._write(0, clean(raw_crashes).distinct().withColumns(no_origin))
+    def record(self, raw_notices: DataFrame) -> None:
+        """Apply notices without reading anything that is stored, as a stream does with each batch."""
+        self._log.append(winners(decoded(raw_notices)))
 
     def merge(self, raw_notices: DataFrame) -> bool:
-        """Apply the latest notice of each crash, unless a later one is stored. True if any applied."""
-        notices = decode(raw_notices).where("crash_id IS NOT NULL").selectExpr(*CLEAN_CRASHES, *NOTICE)
-        latest = checkpoint(first_row_per_key(notices, ["crash_id"], PRECEDENCE, descending=True))
-
-        # Both sides have one row per crash id: an amended crash keeps no other row.
-        applied = self.rows(partitions=self.partitions_of(latest)).where("update_id IS NOT NULL")
-        known = applied.select("crash_id", F.struct(*PRECEDENCE).alias("known"))
-        is_newer = F.isnull("known") | (F.struct(*PRECEDENCE) > F.col("known"))
-        fresh = checkpoint(shuffle_join(latest, known, ["crash_id"], "left").where(is_newer).drop("known"))
-
-        touched = self.partitions_of(fresh)
-        if touched:
-            version = (self.version() or 0) + 1
-            stored = self.rows(partitions=touched)
-            kept = lookup_join(stored, fresh.select("crash_id"), ["crash_id"], "left_anti")
-            self._write(version, kept.unionByName(fresh.withColumn("merged_in", F.lit(version))))
-        return bool(touched)
-
-    def _write(self, version: int, rows: DataFrame) -> None:
-        self._table.write(version, rows.withColumn(PartitionedTable.PARTITION, self._partition()))
+        """Like ``record``, but store only notices that beat the stored ones. True if there were any."""
+        latest = measure(winners(decoded(raw_notices)))
+        ids = broadcast_within(latest.frame.select("crash_id"), latest)
+        fresh = measure(newer_than(latest.frame, skew_safe_join(self._log.read(), ids, ["crash_id"], "left_semi")))
+        if fresh.rows:
+            self._log.append(fresh.frame)
+        return fresh.rows > 0

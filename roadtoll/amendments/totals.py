@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.amendments.register import CrashRegister, in_force
+from roadtoll.amendments.register import CrashRegister
 from roadtoll.domain import DEATHS
 from roadtoll.functions.calendar import is_month
-from roadtoll.operators.joins import lookup_join
+from roadtoll.operators.joins import broadcast_if_small
 from roadtoll.operators.unions import union_all
 from roadtoll.sources.numbered import SnapshotTable
 
@@ -15,8 +15,8 @@ _MEASURES = ["crashes", "fatalities"]
 _SCHEMA = dict.fromkeys(_MONTH, "int") | dict.fromkeys(_MEASURES, "bigint")
 
 
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    counted = in_force(rows).where(is_month(F.col("month")))
+def _contributions(crashes: DataFrame, sign: int) -> DataFrame:
+    counted = crashes.where(is_month(F.col("month")))
     return counted.selectExpr(
         *_MONTH, f"bigint({sign}) AS crashes", f"{sign} * coalesce({DEATHS}, 0) AS fatalities"
     )
@@ -42,12 +42,11 @@ class MonthlyTotals:
         if target == reached:
             return False
         if reached is None:
-            parts = [_contributions(register.rows(target), 1)]
+            parts = [_contributions(register.crashes(target), 1)]
         else:
-            amended = register.rows(target).where(F.col("merged_in") > reached)
-            earlier = register.rows(reached, register.partitions_of(amended))
-            replaced = lookup_join(earlier, amended.select("crash_id"), ["crash_id"], "left_semi")
-            parts = [self.read(), _contributions(replaced, -1), _contributions(amended, 1)]
+            ids = broadcast_if_small(register.amended_ids(reached, target))
+            old, new = (register.crashes(version, ids) for version in (reached, target))
+            parts = [self.read(), _contributions(old, -1), _contributions(new, 1)]
         totals = union_all(parts).groupBy(_MONTH).agg(*[F.sum(name).alias(name) for name in _MEASURES])
         self._table.write(target, totals.where("crashes > 0"))
         return True

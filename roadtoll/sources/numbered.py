@@ -2,11 +2,13 @@
 
 A write counts once Spark has marked its folder as complete. One that was cut short is invisible
 and is simply done again under the same number, so a stop can neither lose rows nor double them.
+A run removes those of its own folders that it has superseded, and leaves those of earlier runs.
 """
 
-from collections.abc import Collection
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtoll import folders
 from roadtoll.schemas import Schema, ddl
@@ -14,73 +16,116 @@ from roadtoll.session import small_table
 from roadtoll.sources.tables import write_table
 
 
+def _name(*numbers: int) -> str:
+    return "-".join(f"{number:010d}" for number in numbers)
+
+
 class _NumberedWrites:
     def __init__(self, spark: SparkSession, root: str, schema: Schema) -> None:
         self.spark = spark
         self.root = str(root)
         self.schema = schema
+        self._own: dict[str, folders.OwnFolder] = {}
 
-    def _folder(self, number: int) -> str:
-        return folders.child(self.root, f"{number:010d}")
-
-    def numbers(self) -> list[int]:
-        """The numbers of the complete writes, in order."""
+    def _complete(self) -> list[str]:
         markers = folders.find(self.spark, self.root, f"[0-9]*/{folders.SUCCESS_MARKER}")
-        return sorted(int(marker.split("/")[-2]) for marker in markers)
+        return sorted(marker.split("/")[-2] for marker in markers)
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        write_table(rows.selectExpr(*self.schema), folders.child(self.root, name))
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _write_own(self, name: str, rows: DataFrame) -> None:
+        if not folders.exists(self.spark, path := folders.child(self.root, name)):
+            self._own[name] = folders.OwnFolder(self.spark, path)
+        self._write(name, rows)
+
+    def _remove_own_but(self, kept: Iterable[str]) -> None:
+        for name in self._own.keys() - set(kept):
+            self._own.pop(name).remove()
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        if not names:
             return small_table(self.spark, [], self.schema).limit(0)
+        paths = [folders.child(self.root, name) for name in names]
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths, recursiveFileLookup=True)
 
 
 class AppendTable(_NumberedWrites):
-    """A table that is the sum of its batches."""
+    """A table that is the sum of its batches. Appending looks at no earlier batch."""
+
+    def numbers(self) -> list[int]:
+        """The numbers of the complete batches, in order."""
+        return [int(name) for name in self._complete()]
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Store a batch, in place of an earlier attempt at it, and return the stored rows."""
-        write_table(rows.selectExpr(*self.schema), self._folder(number))
-        return self._scan([self._folder(number)])
+        self._write(_name(number), rows)
+        return self._scan([_name(number)])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a number."""
-        numbers = [number for number in self.numbers() if before is None or number < before]
-        return self._scan([self._folder(number) for number in numbers])
+        return self._scan([_name(number) for number in self.numbers() if before is None or number < before])
 
 
 class SnapshotTable(_NumberedWrites):
-    """A small table of which each write is a whole new version."""
+    """A small table of which each write is a whole new version. A run keeps its latest few."""
+
+    KEPT_VERSIONS = 8
+
+    def numbers(self) -> list[int]:
+        """The numbers of the stored versions, in order."""
+        return [int(name) for name in self._complete()]
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Store a version, in place of an earlier attempt at it."""
-        write_table(rows.selectExpr(*self.schema), self._folder(version))
+        self._write_own(_name(version), rows)
+        self._remove_own_but(sorted(self._own)[-self.KEPT_VERSIONS :])
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The newest version, or the newest up to a number. Without one the table is empty."""
-        versions = [version for version in self.numbers() if as_of is None or version <= as_of]
-        return self._scan([self._folder(version) for version in versions[-1:]])
-
-
-class PartitionedTable(_NumberedWrites):
-    """A large table of which each write replaces only the partitions that it has rows for."""
-
-    PARTITION = "partition_no"
-
-    def write(self, version: int, rows: DataFrame) -> None:
-        """Store whole partitions. The rows name theirs in the integer column ``PARTITION``.
-
-        Rebalancing gathers a small partition into one file and spreads a large one over tasks.
-        """
-        balanced = rows.selectExpr(*self.schema, self.PARTITION).hint("rebalance", self.PARTITION)
-        write_table(balanced, self._folder(version), partition_by=[self.PARTITION])
-
-    def read(self, as_of: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
-        """The newest copy, up to a version, of every partition or of the chosen ones."""
-        versions = {version for version in self.numbers() if as_of is None or version <= as_of}
-        newest = {
-            int(path.rpartition("=")[2]): path
-            for path in sorted(folders.find(self.spark, self.root, f"[0-9]*/{self.PARTITION}=*"))
-            if int(path.split("/")[-2]) in versions
-        }
-        chosen = newest.keys() if partitions is None else newest.keys() & set(partitions)
-        return self._scan([newest[partition] for partition in chosen])
+        versions = [_name(version) for version in self.numbers() if as_of is None or version <= as_of]
+        return self._scan(versions[-1:])
+
+
+class ChangeLog(_NumberedWrites):
+    """An append-only table that is read often. Each row carries its ``version``, counted from 1.
+
+    Once ``fan_in`` folders span equally many versions, they are compacted into one. So a log of n
+    versions lies in about log n folders, and no row is written more often than that.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: Schema, fan_in: int = 8) -> None:
+        super().__init__(spark, root, {**schema, "version": "bigint"})
+        self._fan_in = fan_in
+
+    def _spans(self) -> list[tuple[int, int]]:
+        """The first and last version of each folder that no larger one has taken in."""
+        widest = dict(map(int, name.split("-")) for name in self._complete())
+        spans, first = [], 1
+        while first in widest:
+            spans.append((first, widest[first]))
+            first = widest[first] + 1
+        return spans
+
+    def version(self) -> int:
+        """The latest version, or 0 before the first."""
+        return max((last for _, last in self._spans()), default=0)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store rows as the next version."""
+        version = self.version() + 1
+        self._write_own(_name(version, version), rows.withColumn("version", F.lit(version).cast("bigint")))
+        before = spans = self._spans()
+        while len(spans) >= self._fan_in and len({last - first for first, last in spans[-self._fan_in :]}) == 1:
+            first = spans[-self._fan_in][0]
+            self._write_own(_name(first, version), self.read(after=first - 1).hint("rebalance"))
+            spans = self._spans()
+        if spans != before:
+            # What has only now been superseded stays until the next compaction, for readers under way.
+            self._remove_own_but(_name(*span) for span in [*before, *spans])
+
+    def read(self, after: int = 0, as_of: int | None = None) -> DataFrame:
+        """The rows of the versions after one and up to another. Folders of other versions are not opened."""
+        spans = [(first, last) for first, last in self._spans() if last > after and (as_of is None or first <= as_of)]
+        rows = self._scan([_name(*span) for span in spans]).where(F.col("version") > after)
+        return rows if as_of is None else rows.where(F.col("version") <= as_of)

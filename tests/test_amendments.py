@@ -2,12 +2,20 @@
 
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
+from roadtoll.amendments.history import CrashHistory
 from roadtoll.amendments.register import CrashRegister
+from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.amendments.totals import MonthlyTotals
-from roadtoll.sources.numbered import PartitionedTable
-from tests.helpers import assert_same_rows, raw_frame, rows
+from roadtoll.plans.load import load_warehouse
+from roadtoll.schemas import STAR_TABLES
+from roadtoll.sources.numbered import ChangeLog
+from roadtoll.sources.raw import raw_folder
+from roadtoll.warehouse.store import Warehouse
+from tests.awkward_data import awkward_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, raw_frame, rows, sql_rows, write_data_dir
 
 OLD, RECENT = 20051001, 20201001
 
@@ -34,22 +42,28 @@ def register(spark, tmp_path):
     return started
 
 
-def test_a_merge_rewrites_only_its_partition_and_only_once(spark, register, tmp_path):
+def rows_stored(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+def test_a_merge_replaces_all_rows_of_its_crash_and_only_once(spark, register):
     revision = notice(spark, 1, "revise", crash(RECENT, 5))
     assert register.merge(revision)
     assert not register.merge(revision)
     assert_same_rows(months(register), [(OLD, 1), (RECENT, 5), (None, 1)])
-    _, merged = sorted((tmp_path / "register").glob("*/*"))
-    assert [folder.name for folder in merged.glob("*=*")] == ["partition_no=2020"]
+    assert register.version() == 1
 
 
-def test_a_large_register_rewrites_one_bucket_of_a_year_and_remembers_its_buckets(spark, tmp_path):
-    crashes = raw_frame(spark, "crashes", [crash(RECENT + n, 1) for n in range(40)])
-    CrashRegister(spark, tmp_path, expected_crashes=500_000_000).start(crashes)
-    reopened = CrashRegister(spark, tmp_path)
-    reopened.merge(notice(spark, 1, "revise", crash(RECENT, 5)))
-    assert [len(list(version.glob("*=*"))) for version in sorted(tmp_path.glob("*/*"))] == [4, 1]
-    assert_same_rows(months(reopened), [(RECENT, 5), *[(RECENT + n, 1) for n in range(1, 40)]])
+def test_a_merge_writes_one_row_per_amended_crash_whichever_years_they_are_in(spark, tmp_path):
+    ids = [year * 10_000 + 1000 + serial for serial in range(40) for year in range(2001, 2024)]
+    register = CrashRegister(spark, tmp_path)
+    register.start(raw_frame(spark, "crashes", [crash(crash_id, 1) for crash_id in ids]))
+    for update_id, amended in enumerate([23, 92]):
+        before = rows_stored(tmp_path)
+        notices = [crash(crash_id, 5) | {"update_id": update_id} for crash_id in ids[:amended]]
+        register.merge(raw_frame(spark, "crash_updates", notices * 2))
+        assert rows_stored(tmp_path) - before == amended
+    assert_same_rows(months(register), [(crash_id, 5 if place < 92 else 1) for place, crash_id in enumerate(ids)])
 
 
 def test_only_a_later_notice_revives_a_withdrawn_crash(spark, register):
@@ -62,13 +76,13 @@ def test_only_a_later_notice_revives_a_withdrawn_crash(spark, register):
 
 def test_a_stop_during_a_merge_loses_no_rows(spark, register, monkeypatch):
     before, revision = months(register), notice(spark, 1, "revise", crash(OLD, 5))
-    write = PartitionedTable.write
+    append = ChangeLog.append
 
-    def die_while_writing(table, version, new_rows):
-        write(table, version, new_rows.where("assert_true(month < 5, 'lost power') IS NULL"))
+    def die_while_writing(log, new_rows):
+        append(log, new_rows.where("assert_true(month < 5, 'lost power') IS NULL"))
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost power"):
-        patch.setattr(PartitionedTable, "write", die_while_writing)
+        patch.setattr(ChangeLog, "append", die_while_writing)
         register.merge(revision)
     assert_same_rows(months(register), before)
     assert register.merge(revision)
@@ -88,3 +102,43 @@ def test_totals_catch_up_with_several_merges_at_once(spark, register, tmp_path):
         (3, 1, 1, 0, 0, True),
         (6, 0, 0, 1, 4, True),
     ]
+
+
+def test_a_late_notice_corrects_only_the_period_before_it(spark, tmp_path):
+    history = CrashHistory(spark, tmp_path)
+    history.start(raw_frame(spark, "crashes", [crash(OLD, 1), crash(RECENT, 2)]))
+    assert history.add(notice(spark, 2, "revise", crash(RECENT, 5))) == 1
+    assert history.add(notice(spark, 9, "withdraw", {"crash_id": RECENT})) == 2
+    late = notice(spark, 4, "revise", crash(RECENT, 6))
+    assert (history.add(late), history.add(late)) == (2, 0)
+    periods = history.versions().selectExpr("crash_id", "month", "day(valid_from)", "day(valid_to)")
+    assert_same_rows(rows(periods), [(OLD, 1, None, None), (RECENT, 2, None, 2), (RECENT, 5, 2, 4), (RECENT, 6, 4, 9)])
+
+
+def amended_tables():
+    tables = awkward_tables()
+    earliest = datetime.min.replace(tzinfo=UTC)
+    in_order = sorted(tables["crash_updates"], key=lambda it: (it["issued_at"] or earliest, it["update_id"]))
+    winners = {it["crash_id"]: it for it in in_order if it["crash_id"] not in (None, -9)}
+    untouched = [row for row in tables["crashes"] if row["crash_id"] not in winners]
+    return tables | {"crashes": untouched + [it for it in winners.values() if it["change_type"] != "withdraw"]}
+
+
+def test_a_warehouse_changes_all_at_once_to_what_the_amended_crashes_give(spark, awkward_dir, tmp_path, monkeypatch):
+    raw, before = raw_folder(spark, awkward_dir), Warehouse(spark, tmp_path / "warehouse")
+    load_warehouse(raw, before)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "publish", lambda _: 1 / 0)
+        apply_amendments(before, raw, raw("crash_updates"))
+    assert_matches_sql(Warehouse(spark, before.root).table("dim_time"), "dim_time", awkward_dir)
+
+    apply_amendments(before, raw, raw("crash_updates"))
+    after, amended_dir = Warehouse(spark, before.root), write_data_dir(tmp_path / "amended", **amended_tables())
+    changes = []
+    for name, table in after.tables(STAR_TABLES).items():
+        assert_matches_sql(table, name, amended_dir)
+        has_id = name in ("dim_driver", "dim_lga")
+        old, new = ({row[has_id:] for row in sql_rows(name, folder)} for folder in (awkward_dir, amended_dir))
+        changes.append((name, len(old), len(new), len(new - old), len(old - new), sum(row.count(None) for row in new)))
+    assert_same_rows(rows(compare_editions(before, after)), changes)
+    assert apply_amendments(after, raw, raw("crash_updates")) is after

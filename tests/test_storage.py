@@ -8,7 +8,8 @@ import pytest
 from roadtoll import folders
 from roadtoll.errors import ForeignFolderError, RoadtollError
 from roadtoll.operators.lineage import materialize
-from roadtoll.sources.numbered import AppendTable, PartitionedTable
+from roadtoll.session import run_concurrently
+from roadtoll.sources.numbered import AppendTable, ChangeLog, SnapshotTable
 from roadtoll.sources.tables import read_csv, write_csv, write_table
 from tests.helpers import assert_same_rows, frame, rows
 
@@ -66,12 +67,34 @@ def test_a_batch_that_is_written_again_replaces_itself(spark, tmp_path):
     assert rows(table.read(before=1)) == [(0,)]
 
 
-def test_a_version_replaces_only_its_own_partitions(spark, tmp_path):
-    table = PartitionedTable(spark, tmp_path, {"id": "bigint"})
-    table.write(0, frame(spark, "id bigint, partition_no int", [(1, 1), (2, 2), (3, 2)]))
-    table.write(1, frame(spark, "id bigint, partition_no int", [(4, 2)]))
-    assert sorted(rows(table.read())) == [(1,), (4,)]
-    assert sorted(rows(table.read(as_of=0, partitions=[2, 9]))) == [(2,), (3,)]
+def test_a_log_is_compacted_into_few_folders_and_loses_no_version(spark, tmp_path):
+    ChangeLog(spark, tmp_path, {"id": "bigint"}, fan_in=3).append(spark.range(1, 2))
+    log = ChangeLog(spark, tmp_path, {"id": "bigint"}, fan_in=3)
+    for number in range(2, 14):
+        log.append(spark.range(number, number + 1, numPartitions=1))
+    assert sorted(rows(log.read())) == [(number, number) for number in range(1, 14)]
+    assert sorted(rows(log.read(after=7, as_of=10))) == [(8, 8), (9, 9), (10, 10)]
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 3
+
+    # Beside the three in use: the earlier run's folder, and those that were superseded last.
+    spans = [tuple(map(int, folder.name.split("-"))) for folder in sorted(tmp_path.iterdir())]
+    assert spans == [(1, 1), (1, 9), (10, 10), (10, 12), (11, 11), (12, 12), (13, 13)]
+
+
+def test_a_run_keeps_only_its_latest_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SnapshotTable, "KEPT_VERSIONS", 2)
+    table = SnapshotTable(spark, tmp_path, {"id": "bigint"})
+    for version in range(4):
+        table.write(version, spark.range(version, version + 1))
+    assert (table.numbers(), rows(table.read()), rows(table.read(as_of=2))) == ([2, 3], [(3,)], [(2,)])
+
+
+def test_work_folders_go_when_their_block_ends_whichever_thread_made_them(spark):
+    outside = folders.new_work_folder(spark, "test")
+    with folders.scratch():
+        (inside,) = run_concurrently(spark, lambda: folders.new_work_folder(spark, "test"))
+        assert Path(inside).exists()
+    assert Path(outside).exists() and not Path(inside).exists()
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

@@ -15,8 +15,8 @@ _GROUP = schemas.pick(schemas.CLEAN_CRASHES, "year", "month", "state")
 class CrashLoad(StreamingJob):
     """Cleans arriving crashes, appends each once to ``crashes``, and keeps monthly totals by state."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, state_stores: int | None = None) -> None:
+        super().__init__(spark, root, state_stores)
         self.crashes = AppendTable(spark, self.path("crashes"), schemas.CLEAN_CRASHES)
         self._totals = RunningTotals(spark, self.path("monthly_totals"), _GROUP, TOTALS)
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from roadtoll import folders
 from roadtoll.schemas import Schema
-from roadtoll.session import is_local
 from roadtoll.sources.numbered import SnapshotTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -24,7 +23,7 @@ _STATE_SETTINGS = {
 }
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
+def _stream_session(spark: SparkSession, state_stores: int | None) -> SparkSession:
     """A session like the caller's, with state settings wherever the caller has chosen none."""
     session = spark.newSession()
     chosen, inherited = spark.conf.getAll, session.conf.getAll
@@ -32,11 +31,8 @@ def _stream_session(spark: SparkSession) -> SparkSession:
         # Spark refuses start-up settings here. They had no effect in the caller's session either.
         with suppress(AnalysisException):
             session.conf.set(name, value)
-
-    # Every shuffle partition opens a state store. One machine gains nothing from more than cores.
-    if is_local(spark):
-        partitions = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        session.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    if state_stores:
+        session.conf.set(_SHUFFLE_PARTITIONS, state_stores)
     return session
 
 
@@ -45,11 +41,15 @@ class StreamingJob:
 
     Every table write carries the number of its batch. A batch that is run again after a stop
     replaces its own earlier output, so each row takes effect exactly once.
+
+    ``state_stores`` is the number of parts that the stream's state is split into, by default the
+    session's shuffle partitions. The first run fixes it for good.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, state_stores: int | None = None) -> None:
         self.spark = spark
         self.root = str(root)
+        self.state_stores = state_stores
 
     def path(self, name: str) -> str:
         """The folder of one of the job's tables."""
@@ -60,10 +60,12 @@ class StreamingJob:
         stream: Callable[[SparkSession], DataFrame],
         store: Callable[[DataFrame, int], object],
         every: str | None,
+        output_mode: str = "update",
     ) -> None:
         """Store each batch. Stops when caught up, unless ``every`` gives an interval to poll at."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream(_stream_session(self.spark)).writeStream.outputMode("update").trigger(**trigger)
+        session = _stream_session(self.spark, self.state_stores)
+        writer = stream(session).writeStream.outputMode(output_mode).trigger(**trigger)
         query = writer.foreachBatch(store).start(checkpointLocation=self.path("checkpoint"))
         try:
             query.awaitTermination()

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.amendments.register import CrashRegister, is_withdrawal
+from roadtoll.amendments.notices import is_withdrawal
+from roadtoll.amendments.register import CrashRegister
 from roadtoll.domain import DEATHS, LGA, SA4
 from roadtoll.functions.calendar import utc_date
 from roadtoll.functions.clock import is_malformed_time
@@ -28,22 +29,21 @@ _COUNTS = (
 class NoticeUpsert(StreamingJob):
     """Merges each batch of notices into ``register``, which may be started from stored crashes."""
 
-    def __init__(self, spark: SparkSession, root: str, expected_crashes: int = 0) -> None:
-        super().__init__(spark, root)
-        self.register = CrashRegister(spark, self.path("register"), expected_crashes)
+    def __init__(self, spark: SparkSession, root: str, state_stores: int | None = None) -> None:
+        super().__init__(spark, root, state_stores)
+        self.register = CrashRegister(spark, self.path("register"))
 
     def run(self, notices: Feed, every: str | None = None) -> None:
-        """Apply what has arrived. The register is the only state, and merging twice does no harm."""
+        """Apply what has arrived. The register is the only state, and a batch done twice does no harm."""
         self._follow(
             lambda session: notices.stream(session, CRASH_UPDATES),
-            lambda batch, _: self.register.merge(batch),
+            lambda batch, _: self.register.record(batch),
             every,
         )
 
     def result(self) -> DataFrame:
         """The winning notice of every amended crash, withdrawals included."""
-        amended = self.register.rows().where("update_id IS NOT NULL")
-        withdrawn = is_withdrawal().alias("is_withdrawn")
+        amended, withdrawn = self.register.amended(), is_withdrawal().alias("is_withdrawn")
         return amended.select("crash_id", *NOTICE, "state", "year", "month", DEATHS, withdrawn)
 
 
@@ -68,8 +68,8 @@ def assess_notices(raw_notices: DataFrame) -> DataFrame:
 class QualityMonitor(StreamingJob):
     """Counts late, withdrawn and faulty notices per day of issue. A repeated notice counts once."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, state_stores: int | None = None) -> None:
+        super().__init__(spark, root, state_stores)
         self._days = RunningTotals(spark, self.path("daily_counts"), {"issue_day": "date"}, _COUNTS)
 
     def run(self, notices: Feed, every: str | None = None) -> None:

@@ -1,40 +1,48 @@
 """Backfilling each streaming job from a folder of raw tables, in several batches."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.folders import new_work_folder
 from roadtoll.session import map_concurrently
-from roadtoll.sources.raw import read_raw
 from roadtoll.streaming.crash_load import CrashLoad
 from roadtoll.streaming.feeds import replay
+from roadtoll.streaming.job import StreamingJob
 from roadtoll.streaming.notices import NoticeUpsert, QualityMonitor
 from roadtoll.streaming.victim_join import VictimCrashJoin
 
+Job = TypeVar("Job", bound=StreamingJob)
+
+
+def _new_job(spark: SparkSession, job_type: type[Job]) -> Job:
+    """A backfill never has to resume on a larger cluster, so one state store per core is enough."""
+    return job_type(spark, new_work_folder(spark, "stream"), spark.sparkContext.defaultParallelism)
+
 
 def stream_crash_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the crashes into a table without repeats, and return the monthly totals by state."""
-    job = CrashLoad(spark, new_work_folder(spark, "stream"))
+    job = _new_job(spark, CrashLoad)
     job.run(replay(spark, data_dir, "crashes"))
     return job.result()
 
 
 def stream_updates_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the notices into a register, and return the current version of each amended crash."""
-    notices = read_raw(spark, data_dir, "crash_updates").count()
-    job = NoticeUpsert(spark, new_work_folder(spark, "stream"), expected_crashes=notices)
+    job = _new_job(spark, NoticeUpsert)
     job.run(replay(spark, data_dir, "crash_updates"))
     return job.result()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the notices past the quality checks, and return the counts of each day."""
-    job = QualityMonitor(spark, new_work_folder(spark, "stream"))
+    job = _new_job(spark, QualityMonitor)
     job.run(replay(spark, data_dir, "crash_updates"))
     return job.result()
 
 
 def stream_victim_crash_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream crashes and victims side by side, and return the counts of the matched baskets."""
-    job = VictimCrashJoin(spark, new_work_folder(spark, "stream"))
+    job = _new_job(spark, VictimCrashJoin)
     job.run(*map_concurrently(spark, lambda name: replay(spark, data_dir, name), ["crashes", "fatalities"]))
     return job.result()

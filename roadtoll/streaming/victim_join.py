@@ -1,19 +1,21 @@
 """Matching victims to their crashes while both feeds arrive.
 
-Either side may come years after the other, so nothing can ever be forgotten. Spark's own join of
-two streams would hold every row in its state, and all victims of a hot crash id in one task. Here
-both sides are kept as narrow tables, counted per crash id and attributes, and each batch adds
-exactly the pairs that involve one of its own rows.
+Either side may come years after the other, so nothing can ever be forgotten. Both sides are kept
+in the state of a join of two streams, on disk and keyed by crash id, so a batch looks up only its
+own ids however long the history is. Each task first folds its equal rows into one with a count,
+which leaves even a hot id with few rows.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import schemas
 from roadtoll.functions.crash import vehicle_type
-from roadtoll.operators.joins import broadcast_within, shuffle_join
-from roadtoll.operators.lineage import measure
-from roadtoll.session import run_concurrently
+from roadtoll.operators.lineage import checkpoint
+from roadtoll.operators.weights import expand_weights
 from roadtoll.sources.numbered import AppendTable
 from roadtoll.streaming.feeds import Feed
 from roadtoll.streaming.job import RunningTotals, StreamingJob
@@ -22,59 +24,54 @@ from roadtoll.warehouse.staging import clean
 _ID = {"crash_id": "bigint"}
 _CRASH = {"state": "string", "vehicle_type": "string"}
 _VICTIM = {"age_group": "string", "gender": "string"}
-_COUNT = {"victim_count": "bigint"}
 
 
-def _both_feeds(raw_crashes: DataFrame, raw_fatalities: DataFrame) -> DataFrame:
+def _folded_per_task(stream: DataFrame) -> DataFrame:
+    """Each task's distinct rows with their ``copies``. Spark allows no aggregation before a join of streams."""
+    keys = stream.columns
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summed(rows: pa.Table) -> pa.Table:
+            totals = rows.group_by(keys, use_threads=False).aggregate([("copies", "sum")])
+            return totals.rename_columns([*keys, "copies"])
+
+        if parts := [summed(pa.table(batch)) for batch in batches]:
+            yield from summed(pa.concat_tables(parts)).to_batches(max_chunksize=10_000)
+
+    counted = stream.withColumn("copies", F.lit(1).cast("bigint"))
+    return counted.mapInArrow(fold, counted.schema.toNullable())
+
+
+def _matches(raw_crashes: DataFrame, raw_fatalities: DataFrame) -> DataFrame:
     crashes = clean(raw_crashes).select("crash_id", "state", vehicle_type().alias("vehicle_type"))
-    victims = clean(raw_fatalities).select("crash_id", *_VICTIM, F.lit(1).alias("victim_count"))
-    return crashes.unionByName(victims, allowMissingColumns=True).where("crash_id IS NOT NULL")
+    victims = clean(raw_fatalities).select("crash_id", *_VICTIM)
+    crashes, victims = (_folded_per_task(side.where("crash_id IS NOT NULL")) for side in (crashes, victims))
+    return victims.join(crashes.drop("copies").dropDuplicates(), "crash_id")
 
 
 class VictimCrashJoin(StreamingJob):
-    """Appends each match of a victim and a crash to ``pairs``, and keeps the basket counts.
-
-    Look-alike victims that are matched in the same batch share a row, with their number in
-    ``victim_count``.
-    """
+    """Appends a row for each match of a victim and a crash to ``pairs``, and keeps the basket counts."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.pairs = AppendTable(spark, self.path("pairs"), _ID | _CRASH | _VICTIM | _COUNT)
-        self._crashes = AppendTable(spark, self.path("crashes"), _ID | _CRASH)
-        self._victims = AppendTable(spark, self.path("victims"), _ID | _VICTIM | _COUNT)
-        self._baskets = RunningTotals(spark, self.path("basket_counts"), _CRASH | _VICTIM, list(_COUNT))
+    def __init__(self, spark: SparkSession, root: str, state_stores: int | None = None) -> None:
+        super().__init__(spark, root, state_stores)
+        self.pairs = AppendTable(spark, self.path("pairs"), _ID | _CRASH | _VICTIM)
+        self._baskets = RunningTotals(spark, self.path("basket_counts"), _CRASH | _VICTIM, ["victim_count"])
 
     def run(self, crashes: Feed, fatalities: Feed, every: str | None = None) -> None:
         """Match what has arrived on either feed."""
         self._follow(
-            lambda session: _both_feeds(
+            lambda session: _matches(
                 crashes.stream(session, schemas.CRASHES), fatalities.stream(session, schemas.VICTIMS)
             ),
             self._store,
             every,
+            output_mode="append",
         )
 
     def _store(self, batch: DataFrame, batch_no: int) -> None:
-        counted = batch.groupBy(*_ID, *_CRASH, *_VICTIM).agg(F.sum("victim_count").alias("victim_count"))
-        measured = measure(counted)
-        arrived = measured.frame
-
-        # The history is cut down to the batch's crash ids while it is scanned, if those are few.
-        ids = broadcast_within(arrived.select("crash_id"), measured)
-        old_crashes = self._crashes.read(before=batch_no).join(ids, "crash_id", "left_semi")
-        old_victims = self._victims.read(before=batch_no).join(ids, "crash_id", "left_semi")
-
-        crashes = arrived.where("victim_count IS NULL").select(*_ID, *_CRASH).subtract(old_crashes)
-        new_crashes, new_victims = run_concurrently(
-            self.spark,
-            lambda: self._crashes.append(batch_no, crashes),
-            lambda: self._victims.append(batch_no, arrived.where("victim_count IS NOT NULL")),
-        )
-        pairs = shuffle_join(new_victims, new_crashes.union(old_crashes), ["crash_id"]).union(
-            shuffle_join(old_victims, new_crashes, ["crash_id"])
-        )
-        self._baskets.add(batch_no, self.pairs.append(batch_no, pairs).drop("crash_id"))
+        matched = checkpoint(batch.withColumnRenamed("copies", "victim_count"))
+        self.pairs.append(batch_no, expand_weights(matched, "victim_count"))
+        self._baskets.add(batch_no, matched.drop("crash_id"))
 
     def result(self) -> DataFrame:
         """The victims so far for each state, vehicle type, age group and gender."""

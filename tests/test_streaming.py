@@ -1,12 +1,14 @@
 """Each stream is killed in mid-run and resumed, and still ends with the result of its SQL."""
 
+import os
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from roadtoll.sources.numbered import PartitionedTable, SnapshotTable
+from roadtoll.sources.numbered import AppendTable, ChangeLog, SnapshotTable
 from roadtoll.streaming.crash_load import CrashLoad
 from roadtoll.streaming.feeds import Feed, replay
 from roadtoll.streaming.notices import NoticeUpsert, QualityMonitor
@@ -28,14 +30,14 @@ def interrupted(spark, tmp_path, monkeypatch):
     """Runs a job that dies after the last write of its second batch, then runs it anew."""
 
     def run(job_type, last_table, *feeds):
-        write, writes = last_table.write, []
+        write, writes = last_table._write, []
 
         def die_after_the_second_write(*arguments):
             writes.append(write(*arguments))
             if len(writes) == 2:
                 raise InterruptedError("lost power")
 
-        monkeypatch.setattr(last_table, "write", die_after_the_second_write)
+        monkeypatch.setattr(last_table, "_write", die_after_the_second_write)
         with pytest.raises(StreamingQueryException, match="lost power"):
             job_type(spark, tmp_path / "job").run(*feeds)
         resumed = job_type(spark, tmp_path / "job")
@@ -52,7 +54,7 @@ def test_each_crash_is_appended_once(interrupted, awkward_dir, tmp_path):
 
 
 def test_the_latest_notice_wins_whenever_it_arrives(interrupted, awkward_dir, tmp_path):
-    job = interrupted(NoticeUpsert, PartitionedTable, shuffled_feed(tmp_path, "crash_updates"))
+    job = interrupted(NoticeUpsert, ChangeLog, shuffled_feed(tmp_path, "crash_updates"))
     assert_matches_sql(job.result(), "stream_updates_upsert", awkward_dir)
 
 
@@ -68,8 +70,25 @@ def test_each_victim_is_paired_once_whichever_side_comes_first(interrupted, awkw
     feeds = shuffled_feed(tmp_path, "crashes"), shuffled_feed(tmp_path, "fatalities", files=2)
     job = interrupted(VictimCrashJoin, SnapshotTable, *feeds)
     assert_matches_sql(job.result(), "stream_victim_crash_join", awkward_dir)
-    pairs = sum(row[-1] for row in sql_rows("stream_victim_crash_join", awkward_dir))
-    assert job.pairs.read().groupBy().sum("victim_count").first()[0] == pairs
+    assert job.pairs.read().count() == sum(row[-1] for row in sql_rows("stream_victim_crash_join", awkward_dir))
+
+
+def test_a_late_batch_costs_what_an_early_one_does_and_still_finds_the_first_crash(spark, tmp_path, monkeypatch):
+    for batch in range(20):
+        arrivals = [{"crash_id": 50 * batch + serial, "year": "2015"} for serial in range(50)]
+        straggler = [{"crash_id": 0, "year": "2015", "gender": "late"}] * (batch == 19)
+        for table, records in (("crashes", arrivals), ("fatalities", arrivals + straggler)):
+            write_raw_file(tmp_path / table / f"{batch}.parquet", table, records)
+            os.utime(tmp_path / table / f"{batch}.parquet", (batch, batch))
+    progress, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: progress.extend(query.recentProgress) or stop(query))
+    monkeypatch.setattr(AppendTable, "read", lambda *_, **__: pytest.fail("A batch read the earlier ones"))
+
+    job = VictimCrashJoin(spark, tmp_path / "job", state_stores=1)
+    job.run(*[Feed(str(tmp_path / table), files_per_batch=1) for table in ("crashes", "fatalities")])
+    assert dict(job.result().select("gender", "victim_count").collect()) == {None: 1000, "late": 1}
+    lookups = [sum(state.customMetrics["rocksdbGetCount"] for state in batch.stateOperators) for batch in progress]
+    assert len(lookups) == 20 and 0 < lookups[-1] <= 1.1 * lookups[1]
 
 
 def test_a_stream_tolerates_start_up_settings_and_leaves_the_session_as_it_was(spark, tmp_path):

@@ -8,17 +8,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import catalog, folders
+from roadtoll.amendments.history import CrashHistory
 from roadtoll.amendments.register import CrashRegister
+from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.amendments.totals import MonthlyTotals
 from roadtoll.errors import RoadtollError
+from roadtoll.ingest.layouts import read_any
 from roadtoll.plans import fact_tables, load, publish, repair
 from roadtoll.plans.audit import audit_warehouse
+from roadtoll.plans.csv_import import import_csv_warehouse
 from roadtoll.plans.refresh import refresh_warehouse
+from roadtoll.plans.validate import publish_validated
 from roadtoll.quality.table_report import table_report
 from roadtoll.reports import dashboard
 from roadtoll.session import build_session
+from roadtoll.sources import text_files
 from roadtoll.sources.raw import raw_folder, read_raw
-from roadtoll.sources.tables import read_csv, write_table
+from roadtoll.sources.tables import write_table
 from roadtoll.streaming.crash_load import CrashLoad
 from roadtoll.streaming.feeds import Feed
 from roadtoll.streaming.notices import NoticeUpsert, QualityMonitor
@@ -54,6 +60,16 @@ def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return load.measure_tables(_warehouse(spark, args))
 
 
+def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take over the ten tables of a warehouse that another tool has stored as CSV."""
+    return import_csv_warehouse(args.csv, _warehouse(spark, args))
+
+
+def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the crashes that pass every check with their victims, and quarantine the others."""
+    return publish_validated(raw_folder(spark, args.data), args.output).failures
+
+
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Back up a stored table and repair it."""
     return REPAIRS[args.repair](_warehouse(spark, args), args.run_id).reports["faults"]
@@ -105,13 +121,26 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _amend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge amendment notices into a crash register, and show the months whose totals moved."""
-    crashes = read_raw(spark, args.data, "crashes")
-    register = CrashRegister(spark, folders.child(args.output, "register"), crashes.count())
-    register.start(crashes)
+    register = CrashRegister(spark, folders.child(args.output, "register"))
+    register.start(read_raw(spark, args.data, "crashes"))
     totals = MonthlyTotals(spark, folders.child(args.output, "monthly_totals"))
     return totals.apply(register, read_raw(spark, args.data, "crash_updates")).where("changed")
 
 
+def _amend_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Carry amendment notices through all tables of the warehouse, as one new edition."""
+    before, raw = _warehouse(spark, args), raw_folder(spark, args.data)
+    return compare_editions(before, apply_amendments(before, raw, raw("crash_updates")))
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add amendment notices to the stored history of every crash's versions."""
+    history = CrashHistory(spark, args.output)
+    history.start(read_raw(spark, args.data, "crashes"))
+    history.add(read_raw(spark, args.data, "crash_updates"))
+    return history.versions()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow the feeds in the inbox's subfolders, resuming where the last run stopped."""
     job_type, feeds = STREAMS[args.stream]
@@ -122,9 +151,9 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile any Parquet table, or any CSV with a header, whose types are then inferred."""
-    is_csv = args.format == "csv"
-    table = read_csv(spark, args.table, line_end=None) if is_csv else spark.read.parquet(args.table)
-    return table_report(table, args.key)
+    if args.format == "csv":
+        return table_report(read_any(text_files.from_folder(spark, args.table)), args.key)
+    return table_report(spark.read.parquet(args.table), args.key)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -135,6 +164,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of raw tables, each named <table>.parquet"},
+    "--csv": {"required": True, "help": "folder with a file or folder of CSV for each table"},
     "--inbox": {"required": True, "help": "folder with a subfolder for each kind of arriving file"},
     "--warehouse": {"required": True, "help": "folder of the stored warehouse"},
     "--format": {"choices": FILE_FORMATS, "default": "parquet", "help": "format of the stored tables"},
@@ -156,6 +186,8 @@ _STORED = ("--warehouse", "--format")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Sequence[str]]] = {
     "load": (_load, ["--data", *_STORED]),
     "load-files": (_load_files, ["--inbox", *_STORED]),
+    "import-csv": (_import_csv, ["--csv", *_STORED]),
+    "validate": (_validate, ["--data", "--output"]),
     "repair": (_repair, ["repair", *_STORED, "--run-id"]),
     "keyed-fact": (_keyed_fact, ["--data", *_STORED]),
     "declare-fact": (_declare_fact, ["--data", *_STORED]),
@@ -166,6 +198,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Seque
     "refresh": (_refresh, ["--data", *_STORED, "--run-id"]),
     "sql": (_sql, ["statement", *_STORED]),
     "amend": (_amend, ["--data", "--output"]),
+    "amend-warehouse": (_amend_warehouse, ["--data", *_STORED]),
+    "history": (_history, ["--data", "--output"]),
     "stream": (_stream, ["stream", "--inbox", "--output", "--every"]),
     "profile": (_profile, ["table", "--format", "--key"]),
     "query": (_query, ["query", "--data", "--save"]),

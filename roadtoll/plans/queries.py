@@ -4,18 +4,17 @@ The job works on a trial warehouse in the shared work folder, loaded with just t
 needs. To work on a warehouse that is kept, call the job itself or use the command line.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import folders
+from roadtoll.domain import DEATHS
 from roadtoll.functions.calendar import iso_date
 from roadtoll.plans import fact_tables, load, publish, repair
 from roadtoll.plans.audit import audit_warehouse
 from roadtoll.plans.refresh import refresh_warehouse
+from roadtoll.plans.validate import publish_validated
 from roadtoll.quality.star_checks import AUDITED_TABLES, KEYED_DIMENSIONS
-from roadtoll.schemas import STAR_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources import text_files
 from roadtoll.sources.raw import raw_folder, read_raw
@@ -39,15 +38,11 @@ def _empty_warehouse(spark: SparkSession, file_format: str = "parquet") -> Wareh
     return Warehouse(spark, folders.new_work_folder(spark, "warehouse"), file_format)
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str, tables: Collection[str]) -> Warehouse:
-    warehouse = _empty_warehouse(spark)
-    load.load_warehouse(raw_folder(spark, data_dir), warehouse, tables)
-    return warehouse
-
-
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the nine dimensions and the fact table, and return the size of each as stored."""
-    return load.measure_tables(_loaded_warehouse(spark, data_dir, STAR_TABLES))
+    """Run the full load, and return the size of the nine dimensions and the fact table as stored."""
+    warehouse = _empty_warehouse(spark)
+    load.load_warehouse(raw_folder(spark, data_dir), warehouse)
+    return load.measure_tables(warehouse)
 
 
 def warehouse_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +54,13 @@ def warehouse_load_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     map_concurrently(spark, restore, load.FILE_KINDS)
     warehouse = _empty_warehouse(spark, "csv")
-    load.load_from_files(inbox, warehouse, STAR_TABLES)
+    load.load_from_files(inbox, warehouse)
     return load.measure_tables(warehouse)
 
 
 def keyed_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and return the keyed fact table: gap-free ids, dimension keys and yearly totals."""
-    warehouse = _loaded_warehouse(spark, data_dir, fact_tables.KEYED_FACT_INPUTS)
+    warehouse = load.trial_warehouse(spark, data_dir, fact_tables.KEYED_FACT_INPUTS)
     return fact_tables.build_keyed_fact(warehouse, read_raw(spark, data_dir, "state_populations"))
 
 
@@ -77,20 +72,20 @@ def fact_table_recreate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the eight standard reports from one warehouse, and return an overview of them."""
-    warehouse = _loaded_warehouse(spark, data_dir, publish.REPORT_INPUTS)
+    warehouse = load.trial_warehouse(spark, data_dir, publish.REPORT_INPUTS)
     labels = read_raw(spark, data_dir, "season_labels")
     return publish.publish_reports(warehouse, folders.new_work_folder(spark, "reports"), labels)
 
 
 def association_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the warehouse's baskets, and return the ten rules with the highest lift."""
-    warehouse = _loaded_warehouse(spark, data_dir, publish.MINING_INPUTS)
+    warehouse = load.trial_warehouse(spark, data_dir, publish.MINING_INPUTS)
     return publish.mine_warehouse(warehouse, folders.new_work_folder(spark, "mining")).rules
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quality reports of a freshly loaded warehouse, and return their headline figures."""
-    warehouse = _loaded_warehouse(spark, data_dir, AUDITED_TABLES)
+    warehouse = load.trial_warehouse(spark, data_dir, AUDITED_TABLES)
     return audit_warehouse(warehouse, folders.new_work_folder(spark, "audit"))["summary"]
 
 
@@ -109,7 +104,7 @@ def location_missing_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     run_concurrently(
         spark,
         lambda: warehouse.write("dim_location", unfilled),
-        lambda: load.load_warehouse(star.raw, warehouse, set(KEYED_DIMENSIONS) - {"dim_location"}),
+        lambda: load.store_tables(star, warehouse, set(KEYED_DIMENSIONS) - {"dim_location"}),
     )
     repair.repair_locations(warehouse, _RUN_ID)
     return warehouse.stored("dim_location")
@@ -117,7 +112,7 @@ def location_missing_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored clock times and fact dates, and return the repaired times."""
-    warehouse = _loaded_warehouse(spark, data_dir, ["dim_time", "fact_monthly"])
+    warehouse = load.trial_warehouse(spark, data_dir, ["dim_time", "fact_monthly"])
     repair.repair_times(warehouse, _RUN_ID)
     return warehouse.stored("dim_time").select(
         "crash_id", "year", "month", "time", "time_was_bad", iso_date(F.col("date")).alias("iso_date")
@@ -127,3 +122,10 @@ def time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all eight stages of the resumable refresh, and return its journal."""
     return refresh_warehouse(raw_folder(spark, data_dir), _empty_warehouse(spark), _RUN_ID)
+
+
+def validated_crash_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the crashes that pass every check, quarantine the others, and return both with their reasons."""
+    validated = publish_validated(raw_folder(spark, data_dir), folders.new_work_folder(spark, "validated"))
+    shown = ["crash_id", "state", "year_month", "time", DEATHS, "victim_rows", "reasons", "is_published"]
+    return validated.crashes.select(shown)

@@ -1,16 +1,22 @@
 """Local government areas compared by their risk and by the people killed in them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.domain import DEATHS, LGA, YEARS_COVERED
-from roadtoll.functions.ratios import per_100k
+from roadtoll.domain import DEATHS, FIRST_YEAR, LGA, UNKNOWN, YEARS_COVERED
+from roadtoll.functions.calendar import is_month, year_month
+from roadtoll.functions.ratios import per_100k, wide
 from roadtoll.operators.lineage import measure
 from roadtoll.operators.medians import histogram, regroup, weighted_median
 from roadtoll.operators.ordering import first_row_per_key, rank_rows
 from roadtoll.reports.measures import FATALITIES, totals
 from roadtoll.warehouse.star import Star
 
+# A spike has at least so many crashes and so high a z-score, against so many months before it.
+SPIKE_CRASHES = 3
+SPIKE_Z_SCORE = 3
+BASELINE_MONTHS = 36
+
 
 def risk_ranking(star: Star) -> DataFrame:
     """The areas with a known population, ranked by deaths per resident. Ties share a rank."""
@@ -26,6 +32,42 @@ def risk_ranking(star: Star) -> DataFrame:
     return rank_rows(areas, deaths / population, "risk_rank")
 
 
+def _reaches_z_score(z_score: Column) -> Column:
+    """Doubles decide unless the score is next to the limit. Then the squares are compared as integers."""
+    scaled_expectation = wide(F.col("baseline_count")) * F.col("all_crashes")
+    excess = wide(F.col("crash_count")) * F.col("all_baseline") - scaled_expectation
+    exactly = excess * excess >= SPIKE_Z_SCORE**2 * scaled_expectation * F.col("all_baseline")
+    return F.when(F.abs(z_score - SPIKE_Z_SCORE) < 1e-6, exactly).otherwise(z_score > SPIKE_Z_SCORE)
+
+
+def crash_spikes(star: Star) -> DataFrame:
+    """The months in which an area had far more crashes than its recent share of all crashes explains."""
+    year, month, count = F.col("year"), F.col("month"), F.col("crash_count")
+    crashes = star.crashes(LGA, "year", "month").where(is_month(month) & (F.col(LGA) != UNKNOWN))
+    keys = [F.col(LGA).alias("lga_name"), year, month, ((year - FIRST_YEAR) * 12 + month - 1).alias("month_no")]
+    counts = measure(crashes.groupBy(keys).agg(F.count("*").alias("crash_count"))).frame
+
+    # One row per month of the reporting period, which bounds each window and the broadcast.
+    before = Window.orderBy("month_no").rangeBetween(-BASELINE_MONTHS, -1)
+    national = counts.groupBy("month_no").agg(F.sum(count).alias("all_crashes"))
+    national = national.withColumn("all_baseline", F.sum("all_crashes").over(before))
+    expected = F.col("baseline_count").cast("double") * F.col("all_crashes") / F.col("all_baseline")
+    z_score = (count - expected) / F.sqrt(expected)
+    return (
+        counts.withColumn("baseline_count", F.sum(count).over(before.partitionBy("lga_name")))
+        .join(F.broadcast(national), "month_no")
+        .where((F.col("month_no") >= BASELINE_MONTHS) & (count >= SPIKE_CRASHES) & _reaches_z_score(z_score))
+        .select(
+            "lga_name",
+            year_month(year, month).alias("year_month"),
+            count,
+            "baseline_count",
+            expected.alias("expected_count"),
+            z_score.alias("z_score"),
+        )
+    )
+
+
 def victim_profiles(victims: DataFrame) -> DataFrame:
     """Each area's victims: their number, their exact median age and their commonest road user."""
     # The area is wrapped in a struct so that the victims without one join like any other group.

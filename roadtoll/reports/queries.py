@@ -147,3 +147,8 @@ def lga_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_age_by_lga(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median age and commonest road user of the people killed in each local government area."""
     return areas.victim_profiles(derive_star(spark, data_dir).victims)
+
+
+def lga_crash_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which an area had far more crashes than its share of the three years before explains."""
+    return areas.crash_spikes(derive_star(spark, data_dir))

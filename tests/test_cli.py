@@ -5,6 +5,10 @@ from pathlib import Path
 import pytest
 
 from roadtoll import catalog, cli
+from roadtoll.plans.load import FILE_KINDS
+from roadtoll.session import map_concurrently
+from roadtoll.sources.raw import read_raw
+from roadtoll.sources.text_files import restore
 from roadtoll.warehouse.star import derive_star
 from roadtoll.warehouse.store import Warehouse
 from tests.helpers import assert_matches_sql
@@ -36,6 +40,37 @@ def test_any_csv_can_be_profiled(tmp_path, capsys):
     assert "|value|top_value|2.0|a|" in printed
 
 
+def test_every_other_command_runs(spark, small_dir, tmp_path):
+    stored, data = f"--warehouse {tmp_path}/warehouse", f"--data {small_dir}"
+    archives = ["crash_file", "fatality_file", "count_file", "lga_report", "remoteness_report"]
+    for kind, archive in zip(FILE_KINDS, archives):
+        restore(read_raw(spark, small_dir, f"{archive}_lines"), f"{tmp_path}/inbox/{kind}")
+    read_raw(spark, small_dir, "crash_updates").write.parquet(f"{tmp_path}/inbox/crash_updates")
+
+    # Each list runs side by side, and needs what the one before it has stored.
+    steps = [
+        [
+            f"load {data} {stored}",
+            f"load-files --inbox {tmp_path}/inbox --warehouse {tmp_path}/csv --format csv",
+            f"stream notices --inbox {tmp_path}/inbox --output {tmp_path}/stream",
+            *[f"{name} {data} --output {tmp_path}/{name}" for name in ("validate", "amend", "history")],
+        ],
+        [
+            f"import-csv --csv {tmp_path}/csv --warehouse {tmp_path}/imported",
+            f"amend-warehouse {data} {stored}",
+        ],
+        [f"repair times {stored} --run-id 1", f"keyed-fact {data} {stored}"],
+        [
+            f"declare-fact {data} {stored}",
+            *[f"{name} {stored} --output {tmp_path}/{name}" for name in ("audit", "report", "mine", "dashboard")],
+        ],
+    ]
+    for commands in steps:
+        assert map_concurrently(spark, lambda command: cli.main(command.split()), commands) == [0] * len(commands)
+    run = {command.split()[0] for commands in steps for command in commands}
+    assert set(cli._COMMANDS) - run == {"query", "sql", "profile", "refresh"}
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name in catalog.queries() if f"| `{name}` |" not in listing] == []

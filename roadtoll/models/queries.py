@@ -1,6 +1,5 @@
 """Training each model on a folder of raw tables, and scoring rows that it has not seen."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +15,8 @@ def multi_fatality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn crash severity up to 2018, save the model, and score later crashes with the saved copy."""
     crashes = severity.labelled_crashes(derive_star(spark, data_dir))
     is_training = F.col("year") <= LAST_TRAINING_YEAR
-    model = severity.train(crashes.where(is_training))
-    if model is not None:
-        path = folders.child(folders.new_work_folder(spark, "model"), "severity")
-        model.save(path)
-        model = PipelineModel.load(path)
+    path = folders.child(folders.new_work_folder(spark, "model"), "severity")
+    model = severity.train(crashes.where(is_training), path)
     scored = severity.score(model, crashes.where(~is_training))
     return scored.select("crash_id", "year", "is_severe", "probability")
 

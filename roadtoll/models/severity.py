@@ -25,8 +25,8 @@ def labelled_crashes(star: Star, features: Sequence[str] = FEATURES) -> DataFram
     return crashes.withColumn("is_severe", F.col(DEATHS) >= SEVERE_DEATHS).drop(DEATHS)
 
 
-def train(crashes: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel | None:
-    """Fit the model to labelled crashes. Without any there is no model.
+def train(crashes: DataFrame, path: str, features: Sequence[str] = FEATURES) -> PipelineModel | None:
+    """Fit the model to labelled crashes, save it at a new path, and return it. Without crashes there is none.
 
     All features are categories, so equal crashes fold into one weighted example and the solver's
     passes don't grow with the data. Hashing the features copes with null and unseen values.
@@ -44,7 +44,10 @@ def train(crashes: DataFrame, features: Sequence[str] = FEATURES) -> PipelineMod
     regression = LogisticRegression(
         family="binomial", weightCol="count", regParam=RIDGE_PENALTY, maxIter=30, tol=1e-5
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples.frame)
+    Pipeline(stages=[hasher, regression]).fit(examples.frame).save(path)
+
+    # A model that was just fitted holds on to its session, so only the saved copy can be sent to tasks.
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel | None, crashes: DataFrame) -> DataFrame:

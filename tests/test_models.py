@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from roadtoll.models import area_clusters, queries
+from roadtoll.models import area_clusters, queries, severity
+from roadtoll.warehouse.star import derive_star
 from tests.helpers import assert_same_rows, frame, rows, write_data_dir
 
 
@@ -19,6 +20,12 @@ def test_severity_is_ranked_well_and_calibrated(spark, medium_dir):
     assert scored.probability.mean() == pytest.approx(scored.is_severe.mean(), abs=0.03)
 
 
+def test_the_severity_features_hold_on_a_split_within_the_training_years(spark, medium_dir, tmp_path):
+    crashes = severity.labelled_crashes(derive_star(spark, medium_dir))
+    model = severity.train(crashes.where("year <= 2013"), str(tmp_path / "model"))
+    assert area_under_roc(severity.score(model, crashes.where("year BETWEEN 2014 AND 2018")).toPandas()) >= 0.66
+
+
 def test_severity_learns_nothing_from_the_scored_years(spark, tmp_path):
     early = [{"crash_id": n, "year": "2010", "number_fatalities": 1, "speed_limit": 60} for n in range(5)]
     late = [{"year": "2020", "number_fatalities": 3, "speed_limit": limit} for limit in (60, 999, None)]

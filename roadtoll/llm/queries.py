@@ -110,7 +110,14 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, going by the starter model, and its redacted text's digest."""
     scanned = scan_secrets(read_table(spark, data_dir, "documents"), SecretModel.train(starter_findings(spark)))
-    return scanned.withColumn("redacted_sha256", F.sha2("redacted_text", 256)).drop("redacted_text")
+    return scanned.selectExpr(
+        "doc_id",
+        "n_candidates",
+        "n_secrets",
+        "secrets.start AS secret_starts",
+        "secrets.length AS secret_lengths",
+        "sha2(redacted_text, 256) AS redacted_sha256",
+    )
 
 
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,9 +91,3 @@ def weighted_median(
 def regroup(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A histogram summed up to one row for each value of each coarser group."""
     return histogram(counts, keys, "value", "weight")
-
-
-def group_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The exact ``median`` of a column in each group that has a known value."""
-    counts = measure(histogram(frame, keys, value))
-    return weighted_median(counts.frame, keys, counts.rows)

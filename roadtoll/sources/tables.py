@@ -67,25 +67,11 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    *,
-    infer_types: bool = True,
-    keep_empty_text: bool = False,
-    line_end: str | None = "\n",
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, keep_empty_text: bool = False
 ) -> DataFrame:
-    """Read CSV with a header. Without a schema, types are inferred or all columns are text.
+    """Read what ``write_csv`` wrote, each file in one task. Without a schema all columns are text.
 
     Empty fields are null. With ``keep_empty_text``, a quoted empty field stays empty text.
-    ``line_end=None`` detects the line ends of files that other tools wrote.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        inferSchema=infer_types,
-        multiLine=True,
-        lineSep=line_end,
-        nullValue=_UNUSED_NULL_TOKEN if keep_empty_text else "",
-        **CSV_DIALECT,
-    )
+    null = _UNUSED_NULL_TOKEN if keep_empty_text else ""
+    return spark.read.csv(path, schema=schema, multiLine=True, lineSep="\n", nullValue=null, **CSV_DIALECT)

@@ -73,7 +73,7 @@ class Warehouse(Star):
             raise MissingInputError(f"{self.root} holds no complete table {name}")
         reader, path = self.spark.read, self.table_path(name)
         if self.file_format == "csv":
-            return read_csv(self.spark, path, infer_types=False, keep_empty_text=True)
+            return read_csv(self.spark, path, keep_empty_text=True)
 
         # A partitioned table without rows has no file to take a schema from.
         if name in PARTITION_COLUMNS and not folders.count_matches(self.spark, path, "{part-*,*=*}"):

@@ -43,6 +43,13 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    if not (data_root / "odd").is_dir():
+        pytest.skip("The test data has no folder of odd tables")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables())

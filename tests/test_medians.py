@@ -8,7 +8,7 @@ import pytest
 
 from roadtoll.operators.imputation import impute_group_median
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
-from roadtoll.operators.medians import group_medians, histogram, weighted_median
+from roadtoll.operators.medians import histogram, weighted_median
 from tests.helpers import assert_same_rows, frame, rows, settings
 
 
@@ -35,7 +35,8 @@ def values(spark):
 
 
 def test_group_medians(values):
-    assert_same_rows(rows(group_medians(values, ["kind"], "x")), true_medians())
+    counts = histogram(values, ["kind"], "x")
+    assert_same_rows(rows(weighted_median(counts, ["kind"], counts.count())), true_medians())
 
 
 def test_groups_too_large_for_a_task_are_narrowed_to_the_same_median(values):

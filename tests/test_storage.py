@@ -7,10 +7,12 @@ import pytest
 
 from roadtoll import folders
 from roadtoll.errors import ForeignFolderError, RoadtollError
+from roadtoll.ingest.layouts import read_any
 from roadtoll.operators.lineage import materialize
 from roadtoll.session import run_concurrently
 from roadtoll.sources.numbered import AppendTable, ChangeLog, SnapshotTable
 from roadtoll.sources.tables import read_csv, write_csv, write_table
+from roadtoll.sources.text_files import from_folder
 from tests.helpers import assert_same_rows, frame, rows
 
 # Made-up text that is hard on a CSV writer.
@@ -28,17 +30,18 @@ def test_csv_round_trip(spark, tmp_path, keep_empty_text):
     assert_same_rows(rows(read_back), [(text, None, text) for text in texts])
 
 
-def test_csv_from_other_tools_has_its_types_inferred(spark, tmp_path):
+@pytest.mark.parametrize("small_file_bytes", [10, 1000])
+def test_csv_from_other_tools_has_its_types_inferred(spark, tmp_path, small_file_bytes):
     (tmp_path / "t.csv").write_bytes(b'Crash ID,Age,Note\r\n1,2.5,"a, b"\r\n2,,\r\n')
-    table = read_csv(spark, str(tmp_path), line_end=None)
-    assert table.dtypes == [("Crash ID", "int"), ("Age", "double"), ("Note", "string")]
+    table = read_any(from_folder(spark, str(tmp_path), small_file_bytes))
+    assert table.dtypes == [("Crash ID", "bigint"), ("Age", "double"), ("Note", "string")]
     assert rows(table) == [(1, 2.5, "a, b"), (2, None, None)]
 
 
 def test_an_export_replaces_the_earlier_one_whole(spark, tmp_path):
     write_csv(spark.range(100, numPartitions=4), str(tmp_path))
     write_csv(spark.range(1), str(tmp_path))
-    assert rows(read_csv(spark, str(tmp_path))) == [(0,)]
+    assert rows(read_csv(spark, str(tmp_path), "id int")) == [(0,)]
 
 
 def test_a_folder_of_other_things_is_never_replaced(spark, tmp_path):

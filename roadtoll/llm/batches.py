@@ -18,7 +18,8 @@ import roadtoll
 from roadtoll import folders
 from roadtoll.llm.expressions import or_empty
 
-SLICE_BYTES = 4 * 1024 * 1024
+# Working arrays are several times a slice. At this size they stay in the cache, and their memory is reused.
+SLICE_BYTES = 1024 * 1024
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence[object]]
 

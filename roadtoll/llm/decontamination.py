@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.llm.alignment import MATCH, align
-from roadtoll.llm.batches import Columns, bounds_of, list_array, map_batches, map_texts, places, slices
+from roadtoll.llm.batches import Columns, bounds_of, list_array, map_batches, map_texts, slices
 from roadtoll.llm.bloom import BloomFilter
 from roadtoll.llm.expressions import or_empty, row_columns, text_digest, whole_row
 from roadtoll.llm.key_sums import count_keys
@@ -88,7 +88,7 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: Sensitivity) -> DataF
     def read_words(part: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         # Words that no item has are all counted under 0.
         words, bounds = _word_hashes(part)
-        yield pa.array((words * wanted.value.may_hold(words)).view(np.int64)), places(np.diff(bounds))[0]
+        yield pa.array((words * wanted.value.may_hold(words)).view(np.int64)), bounds
 
     counts, n_words = store_with_total(count_keys(texts, read_words, "bigint"), F.sum("count"))
     in_gram = Window.partitionBy("item").orderBy("item_place").rowsBetween(0, rules.seed_words - 1)
@@ -99,13 +99,14 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: Sensitivity) -> DataF
         F.sum(surprisal).over(in_gram).alias("bits"),
         (F.count("count").over(in_gram) == rules.seed_words).alias("can_occur"),
     )
-    grams = items.select("item", F.size("item_words").alias("n_words"), F.posexplode("grams").alias("item_place", "seed"))
+    grams = items.selectExpr("item", "size(item_words) AS n_words", "posexplode(grams) AS (item_place, seed)")
     holders = grams.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
     candidates = skew_safe_join(grams, holders, ["seed"]).join(weighed.where("can_occur"), ["item", "item_place"])
     is_widespread = F.col("holders") > rules.seed_items
     rarest_first = Window.partitionBy("item").orderBy(is_widespread, F.desc("bits"), "item_place")
-    is_seed = ~is_widespread & (F.col("bits") >= rules.seed_bits) | (F.row_number().over(rarest_first) <= rules.min_seeds)
-    return store(candidates.withColumn("is_seed", is_seed).where("is_seed").select("seed", "item", "item_place", "n_words"))
+    is_rare = ~is_widespread & (F.col("bits") >= rules.seed_bits)
+    marked = candidates.withColumn("is_seed", is_rare | (F.row_number().over(rarest_first) <= rules.min_seeds))
+    return store(marked.where("is_seed").select("seed", "item", "item_place", "n_words"))
 
 
 def _scan(batches: Iterator[pa.RecordBatch], seeds: Broadcast, seed_words: int) -> Iterator[Columns]:
@@ -116,7 +117,8 @@ def _scan(batches: Iterator[pa.RecordBatch], seeds: Broadcast, seed_words: int)
         hits = np.flatnonzero(seeds.value.may_hold(grams))
         row = np.searchsorted(gram_bounds, hits, "right") - 1
         n_hits = np.bincount(row, minlength=len(part))
-        found = [list_array(values, bounds_of(n_hits)) for values in (grams[hits].view(np.int64), hits - gram_bounds[row])]
+        seeds_and_places = grams[hits].view(np.int64), hits - gram_bounds[row]
+        found = [list_array(values, bounds_of(n_hits)) for values in seeds_and_places]
         columns = [part["doc_id"], part["digest"], list_array(words.view(np.int64), bounds), *found]
         yield [column.filter(n_hits > 0) for column in columns]
 
@@ -137,9 +139,10 @@ def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         pairs = zip(batch["item_words"], batch["passage"])
-        score, start, stop = np.array([align(item.values.to_numpy(), words.values.to_numpy()) for item, words in pairs]).T
-        first = batch["first"].to_numpy()
-        yield [batch["suspect"], batch["item_digest"], batch["item_words"].value_lengths(), score, first + start, first + stop]
+        alignments = [align(item.values.to_numpy(), words.values.to_numpy()) for item, words in pairs]
+        score, start, stop = np.array(alignments).T
+        first, item_words = batch["first"].to_numpy(), batch["item_words"].value_lengths()
+        yield [batch["suspect"], batch["item_digest"], item_words, score, first + start, first + stop]
 
 
 def _copies(docs: DataFrame, benchmark: DataFrame, rules: Sensitivity) -> DataFrame:
@@ -154,7 +157,8 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: Sensitivity) -> DataFr
 
     pairs = lookup_join(_passages(suspects, seeds), items.drop("grams"), ["item"], "inner")
     scored = "suspect bigint, item_digest binary, item_words int, score int, start_word int, stop_word int"
-    copies = map_batches(pairs, _align_passages, scored).where(F.col("score") >= rules.needed_score(F.col("item_words")))
+    aligned = map_batches(pairs, _align_passages, scored)
+    copies = aligned.where(F.col("score") >= rules.needed_score(F.col("item_words")))
     best = F.min(F.struct((-F.col("score")).alias("rank"), "start_word", "stop_word", "score")).alias("best")
     chosen = copies.groupBy("suspect", "item_digest", "item_words").agg(best)
     return skew_safe_join(chosen, suspects.select("suspect", "doc_id", "digest"), ["suspect"], "inner")

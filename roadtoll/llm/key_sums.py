@@ -6,38 +6,102 @@ of the most frequent keys is broadcast, and only the occurrences of the others a
 """
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.llm.batches import Columns, bounds_of, list_array, map_batches, map_texts, slices
 from roadtoll.llm.expressions import document_key, or_empty
 from roadtoll.llm.storage import store_numbered
+from roadtoll.llm.words import GOLDEN_MULTIPLIER, as_bytes
 from roadtoll.operators.joins import shuffle_join
 
 KeyReader = Callable[[pa.Array], Iterator[tuple[pa.Array, np.ndarray]]]
-"""Gives the keys of some texts in order, in parts, each with the number of every key's text."""
+"""Gives the keys of some texts in order, in parts, each with the bounds of every text's keys in it."""
 
 HEAD_SIZE = 1 << 19
 HEAD_KEY_BYTES = 64
 
 
+class _NumberTable:
+    """A hash table of a fixed size that gives numeric keys a place, or -1. It takes whole arrays."""
+
+    _BITS, _PROBES, _EMPTY = 20, 16, np.iinfo(np.int64).min
+
+    def __init__(self) -> None:
+        self.keys = np.full(2**self._BITS + self._PROBES, self._EMPTY)
+
+    def places(self, keys: pa.Array, admit: bool = False) -> np.ndarray:
+        numbers = keys.to_numpy()
+        place = (numbers.view(np.uint64) * GOLDEN_MULTIPLIER >> 64 - self._BITS).view(np.int64)
+        sought = np.flatnonzero(self.keys.take(place) != numbers)
+        for _ in range(self._PROBES):
+            if not len(sought):
+                break
+            if admit:
+                free = sought[self.keys[place[sought]] == self._EMPTY]
+                self.keys[place[free]] = numbers[free]
+            sought = sought[self.keys[place[sought]] != numbers[sought]]
+            place[sought] += 1
+        place[sought] = -1
+        return place
+
+
+class _Head:
+    """The values of the most frequent keys. Each worker indexes them once."""
+
+    def __init__(self, table: pa.Table) -> None:
+        self._keys, self._values = table["key"].combine_chunks(), table["value"].to_numpy()
+
+    @cached_property
+    def _by_number(self) -> tuple[_NumberTable, np.ndarray]:
+        table = _NumberTable()
+        values = np.full(len(table.keys) + 1, np.nan)
+        values[table.places(self._keys, admit=True)] = self._values
+        values[-1] = np.nan
+        return table, values
+
+    @cached_property
+    def _by_text(self) -> dict[bytes, float]:
+        return dict(zip(as_bytes(self._keys), self._values.tolist()))
+
+    def values(self, keys: pa.Array) -> np.ndarray:
+        """Each key's value, or NaN."""
+        if pa.types.is_integer(keys.type):
+            table, values = self._by_number
+            return values.take(table.places(keys))
+        encoded = keys.dictionary_encode()
+        found = map(self._by_text.get, as_bytes(encoded.dictionary), repeat(np.nan))
+        return np.fromiter(found, float, len(encoded.dictionary)).take(encoded.indices.to_numpy())
+
+
+def _count_numbers(parts: Iterator[pa.Array]) -> Iterator[Columns]:
+    table = _NumberTable()
+    counts = np.zeros(len(table.keys) + 1, np.int64)
+    for keys in parts:
+        place = table.places(keys, admit=True)
+        np.add.at(counts, place, 1)
+        yield keys.take(np.flatnonzero(place < 0)).value_counts().flatten()
+    used = np.flatnonzero(counts[:-1])
+    yield [table.keys[used], counts[used]]
+
+
 def count_keys(docs: DataFrame, read_keys: KeyReader, key_type: str) -> DataFrame:
-    """``(key, count)`` over all texts. Each slice of texts is counted before it leaves its task."""
+    """``(key, count)`` over all texts, for ``bigint`` or ``string`` keys. Tasks count before they hand rows over."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches, "text"):
-            for keys, _ in read_keys(part["text"]):
-                yield keys.value_counts().flatten()
+        parts = (keys for part in slices(batches, "text") for keys, _ in read_keys(part["text"]))
+        return _count_numbers(parts) if key_type == "bigint" else (keys.value_counts().flatten() for keys in parts)
 
     counted = map_batches(docs.select(or_empty("text").alias("text")), count, f"key {key_type}, count bigint")
     return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _head(table: DataFrame, head_size: int) -> pa.Table:
+def _most_frequent(table: DataFrame, head_size: int) -> pa.Table:
     """At most ``head_size`` of the most frequent short keys, cut off by a histogram of the counts."""
     short = table.where(F.octet_length(F.col("key").cast("string")) <= HEAD_KEY_BYTES)
     level = F.floor(8 * F.log2("count"))
@@ -58,18 +122,19 @@ def sum_key_values(
     ``table`` has ``key``, ``count`` and ``value``. ``look_up`` adds ``value`` and ``is_known`` to
     rows that have a ``key``, whether or not that is in the table.
     """
-    head = docs.sparkSession.sparkContext.broadcast(_head(table, head_size).combine_chunks())
+    head = docs.sparkSession.sparkContext.broadcast(_Head(_most_frequent(table, head_size)))
 
     def sum_head(texts: pa.Array) -> Columns:
-        head_keys, values = head.value["key"].combine_chunks(), np.append(head.value["value"].to_numpy(), 0.0)
         n_keys, n_rest, totals = (np.zeros(len(texts), kind) for kind in (np.int64, np.int64, float))
         rest = []
-        for keys, text in read_keys(texts):
-            place = pc.index_in(keys, head_keys).fill_null(-1).to_numpy()
-            n_keys += np.bincount(text, minlength=len(texts))
-            n_rest += np.bincount(text[place < 0], minlength=len(texts))
-            totals += np.bincount(text, values[place], len(texts))
-            rest.append(keys.filter(place < 0))
+        for keys, bounds in read_keys(texts):
+            values, counts = head.value.values(keys), np.diff(bounds)
+            others = np.flatnonzero(np.isnan(values))
+            values[others] = 0
+            totals[counts > 0] += np.add.reduceat(values, bounds[:-1][counts > 0])
+            n_keys += counts
+            n_rest += np.diff(np.searchsorted(others, bounds))
+            rest.append(keys.take(others))
         return [n_keys, totals, list_array(pa.concat_arrays(rest), bounds_of(n_rest))]
 
     added = f"n_keys bigint, head_total double, rest array<{dict(table.dtypes)['key']}>"

@@ -31,23 +31,23 @@ N_SYMBOLS = 257
 SYMBOL_BITS = 9
 MAX_ORDER = 63 // SYMBOL_BITS - 1
 
-_SYMBOLS_PER_STEP = 1 << 21
+_SYMBOLS_PER_STEP = 1 << 16
 
 
 def _read_edges(texts: pa.Array, order: int, fold_case: bool) -> Iterator[tuple[pa.Array, np.ndarray]]:
     data, bounds = raw_bytes(pc.ascii_lower(texts) if fold_case else texts)
-    between = np.tile([START] * order + [END], len(texts))
-    gaps = np.column_stack([*[bounds[:-1]] * order, bounds[1:]]).ravel()
-    symbols = np.insert(data.astype(np.int16) + 1, gaps, between)
+    opening, closing = np.full(order, START, np.int16), np.full(1, END, np.int16)
+    by_text = np.split(data.astype(np.int16) + 1, bounds[1:-1])
+    symbols = np.concatenate([part for text in by_text for part in (opening, text, closing)])
     edges_before = bounds + np.arange(len(bounds))
     for first in range(0, len(symbols) - order, _SYMBOLS_PER_STEP):
-        part = symbols[first : first + _SYMBOLS_PER_STEP + order]
+        part = symbols[first : first + _SYMBOLS_PER_STEP + order].astype(np.int64)
         keys = np.zeros(len(part) - order, np.int64)
         for step in range(order + 1):
             keys <<= SYMBOL_BITS
             keys |= part[step : step + len(keys)]
         keys = keys[part[order:] != START]
-        yield pa.array(keys), np.repeat(np.arange(len(texts)), np.diff(edges_before.clip(0, len(keys))))
+        yield pa.array(keys), edges_before.clip(0, len(keys))
         edges_before = edges_before - len(keys)
 
 

@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.batches import places
 from roadtoll.llm.key_sums import HEAD_SIZE, count_keys, sum_key_values
 from roadtoll.llm.storage import store
 from roadtoll.llm.words import split_words
@@ -17,8 +16,7 @@ from roadtoll.operators.joins import skew_safe_join
 
 
 def _read_words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    words, bounds = split_words(pc.ascii_lower(texts))
-    yield words, places(np.diff(bounds))[0]
+    yield split_words(pc.ascii_lower(texts))
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import Context
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -33,7 +34,8 @@ def _ship_library(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             zipped.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     spark = SparkSession.active()
-    folder = folders.new_work_folder(spark, "code")
+    # Executors that join later need the file too, so no scratch block of the caller may own it.
+    folder = Context().run(folders.new_work_folder, spark, "code")
     path = folders.child(folder, f"{folder.rpartition('/')[2]}.zip")
     context.addPyFile(folders.write_bytes(spark, path, archive.getvalue()))
 

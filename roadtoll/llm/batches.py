@@ -55,6 +55,7 @@ def map_batches(
         for columns in compute(batch for batch in batches if batch.num_rows):
             if columns and len(columns[0]):
                 yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, nullable)
 
@@ -79,6 +80,11 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``raw_bytes``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each item starts if they are laid end to end, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

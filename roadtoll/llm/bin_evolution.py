@@ -5,7 +5,7 @@ well-filled bins from one parent, and the other parent's bins that share no item
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -77,6 +77,13 @@ class Island:
         """A packing to start from. Without noise it is that of best fit decreasing."""
         return self._repack(np.full(len(self.sizes), UNPACKED), noise)
 
+    def founders(self, noises: Iterable[float]) -> Iterator[np.ndarray]:
+        """A first population, which ends early if one of its packings is optimal."""
+        for packing in map(self.founder, noises):
+            yield packing
+            if packing.max() < self.fewest_bins:
+                return
+
     def _trade_up(self, packing: np.ndarray) -> bool:
         """Let one or two displaced items replace one or two that are smaller. True if any could.
 

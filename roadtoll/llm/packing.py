@@ -25,6 +25,9 @@ _ISLAND = "pool bigint, island int, sizes array<int>, packings array<int>, n_bin
 # Each founder of a ring blurs the order of the pieces this much more than the one before it.
 _NOISE_STEP = 0.01
 
+# With fewer, starting a task costs more than its islands' epoch.
+_ISLANDS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Evolution:
@@ -48,7 +51,7 @@ def _run_epoch(batches: Iterator[pa.RecordBatch], capacity: int, plan: Evolution
                 packings = batch["packings"][row].values.to_numpy().reshape(-1, len(sizes))
             else:
                 founders = range(number, plan.islands * plan.population, plan.islands)
-                packings = [island.founder(_NOISE_STEP * founder) for founder in founders]
+                packings = island.founders(_NOISE_STEP * founder for founder in founders)
             survivors = island.evolve(packings, plan.population, plan.births_per_epoch)
             n_bins, evenness = island.cost(survivors[0])
             for home, sent in ((number, survivors), ((number + 1) % plan.islands, survivors[: plan.elites])):
@@ -58,7 +61,8 @@ def _run_epoch(batches: Iterator[pa.RecordBatch], capacity: int, plan: Evolution
 
 def _best_packings(pools: DataFrame, n_pools: int, capacity: int, plan: Evolution) -> DataFrame:
     # An island is little data but much work, so the tasks are counted out instead of sized by bytes.
-    tasks = min(n_pools * plan.islands, int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    most_tasks = int(pools.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(-(-n_pools * plan.islands // _ISLANDS_PER_TASK), most_tasks)
     numbers = F.explode(F.sequence(F.lit(0), F.lit(plan.islands - 1))).alias("island")
     islands = pools.select("pool", numbers, "sizes", F.array().cast("array<int>").alias("packings"))
     for epoch in range(plan.epochs):

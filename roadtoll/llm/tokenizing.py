@@ -1,30 +1,36 @@
 """Turning documents into token ids, and cutting the long ones into pieces that fit a sequence."""
 
 import os
+import string
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadtoll.llm.batches import Columns, bounds_of, map_batches, places, raw_bytes, slices
+from roadtoll.llm.batches import Columns, binary_array, bounds_of, map_batches, places, raw_bytes, slices
 from roadtoll.llm.expressions import or_empty
 from roadtoll.llm.words import as_bytes, split_words
 
 TOKEN_ID = np.dtype("<u4")
 
-# Each Python worker remembers the ids of this many words, in some 160 MB.
-MEMO_WORDS = 1 << 20
+# Each Python worker remembers the ids of so many words of up to so many bytes, in some 80 MB.
+MEMO_WORDS = 1 << 19
+MEMO_WORD_BYTES = 40
 
-# New words are encoded so many to a text, with a rare word between them, which halves the cost of each.
-_WORDS_PER_TEXT = 128
-_SEPARATOR = b" ^ "
+_WORDS_PER_CALL = 128
 
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_LOWER_CASE = 0x20
+_MARKS = b".,;:!?#$%&*"
 _SPACING_PROBE = " It's  one\ttwo,\n\nthree 4 5\r\n( é ) 's\x0b\x0cend. "
 
 
@@ -45,51 +51,88 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo: dict[bytes, bytes] = {}
-        self._separator = self._encode(_SEPARATOR)
         probe = _SPACING_PROBE.encode()
         self.is_wordwise = self._encode(probe) == b"".join(map(self._encode, probe.split()))
 
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = [mark for mark in _MARKS if self._encode(b"so%c" % mark) == self._encode(b"so %c" % mark)]
+        self._is_detached = np.isin(_BYTES, [mark for mark in marks if mark not in b"".join(added)])
+        self._ignores_case = self._encode(b"So") == self._encode(b"so") and not any(it[:1].isalpha() for it in added)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
     def _encode(self, text: bytes) -> bytes:
         (encoded,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoded.ids, TOKEN_ID).tobytes()
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        joined, size = self._encode(_SEPARATOR.join(words)), TOKEN_ID.itemsize
-        if len(self._separator) == size:
-            is_separator = np.frombuffer(joined, TOKEN_ID) == np.frombuffer(self._separator, TOKEN_ID)
-            cuts = [-size, *(size * np.flatnonzero(is_separator)).tolist(), len(joined)]
-            if len(cuts) == len(words) + 1:
-                return [joined[before + size : after] for before, after in pairwise(cuts)]
-        return list(map(self._encode, words))
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        known = list(map(self._memo.get, words))
-        gaps = [place for place, ids in enumerate(known) if ids is None]
-        for first in range(0, len(gaps), _WORDS_PER_TEXT):
-            some = gaps[first : first + _WORDS_PER_TEXT]
-            for place, ids in zip(some, self._encode_words([words[place] for place in some])):
-                known[place] = self._memo[words[place]] = ids
-        # The latest words go, since those that were met first are mostly the frequent ones.
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """Words of letters in one call, cut apart at the tokens that end a word, if there is just one to each."""
+        joined = self._encode(b" ".join(words))
+        ends = (np.flatnonzero(self._ends_word[np.frombuffer(joined, TOKEN_ID)]) + 1) * TOKEN_ID.itemsize
+        if len(ends) != len(words):
+            return list(map(self._encode, words))
+        return [joined[start:stop] for start, stop in pairwise([0, *ends.tolist()])]
+
+    def _simplest_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words, with marks after letters split off and initials lowered where that changes no id."""
+        words, bounds = split_words(texts)
+        data, word_bounds = raw_bytes(words)
+        is_start, marks = np.zeros(len(data) + 1, bool), np.flatnonzero(self._is_detached[data])
+        is_start[word_bounds] = is_start[marks[_IS_LETTER[data[marks - 1]]]] = True
+        if self._ignores_case:
+            # An accent that follows as a character of its own may combine with only one of the two cases.
+            data, initials = data.copy(), word_bounds[:-1]
+            data[initials[_IS_LETTER[data[initials]] & (data.take(initials + 1, mode="clip") < 128)]] |= _LOWER_CASE
+        starts = np.flatnonzero(is_start)
+        return binary_array(data, starts), np.searchsorted(starts, word_bounds[bounds])
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        known = pa.array(list(map(self._memo.get, as_bytes(words))), pa.large_binary())
+        new = words.filter(known.is_null())
+        is_letters = pc.utf8_is_alpha(new.cast(pa.large_string()))
+        of_letters, others = as_bytes(new.filter(is_letters)), as_bytes(new.filter(pc.invert(is_letters)))
+        for first in range(0, len(of_letters), _WORDS_PER_CALL):
+            some = of_letters[first : first + _WORDS_PER_CALL]
+            self._memo.update(zip(some, self._encode_together(some)))
+        self._memo.update(zip(others, map(self._encode, others)))
+        learned = pa.array(list(map(self._memo.get, as_bytes(new))), known.type)
+        self._forget(of_letters + others)
+        return pc.replace_with_mask(known, known.is_null(), learned)
+
+    def _forget(self, learned: list[bytes]) -> None:
+        """Drop long words, and if need be the latest, since those met first are mostly the frequent ones."""
+        for word in learned:
+            if len(word) > MEMO_WORD_BYTES:
+                del self._memo[word]
         if len(self._memo) > self._memo_words:
             for _ in range(len(self._memo) - self._memo_words * 7 // 8):
                 self._memo.popitem()
-        return known
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the bounds of each text in them."""
-        parts, bounds = split_words(texts) if self.is_wordwise else (texts, np.arange(len(texts) + 1))
+        parts, bounds = self._simplest_words(texts) if self.is_wordwise else (texts, np.arange(len(texts) + 1))
         encoded = parts.dictionary_encode()
-        distinct = as_bytes(encoded.dictionary)
-        ids = self._recall(distinct) if self.is_wordwise else list(map(self._encode, distinct))
-        data, offsets = raw_bytes(pa.array(ids, pa.large_binary()).take(encoded.indices))
+        if self.is_wordwise:
+            ids = self._recall(encoded.dictionary)
+        else:
+            ids = pa.array(map(self._encode, as_bytes(encoded.dictionary)), pa.large_binary())
+        data, offsets = raw_bytes(ids.take(encoded.indices))
         return data.view(TOKEN_ID), offsets[bounds] // TOKEN_ID.itemsize
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+@dataclass(frozen=True)
+class _Shipped:
+    """A tokenizer's definition. As a broadcast value, its encoder lasts as long as a worker's tasks use it."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.definition)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -100,17 +143,16 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_token
     unsigned 32-bit numbers. Document ids are only carried along, and other columns are ignored.
     The tokenizer is a JSON file of the ``tokenizers`` library, and need not be on the executors.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shipped = docs.sparkSession.sparkContext.broadcast(_Shipped(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices(batches, "text"):
-            ids, bounds = _worker_encoder(definition.value).encode(part["text"])
+            ids, bounds = shipped.value.encoder.encode(part["text"])
             ids, lengths = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             row, piece = places(-(-lengths // max_tokens))
             start = piece * max_tokens
             length = np.minimum(lengths[row] - start, max_tokens)
-            buffers = [None, pa.py_buffer(bounds_of(length) * TOKEN_ID.itemsize), pa.py_buffer(ids)]
-            packed = pa.Array.from_buffers(pa.large_binary(), len(row), buffers)
+            packed = binary_array(ids, bounds_of(length) * TOKEN_ID.itemsize)
             yield [part["doc_id"].take(row), piece, start, length, packed]
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"))

@@ -20,9 +20,9 @@ WORDWISE, BYTEWISE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 def awkward_texts():
     """Made-up strings of whatever could make a word's ids depend on its neighbours."""
-    parts = [*"aAΣİ1'sé\u0301\u030c.# \t\n\x0b\x0c\r\x1c\x85\xa0\u2003", "'ll", "<|endoftext|>", "한", "\u1161"]
+    parts = [*"aAJΣİ1'sé\u0301\u030c.# \t\n\x0b\x0c\r\x1c\x85\xa0\u2003", "'ll", "<|endoftext|>", "한", "\u1161"]
     chance = random.Random(5)
-    return ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(599)] + ["a ^ b^"]
+    return ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(599)] + ["a ^ b^ <|ENDOFTEXT|> J\u030c"]
 
 
 def triplets(bins, capacity=1000):

@@ -20,7 +20,7 @@ from roadtoll import folders
 from roadtoll.errors import ForeignFolderError, MissingInputError
 from roadtoll.llm.batches import Columns, map_batches
 from roadtoll.llm.expressions import or_empty, whole_row
-from roadtoll.llm.storage import freeing_shuffles
+from roadtoll.llm.storage import frugally
 from roadtoll.llm.transfers import Transfer, pair_off, plan_transfers
 from roadtoll.operators.joins import lookup_join, shuffle_join
 from roadtoll.session import small_table
@@ -54,7 +54,7 @@ def _relative_path() -> Column:
 def _write_files(rows: DataFrame, folder: str) -> list[ShardFile]:
     """Write rows to new files of their shards, and list those."""
     spark, written = rows.sparkSession, folders.child(folder, f"data-{uuid.uuid4().hex}")
-    with freeing_shuffles(spark):
+    with frugally(spark):
         rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(written, partitionBy="shard")
     sizes = spark.read.schema(rows.schema).parquet(written).select(_relative_path(), "shard", "size")
     return [ShardFile(*entry) for entry in sizes.groupBy("path", "shard").agg(F.count("*"), F.sum("size")).collect()]

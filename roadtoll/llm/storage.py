@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 
 from roadtoll.operators.lineage import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A write frees its shuffle files when it ends, not at some later time. Arrow batches are kept
+# small, because each is held outside the heap, once by the JVM and once by Python.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have each write in the block free its shuffle files when it ends, not at some later time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the writes in the block with little disk and memory, unless the session has its own settings for that."""
+    added = [name for name in _FRUGAL_SETTINGS if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, _FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name in added:
+            spark.conf.unset(name)
 
 
 def store(frame: DataFrame) -> DataFrame:
     """Compute a frame now and read it back from its table."""
-    with freeing_shuffles(frame.sparkSession):
+    with frugally(frame.sparkSession):
         return materialize(frame)
 
 

@@ -23,7 +23,7 @@ from roadtoll import folders
 from roadtoll.llm import warc_format
 from roadtoll.llm.batches import Columns, map_batches, slices
 from roadtoll.llm.expressions import joined_bytes, or_empty, text_digest
-from roadtoll.llm.storage import freeing_shuffles
+from roadtoll.llm.storage import frugally
 from roadtoll.operators.joins import lookup_join, skew_safe_join
 
 SUFFIX = ".warc.gz"
@@ -144,7 +144,7 @@ def write_archives(
     # Spark's text writer commits files safely on any file system, but ends each value with a
     # separator. The members arrive without their final zero byte, and the separator puts it back.
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", layout.records_per_file)
-    with freeing_shuffles(spark):
+    with frugally(spark):
         writer.text(folder, compression="none", lineSep="\0")
     for path in folders.find(spark, folder, "part-*.txt"):
         folders.rename(spark, path, path.removesuffix(".txt") + SUFFIX)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm.batches import Columns, map_batches
 from roadtoll.llm.storage import store, store_with_total
-from roadtoll.operators.joins import skew_safe_join
+from roadtoll.operators.joins import lookup_join, skew_safe_join
 
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 """Given the payloads of some nodes, a test of which of several of them are linked to one of them."""
@@ -19,33 +19,48 @@ Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 # About this many members of a large group are compared with all its other members at first.
 PIVOTS = 16
 
+# One task contracts about this many links, in some 80 MB.
+LINKS_PER_TASK = 1 << 20
 
-def _link(one: Column, other: Column) -> list[Column]:
-    return [F.greatest(one, other).alias("node"), F.least(one, other).alias("component")]
+_LINKS = "node bigint, component bigint"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for each node of two columns of links, except the lowest of each component.
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Replace a task's links by one from each of their nodes to the lowest node that they connect it to."""
+    ends = [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]
+    nodes, (one, other) = np.unique(np.hstack([np.zeros((2, 0), np.int64), *ends]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while not np.array_equal(roots[one], roots[other]):
+        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    yield [nodes, nodes[roots]]
 
-    The component is that lowest node. In each step a node hands its links to its lowest neighbour,
-    and every link skips ahead one node, so that even a chain needs only about log n steps. No
-    step gathers the neighbours of a node.
+
+def _exchange(links: DataFrame) -> DataFrame:
+    """Each node hands its links to its lowest neighbour, and each link skips ahead one node, if it can."""
+    lowest = links.groupBy("node").agg(F.min("component").alias("lowest"))
+    joined = skew_safe_join(skew_safe_join(links, lowest, ["node"]), lowest.toDF("component", "above"), ["component"])
+    holder = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("lowest"))
+    ends = [F.greatest(holder, "above").alias("node"), F.least(holder, "above").alias("component")]
+    return joined.groupBy(ends).agg(F.expr("bool_or(component != lowest OR component != above) AS moved"))
+
+
+def connected_components(links: DataFrame, n_links: int, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and ``component``, its lowest connected node, for two columns of up to ``n_links`` links.
+
+    Tasks contract a bounded number of links each, and then exchange what they have found, until
+    nothing moves. Even a chain needs only about log n steps, and no step gathers the neighbours of
+    a node. Links that fill no more than one task are done after their contraction.
     """
-    links = links.select(_link(links[0], links[1])).where("node != component")
-    n_moved = 1
-    while n_moved:
-        lowest = links.groupBy("node").agg(F.min("component").alias("lowest"))
-        joined = skew_safe_join(links, lowest, ["node"])
-        joined = skew_safe_join(joined, lowest.toDF("component", "above"), ["component"])
-        is_lowest = F.col("component") == F.col("lowest")
-        stepped = joined.select(
-            *_link(F.when(is_lowest, F.col("node")).otherwise(F.col("lowest")), F.coalesce("above", "component")),
-            (~is_lowest | F.col("above").isNotNull()).alias("moved"),
-        )
-        merged = stepped.where("node != component").groupBy("node", "component").agg(F.max("moved").alias("moved"))
-        stored, n_moved = store_with_total(merged, F.count_if("moved"))
-        links = stored.drop("moved")
-    return links
+    while n_links > links_per_task:
+        dealt = links.repartition(-(-n_links // links_per_task), *links.columns)
+        stars, n_links = store_with_total(map_batches(dealt, _contract, _LINKS), F.count("*"))
+        exchanged, n_moved = store_with_total(_exchange(stars), F.count_if("moved"))
+        links = exchanged.drop("moved")
+        if not n_moved:
+            return links
+    return store(map_batches(links.repartition(1), _contract, _LINKS))
 
 
 def _spanning_links(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[Columns]:
@@ -69,12 +84,11 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iter
         yield list(zip(*links))
 
 
-def _compare_tiles(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> tuple[DataFrame, int]:
+def _compare_tiles(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     member = F.struct("label", "is_probe", "payload")
     tiles = skew_safe_join(placed, payloads, ["node"], "inner").groupBy("group", "tile")
     gathered = tiles.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
-    links = map_batches(gathered, partial(_spanning_links, matcher=matcher), "node bigint, component bigint")
-    return store_with_total(links, F.count("*"))
+    return map_batches(gathered, partial(_spanning_links, matcher=matcher), _LINKS)
 
 
 def _block_of(blocks: Column | str, salt: int = 0) -> Column:
@@ -93,8 +107,8 @@ def _blocks_with_pivots(members: DataFrame) -> DataFrame:
 
 
 def _stragglers_against_all(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
-    joined = skew_safe_join(members.where("blocks > 1"), components, ["node"])
-    labelled = store(joined.withColumn("label", F.coalesce("component", "node")))
+    joined = lookup_join(members.where("blocks > 1"), components, ["node"])
+    labelled = joined.withColumn("label", F.coalesce("component", "node"))
     weights = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     groups = weights.groupBy("group").agg(
         F.max_by("label", F.struct("weight", "label")).alias("largest"),
@@ -108,7 +122,7 @@ def _stragglers_against_all(members: DataFrame, components: DataFrame, block_wei
     as_target = F.transform(_every("probe_blocks"), lambda probes: place(probes, _block_of("blocks"), False))
     as_probe = F.transform(_every("blocks"), lambda block: place(_block_of("probe_blocks"), block, True))
     tiles = F.when(F.col("label") == F.col("largest"), as_target).otherwise(F.concat(as_target, as_probe))
-    unsettled = skew_safe_join(labelled, groups.where("probe_blocks > 0"), ["group"], "inner")
+    unsettled = lookup_join(labelled, groups.where("probe_blocks > 0"), ["group"], "inner")
     return unsettled.select("group", "node", "label", F.inline(tiles))
 
 
@@ -130,10 +144,14 @@ def components_within_groups(
     shared = skew_safe_join(members, sizes.where("size > 1"), ["group"], "inner")
     members, most_blocks = store_with_total(shared, F.max("blocks"))
 
-    links, n_links = _compare_tiles(_blocks_with_pivots(members), payloads, matcher)
-    components = connected_components(links) if n_links else links
+    # A tile reports fewer links than it has rows.
+    blocks = _blocks_with_pivots(members)
+    n_links = blocks.count()
+    components = connected_components(_compare_tiles(blocks, payloads, matcher), n_links)
     if most_blocks <= 1:
         return components
     stragglers = _stragglers_against_all(members, components, block_weight)
-    links, n_links = _compare_tiles(stragglers, payloads, matcher)
-    return connected_components(components.union(links)) if n_links else components
+    if n_further := stragglers.count():
+        further = _compare_tiles(stragglers, payloads, matcher)
+        return connected_components(components.union(further), n_links + n_further)
+    return components

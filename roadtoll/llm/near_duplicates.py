@@ -22,7 +22,7 @@ from roadtoll.llm.expressions import row_columns, text_digest, whole_row
 from roadtoll.llm.odd_sketch import OddSketcher
 from roadtoll.llm.storage import store, store_numbered
 from roadtoll.llm.words import distinct, hash_words, ngram_hashes, ngram_numbers, split_words
-from roadtoll.operators.joins import lookup_join, shuffle_join, skew_safe_join
+from roadtoll.operators.joins import lookup_join, skew_safe_join
 
 BLOCK_ROWS = 256
 BLOCK_BYTES = 4 * 1024 * 1024
@@ -52,10 +52,6 @@ def _exact_matcher(
     return is_similar
 
 
-def _with_roots(components: DataFrame) -> DataFrame:
-    return components.union(components.select("component", "component").distinct())
-
-
 def _group_texts(
     docs: DataFrame, shingle_words: int, threshold: float, block_rows: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -78,7 +74,7 @@ def _group_texts(
     buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
     clusters = components_within_groups(buckets, nodes.select("node", "payload"), sketcher.matcher, block_rows)
 
-    wanted = shuffle_join(nodes.select("node", "digest", "doc_id"), _with_roots(clusters), ["node"])
+    wanted = lookup_join(nodes.select("node", "digest", "doc_id"), clusters, ["node"], "inner")
     found = lookup_join(texts, wanted.withColumnRenamed("doc_id", "first_id"), ["digest"], "inner")
     weight = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // block_rows))
     candidates = store(
@@ -95,7 +91,7 @@ def _group_texts(
     )
 
     members = (
-        shuffle_join(nodes.select("node", "digest", "doc_id", "copies"), _with_roots(components), ["node"], "left")
+        lookup_join(nodes.select("node", "digest", "doc_id", "copies"), components, ["node"], "left")
         .where("component IS NOT NULL OR copies > 1")
         .withColumn("component", F.coalesce("component", "node"))
     )
@@ -104,7 +100,7 @@ def _group_texts(
     groups = skew_safe_join(members, firsts, ["component"]).selectExpr(
         "digest", "first.doc_id AS component_id", "digest = first.digest AS is_first"
     )
-    return profiles, store(groups)
+    return profiles, groups
 
 
 def find_near_duplicates(

@@ -137,7 +137,8 @@ class ShardedCorpus:
         )
         rows.drop("shard").limit(0).write.parquet(folders.child(folder, "schema"))
         ranged = rows.withColumn("task", F.spark_partition_id()).repartitionByRange("shard", "text_hash", "task")
-        return cls(spark, folder, 0, ())._followed_by(_write_files(ranged.drop("task"), folder))
+        in_order = ranged.sortWithinPartitions("shard", "text_hash", "task").drop("task")
+        return cls(spark, folder, 0, ())._followed_by(_write_files(in_order, folder))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "ShardedCorpus":

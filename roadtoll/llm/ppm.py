@@ -5,14 +5,16 @@ that has never been followed by the symbol *escapes* to its next shorter one. Th
 much as the context has distinct symbols (method C), and the symbols of the context that was left
 are *excluded* from the shorter one. Below the empty context all remaining symbols are equally likely.
 
-The trie of contexts is a table with one row per edge. An edge's key packs its context and symbol
-into one number, so that its parent is a shift away and its next shorter context a mask.
+A text is scored by a model trained on a corpus, or adaptively by what it has itself shown so far.
+A trained trie of contexts is a table with one row per edge. An edge's key packs its context and
+symbol into one number, so that its parent is a shift away and its next shorter context a mask.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.llm.batches import raw_bytes
+from roadtoll.llm.batches import Columns, map_texts, raw_bytes
 from roadtoll.llm.key_sums import HEAD_SIZE, count_keys, sum_key_values
 from roadtoll.llm.storage import store
+from roadtoll.llm.words import as_bytes
 from roadtoll.operators.joins import shuffle_join, skew_safe_join
 
 # Bytes are the symbols 1 to 256. START fills the context of a text's first bytes and is never predicted.
@@ -133,3 +136,37 @@ class PpmModel:
             F.col("total").alias("score"),
             (F.col("total") * -math.log2(10)).alias("code_bits"),
         )
+
+
+def _adaptive_bits(text: bytes, order: int) -> float:
+    trie: dict[int, dict[int, int]] = {}
+    masks = [2 ** (SYMBOL_BITS * length) - 1 for length in range(order, -1, -1)]
+    history, bits = sum(START << SYMBOL_BITS * place for place in range(order)), 0.0
+    for symbol in chain((byte + 1 for byte in text), [END]):
+        contexts, excluded = [trie.setdefault(history & mask, {}) for mask in masks], {}
+        for counts in filter(None, contexts):
+            mass = sum(counts.values()) - sum(map(counts.get, excluded)) + len(counts)
+            bits += math.log2(mass / counts.get(symbol, len(counts)))
+            if symbol in counts:
+                break
+            excluded = counts
+        else:
+            bits += math.log2(N_SYMBOLS - len(excluded))
+        for counts in contexts:
+            counts[symbol] = counts.get(symbol, 0) + 1
+        history = (history << SYMBOL_BITS | symbol) & masks[0]
+    return bits
+
+
+def adaptive_code_lengths(docs: DataFrame, order: int = 3) -> DataFrame:
+    """``doc_id``, ``n_symbols`` and ``code_bits`` of every row, under a model that starts empty for each text.
+
+    That needs no training, and few bits per symbol mean that a text repeats itself. Each symbol
+    depends on the one before, so this is much slower than a trained model. Odd rows are treated as
+    in ``PpmModel.score``.
+    """
+
+    def encode(texts: pa.Array) -> Columns:
+        return list(zip(*[(len(text) + 1, _adaptive_bits(text, order)) for text in as_bytes(texts)]))
+
+    return map_texts(docs.select("doc_id", "text"), encode, "n_symbols bigint, code_bits double")

@@ -55,6 +55,19 @@ def test_scores_are_those_of_a_plain_trie_whatever_is_broadcast(spark, order, he
     assert_same_rows(rows(scores.select("doc_id", "n_symbols", "score")), expected)
 
 
+def test_adaptive_codes_are_those_of_a_plain_trie_that_learns_as_it_goes(spark):
+    def bits(text):
+        trie, total = defaultdict(Counter), 0.0
+        for context, symbol in events(text, 3):
+            total -= math.log2(probability(trie, context, symbol))
+            for dropped in range(4):
+                trie[context[dropped:]][symbol] += 1
+        return total
+
+    expected = [(doc_id, len(events(text, 3)), bits(text)) for doc_id, text in SCORED]
+    assert_same_rows(rows(ppm.adaptive_code_lengths(documents(spark, SCORED))), expected)
+
+
 def test_the_probabilities_that_the_model_is_held_to_add_up_to_one():
     trie = trie_of(TRAINING, 3)
     for context in (b"Ing", b"xng", b"xyz"):

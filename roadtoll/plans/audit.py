@@ -6,6 +6,7 @@ from roadtoll import folders
 from roadtoll.operators.census import Census
 from roadtoll.operators.cleaning import clean_headers
 from roadtoll.quality import star_checks, validity
+from roadtoll.session import run_concurrently
 from roadtoll.sources.tables import write_tables
 from roadtoll.warehouse.store import Warehouse
 
@@ -24,13 +25,16 @@ def audit_warehouse(warehouse: Warehouse, report_dir: str) -> dict[str, DataFram
         census = Census(tables)
         years, times = (census.distribution("dim_time", column) for column in ("year", "time"))
         checks = {
-            "columns": census.columns,
-            "tables": census.table_profiles("crash_id"),
             "time_validity": validity.counted_time_faults(years, times),
             "date_validity": validity.date_faults(clean_headers(warehouse.untyped("dim_time")), "date"),
             "integrity": star_checks.crash_id_orphans(census.holders("crash_id"), tables, relations),
             "year_distribution": census.distribution(star_checks.FACT, "year").dropna().orderBy("year"),
         }
-        reports = write_tables(checks, report_dir)
+        profiles, findings = run_concurrently(
+            warehouse.spark,
+            lambda: write_tables({"columns": census.columns, "tables": census.table_profiles("crash_id")}, report_dir),
+            lambda: write_tables(checks, report_dir),
+        )
+        reports = profiles | findings
         summary = star_checks.headline_figures(census, reports["tables"], reports["time_validity"])
         return reports | write_tables({"summary": summary}, report_dir)

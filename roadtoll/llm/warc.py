@@ -3,16 +3,17 @@
 A long response is stored as a first record and numbered continuation records, which may end up in
 any files and in any order. Reading groups them by their origin's id, orders them, checks them
 against the declared total length, and removes the chunked transfer framing. Records that were
-stored whole are not shuffled.
+stored whole are not shuffled, and files are streamed, so they may be of any size.
 """
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 
 from roadtoll import folders
 from roadtoll.llm import warc_format
-from roadtoll.llm.batches import Columns, map_batches, slices
+from roadtoll.llm.batches import SLICE_BYTES, Columns, map_batches, slices
 from roadtoll.llm.expressions import joined_bytes, or_empty, text_digest
 from roadtoll.llm.storage import frugally
 from roadtoll.operators.joins import lookup_join, skew_safe_join
+from roadtoll.operators.unions import union_all
 
 SUFFIX = ".warc.gz"
 UNKNOWN_URL = "about:invalid"
@@ -32,6 +34,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _RECORDS_PER_BATCH = 512
+_PASS_THROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
+
+# The bytes that open a gzip member or a plain record, at which each kind of file is cut into pieces.
+_OPENINGS = {SUFFIX: b"\x1f\x8b", ".warc": b"WARC/"}
 
 # The columns of a stored record that come from its fields.
 _TEXT_FIELDS = {
@@ -52,7 +58,7 @@ _HEAD = ["file", "page_id", *[name for name in _TEXT_FIELDS if name != "origin_i
 
 @dataclass(frozen=True)
 class ArchiveLayout:
-    """How records are cut. A file is read whole, and holds at most ``records_per_file`` segments."""
+    """How records are cut. A file holds at most ``records_per_file`` segments."""
 
     segment_bytes: int = 8 * 1024
     chunk_bytes: int = 4 * 1024
@@ -150,26 +156,66 @@ def write_archives(
         folders.rename(spark, path, path.removesuffix(".txt") + SUFFIX)
 
 
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            records = warc_format.read_records(content.as_py())
-            while some := list(islice(records, _RECORDS_PER_BATCH)):
-                fields = [record.fields if record else {} for record in some]
-                yield [
-                    [path] * len(some),
-                    *([one.get(name) for one in fields] for name in _TEXT_FIELDS.values()),
-                    *([warc_format.whole_number(one.get(name)) for one in fields] for name in _NUMBER_FIELDS.values()),
-                    [record.block if record else None for record in some],
-                ]
+def _file_pieces(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The raw bytes of each file between its ``_OPENINGS``, in order and all in one task.
+
+    Hadoop's pass-through codec keeps the text reader from splitting a file, and from inflating it,
+    which would fail the job at the first damaged member.
+    """
+    # The setting's name differs between Hadoop's plain and shaded builds.
+    extension_setting = getattr(spark._jvm, _PASS_THROUGH).OPT_EXTENSION
+    codec = {"io.compression.codecs": _PASS_THROUGH, extension_setting: suffix[suffix.rindex(".") :]}
+    reader = spark.read.options(**codec, encoding="ISO-8859-1", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    lines = reader.text(folder, lineSep=_OPENINGS[suffix].decode("ISO-8859-1"))
+    return lines.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) AS piece")
+
+
+def _with_openings(pieces: Iterable[bytes], opening: bytes, file_size: int) -> Iterator[bytes]:
+    """Put back the bytes that a file was cut at. Only its size tells whether it ends with them."""
+    position = 0
+    for piece in pieces:
+        position += len(piece) + len(opening)
+        yield piece + opening if position <= file_size else piece
+
+
+def _file_records(batches: Iterator[pa.RecordBatch], opening: bytes) -> Iterator[tuple[str, dict, bytes | None]]:
+    rows = (row for batch in batches for row in zip(*(column.to_numpy(zero_copy_only=False) for column in batch)))
+    for (path, size), of_file in groupby(rows, itemgetter(0, 1)):
+        for record in warc_format.read_records(_with_openings(map(itemgetter(2), of_file), opening, int(size))):
+            yield path, *(record or ({}, None))
+
+
+def _next_slice(records: Iterator[tuple[str, dict, bytes | None]]) -> Iterator[tuple[str, dict, bytes | None]]:
+    size = 0
+    for path, fields, block in islice(records, _RECORDS_PER_BATCH):
+        yield path, fields, block
+        size += len(block or b"")
+        if size >= SLICE_BYTES:
+            return
+
+
+def _parse_files(batches: Iterator[pa.RecordBatch], opening: bytes) -> Iterator[Columns]:
+    records = _file_records(batches, opening)
+    while some := list(_next_slice(records)):
+        paths, fields, blocks = zip(*some)
+        yield [
+            paths,
+            *([one.get(name) for one in fields] for name in _TEXT_FIELDS.values()),
+            *([warc_format.whole_number(one.get(name)) for one in fields] for name in _NUMBER_FIELDS.values()),
+            blocks,
+        ]
 
 
 def stored_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all ``.warc`` and ``.warc.gz`` files under a folder. Damage is a row without a ``block``."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     columns = [*(f"{name} string" for name in _TEXT_FIELDS), *(f"{name} bigint" for name in _NUMBER_FIELDS)]
     schema = f"file string, {', '.join(columns)}, block binary"
-    return map_batches(reader.load(folder).select("path", "content"), _parse_files, schema)
+    return union_all(
+        [
+            map_batches(_file_pieces(spark, folder, suffix), partial(_parse_files, opening=opening), schema)
+            for suffix, opening in _OPENINGS.items()
+        ]
+    )
 
 
 def reassemble(records: DataFrame) -> DataFrame:

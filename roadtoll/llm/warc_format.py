@@ -4,7 +4,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 _LINE_END, _HEAD_END = b"\r\n", b"\r\n\r\n"
@@ -13,6 +13,12 @@ _GZIP_MAGIC, _GZIP_FRAMING = b"\x1f\x8b\x08", 31
 _INFLATE_STEP = 16 * 1024
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
+# A member that was cut off swallows some of those after it, which are looked for this far back.
+_LOOKBACK = 4 * 1024 * 1024
+
+# Spark cannot hold a longer value, so a greater length can only be reported as damage.
+_MAX_BLOCK_BYTES = 2**31 - 1
+
 # A gzip member without content, which readers pass over.
 EMPTY_MEMBER = zlib.compress(b"", 1, _GZIP_FRAMING)
 
@@ -42,39 +48,94 @@ def _parse_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip(" \t") for name, _, value in pairs}
 
 
-def _inflate(archive: bytes) -> Iterator[bytes | None]:
-    """Each gzip member's content, or None for a stretch that cannot be inflated."""
-    start = 0
-    while 0 <= start < len(archive):
-        inflater, parts, position = zlib.decompressobj(_GZIP_FRAMING), [], start
-        try:
-            while not inflater.eof and position < len(archive):
-                parts.append(inflater.decompress(archive[position : position + _INFLATE_STEP]))
-                position = min(position + _INFLATE_STEP, len(archive))
-        except zlib.error:
-            parts.clear()
-        yield b"".join(parts) if inflater.eof else None
-        start = position - len(inflater.unused_data) if inflater.eof else archive.find(_GZIP_MAGIC, start + 1)
-
-
-def _split_records(content: bytes) -> Iterator[Record | None]:
-    start = 0
-    while 0 <= start < len(content):
-        head_end = content.find(_HEAD_END, start)
-        fields = _parse_fields(content[start:head_end]) if head_end > 0 and content.startswith(_VERSION, start) else {}
+class _Stream:
+    """Bytes that arrive in pieces. ``ahead`` holds those that were looked at and are not used up yet."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self.ahead = iter(pieces), bytearray()
+
+    def has(self, size: int) -> bool:
+        """Whether at least so many bytes are left."""
+        while len(self.ahead) < size and (piece := next(self._pieces, None)) is not None:
+            self.ahead += piece
+        return len(self.ahead) >= size
+
+    def has_at(self, marker: bytes, position: int = 0) -> bool:
+        return self.has(position + len(marker)) and self.ahead.startswith(marker, position)
+
+    def find(self, marker: bytes) -> int:
+        searched = 0
+        while (found := self.ahead.find(marker, searched)) < 0:
+            searched = max(0, len(self.ahead) - len(marker))
+            if not self.has(len(self.ahead) + 1):
+                break
+        return found
+
+    def skip(self, size: int) -> None:
+        del self.ahead[:size]
+
+    def skip_to_next(self, marker: bytes) -> None:
+        """Use up at least one byte, and then all before the marker or the end."""
+        self.skip(1)
+        while self.has(len(marker)) and marker not in self.ahead:
+            self.skip(len(self.ahead) - len(marker) + 1)
+        self.skip(self.ahead.find(marker) if marker in self.ahead else len(self.ahead))
+
+
+def _inflate_member(stream: _Stream) -> Iterator[bytes]:
+    """The content of the gzip member that the stream starts with. Damage raises ``zlib.error``."""
+    inflater, position = zlib.decompressobj(_GZIP_FRAMING), 0
+    while not inflater.eof:
+        if position > _LOOKBACK:
+            stream.skip(position - _LOOKBACK)
+            position = _LOOKBACK
+        if not stream.has(position + 1):
+            raise zlib.error("The file ends inside a member")
+        step = stream.ahead[position : position + _INFLATE_STEP]
+        position += len(step)
+        yield inflater.decompress(step)
+    stream.skip(position - len(inflater.unused_data))
+
+
+def _split_records(stream: _Stream) -> Iterator[Record | None]:
+    while stream.has(1):
+        head_end = stream.find(_HEAD_END) if stream.has_at(_VERSION) else -1
+        fields = _parse_fields(stream.ahead[:head_end]) if head_end > 0 else {}
         length, first = whole_number(fields.get("content-length")), head_end + len(_HEAD_END)
-        if length is not None and length >= 0 and content.startswith(_HEAD_END, first + length):
-            yield Record(fields, content[first : first + length])
-            start = first + length + len(_HEAD_END)
+        if length is not None and 0 <= length <= _MAX_BLOCK_BYTES and stream.has_at(_HEAD_END, first + length):
+            yield Record(fields, bytes(stream.ahead[first : first + length]))
+            stream.skip(first + length + len(_HEAD_END))
         else:
             yield None
-            start = content.find(_VERSION, start + 1)
-
-
-def read_records(archive: bytes) -> Iterator[Record | None]:
-    """The records of a plain or compressed file. Damage gives a None, and reading goes on after it."""
-    for content in [archive] if archive.startswith(_VERSION) else _inflate(archive):
-        yield from [None] if content is None else _split_records(content)
+            stream.skip_to_next(_VERSION)
+
+
+def _member_records(stream: _Stream) -> Iterator[Record | None]:
+    """The records of one member. Each is held back until another follows it or the checksum agrees."""
+    held = []
+    try:
+        for record in _split_records(_Stream(_inflate_member(stream))):
+            if record:
+                yield from held
+                held.clear()
+            held.append(record)
+    except zlib.error:
+        held = [None]
+        stream.skip_to_next(_GZIP_MAGIC)
+    yield from held
+
+
+def read_records(pieces: Iterable[bytes]) -> Iterator[Record | None]:
+    """The records of a plain or compressed file, whose bytes may be cut into pieces anywhere.
+
+    Memory goes with the size of a record, not of the file. Damage gives a None, and reading goes
+    on after it.
+    """
+    stream = _Stream(pieces)
+    if stream.has_at(_VERSION):
+        yield from _split_records(stream)
+    while stream.has(1):
+        yield from _member_records(stream)
 
 
 def whole_number(text: str | None) -> int | None:

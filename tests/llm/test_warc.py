@@ -2,12 +2,14 @@
 
 import gzip
 import random
+import tracemalloc
+import zlib
 
 import pytest
 
 from roadtoll.llm import warc
 from roadtoll.llm.storage import store
-from roadtoll.llm.warc_format import decode_chunks, encode_chunks, sha1_base32
+from roadtoll.llm.warc_format import decode_chunks, encode_chunks, read_records, sha1_base32
 from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpus import prose
 
@@ -106,6 +108,50 @@ def test_segments_are_joined_in_any_order_and_every_fault_is_named(spark, tmp_pa
     )
 
 
+def test_files_larger_than_a_split_keep_blocks_that_hold_the_bytes_they_are_cut_at(spark, tmp_path):
+    blocks = [random.Random(n).randbytes(n * 40) + b"\x1f\x1f\x8b\x1f\x8b\x08WWARC/WARC/1.1\r\n" for n in range(60)]
+    stored = [record(block, WARC_Type="resource") for block in blocks]
+    (tmp_path / "plain.warc").write_bytes(b"".join(stored) + b"WARC/")
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(gzip.compress(one, 0) for one in stored) + b"\x1f\x8b")
+    (tmp_path / "empty.warc.gz").write_bytes(b"")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    found = rows(warc.stored_records(session, str(tmp_path)).select("block"))
+    assert_same_rows(found, [(block,) for block in [*blocks, None]] * 2)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 2, 5, 64, 10**6])
+def test_records_and_damage_do_not_depend_on_where_a_file_is_cut(piece_bytes):
+    def blocks(*parts):
+        content = b"".join(parts)
+        pieces = (content[start : start + piece_bytes] for start in range(0, len(content), piece_bytes))
+        return [one and one.block for one in read_records(pieces)]
+
+    a, b, c = (record(block) for block in (b"a", b"b", b"c"))
+    one, two, three = map(gzip.compress, (a, b, c))
+    assert blocks(a, b"junk", b, c[:-1]) == [b"a", None, b"b", None]
+    assert blocks(one, two[:-8], bytes(8), three, one[:-1]) == [b"a", None, b"c", None]
+    assert blocks(one[:25], two, three) == [None, b"b", b"c"]
+    assert blocks(gzip.compress(a + b + c)[:-1]) == [b"a", b"b", None]
+
+
+@pytest.mark.parametrize("layout", ["plain", "members", "solid"])
+def test_reading_a_file_takes_far_less_memory_than_its_size(layout):
+    stored, solid = record(random.Random(1).randbytes(50_000)), zlib.compressobj(0, wbits=31)
+    encode = {"plain": bytes, "members": lambda one: gzip.compress(one, 0), "solid": solid.compress}[layout]
+
+    def pieces():
+        yield from (encode(stored) for _ in range(2000))
+        yield solid.flush() if layout == "solid" else b""
+
+    tracemalloc.start()
+    try:
+        assert [len(one.block) for one in read_records(pieces())] == [50_000] * 2000
+        assert tracemalloc.get_traced_memory()[1] < 15_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(frame(spark, PAGES, []), str(tmp_path / "crawl"))
     assert rows(warc.read_archives(spark, str(tmp_path / "crawl"))) == []

@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +24,9 @@ from roadtoll.llm.batches import Columns, bounds_of, list_array, map_batches, ma
 from roadtoll.llm.bloom import BloomFilter
 from roadtoll.llm.expressions import or_empty, row_columns, text_digest, whole_row
 from roadtoll.llm.key_sums import count_keys
+from roadtoll.llm.plain_words import plain_word_hashes
 from roadtoll.llm.storage import store, store_numbered, store_with_total
-from roadtoll.llm.words import hash_words, ngram_hashes, split_words
+from roadtoll.llm.words import ngram_hashes
 from roadtoll.operators.joins import lookup_join, skew_safe_join
 
 
@@ -56,23 +56,13 @@ class Sensitivity:
         return MATCH * F.least(F.greatest(self.similarity * item_words, shortest), F.lit(self.long_match))
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Split at white space first, so that only the distinct tokens of a slice need cleaning."""
-    tokens, bounds = split_words(texts)
-    encoded = tokens.dictionary_encode()
-    cleaned = pc.replace_substring_regex(pc.utf8_lower(encoded.dictionary), r"[^\p{L}\p{M}\p{N}]+", " ")
-    words, word_bounds = split_words(cleaned)
-    in_order = list_array(hash_words(words), word_bounds).take(encoded.indices)
-    return in_order.values.to_numpy(), in_order.offsets.to_numpy()[bounds]
-
-
 def _valid(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text", F.make_valid_utf8(or_empty("text")))
 
 
 def _distinct_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     def describe(texts: pa.Array) -> Columns:
-        words, bounds = _word_hashes(texts)
+        words, bounds = plain_word_hashes(texts)
         grams, gram_bounds = ngram_hashes(words, bounds, seed_words)
         return [list_array(words.view(np.int64), bounds), list_array(grams.view(np.int64), gram_bounds)]
 
@@ -87,7 +77,7 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: Sensitivity) -> DataF
 
     def read_words(part: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         # Words that no item has are all counted under 0.
-        words, bounds = _word_hashes(part)
+        words, bounds = plain_word_hashes(part)
         yield pa.array((words * wanted.value.may_hold(words)).view(np.int64)), bounds
 
     counts, n_words = store_with_total(count_keys(texts, read_words, "bigint"), F.sum("count"))
@@ -112,7 +102,7 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: Sensitivity) -> DataF
 def _scan(batches: Iterator[pa.RecordBatch], seeds: Broadcast, seed_words: int) -> Iterator[Columns]:
     """The documents with an n-gram that may be a seed, with their words and those n-grams."""
     for part in slices(batches, "text"):
-        words, bounds = _word_hashes(part["text"])
+        words, bounds = plain_word_hashes(part["text"])
         grams, gram_bounds = ngram_hashes(words, bounds, seed_words)
         hits = np.flatnonzero(seeds.value.may_hold(grams))
         row = np.searchsorted(gram_bounds, hits, "right") - 1

@@ -4,9 +4,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from roadtoll.llm.alignment import align
 from roadtoll.llm.decontamination import drop_contaminated, find_contamination
+from roadtoll.llm.plain_words import plain_word_hashes
 from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
@@ -63,6 +68,24 @@ def test_alignment_matches_the_full_table():
         assert score == table_score(item, passage) == table_score(item, passage[start:stop])
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text() | st.text("aaaaAb9 ,éÉ\N{KELVIN SIGN}k\N{EM DASH}\N{KANGAROO}\u0301\0", max_size=90)))
+def test_plain_words_have_equal_hashes_just_if_they_are_equal(texts):
+    given_texts = pa.array(texts, pa.string())
+    cleaned = pc.replace_substring_regex(pc.utf8_lower(given_texts), r"[^\p{L}\p{M}\p{N}]+", " ")
+    by_text = [text.split() for text in cleaned.to_pylist()]
+    words = [word for text in by_text for word in text]
+    hashes, bounds = plain_word_hashes(given_texts)
+    assert np.diff(bounds).tolist() == [len(text) for text in by_text]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
+def test_every_part_of_a_long_word_counts_in_its_place():
+    a, b, c = (letter * 8 for letter in "abc")
+    words = [a, a + "a", a + a, a + b, b + a, a + b + c, a + c + b, a * 500, a * 499 + b]
+    assert len(set(plain_word_hashes(pa.array(words))[0])) == len(words)
+
+
 def test_seeds_find_every_copy_that_aligning_all_pairs_finds(spark):
     expected = list(brute_force())
     assert {doc_id for doc_id, *_ in expected} == {*range(10), *range(11, 105), None}

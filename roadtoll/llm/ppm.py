@@ -19,11 +19,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtoll.llm.batches import Columns, map_texts, raw_bytes
 from roadtoll.llm.key_sums import HEAD_SIZE, count_keys, sum_key_values
+from roadtoll.llm.saved_models import load_model, save_model
 from roadtoll.llm.storage import store
 from roadtoll.llm.words import as_bytes
 from roadtoll.operators.joins import shuffle_join, skew_safe_join
@@ -90,6 +91,15 @@ class PpmModel:
         )
         return cls(store(edges), order, fold_case)
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. Unsaved, it lasts only as long as the application."""
+        save_model(self.edges.sparkSession, folder, "ppm", vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PpmModel":
+        """The model that was saved in a folder."""
+        return cls(**load_model(spark, folder, "ppm"))
+
     def _contexts(self) -> DataFrame:
         """Each context, with the count that its symbols have in its next shorter context."""
         shorter = self.edges.where(F.col("order") < self.order).selectExpr("key AS shorter", "count AS below")

@@ -7,10 +7,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.llm.expressions import count_characters, entropy, let, or_empty, row_columns, share, whole_row
+from roadtoll.llm.saved_models import load_model, save_model
 from roadtoll.llm.trees import MAX_TRAINING_ROWS, Ensemble, fit_forest, training_sample
 
 # A candidate is a value that is assigned to a name, or a long token that isn't simply a word.
@@ -90,6 +91,17 @@ class SecretModel:
         features = let(F.struct("candidate", "before", "after"), lambda one: _features(one, F.col("path"), dictionary))
         return cls(fit_forest(training_sample(known, max_training_rows).withColumn("features", features)), dictionary)
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. None of the findings that it learned from is stored."""
+        parts = {"forest": self.forest.template, "dictionary": list(self.dictionary)}
+        save_model(SparkSession.active(), folder, "secrets", parts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SecretModel":
+        """The model that was saved in a folder. Its trees are run as SQL, so the folder must be a trusted one."""
+        parts = load_model(spark, folder, "secrets")
+        return cls(Ensemble(parts["forest"]), tuple(parts["dictionary"]))
+
 
 def _with_candidates(docs: DataFrame, path: str | None) -> DataFrame:
     """Each row with its candidates in their contexts (``found``), and the ``gaps`` around them."""

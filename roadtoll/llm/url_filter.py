@@ -7,10 +7,11 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.llm.expressions import count_characters, entropy, or_empty, row_columns, share, whole_row
+from roadtoll.llm.saved_models import load_model, save_model
 from roadtoll.llm.storage import store
 from roadtoll.llm.trees import MAX_TRAINING_ROWS, Ensemble, fit_boosted_trees, training_sample
 from roadtoll.operators.joins import broadcast_if_small, skew_safe_join
@@ -126,6 +127,17 @@ class UrlModel:
         sample = _with_parts(training_sample(known, max_training_rows))
         return cls(suffixes, fit_boosted_trees(suffixes.with_features(sample)))
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. Unsaved, it lasts only as long as the application."""
+        parts = {"overall": self.suffixes.overall, "suffixes": self.suffixes.table, "trees": self.trees.template}
+        save_model(self.suffixes.table.sparkSession, folder, "urls", parts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        """The model that was saved in a folder. Its trees are run as SQL, so the folder must be a trusted one."""
+        parts = load_model(spark, folder, "urls")
+        return cls(SuffixRates(parts["overall"], broadcast_if_small(parts["suffixes"])), Ensemble(parts["trees"]))
+
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK))

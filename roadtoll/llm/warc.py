@@ -233,24 +233,32 @@ def reassemble(records: DataFrame) -> DataFrame:
 
     origin = F.coalesce(F.when(is_continuation, F.col("origin_id")), F.col("record_id")).alias("origin")
     head = F.when(~is_continuation, F.struct(*_HEAD)).alias("head")
-    # Copies are folded before the segments of a record meet, so no group is larger than its record.
+    part = F.struct("segment", "total_length", "block").alias("part")
+    version = F.struct("total_length", F.sha2("block", 256)).alias("version")
+    # Copies and rival versions of a segment are folded before the segments of a record meet, so no
+    # group is larger than its record.
     distinct = (
         records.where(is_segment)
-        .select(origin, "segment", "total_length", "block", "file", head)
-        .groupBy("origin", "segment", "total_length", "block")
-        .agg(F.min("head").alias("head"), F.count("head").alias("copies"), F.min("file").alias("file"))
+        .select(origin, "segment", part, version, "file", head)
+        .groupBy("origin", "segment")
+        .agg(
+            *[F.min(name).alias(name) for name in ("part", "head", "file")],
+            (F.min("version") != F.max("version")).alias("is_disputed"),
+            F.count("head").alias("copies"),
+        )
     )
     gathered = distinct.groupBy("origin").agg(
-        F.sort_array(F.collect_list(F.struct("segment", "total_length", "block"))).alias("parts"),
+        F.sort_array(F.collect_list("part")).alias("parts"),
+        F.bool_or("is_disputed").alias("is_disputed"),
         F.min("head").alias("head"),
         F.greatest(F.sum("copies"), F.lit(1)).alias("copies"),
-        F.sum(F.length("block")).alias("length"),
+        F.sum(F.length("part.block")).alias("length"),
         F.min("file").alias("file"),
     )
     numbers, total = F.col("parts.segment"), F.element_at("parts", -1).total_length
     problem = (
         F.when(F.isnull("head"), "no_first_segment")
-        .when(F.size(F.array_distinct(numbers)) < F.size(numbers), "conflicting_segments")
+        .when(F.col("is_disputed"), "conflicting_segments")
         .when((numbers != F.sequence(F.lit(1).cast("bigint"), F.size(numbers))) | F.isnull(total), "missing_segment")
         .when(total != F.col("length"), "wrong_length")
     )

@@ -108,6 +108,15 @@ def test_segments_are_joined_in_any_order_and_every_fault_is_named(spark, tmp_pa
     )
 
 
+def test_thousands_of_rival_segments_are_not_gathered_into_their_record(spark, tmp_path):
+    rivals = [segments("disputed")[1].replace(b"200 OK", b"%06d" % n) for n in range(3000)]
+    nameless = [record(b"%d" % n, WARC_Type="continuation") for n in range(3000)]
+    (tmp_path / "rivals.warc").write_bytes(b"".join([*segments("disputed"), *rivals, *nameless]))
+    found = rows(warc.read_archives(spark, str(tmp_path)).select("record_id", "problem", "n_segments"))
+    expected = [("disputed", "conflicting_segments", len(segments("disputed"))), (None, "no_first_segment", 1)]
+    assert_same_rows(found, expected)
+
+
 def test_files_larger_than_a_split_keep_blocks_that_hold_the_bytes_they_are_cut_at(spark, tmp_path):
     blocks = [random.Random(n).randbytes(n * 40) + b"\x1f\x1f\x8b\x1f\x8b\x08WWARC/WARC/1.1\r\n" for n in range(60)]
     stored = [record(block, WARC_Type="resource") for block in blocks]

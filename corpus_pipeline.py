@@ -4,8 +4,13 @@ A stage is a function of the session, the documents that the stage before it kep
 folder, which holds ``labels`` and ``benchmark``. All but the last return the columns that they
 were given. Null and empty texts go in the first stage, repeated rows in the second, and an empty
 table passes through all five.
+
+As a program, this keeps each stage's result in an output folder, and goes on where it broke off.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,11 @@ from roadtoll.llm.quality_rules import drop_low_quality
 from roadtoll.llm.queries import packing_plan, read_table
 from roadtoll.llm.secret_examples import starter_findings
 from roadtoll.llm.secret_scan import SecretModel, redact_secrets
+from roadtoll.llm.stages import run_stages
 from roadtoll.llm.storage import store
+from roadtoll.session import build_session
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that the output folder lacks, and print each stage's rows and folder."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, redact and pack documents.")
+    parser.add_argument("data_dir", help=f"a folder with the Parquet tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output_dir", help="where the stages' results are kept")
+    given = parser.parse_args(arguments)
+    spark = build_session()
+    for name, folder in run_stages(spark, STAGES, given.data_dir, INPUT_TABLES, given.output_dir).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

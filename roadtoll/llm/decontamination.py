@@ -1,7 +1,7 @@
 """Finding benchmark items in training documents, verbatim or edited, by seeding and extending.
 
-1. An item's *seeds* are its word n-grams that the corpus's word frequencies make unlikely, and
-   that few other items have. Going by words, a seed stays rare even if the item has leaked often.
+1. An item's *seeds* are its word n-grams that the corpus's word frequencies make unlikely, however
+   many items have them. Going by words, a seed stays rare even if the item has leaked often.
 2. A Bloom filter of bounded size lets the scan drop nearly all n-grams of the corpus. The rest are
    joined to the seeds, which gives the passages that may hold an item.
 3. Smith-Waterman alignment scores each such passage against its item, word by word.
@@ -34,8 +34,9 @@ from roadtoll.operators.joins import lookup_join, skew_safe_join
 class Sensitivity:
     """What counts as a seed, and what as a copy.
 
-    An n-gram of ``seed_words`` is a seed if its words' surprisal adds up to ``seed_bits`` and at most
-    ``seed_items`` items have it. An item's ``min_seeds`` rarest n-grams are seeds in any case.
+    An n-gram of ``seed_words`` is a seed if its words' surprisal adds up to ``seed_bits``. An item's
+    ``min_seeds`` rarest n-grams are seeds in any case. Those that more than ``seed_items`` items have
+    are ranked apart, so a shared passage and the item's own words each get that many.
 
     An alignment gains 2 for an equal word and loses 1 for a changed, added or missing one. It is a
     copy if it reaches ``similarity`` of the item's full score, but it needs the score of at least
@@ -93,8 +94,8 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: Sensitivity) -> DataF
     holders = grams.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
     candidates = skew_safe_join(grams, holders, ["seed"]).join(weighed.where("can_occur"), ["item", "item_place"])
     is_widespread = F.col("holders") > rules.seed_items
-    rarest_first = Window.partitionBy("item").orderBy(is_widespread, F.desc("bits"), "item_place")
-    is_rare = ~is_widespread & (F.col("bits") >= rules.seed_bits)
+    rarest_first = Window.partitionBy("item", is_widespread).orderBy(F.desc("bits"), "item_place")
+    is_rare = F.col("bits") >= rules.seed_bits
     marked = candidates.withColumn("is_seed", is_rare | (F.row_number().over(rarest_first) <= rules.min_seeds))
     return store(marked.where("is_seed").select("seed", "item", "item_place", "n_words"))
 
@@ -126,6 +127,12 @@ def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
     return with_words.select("suspect", "item", "first", passage.alias("passage"))
 
 
+def _may_be_copy(rules: Sensitivity) -> Column:
+    """False only if a passage lacks so many of its item's words that no alignment can score enough."""
+    n_words = F.size("item_words")
+    return MATCH * (n_words - F.size(F.array_except("item_words", "passage"))) >= rules.needed_score(n_words)
+
+
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         pairs = zip(batch["item_words"], batch["passage"])
@@ -147,7 +154,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: Sensitivity) -> DataFr
 
     pairs = lookup_join(_passages(suspects, seeds), items.drop("grams"), ["item"], "inner")
     scored = "suspect bigint, item_digest binary, item_words int, score int, start_word int, stop_word int"
-    aligned = map_batches(pairs, _align_passages, scored)
+    aligned = map_batches(pairs.where(_may_be_copy(rules)), _align_passages, scored)
     copies = aligned.where(F.col("score") >= rules.needed_score(F.col("item_words")))
     best = F.min(F.struct((-F.col("score")).alias("rank"), "start_word", "stop_word", "score")).alias("best")
     chosen = copies.groupBy("suspect", "item_digest", "item_words").agg(best)

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,12 +48,12 @@ def corpus():
     return [*docs, (None, texts[5]), *odd_rows(long_words=5000)]
 
 
-def brute_force():
+def brute_force(docs, benchmark):
     def numbers(text):
         return np.array([hash(word) for word in re.findall(r"[^\W_]+", (text or "").lower())])
 
-    items = [(item_id, numbers(text)) for item_id, text in ITEMS if len(numbers(text)) >= 3]
-    for doc_id, text in corpus():
+    items = [(item_id, numbers(text)) for item_id, text in benchmark if len(numbers(text)) >= 3]
+    for doc_id, text in docs:
         words = numbers(text)
         for item_id, item in items:
             needed = 2 * min(max(len(item) / 2, min(len(item), 8)), 13)
@@ -87,11 +88,30 @@ def test_every_part_of_a_long_word_counts_in_its_place():
 
 
 def test_seeds_find_every_copy_that_aligning_all_pairs_finds(spark):
-    expected = list(brute_force())
+    expected = list(brute_force(corpus(), ITEMS))
     assert {doc_id for doc_id, *_ in expected} == {*range(10), *range(11, 105), None}
     assert_same_rows(rows(find_contamination(documents(spark, corpus()), frame(spark, BENCHMARK, ITEMS))), expected)
 
 
+@pytest.mark.parametrize("n_items", [9, 40])
+def test_a_passage_that_many_items_share_is_a_copy_of_each(spark, n_items):
+    # A made-up reading passage with its questions, and whole, partial, edited and too short copies of it.
+    passage = prose("reading", 59)
+    items = [(n, f"{passage} {prose(f'question {n}', 15)}") for n in range(n_items)]
+    words = passage.split()
+    planted = [passage, " ".join(words[20:33]), edited(passage, 0, 12), items[0][1], " ".join(words[:6])]
+    # The questions' words occur in the corpus too, but never in their order.
+    planted += [" ".join(reversed(text.split()[59:])) for _, text in items]
+    texts = [(n, f"{prose(f'head {n}', 300)} {part} {prose(f'tail {n}', 300)}") for n, part in enumerate(planted)]
+    expected = list(brute_force(texts, items))
+    assert {match[:2] for match in expected} == {(doc_id, n) for doc_id in range(4) for n in range(n_items)}
+    docs, benchmark = documents(spark, texts), frame(spark, BENCHMARK, items)
+    found = rows(find_contamination(docs, benchmark))
+    assert len(found) == len(expected)
+    assert_same_rows(found, expected)
+    assert_same_rows(rows(drop_contaminated(docs, benchmark).select("doc_id", "text")), texts[4:])
+
+
 def test_only_the_copies_go_even_if_a_clean_text_has_the_same_id(spark):
     clean = [(1, prose(1, 50)), (1, prose(1, 50)), (2, None), (None, "")]
     docs = documents(spark, [*clean, (1, ITEMS[0][1]), (None, ITEMS[1][1])])

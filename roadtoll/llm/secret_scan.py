@@ -3,6 +3,7 @@
 Everything is an expression over one row's text, so a scan shuffles nothing.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ CANDIDATE = f"{_ASSIGNED}|{_TOKEN}"
 # The characters on either side of a candidate in which its neighbouring words are looked for.
 CONTEXT = 40
 
+# No candidate has fewer than eight characters, so this many of them fill a context.
+_NEIGHBOURS = math.ceil(CONTEXT / 8)
+
 # Words that announce a credential, and words that announce a harmless random-looking value.
 CREDENTIAL_WORDS = ("auth", "bearer", "credential", "key", "passphrase", "passwd", "password", "pwd", "secret", "token")
 PUBLIC_WORDS = ("checksum", "commit", "digest", "etag", "hash", "id", "integrity", "md5", "sha", "uuid", "version")
@@ -111,8 +115,13 @@ def _with_candidates(docs: DataFrame, path: str | None) -> DataFrame:
 
     def in_context(candidates: Column, gaps: Column) -> Column:
         def one(candidate: Column, at: Column) -> Column:
-            before = F.substring_index(F.right(gaps[at], F.lit(CONTEXT)), "\n", -1)
-            after = F.substring_index(F.left(gaps[at + 1], F.lit(CONTEXT)), "\n", 1)
+            # The nearby pieces are joined, since cutting the text at a place would read it from its start each time.
+            earlier, later = [], []
+            for step in range(_NEIGHBOURS):
+                earlier = [F.get(candidates, at - step - 1), F.get(gaps, at - step), *earlier]
+                later = [*later, F.get(gaps, at + step + 1), F.get(candidates, at + step + 1)]
+            before = F.substring_index(F.right(F.concat_ws("", *earlier), F.lit(CONTEXT)), "\n", -1)
+            after = F.substring_index(F.left(F.concat_ws("", *later), F.lit(CONTEXT)), "\n", 1)
             return F.struct(candidate.alias("candidate"), before.alias("before"), after.alias("after"))
 
         return F.struct(F.transform(candidates, one).alias("found"), gaps.alias("gaps"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadtoll.llm.secret_examples import starter_findings
-from roadtoll.llm.secret_scan import SecretModel, list_candidates, redact_secrets, scan_secrets
+from roadtoll.llm.secret_scan import CANDIDATE, CONTEXT, SecretModel, list_candidates, redact_secrets, scan_secrets
 from tests.helpers import assert_same_rows, plan_of, rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -54,6 +54,38 @@ def test_the_forest_removes_false_alarms_on_held_out_lines(spark, model):
     assert not re.search("Python|Arrow|UDF|hashpartitioning", plan_of(scanned))
 
 
+def test_values_under_long_names_are_masked(spark, model):
+    lines = []
+    for seed in range(10):
+        # Both values are made up for the test.
+        digest, password = made_up(seed, HEX, 40), f"{made_up(seed, ALPHANUMERIC, 11)}!{seed}"
+        lines += [
+            ("DATABASE_PASSWORD={}", password, "[SECRET]"),
+            ("export SMTP_SERVER_PASSWORD='{}'", password, "[SECRET]"),
+            ('GITHUB_ACCESS_TOKEN = "{}"', digest, "[SECRET]"),
+            ("service_client_secret: {}", digest, "[SECRET]"),
+            ("RELEASE_COMMIT_HASH={}", digest, digest),
+        ]
+    docs = documents(spark, [(n, line.format(value)) for n, (line, value, _) in enumerate(lines)])
+    redacted = dict(rows(redact_secrets(docs, model).select("doc_id", "text")))
+    wrong = [redacted[n] for n, (line, _, shown) in enumerate(lines) if redacted[n] != line.format(shown)]
+    assert len(wrong) == 0, wrong
+
+
+def test_contexts_are_the_characters_around_a_candidate_on_its_line(spark):
+    # Made-up values that lie close together, with and without anything between them.
+    parts = ["DATABASE_PASSWORD=", "a=12345678", ":abcdefgh", " ", " ", "\n", "\N{KANGAROO}", made_up(0, HEX, 50)]
+    texts = ["".join(random.Random(seed).choices(parts, k=40)) for seed in range(30)] + [":12345678 " * 12]
+    docs = documents(spark, list(enumerate(texts)))
+    expected = []
+    for n, marked in rows(docs.select("doc_id", F.regexp_replace("text", CANDIDATE, "|$0|"))):
+        pieces = marked.split("|")
+        for at in range(1, len(pieces), 2):
+            before, after = "".join(pieces[:at])[-CONTEXT:], "".join(pieces[at + 1 :])[:CONTEXT]
+            expected.append((n, pieces[at], before.split("\n")[-1], after.split("\n")[0]))
+    assert_same_rows(rows(list_candidates(docs).drop("path")), expected)
+
+
 def test_secrets_are_located_and_masked_anywhere_in_a_long_text(spark, model):
     values = [made_up(n, HEX, 40) for n in range(37)]
     text = "".join(f'\N{KANGAROO} {prose(n, 400)} 1234567812345678\ntoken = "{key}"' for n, key in enumerate(values))

@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, verbatim or edited, by seeding and extending.
 
 1. An item's *seeds* are its word n-grams that the corpus's word frequencies make unlikely, however
-   many items have them. Going by words, a seed stays rare even if the item has leaked often.
+   many items have them. Every stretch that is long enough to be a copy has a seed, even if the item
+   has leaked so often that its words are common.
 2. A Bloom filter of bounded size lets the scan drop nearly all n-grams of the corpus. The rest are
    joined to the seeds, which gives the passages that may hold an item.
 3. Smith-Waterman alignment scores each such passage against its item, word by word.
@@ -36,7 +37,8 @@ class Sensitivity:
 
     An n-gram of ``seed_words`` is a seed if its words' surprisal adds up to ``seed_bits``. An item's
     ``min_seeds`` rarest n-grams are seeds in any case. Those that more than ``seed_items`` items have
-    are ranked apart, so a shared passage and the item's own words each get that many.
+    are ranked apart, so a shared passage and the item's own words each get that many. The rarest
+    n-gram of every stretch that would be a copy by itself is a seed too.
 
     An alignment gains 2 for an equal word and loses 1 for a changed, added or missing one. It is a
     copy if it reaches ``similarity`` of the item's full score, but it needs the score of at least
@@ -72,6 +74,15 @@ def _distinct_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return store_numbered(items.where(F.size("item_words") >= seed_words), "item")
 
 
+def _ranked_in_stretches(grams: DataFrame, rules: Sensitivity) -> DataFrame:
+    """Each n-gram with its ``rank`` by rarity in every run of words around it that is just long enough for a copy."""
+    place, n_words = F.col("item_place"), F.col("n_words")
+    length = F.greatest(F.ceil(rules.needed_score(n_words) / MATCH), F.lit(rules.seed_words))
+    starts = F.sequence(F.greatest(place + rules.seed_words - length, F.lit(0)), F.least(place, n_words - length))
+    rarest_first = Window.partitionBy("item", "stretch").orderBy(F.desc("bits"), "item_place")
+    return grams.withColumn("stretch", F.explode(starts)).withColumn("rank", F.row_number().over(rarest_first))
+
+
 def _rare_seeds(items: DataFrame, texts: DataFrame, rules: Sensitivity) -> DataFrame:
     item_words = items.select("item", F.posexplode("item_words").alias("item_place", "key"))
     wanted = BloomFilter.broadcast(item_words.select("key"))
@@ -97,7 +108,8 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: Sensitivity) -> DataF
     rarest_first = Window.partitionBy("item", is_widespread).orderBy(F.desc("bits"), "item_place")
     is_rare = F.col("bits") >= rules.seed_bits
     marked = candidates.withColumn("is_seed", is_rare | (F.row_number().over(rarest_first) <= rules.min_seeds))
-    return store(marked.where("is_seed").select("seed", "item", "item_place", "n_words"))
+    seeds = _ranked_in_stretches(marked, rules).where("is_seed OR rank = 1")
+    return store(seeds.select("seed", "item", "item_place", "n_words").distinct())
 
 
 def _scan(batches: Iterator[pa.RecordBatch], seeds: Broadcast, seed_words: int) -> Iterator[Columns]:
@@ -166,7 +178,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Sensitivity
 
     It has ``doc_id``, ``item_id``, the best alignment's ``score``, its ``similarity`` (1 for a whole
     verbatim copy), and its place from ``start_word`` to before ``stop_word``. Of equally good
-    alignments the first counts.
+    alignments the first counts. Every verbatim copy is found, and an edited one if it leaves a seed whole.
 
     Null texts match nothing, and neither do items of fewer words than a seed. Ids are only carried
     along, so repeated rows on either side repeat their matches. Other columns are ignored, and if

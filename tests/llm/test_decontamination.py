@@ -112,6 +112,20 @@ def test_a_passage_that_many_items_share_is_a_copy_of_each(spark, n_items):
     assert_same_rows(rows(drop_contaminated(docs, benchmark).select("doc_id", "text")), texts[4:])
 
 
+def test_every_shortest_verbatim_copy_of_a_much_leaked_item_is_found(spark):
+    # Made-up items, leaked so often that none of their words is rare, and the fewest words that copy each.
+    shortest = {5: 5, 15: 8, 21: 11, 59: 13}
+    items = [(length, prose(f"leaked {length}", length)) for length in shortest]
+    planted = [text for _, text in items] * 10
+    for length, text in items:
+        words, needed = text.split(), shortest[length]
+        planted += [" ".join(words[start : start + needed]) for start in range(length - needed + 1)]
+    texts = list(enumerate(planted))
+    found = rows(find_contamination(documents(spark, texts), frame(spark, BENCHMARK, items)))
+    assert len(found) == len(texts)
+    assert_same_rows(found, list(brute_force(texts, items)))
+
+
 def test_only_the_copies_go_even_if_a_clean_text_has_the_same_id(spark):
     clean = [(1, prose(1, 50)), (1, prose(1, 50)), (2, None), (None, "")]
     docs = documents(spark, [*clean, (1, ITEMS[0][1]), (None, ITEMS[1][1])])

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from roadtoll import folders
 from roadtoll.llm import warc
+from roadtoll.llm.collocations import mine_collocations
 from roadtoll.llm.decontamination import find_contamination
+from roadtoll.llm.hard_negatives import mine_hard_negatives
 from roadtoll.llm.near_duplicates import find_near_duplicates
 from roadtoll.llm.packing import pack_pieces
 from roadtoll.llm.ppm import PpmModel
 from roadtoll.llm.quality_rules import judge_quality
+from roadtoll.llm.recurring_passages import remove_recurring_passages
 from roadtoll.llm.repeated_spans import remove_repeated_spans
 from roadtoll.llm.secret_examples import starter_findings
 from roadtoll.llm.secret_scan import SecretModel, scan_secrets
@@ -24,10 +27,11 @@ from roadtoll.sources.raw import raw_path
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
+ANCHOR_STRIDE = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
+    """One table of a data folder: ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
     return spark.read.parquet(raw_path(data_dir, name))
 
 
@@ -123,3 +127,29 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that copies a benchmark item, with the item and the alignment."""
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def recurring_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once every recurring run of 35 words is removed."""
+    cleaned = remove_recurring_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 firmest phrases: their count a, their parts' l and r, and the language's words n."""
+    return mine_collocations(read_table(spark, data_dir, "documents")).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "language_words AS n",
+        "score",
+    )
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of five positives of every fiftieth row, searched among all rows."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_STRIDE == 0)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from roadtoll.llm.batches import bounds_of, places
+from roadtoll.llm.batches import bounds_of, list_array, places
 
 # 2^64 over the golden ratio, which spreads numbers over the high bits of a product.
 GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -31,6 +31,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.values.filter(is_word), bounds_of(is_word)[parts.offsets.to_numpy()]
 
 
+def join_runs(words: pa.Array, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """For each run of so many words from a first one on, its words joined by one space."""
+    run, place = places(lengths)
+    return pc.binary_join(list_array(words.take(firsts[run] + place), bounds_of(lengths)), pa.scalar(" ", words.type))
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts as Python's bytes, whether or not they are valid UTF-8."""
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()

@@ -10,6 +10,16 @@ from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
 
+def assert_matches_its_sql(result, name, data_dir):
+    with duckdb.connect() as database:
+        for table in ("documents", "pages", "embeddings"):
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        stated = database.sql(queries.sql_of(name))
+        columns, expected = stated.columns, stated.fetchall()
+    assert expected and result.columns[: len(columns)] == columns
+    assert_same_rows(rows(result.select(columns)), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -17,17 +27,17 @@ from tests.llm.corpus import documents, edited, odd_rows, prose
         queries.quality_verdicts,
         queries.language_model_scores,
         queries.near_duplicate_components,
+        queries.recurring_passage_removal,
+        queries.top_collocations,
     ],
 )
 def test_query_matches_its_sql(spark, small_dir, query):
-    with duckdb.connect() as database:
-        for table in ("documents", "pages"):
-            database.read_parquet(f"{small_dir}/{table}.parquet").create_view(table)
-        stated = database.sql(queries.sql_of(query.__name__))
-        columns, expected = stated.columns, stated.fetchall()
-    result = query(spark, small_dir)
-    assert result.columns[: len(columns)] == columns
-    assert_same_rows(rows(result.select(columns)), expected)
+    assert_matches_its_sql(query(spark, small_dir), query.__name__, small_dir)
+
+
+def test_the_training_triples_match_their_sql(spark, small_dir):
+    triples = queries.training_triples(queries.read_table(spark, small_dir, "embeddings"))
+    assert_matches_its_sql(triples, "training_triples", small_dir)
 
 
 def data_folder(spark, folder, docs, labels, items):

@@ -15,5 +15,6 @@ FROM splits AS rule
 JOIN counts AS x ON x.itemset = antecedents
 JOIN counts AS y ON y.itemset = consequents
 WHERE rule.held * rule.total >= x.held * y.held
-    AND list_has_all(antecedents, list_transform(antecedents, lambda item: split_part(item, '#2', 1)))
-    AND list_has_all(rule.itemset, list_transform(consequents, lambda item: split_part(item, '#2', 1)))
+    AND NOT regexp_matches(rule.itemset::VARCHAR, '#([4-9]|\d\d)')
+    AND list_has_all(antecedents, list_transform(antecedents, lambda item: replace(replace(item, '#2', ''), '#3', '#2')))
+    AND list_has_all(rule.itemset, list_transform(consequents, lambda item: replace(replace(item, '#2', ''), '#3', '#2')))

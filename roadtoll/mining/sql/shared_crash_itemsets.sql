@@ -5,8 +5,8 @@ WITH RECURSIVE shared AS (
     FROM victims
     QUALIFY count(*) OVER (PARTITION BY crash_id) > 1
 ), items AS (
-    SELECT DISTINCT crash_id,
-        kind || if(row_number() OVER (PARTITION BY crash_id, kind) > 1, '#2', '') AS item,
+    SELECT crash_id,
+        concat(kind, '#' || nullif(row_number() OVER (PARTITION BY crash_id, kind), 1)) AS item,
         (SELECT count(DISTINCT crash_id) FROM shared) AS total
     FROM shared
 ), grown AS (

@@ -160,20 +160,24 @@ def killed_together(
     """Rules about up to ``max_victims`` people who die in one crash.
 
     A basket is a crash with several victim records. Each item is one victim, as road user and age
-    group, such as ``Passenger/17_to_25``; ``#2`` after it is a second victim of that kind. Every
+    group, such as ``Passenger/17_to_25``; ``#2`` after it is the second victim of that kind, and so on. Every
     record counts, since a look-alike cannot be told from a record that was entered twice.
     """
     kind = F.concat_ws("/", *[F.coalesce(name, F.lit(MISSING_VALUE)) for name in ("road_user", "age_group")])
     kinds = victims.where("crash_id IS NOT NULL").groupBy("crash_id", kind.alias("kind")).count()
+    numbered = f"transform(sequence(1, least(count, {max_victims:d})), n -> if(n = 1, kind, kind || '#' || n))"
     lists = kinds.groupBy("crash_id").agg(
-        F.expr("flatten(collect_list(if(count > 1, array(kind, kind || '#2'), array(kind)))) AS items"),
+        F.expr(f"flatten(collect_list({numbered})) AS items"),
         F.expr("sum(count) AS victims"),
     )
     frequent = mine_item_lists(lists.where("victims > 1"), "items", min_support, max_victims)
 
-    # A second victim implies a first, so a rule says something only if it names the first no later.
+    # A victim implies the one before, so a rule says something only if it names that one no later.
+    # One that named a victim beyond ``max_victims`` would therefore be about too many people.
     def names_firsts(side: str, earlier: str) -> str:
-        return f"forall({side}, item -> array_contains({earlier}, regexp_replace(item, '#2$', '')))"
+        number = "try_cast(regexp_extract(item, '#([0-9]+)$') AS int)"
+        before = f"regexp_replace(item, '#[0-9]+$', if({number} > 2, '#' || ({number} - 1), ''))"
+        return f"forall({side}, item -> array_contains({earlier}, {before}))"
 
     rules = derive_rules(frequent, min_lift).where(names_firsts("antecedents", "antecedents"))
     return rules.where(names_firsts("consequents", "antecedents || consequents")).select(*RULE_COLUMNS)

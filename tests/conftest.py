@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -26,6 +27,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def own_database(spark):
+    """A new current database, so that a test neither finds another's catalog tables nor leaves its own."""
+    before, name = spark.catalog.currentDatabase(), f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    spark.catalog.setCurrentDatabase(name)
+    yield
+    spark.catalog.setCurrentDatabase(before)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -1,19 +1,57 @@
 """Checking keys between tables.
 
-The keys of all tables are stacked and counted in one aggregation. That replaces an anti-join per
-relation with a single shuffle, in which a hot key costs no more than any other.
+The keys of all tables are stacked and counted in one aggregation, as bitmaps where those suit. That
+replaces an anti-join per relation with a single shuffle, in which a hot key costs no more than any other.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from roadtoll.functions.text import quoted
+from roadtoll.operators.key_sets import KeyComparison, Pairs, suits_bitmaps
 from roadtoll.operators.ordering import lowest_values
 from roadtoll.operators.unions import union_all
-from roadtoll.session import small_table
+from roadtoll.session import map_concurrently, small_table
+
+
+def _report(pairs: Pairs, counts: DataFrame, samples: DataFrame) -> DataFrame:
+    """A row for every pair, from the counts and samples of those that have any."""
+    listed = small_table(
+        counts.sparkSession,
+        [(place, *pair) for place, pair in enumerate(pairs)],
+        {"pair": "int", "parent_table": "string", "child_table": "string"},
+    )
+
+    # Counts and samples have at most one row per pair, which bounds the broadcasts.
+    return (
+        listed.join(F.broadcast(counts), "pair", "left")
+        .join(F.broadcast(samples), "pair", "left")
+        .fillna(0)
+        .withColumn("sample_keys", F.expr("coalesce(sample_keys, array())"))
+        .drop("pair")
+    )
+
+
+def check_references(tables: Mapping[str, DataFrame], key: str, pairs: Pairs, examples: int = 5) -> DataFrame:
+    """For each (parent, child) pair of tables, the keys that only the child has. Null is no key.
+
+    The result has both sides' numbers of distinct keys, the number of orphans and the lowest few of
+    them. Serial ids are compared as bitmaps. Texts and scattered numbers take a row per key instead.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    is_dense = dict(zip(tables, map_concurrently(spark, lambda table: suits_bitmaps(table, key), tables.values())))
+    dense = [pair for pair in pairs if all(map(is_dense.get, pair))]
+    reports = []
+    if dense:
+        compared = KeyComparison(tables, key, dense)
+        reports.append(_report(dense, compared.counts(), compared.lowest_orphans(examples)))
+    if scattered := [pair for pair in pairs if pair not in dense]:
+        named = {name: tables[name] for pair in scattered for name in pair}
+        reports.append(orphan_keys(key_holders(named, key), named, scattered, examples))
+    return union_all(reports)
 
 
 def key_holders(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -22,18 +60,12 @@ def key_holders(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return union_all(marked).where(F.isnotnull(key)).groupBy(key).agg(F.bit_or("bit").alias("holders"))
 
 
-def orphan_keys(
-    keys: DataFrame, tables: Iterable[str], relations: Sequence[tuple[str, str]], examples: int = 5
-) -> DataFrame:
-    """For each (parent, child) pair of the tables of ``key_holders``, the keys that only the child has.
-
-    The result has both sides' numbers of distinct keys, the number of orphans and the lowest few
-    of them.
-    """
+def orphan_keys(keys: DataFrame, tables: Iterable[str], relations: Pairs, examples: int = 5) -> DataFrame:
+    """The report of ``check_references`` from the ``key_holders`` of the tables."""
     key, bits = keys.columns[0], {name: 1 << place for place, name in enumerate(tables)}
     sides = [(f"holders & {bits[parent]} > 0", f"holders & {bits[child]} > 0") for parent, child in relations]
     cells = ", ".join(f"{place}, {parent}, {child}" for place, (parent, child) in enumerate(sides))
-    per_relation = f"stack({len(sides)}, {cells}) AS (relation, in_parent, in_child)"
+    per_relation = f"stack({len(sides)}, {cells}) AS (pair, in_parent, in_child)"
     is_orphan = "in_child AND NOT in_parent"
 
     # Keys are counted per set of holders, or cut down to orphans, before each relation looks at them.
@@ -41,7 +73,7 @@ def orphan_keys(
         keys.groupBy("holders")
         .count()
         .selectExpr("count", per_relation)
-        .groupBy("relation")
+        .groupBy("pair")
         .agg(
             F.expr("sum(if(in_parent, count, 0)) AS parent_keys"),
             F.expr("sum(if(in_child, count, 0)) AS child_keys"),
@@ -50,21 +82,7 @@ def orphan_keys(
     )
     suspects = keys.where(" OR ".join(f"{child} AND NOT {parent}" for parent, child in sides))
     orphans = suspects.selectExpr(quoted(key), per_relation).where(is_orphan)
-    samples = lowest_values(orphans, ["relation"], key, examples, "sample_keys")
-    listed = small_table(
-        keys.sparkSession,
-        [(place, *relation) for place, relation in enumerate(relations)],
-        {"relation": "int", "parent_table": "string", "child_table": "string"},
-    )
-
-    # Counts and samples have at most one row per relation, which bounds the broadcasts.
-    return (
-        listed.join(F.broadcast(counts), "relation", "left")
-        .join(F.broadcast(samples), "relation", "left")
-        .fillna(0)
-        .withColumn("sample_keys", F.expr("coalesce(sample_keys, array())"))
-        .drop("relation")
-    )
+    return _report(relations, counts, lowest_values(orphans, ["pair"], key, examples, "sample_keys"))
 
 
 def _as_key(field: StructField) -> str:

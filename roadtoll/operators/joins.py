@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.functions.ratios import wide
+from roadtoll.operators.hot_keys import check_key_types, salted_join
 from roadtoll.operators.lineage import Measured, measure
 
 _KEY_HASH = "_key_hash"
+_ADAPTIVE_SWITCHES = ("enabled", "skewJoin.enabled")
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,15 +21,21 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     return left.hint("merge").join(right, list(on), how)
 
 
+def _splits_hot_keys(spark: SparkSession) -> bool:
+    return all(spark.conf.get(f"spark.sql.adaptive.{name}").lower() == "true" for name in _ADAPTIVE_SWITCHES)
+
+
 def skew_safe_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A ``shuffle_join`` in which adaptive execution is always able to split a hot key of ``rows``.
+    """A ``shuffle_join`` in which a hot key of ``rows`` is split: by adaptive execution, or else by salting.
 
     Spark splits a skewed partition only if both sides come straight out of a shuffle. A lookup
     that was just aggregated by the join key doesn't, and then the hot key (often null) silently
     lands in one task. Joining on the key's hash as well gives the lookup a shuffle of its own.
+    Where adaptive execution is off this is a ``salted_join``, which reads ``rows`` once more.
     """
-    if any(dict(rows.dtypes)[key] != dict(lookup.dtypes)[key] for key in on):
-        raise TypeError(f"The join keys {', '.join(on)} must have the same types on both sides")
+    if not _splits_hot_keys(rows.sparkSession):
+        return salted_join(rows, lookup, on, how)
+    check_key_types(rows, lookup, on)
     key_hash = F.hash(*on)
     left, right = rows.withColumn(_KEY_HASH, key_hash), lookup.withColumn(_KEY_HASH, key_hash)
     return shuffle_join(left, right, [*on, _KEY_HASH], how).drop(_KEY_HASH)
@@ -49,7 +57,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     If it is small, ``rows`` is not shuffled at all. Otherwise this is a ``skew_safe_join``.
     """
-    return skew_safe_join(rows, broadcast_if_small(lookup), on, how)
+    check_key_types(rows, lookup, on)
+    measured = measure(lookup)
+    join = shuffle_join if measured.is_small else skew_safe_join
+    return join(rows, broadcast_within(measured.frame, measured), on, how)
 
 
 def attach_child_summary(

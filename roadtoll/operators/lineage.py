@@ -5,7 +5,7 @@ Everything is kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -42,6 +42,11 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of the largest frame that is broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _bytes_in_memory(field: StructField) -> str:
     if isinstance(field.dataType, StringType | BinaryType):
         return f"8 + coalesce(octet_length({quoted(field.name)}), 0)"
@@ -60,6 +65,6 @@ def measure(frame: DataFrame) -> Measured:
     figures = [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum(8L + {row_bytes}), 0) AS bytes")]
     kept = checkpoint(frame.observe(size, *figures))
     observed = size.get
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = broadcast_limit(frame.sparkSession)
     is_tiny = observed["bytes"] <= min(limit, TINY_BYTES)
     return Measured(kept.coalesce(1) if is_tiny else kept, observed["rows"], observed["bytes"] <= limit)

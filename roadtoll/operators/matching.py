@@ -1,32 +1,68 @@
-"""Matching names by containment, with equi-joins instead of a comparison of all pairs."""
+"""Matching names by containment or as patterns, with equi-joins instead of a comparison of all pairs."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtoll.functions.patterns import finds, is_pattern, required_literals
 from roadtoll.functions.text import quoted
+from roadtoll.operators.hot_keys import salted_join
 from roadtoll.operators.joins import skew_safe_join
+from roadtoll.operators.lineage import checkpoint
 from roadtoll.operators.ordering import first_row_per_key
 
+GRAM_LENGTH = 3
+
+
+def _substrings(text: Column, width: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.length(text) - width + 1), lambda start: text.substr(start, width))
+
+
+def _with_pieces(entries: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """Each entry once for every distinct ``_piece`` of its text that is as long as any of the wanted ones."""
+    whole = F.col(quoted(text))
+    widths = wanted.select(F.length("_piece").alias("_width")).distinct()
+    sized = entries.withColumn("_width", F.explode(F.sequence(F.lit(0), F.length(whole))))
+    pieces = F.explode(F.array_distinct(_substrings(whole, F.col("_width"))))
+    return skew_safe_join(sized, widths, ["_width"], "left_semi").withColumn("_piece", pieces).drop("_width")
+
+
+def _containing(names: DataFrame, entries: DataFrame, text: str) -> DataFrame:
+    return _with_pieces(entries, text, names.toDF("_piece")).withColumnRenamed("_piece", "_name")
+
+
+def _matching(names: DataFrame, entries: DataFrame, text: str) -> DataFrame:
+    """The entries in which each pattern is found, tried only on those that have its rarest required trigram."""
+    patterns = checkpoint(names.distinct().where(is_pattern(F.col("_name"))))
+    literal = F.col("_literal")
+    required = checkpoint(
+        patterns.select("_name", F.posexplode(required_literals(F.col("_name"))).alias("_alternative", "_literals"))
+        .withColumn("_literal", F.explode("_literals"))
+        .withColumn("_piece", F.explode(_substrings(literal, F.least(F.length(literal), F.lit(GRAM_LENGTH)))))
+        .select("_name", "_alternative", "_piece")
+    )
+    grams = required.select("_piece").distinct()
+    index = checkpoint(skew_safe_join(_with_pieces(entries, text, grams), grams, ["_piece"], "left_semi"))
+    rated = skew_safe_join(required, index.groupBy("_piece").agg(F.count("*").alias("_entries")), ["_piece"])
+    rarest = checkpoint(first_row_per_key(rated, ["_name", "_alternative"], ["_entries", "_piece"]))
+    candidates = salted_join(index, rarest.select("_name", "_piece"), ["_piece"], both_sides=True)
+    return candidates.where(finds(F.col("_name"), F.col(quoted(text)))).drop("_piece")
+
 
 def first_containing_match(
-    names: DataFrame, name: str, entries: DataFrame, text: str, order: Sequence[str]
+    names: DataFrame, name: str, entries: DataFrame, text: str, order: Sequence[str], *, regex: bool = False
 ) -> DataFrame:
-    """Left-join each name to the first entry, in the order, whose text literally contains it.
+    """Left-join each name to the first entry, in the order, whose text contains it.
 
     Every entry is cut into its substrings of the lengths that names have. The first entry of
     each substring is kept, and names are looked up among those. The work grows with the sum of
     the two tables, not with their product. The entries' other columns are added to ``names``.
+
+    With ``regex`` a name is a regular expression, and one that isn't valid matches nothing. The
+    entries are then indexed by trigram. Only a pattern that requires no text at all, such as
+    ``.*``, has to be tried on all of them, and that work is spread over tasks.
     """
-    whole = quoted(text)
-    widths = names.select(F.length(name).alias("_width")).distinct()
-    sized = entries.withColumn("_width", F.expr(f"explode(sequence(0, length({whole})))"))
-    pieces = (
-        skew_safe_join(sized, widths, ["_width"], "left_semi")
-        .withColumn("_start", F.expr(f"explode(sequence(1, length({whole}) - _width + 1))"))
-        .withColumn("_piece", F.expr(f"substring({whole}, _start, _width)"))
-        .drop(text, "_start", "_width")
-    )
-    firsts = first_row_per_key(pieces, ["_piece"], order).drop(*order)
-    return skew_safe_join(names, firsts.withColumnRenamed("_piece", name), [name])
+    found = (_matching if regex else _containing)(names.select(F.col(quoted(name)).alias("_name")), entries, text)
+    firsts = first_row_per_key(found.drop(text), ["_name"], order).drop(*order)
+    return skew_safe_join(names, firsts.withColumnRenamed("_name", name), [name])

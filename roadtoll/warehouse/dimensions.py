@@ -138,15 +138,20 @@ def population(crashes: DataFrame, report: DataFrame) -> DataFrame:
     )
 
 
-def lga_populations(crashes: DataFrame, report: DataFrame) -> DataFrame:
+def lga_names(crashes: DataFrame) -> DataFrame:
+    """Each local government area that the crashes name, as ``lga_name``."""
+    return crashes.select(F.col(LGA).alias("lga_name")).where(F.col("lga_name") != UNKNOWN).distinct()
+
+
+def lga_populations(crashes: DataFrame, report: DataFrame, *, regex: bool = False) -> DataFrame:
     """Each local government area that the crashes name, with its population if known.
 
     Crash records often shorten a name, so the first report name that contains it is its match.
+    With ``regex`` the name is read as a pattern, as the legacy load did.
     """
-    names = crashes.select(F.col(LGA).alias("lga_name")).where(F.col("lga_name") != UNKNOWN)
     entries = report.selectExpr("file_name", "line_no", "lga_name", "lga_population AS population")
     matched = first_containing_match(
-        measure(names.distinct()).frame, "lga_name", entries, "lga_name", ["file_name", "line_no"]
+        measure(lga_names(crashes)).frame, "lga_name", entries, "lga_name", ["file_name", "line_no"], regex=regex
     )
     return matched.withColumn("data_source", provenance(F.col("population")))
 

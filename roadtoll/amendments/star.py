@@ -1,65 +1,71 @@
 """Carrying amendment notices through a stored warehouse, so that all its tables change together."""
 
+from copy import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll import folders
-from roadtoll.amendments.notices import PRECEDENCE, decoded, in_force, newer_than, winners
-from roadtoll.operators.joins import broadcast_if_small, skew_safe_join
+from roadtoll.amendments.notices import decoded, in_force, newer_than, winners
 from roadtoll.operators.lineage import measure
 from roadtoll.operators.unions import union_labelled
-from roadtoll.plans.load import store_records, store_tables
-from roadtoll.schemas import STAR_TABLES
+from roadtoll.plans.load import store_tables
+from roadtoll.schemas import PER_CRASH_TABLES, STAR_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources.raw import RawTables
-from roadtoll.sources.tables import write_table
+from roadtoll.warehouse import repairs
 from roadtoll.warehouse.star import DerivedStar, crash_records
 from roadtoll.warehouse.store import Warehouse
 
-# The tables whose rows depend on one crash alone. The others share ids, medians or totals among crashes.
-_PER_CRASH = ("dim_location", "dim_vehicle", "dim_road_condition", "dim_time", "dim_crash_type")
+# The table of each crash's latest notice so far. A load or an import doesn't carry it over.
+_APPLIED = "applied_notices"
 
 _SURROGATE_KEYS = ("driver_id", "lga_id")
 
 
-def _applied_path(warehouse: Warehouse) -> str:
-    """Where the notices that the crash records hold are listed. After a new load there are none."""
-    return warehouse.path("applied_notices", warehouse.write_id("crash_records"))
+def _applied(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(_APPLIED).withColumn("issued_at", F.timestamp_micros("issued_micros"))
 
 
 def apply_amendments(warehouse: Warehouse, raw: RawTables, raw_notices: DataFrame) -> Warehouse:
     """Publish the edition that a load of the amended crashes would give, and return it.
 
     ``raw`` gives the victims and population reports; the raw crashes are not read again. Tables with
-    rows of single crashes only have the amended crashes' rows exchanged. The others are rebuilt from
-    the stored crash records. Readers see the old edition until all tables are written, and notices
-    that were applied before make no new one. The keyed fact table has to be built again afterwards.
+    rows of single crashes share their files with the edition before, and write only the amended crashes.
+    The others are rebuilt from the crash records. What a repair has flagged stays flagged, and incoming
+    rows are repaired alike. Readers see the old edition until all tables are written, and notices that
+    were applied before make no new one. The keyed fact table has to be built again afterwards.
     """
-    spark, latest = warehouse.spark, winners(decoded(raw_notices))
-    listed = _applied_path(warehouse)
-    applied = spark.read.parquet(listed) if folders.is_complete(spark, listed) else latest.limit(0)
-    fresh = measure(newer_than(latest, applied))
-    if not fresh.rows:
-        return warehouse
-
-    edition, ids = warehouse.next_edition(), broadcast_if_small(fresh.frame.select("crash_id"))
-    revised = DerivedStar(spark, raw, crash_records(in_force(fresh.frame)))
-
-    def exchanged(name: str) -> DataFrame:
-        untouched = skew_safe_join(warehouse.table(name), ids, ["crash_id"], "left_anti")
-        return untouched.unionByName(revised.table(name))
-
-    with folders.scratch():
-        star = DerivedStar(spark, raw, store_records(exchanged("crash_records"), edition))
-        keys = ["crash_id", *PRECEDENCE]
-        run_concurrently(
-            spark,
-            lambda: store_tables(star, edition, [name for name in STAR_TABLES if name not in _PER_CRASH]),
-            lambda: map_concurrently(spark, lambda name: edition.write(name, exchanged(name)), _PER_CRASH),
-            lambda: write_table(applied.select(keys).union(fresh.frame.select(keys)), _applied_path(edition)),
-        )
-    edition.publish()
-    return edition
+    spark, amended, latest = warehouse.spark, copy(warehouse), winners(decoded(raw_notices))
+
+    def exchange(name: str) -> None:
+        edition.exchange(name, warehouse, ids, repairs.repaired_like(warehouse.stored(name), revised.table(name)))
+
+    def list_notices() -> None:
+        listed = fresh.frame.select("crash_id", F.unix_micros("issued_at").alias("issued_micros"), "update_id")
+        if warehouse.has(_APPLIED):
+            edition.exchange(_APPLIED, warehouse, ids, listed)
+        else:
+            edition.write(_APPLIED, listed)
+
+    def store_victims() -> None:
+        victims = star.table("dim_driver")
+        if "age_was_null" in warehouse.stored("dim_driver").columns:
+            victims = repairs.flag_filled_ages(victims, star.cleaned_fatalities)
+        edition.write("dim_driver", victims, warehouse.buckets("dim_driver"))
+
+    with folders.scratch(), warehouse.writing():
+        fresh = measure(newer_than(latest, _applied(warehouse)) if warehouse.has(_APPLIED) else latest)
+        if not fresh.rows:
+            return warehouse
+        ids = measure(fresh.frame.select("crash_id"))
+        revised = DerivedStar(spark, raw, crash_records(in_force(fresh.frame)))
+        with amended.new_edition() as edition:
+            map_concurrently(spark, exchange, ["crash_records", *PER_CRASH_TABLES])
+            star = DerivedStar(spark, raw, edition.table("crash_records"))
+            others = STAR_TABLES.keys() - {"dim_driver", *PER_CRASH_TABLES}
+            run_concurrently(spark, store_victims, list_notices, lambda: store_tables(star, edition, others))
+    return amended
 
 
 def compare_editions(before: Warehouse, after: Warehouse) -> DataFrame:

@@ -19,3 +19,7 @@ class UnreadableValueError(RoadtollError):
 
 class ForeignFolderError(RoadtollError):
     """An output location holds something other than an earlier table, so it is not replaced."""
+
+
+class WarehouseBusyError(RoadtollError):
+    """Another job has the right to write to the warehouse."""

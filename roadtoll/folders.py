@@ -23,11 +23,22 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def parent(path: str) -> str:
+    """The folder that something lies in."""
+    return path.rpartition("/")[0]
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that a catalog table would not take to lie in its database's folder."""
+    file_system, location = _locate(spark, path)
+    return str(path) if location.isAbsolute() else file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -65,6 +76,17 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
+def numbers(spark: SparkSession, folder: str, marker: str | None = None) -> list[int]:
+    """The subfolders that are named by a number, or only those of them that hold a marker file."""
+    found = map(parent, find(spark, folder, f"[0-9]*/{marker}")) if marker else find(spark, folder, "[0-9]*")
+    return [int(name) for path in found if (name := path.rpartition("/")[2]).isdecimal()]
+
+
+def last_change(spark: SparkSession, folder: str) -> float:
+    """When the newest of a folder's few files was written, in seconds by the file system's clock."""
+    return max(status.getModificationTime() for status in _matches(spark, folder, "*")) / 1000
+
+
 def first_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The name of the first file under a folder that fits a glob pattern."""
     matches = _matches(spark, folder, pattern)
@@ -90,6 +112,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty marker file, or write it again."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, True).close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is still free."""
     file_system, location = _locate(spark, path)

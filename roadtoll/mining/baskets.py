@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadtoll.functions.crash import vehicle_type
 from roadtoll.operators.itemsets import items_of
 from roadtoll.operators.joins import shuffle_join
+from roadtoll.operators.unions import union_all
 from roadtoll.operators.weights import expand_weights
 from roadtoll.sources.tables import read_csv, write_csv
 from roadtoll.warehouse.star import Star
@@ -22,17 +23,20 @@ def weighted_features(star: Star) -> DataFrame:
 
     There is a basket for every combination of a victim, a vehicle row and a location row of one
     crash id. The three are counted per id and value before they are joined, so a hot id brings
-    no more rows to the join than it has distinct values.
+    no more rows to the join than it has distinct values. In a loaded warehouse nothing else is shuffled.
     """
 
     def counted(dimension: DataFrame, name: str, *features: str | Column) -> DataFrame:
         return dimension.groupBy("crash_id", *features).agg(F.count("*").alias(name))
 
-    people = counted(star.people(), "people", "age_group", "gender")
-    vehicles = counted(star.table("dim_vehicle"), "vehicles", vehicle_type().alias("vehicle_type"))
-    places = counted(star.table("dim_location"), "places", "state")
-    joined = shuffle_join(shuffle_join(people, vehicles, ["crash_id"]), places, ["crash_id"])
-    return joined.selectExpr("crash_id", *FEATURE_OF.values(), "people * vehicles * places AS baskets")
+    def combined(victims: DataFrame, involved: DataFrame, locations: DataFrame) -> DataFrame:
+        people = counted(victims, "people", "age_group", "gender")
+        vehicles = counted(involved, "vehicles", vehicle_type().alias("vehicle_type"))
+        places = counted(locations, "places", "state")
+        joined = shuffle_join(shuffle_join(people, vehicles, ["crash_id"]), places, ["crash_id"])
+        return joined.selectExpr("crash_id", *FEATURE_OF.values(), "people * vehicles * places AS baskets")
+
+    return union_all(combined(*part) for part in star.aligned("dim_driver", "dim_vehicle", "dim_location"))
 
 
 def weighted_baskets(star: Star) -> DataFrame:

@@ -31,7 +31,8 @@ FOREIGN_KEYS = {
 
 def build_keyed_fact(warehouse: Warehouse, state_populations: DataFrame) -> DataFrame:
     """Store ``fact_keyed`` beside ``fact_monthly``, in place of an earlier one, and return it."""
-    warehouse.write("fact_keyed", keyed_facts(warehouse, state_populations))
+    with warehouse.writing():
+        warehouse.write("fact_keyed", keyed_facts(warehouse, state_populations))
     return warehouse.table("fact_keyed")
 
 

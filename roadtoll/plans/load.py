@@ -14,11 +14,12 @@ from roadtoll.operators.lineage import materialize
 from roadtoll.operators.profiling import null_cell_count
 from roadtoll.operators.unions import union_labelled
 from roadtoll.operators.weights import total_weight
-from roadtoll.schemas import STAR_TABLES
+from roadtoll.schemas import PER_CRASH_TABLES, STAR_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources import text_files
+from roadtoll.sources.buckets import Buckets
 from roadtoll.sources.raw import RawTables, raw_folder, raw_frames
-from roadtoll.warehouse.star import DerivedStar, Star
+from roadtoll.warehouse.star import DerivedStar, Star, crash_records
 from roadtoll.warehouse.store import PARTITION_COLUMNS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,12 @@ log = logging.getLogger(__name__)
 # because the dimensions cannot tell which of an id's differing versions belong together.
 FULL_LOAD = (*STAR_TABLES, "crash_records")
 
+# The tables that are joined to each other by crash id, and therefore stored in the same buckets.
+BUCKETED_TABLES = (*PER_CRASH_TABLES, "dim_driver", "crash_records")
+
+# From this many tables on, cleaning the crashes once and storing them costs less than cleaning them for each.
+_WORTH_STAGING = 4
+
 # What a table is built from besides the crashes.
 _FURTHER_INPUTS = {
     "dim_driver": "fatalities",
@@ -46,47 +53,56 @@ class Loaded:
     victim_rows: int | None
 
 
-def store_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store ``crash_records``, and return them in a form that is cheap to read again and again."""
-    if warehouse.file_format == "parquet":
-        warehouse.write("crash_records", records)
-        return warehouse.table("crash_records")
-    staged = materialize(records)
-    warehouse.write("crash_records", staged)
-    return staged
-
-
-def store_tables(star: Star, warehouse: Warehouse, tables: Iterable[str]) -> None:
+def store_tables(star: Star, warehouse: Warehouse, tables: Iterable[str], buckets: Buckets | None = None) -> None:
     """Build tables of a star side by side, and store them in place of earlier ones."""
 
     def store(name: str) -> None:
         table = star.table(name)
         if name in PARTITION_COLUMNS and warehouse.file_format == "parquet":
             table = table.hint("rebalance", PARTITION_COLUMNS[name])
-        warehouse.write(name, table)
+        warehouse.write(name, table, buckets if name in BUCKETED_TABLES else None)
 
     map_concurrently(warehouse.spark, store, tables)
 
 
-def _build(raw: RawTables, warehouse: Warehouse, tables: Collection[str]) -> DerivedStar:
-    inputs = ["crashes", *[name for table, name in _FURTHER_INPUTS.items() if table in tables]]
-    map_concurrently(warehouse.spark, raw, inputs)
+def _open_inputs(spark: SparkSession, raw: RawTables, tables: Collection[str]) -> list[DataFrame]:
+    return map_concurrently(spark, raw, ["crashes", *[_FURTHER_INPUTS[it] for it in _FURTHER_INPUTS if it in tables]])
+
+
+def _stage(cleaned: DataFrame, warehouse: Warehouse, as_records: bool, buckets: Buckets | None) -> DataFrame:
+    """Store the crashes with their ``copies`` as Parquet, which is cheap to read again and again.
+
+    If ``crash_records`` is wanted, they are that table. Otherwise their repeats need not be folded.
+    """
+    spark, gathered = warehouse.spark, buckets.gather(cleaned) if buckets else cleaned
+    is_kept = as_records and warehouse.file_format == "parquet"
+    stage = warehouse if is_kept else Warehouse(spark, folders.new_work_folder(spark, "stage"))
+    counted = crash_records(gathered) if as_records else gathered.selectExpr("*", "1L AS copies")
+    stage.write("crash_records", counted, buckets)
+    return stage.untyped("crash_records")
+
+
+def _build(raw: RawTables, warehouse: Warehouse, tables: Collection[str], buckets: Buckets | None) -> DerivedStar:
+    """Store tables in a warehouse or edition that has none of them yet."""
     star = DerivedStar(warehouse.spark, raw)
-    if "crash_records" in tables:
-        star = DerivedStar(warehouse.spark, raw, store_records(star.table("crash_records"), warehouse))
-    store_tables(star, warehouse, [name for name in tables if name != "crash_records"])
+    if buckets or "crash_records" in tables or len(tables) >= _WORTH_STAGING:
+        star = DerivedStar(star.spark, raw, _stage(star.cleaned_crashes, warehouse, "crash_records" in tables, buckets))
+    store_tables(star, warehouse, [name for name in tables if not warehouse.has(name)], buckets)
     return star
 
 
 def load_warehouse(raw: RawTables, warehouse: Warehouse, tables: Collection[str] = FULL_LOAD) -> Loaded:
-    """Build the tables from raw rows and store them in place of earlier ones.
+    """Build the tables from raw rows, and publish them together in place of earlier ones.
 
-    Every input is opened and checked first, so a missing table or column fails before any write.
-    A full load then reads and cleans the raw crashes once, into ``crash_records``. The other tables
-    are built from those side by side, each reading only the columns that it needs.
+    Every input is opened and checked first, so a missing table or column fails before any write. A
+    sample of the ids sizes the buckets and finds the hot ids. The raw crashes are then cleaned and
+    shuffled once, into ``crash_records``. The other tables are built from those side by side, and the
+    dimensions of single crashes need no shuffle of their own. Until all are written, readers see the
+    earlier tables and other writers are refused. Tables of a full load that are left out stay as they are.
     """
-    with folders.scratch():
-        star = _build(raw, warehouse, tables)
+    with_ids = [table for table in _open_inputs(warehouse.spark, raw, tables) if "crash_id" in table.columns]
+    with folders.scratch(), warehouse.new_edition(keep=set(FULL_LOAD) - set(tables)) as edition:
+        star = _build(raw, edition, tables, Buckets.plan(with_ids, "crash_id"))
         crash_rows, victim_rows = run_concurrently(
             warehouse.spark,
             lambda: total_weight(star.counted_crashes, "copies"),
@@ -97,10 +113,14 @@ def load_warehouse(raw: RawTables, warehouse: Warehouse, tables: Collection[str]
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, tables: Collection[str]) -> Warehouse:
-    """A warehouse in a work folder that holds just some tables, for trying a job on raw data."""
-    warehouse = Warehouse(spark, folders.new_work_folder(spark, "warehouse"))
+    """A warehouse in a work folder that holds just some tables, for trying a job on raw data.
+
+    It is read about once, so its tables are not put in buckets.
+    """
+    raw, warehouse = raw_folder(spark, data_dir), Warehouse(spark, folders.new_work_folder(spark, "warehouse"))
+    _open_inputs(spark, raw, tables)
     with folders.scratch():
-        _build(raw_folder(spark, data_dir), warehouse, tables)
+        _build(raw, warehouse, tables, None)
     return warehouse
 
 
@@ -108,7 +128,7 @@ def load_from_files(input_dir: str, warehouse: Warehouse, tables: Collection[str
     """Ingest the files under the ``FILE_KINDS`` subfolders and load the warehouse from them.
 
     The ingested deliveries stay under ``ingest`` in the warehouse, with the list of rejected
-    files and the quarantined records. Day books are read as a check, but feed no table.
+    files and the quarantined records. The day books are stored as written, in ``day_books``.
     """
     spark = warehouse.spark
 
@@ -119,20 +139,22 @@ def load_from_files(input_dir: str, warehouse: Warehouse, tables: Collection[str
         return text_files.from_folder(spark, folder)
 
     files = dict(zip(FILE_KINDS, map_concurrently(spark, open_files, FILE_KINDS)))
-    crashes, fatalities, day_book_entries = run_concurrently(
-        spark,
-        lambda: deliveries.ingest_crashes(files["crashes"], warehouse.path("ingest", "crashes")),
-        lambda: deliveries.ingest_fatalities(files["fatalities"], warehouse.path("ingest", "fatalities")),
-        lambda: deliveries.daily_counts(files["counts"]).count(),
-    )
-    log.info("Read %d day book entries", day_book_entries)
-    raw = raw_frames(
-        crashes=crashes.rows,
-        fatalities=fatalities.rows,
-        lga_report_lines=files["lga_reports"].lines(),
-        remoteness_report_lines=files["remoteness_reports"].lines(),
-    )
-    return load_warehouse(raw, warehouse, tables)
+    with folders.scratch(), warehouse.writing():
+        crashes, fatalities, day_books = run_concurrently(
+            spark,
+            lambda: deliveries.ingest_crashes(files["crashes"], warehouse.path("ingest", "crashes")),
+            lambda: deliveries.ingest_fatalities(files["fatalities"], warehouse.path("ingest", "fatalities")),
+            lambda: deliveries.daily_counts(files["counts"]),
+        )
+        raw = raw_frames(
+            crashes=crashes.rows,
+            fatalities=fatalities.rows,
+            lga_report_lines=files["lga_reports"].lines(),
+            remoteness_report_lines=files["remoteness_reports"].lines(),
+        )
+        loaded = load_warehouse(raw, warehouse, tables)
+        warehouse.write("day_books", day_books.drop("iso_date"))
+    return loaded
 
 
 def measure_tables(warehouse: Warehouse, tables: Collection[str] = tuple(STAR_TABLES)) -> DataFrame:

@@ -55,15 +55,19 @@ def refresh_warehouse(raw: RawTables, warehouse: Warehouse, run_id: str) -> Data
 
     A stage enters the journal only after its last write. Calling this again with the same
     ``run_id`` skips the stages in the journal and redoes the first one that isn't, so no stage
-    ever sees a half-written table. A failing stage raises its error.
+    ever sees a half-written table. A failing stage raises its error. No other job can write to the
+    warehouse between the stages.
     """
+    stages = _stages(raw, warehouse, run_id)
     journal = AppendTable(warehouse.spark, warehouse.path("runs", run_id), JOURNAL_SCHEMA)
-    finished = journal.numbers()
-    for stage_no, (name, stage) in enumerate(_stages(raw, warehouse, run_id).items(), start=1):
-        if stage_no in finished:
-            log.info("Stage %d, %s, is already done", stage_no, name)
-            continue
-        log.info("Starting stage %d, %s", stage_no, name)
-        entry = small_table(warehouse.spark, [(stage_no, name, stage())], JOURNAL_SCHEMA)
-        journal.append(stage_no, entry)
+    with warehouse.writing(run_id):
+        finished = journal.numbers()
+        for stage_no, (name, stage) in enumerate(stages.items(), start=1):
+            if stage_no in finished:
+                log.info("Stage %d, %s, is already done", stage_no, name)
+                continue
+            log.info("Starting stage %d, %s", stage_no, name)
+            entry = small_table(warehouse.spark, [(stage_no, name, stage())], JOURNAL_SCHEMA)
+            warehouse.check_writable()
+            journal.append(stage_no, entry)
     return journal.read().orderBy("stage_no")

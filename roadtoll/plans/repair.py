@@ -8,12 +8,16 @@ stored under ``reports/<repair>`` in the warehouse.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
 from roadtoll import folders
+from roadtoll.errors import MissingColumnError
+from roadtoll.functions.date_layouts import LAYOUTS
+from roadtoll.operators import date_inference
 from roadtoll.operators.cleaning import clean_headers, snake_case
 from roadtoll.operators.lineage import checkpoint
 from roadtoll.operators.profiling import null_cells, null_counts
@@ -42,11 +46,12 @@ class _Rewrite:
     def __init__(self, warehouse: Warehouse, name: str, run_id: str) -> None:
         self._spark, self._warehouse, self._name = warehouse.spark, warehouse, name
         self._backups = warehouse.backups(run_id)
-        self._aside = Warehouse(self._spark, self._backups.path("repaired"), warehouse.file_format, edition=0)
+        self._aside = self._backups.shelf("repaired")
         if not folders.exists(self._spark, warehouse.table_path(name)) and self._aside.has(name):
             self._move(self._aside, warehouse)
 
     def _move(self, source: Warehouse, target: Warehouse, suffix: str = "") -> None:
+        self._warehouse.check_writable()
         folders.rename(self._spark, source.table_path(self._name), target.table_path(self._name) + suffix)
 
     def _receipt(self, holder: Warehouse) -> str:
@@ -56,9 +61,16 @@ class _Rewrite:
     def _is_done(self) -> bool:
         return folders.exists(self._spark, self._receipt(self._warehouse)) and self._backups.has(self._name)
 
+    def _original(self) -> Warehouse:
+        return self._backups if self._is_done() else self._warehouse
+
     def before(self) -> DataFrame:
         """The table as this run found it."""
-        return (self._backups if self._is_done() else self._warehouse).stored(self._name, strict=False)
+        return self._original().stored(self._name, strict=False)
+
+    def before_as_written(self) -> DataFrame:
+        """The same, without any value read as its declared type."""
+        return clean_headers(self._original().untyped(self._name))
 
     def after(self) -> DataFrame:
         """The table as it is now."""
@@ -70,7 +82,8 @@ class _Rewrite:
             return
         table = self._warehouse.untyped(self._name)
         headers = {snake_case(header): header for header in table.columns}
-        self._aside.write(self._name, repair(clean_headers(table)).withColumnsRenamed(headers))
+        repaired = repair(clean_headers(table)).withColumnsRenamed(headers)
+        self._aside.write(self._name, repaired, self._warehouse.buckets(self._name))
         if not folders.exists(self._spark, self._receipt(self._aside)):
             folders.write_bytes(self._spark, self._receipt(self._aside), b"")
         if folders.exists(self._spark, self._backups.table_path(self._name)):
@@ -80,6 +93,15 @@ class _Rewrite:
         self._move(self._aside, self._warehouse)
 
 
+def _as_only_writer(repair: Callable[..., Repaired]) -> Callable[..., Repaired]:
+    @wraps(repair)
+    def leased(warehouse: Warehouse, *arguments: object, **options: object) -> Repaired:
+        with warehouse.writing():
+            return repair(warehouse, *arguments, **options)
+
+    return leased
+
+
 def _store_reports(warehouse: Warehouse, repair: str, **reports: DataFrame) -> dict[str, DataFrame]:
     folder = warehouse.path("reports", repair)
     log.info("Writing the findings to %s", folder)
@@ -91,6 +113,7 @@ def _faults_fixed(reports: dict[str, DataFrame]) -> int:
     return counts.faults_before - counts.faults_after
 
 
+@_as_only_writer
 def repair_ages(warehouse: Warehouse, run_id: str) -> Repaired:
     """Fill the missing ages of ``dim_driver``. A table without any is neither copied nor rewritten."""
     faults, rewrite = repair_checks.age_faults(), _Rewrite(warehouse, "dim_driver", run_id)
@@ -107,6 +130,7 @@ def repair_ages(warehouse: Warehouse, run_id: str) -> Repaired:
     return Repaired(_faults_fixed(reports), reports)
 
 
+@_as_only_writer
 def repair_locations(warehouse: Warehouse, run_id: str) -> Repaired:
     """Fill the missing area names of ``dim_location``, and look for nulls in the other dimensions."""
     others = warehouse.tables(name for name in star_checks.KEYED_DIMENSIONS if name != "dim_location")
@@ -132,6 +156,7 @@ def repair_locations(warehouse: Warehouse, run_id: str) -> Repaired:
     return Repaired(total_weight(filled, "row_count"), reports)
 
 
+@_as_only_writer
 def repair_times(warehouse: Warehouse, run_id: str) -> Repaired:
     """Set the malformed times of ``dim_time`` to midnight, and standardise the facts' dates.
 
@@ -155,3 +180,39 @@ def repair_times(warehouse: Warehouse, run_id: str) -> Repaired:
         **({"dates": union_labelled(dates, "table_name")} if dates else {}),
     )
     return Repaired(_faults_fixed(reports), reports)
+
+
+@_as_only_writer
+def repair_dates(
+    warehouse: Warehouse,
+    run_id: str,
+    table: str = "fact_monthly",
+    column: str = "date",
+    by: Sequence[str] = (),
+    layouts: Collection[str] = LAYOUTS,
+    in_place: bool = True,
+) -> Repaired:
+    """Infer the layout of a stored date column, for each group of ``by``, and bring its dates to YYYY-MM-DD.
+
+    They replace the column's values, or else are added beside them as ``layout`` and ``repaired_date``.
+    The report ``layouts`` has each group's layout and unreadable dates. Groups that fit several layouts
+    equally well are left alone and listed in ``ambiguous``. Naming fewer ``layouts`` settles those, under
+    a new ``run_id``. The figure returned counts the dates that were read.
+    """
+    rewrite = _Rewrite(warehouse, table, run_id)
+    if missing := {column, *by}.difference(rewrite.before_as_written().columns):
+        raise MissingColumnError(f"{table} has no column {', '.join(sorted(missing))}")
+    repair = date_inference.standardise_column if in_place else date_inference.with_repaired_dates
+    rewrite.apply(lambda rows: repair(rows, column, by, layouts))
+
+    found = checkpoint(date_inference.infer_layouts(rewrite.before_as_written(), column, by, layouts))
+    ambiguous = found.where("size(tied_layouts) > 0").select(*by, "tied_layouts")
+    reports = _store_reports(warehouse, folders.child("date_repair", table), layouts=found, ambiguous=ambiguous)
+    settled = found.where("size(tied_layouts) = 0").selectExpr("dates - unreadable_dates AS read")
+    return Repaired(total_weight(settled, "read"), reports)
+
+
+def repair_day_books(warehouse: Warehouse, run_id: str) -> DataFrame:
+    """Give the stored ``day_books`` each file's layout and each entry's ISO date, and return them."""
+    repair_dates(warehouse, run_id, "day_books", "date_text", by=["file_name"], in_place=False)
+    return warehouse.stored("day_books")

@@ -155,6 +155,20 @@ STAR_TABLES = {
     },
 }
 
+# The dimensions whose rows depend on one crash alone. The others share ids, medians or totals among crashes.
+PER_CRASH_TABLES = ("dim_location", "dim_vehicle", "dim_road_condition", "dim_time", "dim_crash_type")
+
+REBUILT_CRASHES = {
+    **STAR_TABLES["dim_crash_type"],
+    **STAR_TABLES["dim_location"],
+    **pick(STAGED_CRASHES, "year", "month", "date", "dayweek", "day_of_week"),
+    **STAR_TABLES["dim_time"],
+    **STAR_TABLES["dim_vehicle"],
+    **STAR_TABLES["dim_road_condition"],
+    "disputed_columns": "array<string>",
+    "is_ambiguous": "boolean",
+}
+
 FACT_KEYED = {
     "fact_id": "bigint",
     "crash_id": "bigint",
@@ -186,10 +200,25 @@ DECLARED_FACT = {
     "fatalities": "bigint",
 }
 
+PLACE_SPELLINGS = {
+    "clean_state": "string",
+    "spelling": "string",
+    "row_count": "bigint",
+    "clean_lga_name": "string",
+    "usual_sa4_name": "string",
+}
+
+CLEAN_PLACE = dict.fromkeys(["clean_state", "clean_sa4_name", "clean_lga_name"], "string")
+
 WAREHOUSE_TABLES = STAR_TABLES | {
     "crash_records": CLEAN_CRASHES | {"copies": "bigint", "record_hash": "bigint"},
     "fact_keyed": FACT_KEYED,
+    "place_spellings": PLACE_SPELLINGS,
+    "dim_location_conformed": STAR_TABLES["dim_location"] | CLEAN_PLACE,
+    "day_books": {"file_name": "string", "date_text": "string", "reported_count": "bigint"},
+    "applied_notices": {"crash_id": "bigint", "issued_micros": "bigint", "update_id": "bigint"},
+    "ambiguous_crashes": {"crash_id": "bigint", "disputed_columns": "string", "crashes": "bigint"},
 }
 
-# Columns that the repairs add to a stored table, to mark the rows they changed.
-REPAIR_FLAGS = dict.fromkeys(["age_was_null", "sa4_filled", "lga_filled", "time_was_bad"], "boolean")
+# Columns that the repairs and the rebuild add to a stored table, to mark the rows they changed or doubt.
+REPAIR_FLAGS = dict.fromkeys(["age_was_null", "sa4_filled", "lga_filled", "time_was_bad", "is_ambiguous"], "boolean")

@@ -23,8 +23,11 @@ CSV_RECORDS_PER_FILE = 1_000_000
 # Spark reads its null token as null even when quoted. No data holds these two non-characters.
 _UNUSED_NULL_TOKEN = chr(0xFFFE) + chr(0xFFFF)
 
-# Data files, partition folders, markers and checksums: all that Spark puts in a table's folder.
-_TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+# What a table's folder holds beside its files, or instead of them. Spark's readers pass over it.
+MANIFEST = "_manifest.json"
+
+# That, and all that Spark puts there: data files, partition folders, markers and checksums.
+_TABLE_ENTRIES = f"{{{MANIFEST}*,part-*,*=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}}"
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
@@ -33,7 +36,8 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
         raise ForeignFolderError(f"{path} holds something other than a table")
 
 
-def _replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at a path, and marks its own as complete when it ends."""
     check_replaceable(frame.sparkSession, path)
     return (
         frame.write.mode("overwrite")
@@ -47,7 +51,7 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
     A sorted frame keeps its order across the files, taken by name.
     """
-    _replacing_writer(frame, path).parquet(path, partitionBy=list(partition_by) or None)
+    replacing_writer(frame, path).parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -62,7 +66,7 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Export a frame as CSV with a header, in place of an earlier export."""
-    writer = _replacing_writer(frame, path).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
+    writer = replacing_writer(frame, path).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
     writer.csv(path, lineSep="\n", **CSV_DIALECT)
 
 

@@ -13,7 +13,8 @@ from roadtoll.functions.calendar import iso_date
 from roadtoll.functions.clock import is_malformed_time, repair_time
 from roadtoll.functions.text import read_or_fail
 from roadtoll.operators.imputation import impute_group_median
-from roadtoll.warehouse.dimensions import fill_place_names
+from roadtoll.operators.joins import shuffle_join
+from roadtoll.warehouse.dimensions import PERSON, fill_place_names
 
 
 def _flagged(table: DataFrame, **faults: Column) -> DataFrame:
@@ -52,3 +53,18 @@ def fix_times(times: DataFrame) -> DataFrame:
 def standardise_dates(facts: DataFrame) -> DataFrame:
     """Write the ``date`` column as YYYY-MM-DD. A date that cannot be read stays as it is."""
     return facts.withColumn("date", F.coalesce(iso_date(F.col("date")), F.col("date").cast("string")))
+
+
+def repaired_like(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """New rows for a table, after those repairs of single rows whose flags the table has."""
+    for flag, repair in {"time_was_bad": fix_times, "sa4_filled": fill_places}.items():
+        if flag in table.columns:
+            rows = repair(rows)
+    return rows
+
+
+def flag_filled_ages(people: DataFrame, reported: DataFrame) -> DataFrame:
+    """Mark, in ``age_was_null``, the people who were never reported with the age that they have now."""
+    person = F.struct(*PERSON).alias("person")
+    with_age = reported.where("age IS NOT NULL").select(person, F.lit(False).alias("age_was_null")).distinct()
+    return shuffle_join(people.select("*", person), with_age, ["person"], "left").drop("person").fillna(True)

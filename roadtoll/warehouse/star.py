@@ -43,6 +43,13 @@ class Star(ABC):
     def victim_groups(self) -> DataFrame:
         """The distinct age groups and genders killed under each crash id, to be joined to crashes."""
 
+    @abstractmethod
+    def aligned(self, *names: str) -> list[tuple[DataFrame, ...]]:
+        """Some tables cut alike by crash id, so that they can be joined part by part. Victims may lack their ids.
+
+        A stored warehouse parts its hot ids from the others, which then join without a shuffle.
+        """
+
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name."""
         names = list(names)
@@ -52,7 +59,7 @@ class Star(ABC):
 class DerivedStar(Star):
     """The star schema computed from raw tables. Only what is asked for is read and built.
 
-    If the table ``crash_records`` is given, the other tables start from it and not from the raw crashes.
+    If stored ``crash_records`` are given, the other tables start from those and not from the raw crashes.
     """
 
     def __init__(self, spark: SparkSession, raw: RawTables, crash_records: DataFrame | None = None) -> None:
@@ -101,6 +108,9 @@ class DerivedStar(Star):
             self._tables[name] = _BUILDERS[name](self)
         return self._tables[name]
 
+    def aligned(self, *names: str) -> list[tuple[DataFrame, ...]]:
+        return [tuple(self.people() if name == "dim_driver" else self.table(name) for name in names)]
+
     def crashes(self, *columns: str) -> DataFrame:
         return self.table("crash_records").select(*columns)
 

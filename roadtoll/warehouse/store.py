@@ -1,5 +1,11 @@
 """The stored warehouse."""
 
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from copy import copy
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +14,15 @@ from roadtoll.errors import MissingInputError, RoadtollError
 from roadtoll.functions.calendar import parse_date
 from roadtoll.functions.text import read_as, read_or_fail
 from roadtoll.operators.cleaning import clean_headers, conform
+from roadtoll.operators.joins import broadcast_within, skew_safe_join
+from roadtoll.operators.lineage import Measured
+from roadtoll.operators.unions import union_all
 from roadtoll.schemas import REPAIR_FLAGS, WAREHOUSE_TABLES, ddl
+from roadtoll.session import map_concurrently, small_table
+from roadtoll.sources.buckets import Buckets
+from roadtoll.sources.layers import Manifest
 from roadtoll.sources.tables import read_csv, write_csv, write_table
+from roadtoll.warehouse.lease import Lease
 from roadtoll.warehouse.star import VICTIM_GROUP, Star
 
 FILE_FORMATS = ("parquet", "csv")
@@ -17,14 +30,27 @@ FILE_FORMATS = ("parquet", "csv")
 # The column by which a Parquet table is partitioned, so that questions about some years skip the rest.
 PARTITION_COLUMNS = {"fact_monthly": "year"}
 
+_EDITIONS = "editions"
 _PUBLISHED = "_PUBLISHED"
 
+_STATUS = {
+    "edition": "int",
+    "table_name": "string",
+    "buckets": "int",
+    "hot_ids": "int",
+    "patches": "int",
+    "folder": "string",
+}
+
+_held_leases: ContextVar[Mapping[str, Lease]] = ContextVar("held_leases")
+
 
 class Warehouse(Star):
     """The star schema stored under one folder, with a subfolder per table.
 
-    A job that changes all tables together writes them as a new *edition*, which counts once it is
-    published. A ``Warehouse`` keeps to the edition that was the latest when it was opened.
+    A job that changes several tables together writes them as a new *edition*, which counts once it is
+    published. A ``Warehouse`` keeps to the edition that was the latest when it was opened, or that was
+    last published through it. An edition may share the files of earlier ones, which never change.
     """
 
     def __init__(
@@ -33,31 +59,140 @@ class Warehouse(Star):
         if file_format not in FILE_FORMATS:
             raise ValueError(f"A warehouse is stored as {' or '.join(FILE_FORMATS)}")
         self.spark = spark
-        self.root = str(root)
+        self.root = self._shared_root = folders.absolute(spark, root)
         self.file_format = file_format
         self.edition = self._latest_edition() if edition is None else edition
 
+    def path(self, *names: str) -> str:
+        """The path of a folder that all editions share, such as that of the reports."""
+        return folders.child(self.root, *names)
+
+    def table_path(self, name: str) -> str:
+        """The folder of a table. The first edition lies in the warehouse's own folder."""
+        return self.path(self._folder_of(name))
+
+    def _folder_of(self, name: str) -> str:
+        return folders.child(_EDITIONS, str(self.edition), name) if self.edition else name
+
+    def shelf(self, *names: str) -> "Warehouse":
+        """A subfolder to which tables can be moved aside. They still find the files that they share."""
+        aside = copy(self)
+        aside.root, aside.edition = self.path(*names), 0
+        return aside
+
+    def backups(self, run_id: str) -> "Warehouse":
+        """Where the repairs of one run keep the tables as they found them."""
+        return self.shelf("backups", run_id)
+
     def _latest_edition(self) -> int:
-        markers = folders.find(self.spark, self.root, f"editions/[0-9]*/{_PUBLISHED}")
-        return max((int(marker.split("/")[-2]) for marker in markers), default=0)
+        return max(folders.numbers(self.spark, self.path(_EDITIONS), _PUBLISHED), default=0)
 
-    def next_edition(self) -> "Warehouse":
-        """Where to write the tables that are to follow these. No reader sees them before ``publish``."""
-        if self.edition != self._latest_edition():
+    def check_writable(self) -> None:
+        """Raise if this job's lease is lost, or a later edition may depend on this one's files."""
+        if lease := _held_leases.get({}).get(self._shared_root):
+            lease.check()
+        if self.edition < self._latest_edition():
             raise RoadtollError(f"{self.root} has a newer edition than the one that was opened")
-        return Warehouse(self.spark, self.root, self.file_format, self.edition + 1)
+
+    @contextmanager
+    def writing(self, run_id: str | None = None) -> Iterator[None]:
+        """Be the only writer for the length of a block, or raise at once. Jobs called in the block share the lease."""
+        held = _held_leases.get({})
+        if self._shared_root in held:
+            self.check_writable()
+            yield
+            return
+        with Lease(self.spark, folders.child(self._shared_root, "leases"), run_id).held() as lease:
+            outer = _held_leases.set({**held, self._shared_root: lease})
+            try:
+                self.check_writable()
+                yield
+            finally:
+                _held_leases.reset(outer)
+
+    @contextmanager
+    def new_edition(self, keep: Iterable[str] = ()) -> Iterator["Warehouse"]:
+        """Where to write the tables that are to follow these. Those named in ``keep`` are carried over.
+
+        They are published together if the block ends well, and this ``Warehouse`` moves on to them.
+        An edition never reuses the folder of one that was abandoned, since its writer may still be at it.
+        """
+        with self.writing():
+            edition, begun = copy(self), folders.numbers(self.spark, self.path(_EDITIONS))
+            if begun or folders.count_matches(self.spark, self.root, f"{{{','.join(WAREHOUSE_TABLES)}}}"):
+                edition.edition = max(begun, default=0) + 1
+                folders.write_bytes(self.spark, edition.table_path("_BEGUN"), b"")
+            for name in filter(self.has, keep):
+                edition._declare(name, self._sharing(name))
+            yield edition
+            edition.publish()
+            self.edition = edition.edition
 
     def publish(self) -> None:
         """Make this the edition that readers open."""
-        folders.write_bytes(self.spark, self.table_path(_PUBLISHED), b"")
+        self.check_writable()
+        folders.touch(self.spark, self.table_path(_PUBLISHED))
 
-    def path(self, *names: str) -> str:
-        """The path of a folder that all editions share, such as that of the reports."""
-        return folders.child(self.root, *names)
+    def write(self, name: str, frame: DataFrame, buckets: Buckets | None = None) -> None:
+        """Store a table in place of the earlier one. Only Parquet tables are put in the ``buckets``."""
+        self.check_writable()
+        path, column = self.table_path(name), PARTITION_COLUMNS.get(name)
+        if self.file_format == "csv":
+            write_csv(frame, path)
+        elif buckets:
+            buckets.write(frame, path)
+            Manifest(columns=ddl(dict(frame.dtypes)), buckets=buckets).save(self.spark, path)
+        else:
+            write_table(frame, path, partition_by=[column] if column in frame.columns else [])
 
-    def table_path(self, name: str) -> str:
-        """The folder of a table. The first edition lies in the warehouse's own folder."""
-        return self.path("editions", str(self.edition), name) if self.edition else self.path(name)
+    def exchange(self, name: str, earlier: "Warehouse", keys: Measured, rows: DataFrame) -> None:
+        """Store a table as that of an earlier edition, with ``rows`` in place of all its rows of some keys.
+
+        A Parquet table shares the earlier files and writes only the change, until its patches have grown
+        too many or too large. Then it is written whole, as a CSV table always is. Stored columns that
+        ``rows`` lacks are null in them.
+        """
+        before, shared = earlier.stored(name), earlier._sharing(name)
+        rows = before.limit(0).unionByName(rows, allowMissingColumns=True).select(before.columns)
+        is_typed_parquet = self.file_format == "parquet" and earlier.untyped(name).dtypes == before.dtypes
+        if is_typed_parquet and shared.has_room(before, keys.rows):
+            self._declare(name, shared.patched(self.root, self._folder_of(folders.child("patches", name)), keys, rows))
+        else:
+            kept = skew_safe_join(before, broadcast_within(keys.frame, keys), keys.frame.columns, "left_anti")
+            self.write(name, rows.unionByName(kept), shared.buckets)
+
+    def _sharing(self, name: str) -> Manifest:
+        """The manifest by which another edition reads this one's table."""
+        manifest = self.manifest(name) or Manifest(write_id=self.write_id(name))
+        return replace(manifest, base=manifest.base or self._folder_of(name))
+
+    def _declare(self, name: str, manifest: Manifest) -> None:
+        manifest.save(self.spark, self.table_path(name))
+        folders.touch(self.spark, folders.child(self.table_path(name), folders.SUCCESS_MARKER))
+
+    def manifest(self, name: str) -> Manifest | None:
+        """How a table is stored, unless it is just the files in its folder."""
+        return Manifest.load(self.spark, self.table_path(name))
+
+    def buckets(self, name: str) -> Buckets | None:
+        """The buckets that a table is stored in, if any."""
+        manifest = self.manifest(name)
+        return manifest and manifest.buckets
+
+    def status(self) -> DataFrame:
+        """Each stored table with its buckets and patches, once for every folder under the root that it needs.
+
+        Tables and patches of earlier editions that are not listed only serve readers who still have those open.
+        """
+
+        def described(name: str) -> list[tuple]:
+            shared = self._sharing(name)
+            buckets = (shared.buckets.count, len(shared.buckets.hot_keys)) if shared.buckets else (None, None)
+            needed = dict.fromkeys([shared.base, *shared.patches, self._folder_of(name)])
+            return [(self.edition, name, *buckets, len(shared.patches), folder) for folder in needed]
+
+        rows = [row for name in filter(self.has, WAREHOUSE_TABLES) for row in described(name)]
+        return small_table(self.spark, rows, _STATUS)
 
     def has(self, name: str) -> bool:
         """Whether the table is stored whole. One whose write was cut short doesn't count."""
@@ -65,20 +200,40 @@ class Warehouse(Star):
 
     def write_id(self, name: str) -> str:
         """A text that changes whenever the table is written: Spark puts its job's id in each file name."""
+        if manifest := self.manifest(name):
+            return manifest.write_id
         return folders.first_name(self.spark, self.table_path(name), "{part-*,*=*/part-*}") or "empty"
 
-    def untyped(self, name: str) -> DataFrame:
-        """A table exactly as its files hold it."""
-        if not self.has(name):
-            raise MissingInputError(f"{self.root} holds no complete table {name}")
-        reader, path = self.spark.read, self.table_path(name)
+    def _files(self, name: str, path: str, columns: str | None) -> DataFrame:
         if self.file_format == "csv":
             return read_csv(self.spark, path, keep_empty_text=True)
 
         # A partitioned table without rows has no file to take a schema from.
         if name in PARTITION_COLUMNS and not folders.count_matches(self.spark, path, "{part-*,*=*}"):
-            reader = reader.schema(ddl(WAREHOUSE_TABLES[name]))
-        return reader.parquet(path)
+            columns = ddl(WAREHOUSE_TABLES[name])
+        return (self.spark.read.schema(columns) if columns else self.spark.read).parquet(path)
+
+    def _parts(self, name: str, hot_keys: Iterable[int | None] | None = None) -> list[DataFrame]:
+        """A table's rows in one frame, or in two if it has buckets and some keys are to be read apart."""
+        if not self.has(name):
+            raise MissingInputError(f"{self.root} holds no complete table {name}")
+        manifest, root = self.manifest(name) or Manifest(), self._shared_root
+        path = folders.child(root, manifest.base) if manifest.base else self.table_path(name)
+
+        def by_file() -> DataFrame:
+            return manifest.apply_patches(root, self._files(name, path, manifest.columns))
+
+        if not manifest.buckets:
+            return [by_file()]
+        buckets = manifest.buckets if hot_keys is None else replace(manifest.buckets, hot_keys=tuple(hot_keys))
+        by_bucket = manifest.apply_patches(root, buckets.read(self.spark, path, manifest.columns), buckets)
+        if not buckets.hot_keys:
+            return [by_bucket]
+        return [by_bucket.where(buckets.is_ordinary()), by_file().where(buckets.is_hot())]
+
+    def untyped(self, name: str) -> DataFrame:
+        """A table exactly as its files hold it."""
+        return union_all(self._parts(name))
 
     def stored(self, name: str, strict: bool = True) -> DataFrame:
         """A table with every column it was stored with, declared ones in their declared types.
@@ -86,27 +241,7 @@ class Warehouse(Star):
         A number that cannot be read fails the query that uses it, or is null if not ``strict``.
         A date that cannot be read is null; the audit and the time repair count those.
         """
-        frame, declared = clean_headers(self.untyped(name)), WAREHOUSE_TABLES[name] | REPAIR_FLAGS
-        changed = {column: declared[column] for column, kind in frame.dtypes if declared.get(column, kind) != kind}
-
-        def typed(column: str, data_type: str) -> Column:
-            if data_type == "date":
-                return parse_date(F.col(column))
-            return read_or_fail(column, data_type) if strict else read_as(F.col(column), data_type)
-
-        return frame.withColumns({column: typed(column, data_type) for column, data_type in changed.items()})
-
-    def write(self, name: str, frame: DataFrame) -> None:
-        """Store a table in place of the earlier one."""
-        path, column = self.table_path(name), PARTITION_COLUMNS.get(name)
-        if self.file_format == "csv":
-            write_csv(frame, path)
-        else:
-            write_table(frame, path, partition_by=[column] if column in frame.columns else [])
-
-    def backups(self, run_id: str) -> "Warehouse":
-        """Where the repairs of one run keep the tables as they found them."""
-        return Warehouse(self.spark, self.path("backups", run_id), self.file_format, edition=0)
+        return _typed(self.untyped(name), name, strict)
 
     def register_views(self) -> list[str]:
         """Make every stored table available to SQL under its name, and return the names."""
@@ -116,7 +251,18 @@ class Warehouse(Star):
         return list(tables)
 
     def table(self, name: str) -> DataFrame:
-        return conform(self.stored(name), WAREHOUSE_TABLES[name], name)
+        return _declared(self.untyped(name), name)
+
+    def aligned(self, *names: str) -> list[tuple[DataFrame, ...]]:
+        layouts = [self.buckets(name) for name in names]
+        if not all(layouts):
+            return [tuple(self.tables(names).values())]
+        hot_ids = {key for buckets in layouts for key in buckets.hot_keys}
+
+        def parts(name: str) -> list[DataFrame]:
+            return [_declared(part, name) for part in self._parts(name, hot_ids)]
+
+        return list(zip(*map_concurrently(self.spark, parts, names)))
 
     def crashes(self, *columns: str) -> DataFrame:
         return self.table("crash_records").select(*columns)
@@ -129,3 +275,19 @@ class Warehouse(Star):
 
     def victim_groups(self) -> DataFrame:
         return self.people().select("crash_id", *VICTIM_GROUP).distinct()
+
+
+def _typed(untyped: DataFrame, name: str, strict: bool = True) -> DataFrame:
+    frame, declared = clean_headers(untyped), WAREHOUSE_TABLES.get(name, {}) | REPAIR_FLAGS
+    changed = {column: declared[column] for column, kind in frame.dtypes if declared.get(column, kind) != kind}
+
+    def typed(column: str, data_type: str) -> Column:
+        if data_type == "date":
+            return parse_date(F.col(column))
+        return read_or_fail(column, data_type) if strict else read_as(F.col(column), data_type)
+
+    return frame.withColumns({column: typed(column, data_type) for column, data_type in changed.items()})
+
+
+def _declared(untyped: DataFrame, name: str) -> DataFrame:
+    return conform(_typed(untyped, name), WAREHOUSE_TABLES[name], name)

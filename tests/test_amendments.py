@@ -1,6 +1,7 @@
 """Merging notices, however they are batched, repeated or interrupted. The notices are made up."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,13 @@ from roadtoll.amendments.history import CrashHistory
 from roadtoll.amendments.register import CrashRegister
 from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.amendments.totals import MonthlyTotals
+from roadtoll.plans import repair
 from roadtoll.plans.load import load_warehouse
-from roadtoll.schemas import STAR_TABLES
+from roadtoll.schemas import PER_CRASH_TABLES, STAR_TABLES
 from roadtoll.sources.numbered import ChangeLog
 from roadtoll.sources.raw import raw_folder
+from roadtoll.warehouse import dimensions
+from roadtoll.warehouse.star import DerivedStar
 from roadtoll.warehouse.store import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, raw_frame, rows, sql_rows, write_data_dir
@@ -142,3 +146,30 @@ def test_a_warehouse_changes_all_at_once_to_what_the_amended_crashes_give(spark,
         changes.append((name, len(old), len(new), len(new - old), len(old - new), sum(row.count(None) for row in new)))
     assert_same_rows(rows(compare_editions(before, after)), changes)
     assert apply_amendments(after, raw, raw("crash_updates")) is after
+
+
+def test_amendments_write_only_their_crashes_and_keep_what_repairs_have_flagged(spark, tmp_path):
+    crashes = [crash(RECENT + n, 1) | {"time": "dusk" if n < 2 else "09:30"} for n in range(500)]
+    victims = [{"crash_id": RECENT + n, "year": "2020", "age": age} for n, age in enumerate([None, 30.0, 50.0])]
+    raw = raw_folder(spark, write_data_dir(tmp_path / "data", crashes=crashes, fatalities=victims))
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    load_warehouse(raw, warehouse)
+    warehouse.write("dim_driver", dimensions.driver(DerivedStar(spark, raw).unfilled_people))
+    assert [job(warehouse, "first").rows_changed for job in (repair.repair_times, repair.repair_ages)] == [2, 1]
+
+    late = notice(spark, 1, "revise", crash(RECENT + 9, 9))
+    withdrawn = notice(spark, 3, "withdraw", {"crash_id": RECENT + 1})
+    for notices in (notice(spark, 2, "revise", crash(RECENT + 9, 2) | {"time": "dawn"}), withdrawn.union(late)):
+        warehouse = apply_amendments(warehouse, raw, notices)
+        for name in (*PER_CRASH_TABLES, "crash_records"):
+            written = Path(warehouse.table_path(name)).rglob("*.parquet")
+            assert sum(pq.read_metadata(file).num_rows for file in written) <= 2
+    assert apply_amendments(warehouse, raw, late) is warehouse
+
+    flagged = [(RECENT, 1, "00:00"), (RECENT + 9, 2, "00:00")]
+    assert repair.repair_times(warehouse, "second").rows_changed == 0
+    for holder in (warehouse.backups("second"), warehouse):
+        times = holder.stored("dim_time")
+        assert sorted(rows(times.where("time_was_bad").select("crash_id", "month", "time"))) == flagged
+        assert times.where("NOT time_was_bad").count() == 497
+    assert sorted(rows(warehouse.stored("dim_driver").select("age", "age_was_null"))) == [(50.0, False), (50.0, True)]

@@ -13,14 +13,18 @@ from roadtoll.amendments.register import CrashRegister
 from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.amendments.totals import MonthlyTotals
 from roadtoll.errors import RoadtollError
+from roadtoll.functions.date_layouts import LAYOUTS
 from roadtoll.ingest.layouts import read_any
 from roadtoll.plans import fact_tables, load, publish, repair
 from roadtoll.plans.audit import audit_warehouse
 from roadtoll.plans.csv_import import import_csv_warehouse
+from roadtoll.plans.places import conform_places
+from roadtoll.plans.rebuild import rebuild_warehouse
 from roadtoll.plans.refresh import refresh_warehouse
 from roadtoll.plans.validate import publish_validated
 from roadtoll.quality.table_report import table_report
-from roadtoll.reports import dashboard
+from roadtoll.reports import cube, dashboard
+from roadtoll.reports.summaries import PICKS, Summaries, store_summaries
 from roadtoll.session import build_session
 from roadtoll.sources import text_files
 from roadtoll.sources.raw import raw_folder, read_raw
@@ -48,6 +52,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.format)
 
 
+def _season_labels(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.season_labels) if args.season_labels else None
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the warehouse from a folder of raw tables."""
     load.load_warehouse(raw_folder(spark, args.data), _warehouse(spark, args))
@@ -65,6 +73,17 @@ def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return import_csv_warehouse(args.csv, _warehouse(spark, args))
 
 
+def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the crash records, keyed facts and reports from the ten tables, and list the ambiguous ids."""
+    populations = read_raw(spark, args.data, "state_populations")
+    return rebuild_warehouse(_warehouse(spark, args), populations, _season_labels(spark, args)).ambiguous_ids
+
+
+def _status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how each table is stored, and the folders that it needs."""
+    return _warehouse(spark, args).status()
+
+
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the crashes that pass every check with their victims, and quarantine the others."""
     return publish_validated(raw_folder(spark, args.data), args.output).failures
@@ -75,6 +94,19 @@ def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     return REPAIRS[args.repair](_warehouse(spark, args), args.run_id).reports["faults"]
 
 
+def _repair_dates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Infer the layout of a stored date column, back the table up and bring its dates to ISO form."""
+    what = (args.table, args.column, args.by, args.layouts)
+    return repair.repair_dates(_warehouse(spark, args), args.run_id, *what, not args.beside).reports["layouts"]
+
+
+def _conform_places(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the spellings of each area, and show those that get another name."""
+    warehouse = _warehouse(spark, args)
+    conform_places(warehouse)
+    return warehouse.table("place_spellings").where("spelling != clean_lga_name").orderBy("row_count", ascending=False)
+
+
 def _keyed_fact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the keyed fact table."""
     populations = read_raw(spark, args.data, "state_populations")
@@ -84,7 +116,8 @@ def _keyed_fact(spark: SparkSession, args: Namespace) -> DataFrame:
 def _declare_fact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recreate the catalog table fact_table from the keyed facts, and check its keys."""
     warehouse, populations = _warehouse(spark, args), read_raw(spark, args.data, "state_populations")
-    return fact_tables.recreate_fact_table(warehouse, populations, warehouse.path(fact_tables.FACT_TABLE))
+    with warehouse.writing():
+        return fact_tables.recreate_fact_table(warehouse, populations, warehouse.path(fact_tables.FACT_TABLE))
 
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -94,8 +127,22 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the eight standard reports."""
-    labels = spark.read.parquet(args.season_labels) if args.season_labels else None
-    return publish.publish_reports(_warehouse(spark, args), args.output, labels)
+    return publish.publish_reports(_warehouse(spark, args), args.output, _season_labels(spark, args))
+
+
+def _summarise(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Choose and store the summary tables that save cube questions the most reading."""
+    groupings = store_summaries(_warehouse(spark, args), args.picks).groupings
+    return groupings.where("pick_no IS NOT NULL").orderBy("pick_no")
+
+
+def _cube(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give crashes and deaths by some dimensions, from the smallest stored summary that fits."""
+    members: dict[str, list[str]] = {}
+    for dimension, _, member in (condition.partition("=") for condition in args.where):
+        members.setdefault(dimension, []).append(member)
+    totals = cube.answer(Summaries(_warehouse(spark, args)), args.by, members)
+    return totals.orderBy(totals.columns)
 
 
 def _mine(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -174,6 +221,13 @@ _ARGUMENTS = {
     "--every": {"help": "keep running, and look for new files at this interval, such as '1 minute'"},
     "--save": {"help": "folder to store the result in, as Parquet"},
     "--key": {"help": "column that should be unique"},
+    "--table": {"default": "fact_monthly", "help": "name of a stored table"},
+    "--column": {"default": "date", "help": "its column of dates"},
+    "--layouts": {"nargs": "+", "choices": LAYOUTS, "default": list(LAYOUTS), "help": "the layouts to consider"},
+    "--beside": {"action": "store_true", "help": "add the repaired dates as a column, and keep the written ones"},
+    "--by": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "columns to group by"},
+    "--where": {"nargs": "+", "default": [], "metavar": "DIMENSION=MEMBER", "help": "the members to keep"},
+    "--picks": {"type": int, "default": PICKS, "help": "summaries to store beside the finest"},
     "table": {"help": "file or folder"},
     "repair": {"choices": REPAIRS},
     "stream": {"choices": STREAMS},
@@ -187,12 +241,18 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Seque
     "load": (_load, ["--data", *_STORED]),
     "load-files": (_load_files, ["--inbox", *_STORED]),
     "import-csv": (_import_csv, ["--csv", *_STORED]),
+    "rebuild": (_rebuild, ["--data", *_STORED, "--season-labels"]),
+    "status": (_status, _STORED),
     "validate": (_validate, ["--data", "--output"]),
     "repair": (_repair, ["repair", *_STORED, "--run-id"]),
+    "repair-dates": (_repair_dates, [*_STORED, "--run-id", "--table", "--column", "--by", "--layouts", "--beside"]),
+    "conform-places": (_conform_places, _STORED),
     "keyed-fact": (_keyed_fact, ["--data", *_STORED]),
     "declare-fact": (_declare_fact, ["--data", *_STORED]),
     "audit": (_audit, [*_STORED, "--output"]),
     "report": (_report, [*_STORED, "--output", "--season-labels"]),
+    "summarise": (_summarise, [*_STORED, "--picks"]),
+    "cube": (_cube, [*_STORED, "--by", "--where"]),
     "mine": (_mine, [*_STORED, "--output"]),
     "dashboard": (_dashboard, [*_STORED, "--output"]),
     "refresh": (_refresh, ["--data", *_STORED, "--run-id"]),

@@ -12,9 +12,12 @@ from roadtoll.domain import DEATHS
 from roadtoll.functions.calendar import iso_date
 from roadtoll.plans import fact_tables, load, publish, repair
 from roadtoll.plans.audit import audit_warehouse
+from roadtoll.plans.places import conform_places
+from roadtoll.plans.rebuild import rebuild_warehouse
 from roadtoll.plans.refresh import refresh_warehouse
 from roadtoll.plans.validate import publish_validated
 from roadtoll.quality.star_checks import AUDITED_TABLES, KEYED_DIMENSIONS
+from roadtoll.schemas import STAR_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources import text_files
 from roadtoll.sources.raw import raw_folder, read_raw
@@ -129,3 +132,14 @@ def validated_crash_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = publish_validated(raw_folder(spark, data_dir), folders.new_work_folder(spark, "validated"))
     shown = ["crash_id", "state", "year_month", "time", DEATHS, "victim_rows", "reasons", "is_published"]
     return validated.crashes.select(shown)
+
+
+def stored_star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store just the ten tables, rebuild crashes, keyed facts and reports from those, and return the crashes."""
+    warehouse, raw = load.trial_warehouse(spark, data_dir, STAR_TABLES), raw_folder(spark, data_dir)
+    return rebuild_warehouse(warehouse, raw("state_populations"), raw("season_labels")).crashes
+
+
+def place_names_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the spellings of each area in the stored locations, and return them with their clean names."""
+    return conform_places(load.trial_warehouse(spark, data_dir, ["dim_location"]))

@@ -1,6 +1,7 @@
 """Quality reports on a folder of raw tables, and on the warehouse tables derived from it."""
 
 from collections.abc import Callable
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,21 +10,24 @@ from pyspark.sql.types import NumericType
 from roadtoll import folders
 from roadtoll.domain import DEATHS, MISSING_CODE
 from roadtoll.functions.ratios import percentage
-from roadtoll.ingest import deliveries
+from roadtoll.ingest import deliveries, population_reports
 from roadtoll.operators import distributions, profiling, sketches
 from roadtoll.operators.census import Census
 from roadtoll.operators.cleaning import columns_of_type, sentinel_to_null
-from roadtoll.operators.integrity import key_holders
-from roadtoll.operators.lineage import materialize
-from roadtoll.operators.unions import union_labelled
+from roadtoll.operators.integrity import check_references
+from roadtoll.operators.key_sets import except_keys
+from roadtoll.operators.lineage import checkpoint, materialize
+from roadtoll.operators.unions import union_all, union_labelled
 from roadtoll.plans.load import trial_warehouse
 from roadtoll.quality import age_gaps, location_gaps, reconciliation, repair_checks, star_checks, validity
+from roadtoll.quality.area_matches import compare_match_rules
 from roadtoll.quality.table_report import table_report
-from roadtoll.session import map_concurrently
+from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources import text_files
 from roadtoll.sources.raw import read_raw
 from roadtoll.sources.tables import write_table
 from roadtoll.warehouse import repairs
+from roadtoll.warehouse.dimensions import lga_names
 from roadtoll.warehouse.star import derive_star
 
 _PROFILED = ("crashes", "fatalities")
@@ -150,13 +154,31 @@ def missing_age_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_gaps.examples(derive_star(spark, data_dir).unfilled_people)
 
 
+def _crash_ids(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: table.select("crash_id").where(F.col("crash_id") != MISSING_CODE) for name, table in tables.items()}
+
+
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash ids that the facts have and a dimension lacks, or the victims have and crashes lack."""
     parents = [*star_checks.CRASH_DIMENSIONS, "dim_driver"]
     built = [*parents, star_checks.FACT]
-    tables = trial_warehouse(spark, data_dir, built).tables(built) | _raw_tables(spark, data_dir)
-    relations = [*[(parent, star_checks.FACT) for parent in parents], ("crashes", "fatalities")]
-    return star_checks.crash_id_orphans(key_holders(tables, "crash_id"), tables, relations)
+
+    def in_warehouse() -> DataFrame:
+        ids = _crash_ids(trial_warehouse(spark, data_dir, built).tables(built))
+        return check_references(ids, "crash_id", [(parent, star_checks.FACT) for parent in parents])
+
+    def in_raw_tables() -> DataFrame:
+        ids = _crash_ids(_raw_tables(spark, data_dir))
+        return checkpoint(check_references(ids, "crash_id", [("crashes", "fatalities")]))
+
+    return union_all(run_concurrently(spark, in_warehouse, in_raw_tables))
+
+
+def unmatched_crash_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crash id that only one of the two raw tables has, with the table that lacks it, to ask the offices."""
+    ids = _crash_ids(_raw_tables(spark, data_dir))
+    lacking = map_concurrently(spark, lambda pair: except_keys(*pair, "crash_id"), permutations(ids.values()))
+    return union_labelled(dict(zip(reversed(ids), lacking)), "missing_from")
 
 
 def time_validity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,3 +233,10 @@ def delivery_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return reconciliation.delivery_totals(
         deliveries.crash_rows(crash_files), deliveries.daily_counts(day_books)
     )
+
+
+def lga_pattern_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where matching area names to the population report as patterns differs from matching them literally."""
+    star = derive_star(spark, data_dir)
+    report = population_reports.lga_populations(star.raw("lga_report_lines"))
+    return compare_match_rules(lga_names(star.cleaned_crashes), report)

@@ -9,11 +9,17 @@ from roadtoll.domain import DEATHS, LGA, SA4, UNKNOWN
 from roadtoll.functions import calendar
 from roadtoll.operators import olap
 from roadtoll.operators.lineage import measure
-from roadtoll.reports.measures import FATALITIES, TOTALS, totals, with_rate
+from roadtoll.reports.measures import FATALITIES, TOTALS, summed, totals, with_rate
+from roadtoll.reports.summaries import Summaries
+from roadtoll.warehouse.places import with_clean_places
 from roadtoll.warehouse.star import Star
 
 CALENDAR = ("year", "quarter", "month")
 GEOGRAPHY = ("state", SA4, LGA)
+CLEAN_GEOGRAPHY = ("clean_state", "clean_sa4_name", "clean_lga_name")
+
+Source = Star | Summaries
+"""Where the totals come from: from the crashes, or from the smallest stored summary that fits."""
 
 # Dimensions that are not a crash column as it stands: the column they come from, and how.
 _DERIVED: dict[str, tuple[str, Callable[[Column], Column]]] = {
@@ -28,45 +34,58 @@ _DERIVED: dict[str, tuple[str, Callable[[Column], Column]]] = {
 }
 
 
-def cells(star: Star, dimensions: Sequence[str]) -> DataFrame:
+def cells(source: Source, dimensions: Sequence[str]) -> DataFrame:
     """Crashes and deaths for each combination of the dimensions' values.
 
-    A filter on a dimension of the cells is pushed down to the scan of the crashes.
+    A filter on a dimension of the cells is pushed down to the scan of the crashes or the summary.
     """
-    sources, keys = [], []
+    columns, keys = [], []
     for name in dimensions:
-        source, derive = _DERIVED.get(name, (name, lambda column: column))
-        sources.append(source)
-        keys.append(derive(F.col(source)).alias(name))
-    return totals(star.crashes(*dict.fromkeys([*sources, DEATHS])), *keys)
+        column, derive = _DERIVED.get(name, (name, lambda value: value))
+        columns.append(column)
+        keys.append(derive(F.col(column)).alias(name))
+    if isinstance(source, Summaries):
+        return summed(source.smallest_with(columns), *keys)
+    return totals(source.crashes(*dict.fromkeys([*columns, DEATHS])), *keys)
+
+
+def answer(source: Source, by: Sequence[str], members: Mapping[str, Collection[object]] | None = None) -> DataFrame:
+    """Totals by some dimensions, of the crashes in which other dimensions, or the same, have chosen members."""
+    members = members or {}
+    return with_rate(summed(olap.dice(cells(source, list(dict.fromkeys([*by, *members]))), members), *by))
 
 
-def slice_at(star: Star, dimension: str, member: object, by: Sequence[str]) -> DataFrame:
+def slice_at(source: Source, dimension: str, member: object, by: Sequence[str]) -> DataFrame:
     """Fix one dimension at one member, and break those crashes down by others."""
-    return with_rate(olap.slice_at(cells(star, [dimension, *by]), dimension, member))
+    return with_rate(olap.slice_at(cells(source, [dimension, *by]), dimension, member))
 
 
-def dice(star: Star, members: Mapping[str, Collection[object]], by: Sequence[str] = ()) -> DataFrame:
+def dice(source: Source, members: Mapping[str, Collection[object]], by: Sequence[str] = ()) -> DataFrame:
     """Restrict several dimensions to chosen members, and break down by them and by others."""
-    return with_rate(olap.dice(cells(star, [*members, *by]), members))
+    return with_rate(olap.dice(cells(source, [*members, *by]), members))
 
 
-def roll_up(star: Star, hierarchy: Sequence[str]) -> DataFrame:
+def roll_up(source: Source, hierarchy: Sequence[str]) -> DataFrame:
     """Subtotals at every level of a hierarchy, up to the grand total."""
-    return with_rate(olap.roll_up(cells(star, hierarchy), hierarchy, TOTALS))
+    return with_rate(olap.roll_up(cells(source, hierarchy), hierarchy, TOTALS))
+
+
+def roll_up_clean_places(source: Source, spellings: DataFrame) -> DataFrame:
+    """Subtotals along the geography, with each area under the one name that ``place_spellings`` gives it."""
+    return with_rate(olap.roll_up(with_clean_places(cells(source, GEOGRAPHY), spellings), CLEAN_GEOGRAPHY, TOTALS))
 
 
-def drill_down(star: Star, hierarchy: Sequence[str], path: Sequence[object]) -> DataFrame:
+def drill_down(source: Source, hierarchy: Sequence[str], path: Sequence[object]) -> DataFrame:
     """Open the member that the path leads to, such as ``[2015, 3]`` for a quarter's months."""
-    return with_rate(olap.drill_down(cells(star, hierarchy), hierarchy, path, TOTALS))
+    return with_rate(olap.drill_down(cells(source, hierarchy), hierarchy, path, TOTALS))
 
 
-def drill_into_deadliest(star: Star, hierarchy: Sequence[str]) -> DataFrame:
+def drill_into_deadliest(source: Source, hierarchy: Sequence[str]) -> DataFrame:
     """Every named top-level member, then at each level the breakdown of the one with most deaths."""
-    named = measure(cells(star, hierarchy).where(F.isnotnull(hierarchy[0]))).frame
+    named = measure(cells(source, hierarchy).where(F.isnotnull(hierarchy[0]))).frame
     return with_rate(olap.drill_into_largest(named, hierarchy, TOTALS, FATALITIES))
 
 
-def full_cube(star: Star, dimensions: Sequence[str]) -> DataFrame:
+def full_cube(source: Source, dimensions: Sequence[str]) -> DataFrame:
     """Totals for every subset of the dimensions."""
-    return with_rate(olap.cube(cells(star, dimensions), dimensions, TOTALS))
+    return with_rate(olap.cube(cells(source, dimensions), dimensions, TOTALS))

@@ -20,6 +20,11 @@ def totals(crashes: DataFrame, *keys: str | Column, deaths: str = DEATHS) -> Dat
     return crashes.groupBy(*keys).agg(F.count("*").alias(CRASHES), F.sum(deaths).alias(FATALITIES))
 
 
+def summed(cells: DataFrame, *keys: str | Column) -> DataFrame:
+    """Rows that have the totals, summed up to coarser groups. Without any crash there is no group."""
+    return cells.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in TOTALS]).where(F.col(CRASHES) > 0)
+
+
 def with_rate(cells: DataFrame) -> DataFrame:
     """Add the deaths per 100 crashes to rows that have the totals."""
     return cells.withColumn(RATE, rate_per_100(F.col(FATALITIES), F.col(CRASHES)))

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import folders
+from roadtoll.plans.load import trial_warehouse
 from roadtoll.reports import areas, cube, dashboard, legacy, standard, trends
+from roadtoll.reports.summaries import store_summaries
 from roadtoll.sources.tables import write_table
+from roadtoll.warehouse.places import place_spellings
 from roadtoll.warehouse.star import derive_star
 
 
@@ -111,6 +114,12 @@ def olap_rollup_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.roll_up(derive_star(spark, data_dir), cube.GEOGRAPHY)
 
 
+def olap_rollup_conformed_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The geographic totals with the spellings of each place merged, so that no area is split."""
+    warehouse = trial_warehouse(spark, data_dir, ["crash_records", "dim_location"])
+    return cube.roll_up_clean_places(warehouse, place_spellings(warehouse.table("dim_location")))
+
+
 def olap_drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """All states, the statistical areas of the deadliest, and the local areas of their deadliest."""
     return cube.drill_into_deadliest(derive_star(spark, data_dir), cube.GEOGRAPHY)
@@ -122,6 +131,11 @@ def olap_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.full_cube(derive_star(spark, data_dir), dimensions)
 
 
+def olap_aggregate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the six summaries that save the most reading, and list each grouping's size and source."""
+    return store_summaries(trial_warehouse(spark, data_dir, ["crash_records"])).groupings
+
+
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one wide row per crash for dashboard tools, and return the stored rows."""
     extract = dashboard.flatten(derive_star(spark, data_dir))

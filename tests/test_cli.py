@@ -40,18 +40,20 @@ def test_any_csv_can_be_profiled(tmp_path, capsys):
     assert "|value|top_value|2.0|a|" in printed
 
 
+@pytest.mark.usefixtures("own_database")
 def test_every_other_command_runs(spark, small_dir, tmp_path):
     stored, data = f"--warehouse {tmp_path}/warehouse", f"--data {small_dir}"
+    as_csv, imported = f"--warehouse {tmp_path}/csv --format csv", f"--warehouse {tmp_path}/imported"
     archives = ["crash_file", "fatality_file", "count_file", "lga_report", "remoteness_report"]
     for kind, archive in zip(FILE_KINDS, archives):
         restore(read_raw(spark, small_dir, f"{archive}_lines"), f"{tmp_path}/inbox/{kind}")
     read_raw(spark, small_dir, "crash_updates").write.parquet(f"{tmp_path}/inbox/crash_updates")
 
-    # Each list runs side by side, and needs what the one before it has stored.
+    # Each list runs side by side, and needs what the one before it has stored. A warehouse has one writer.
     steps = [
         [
             f"load {data} {stored}",
-            f"load-files --inbox {tmp_path}/inbox --warehouse {tmp_path}/csv --format csv",
+            f"load-files --inbox {tmp_path}/inbox {as_csv}",
             f"stream notices --inbox {tmp_path}/inbox --output {tmp_path}/stream",
             *[f"{name} {data} --output {tmp_path}/{name}" for name in ("validate", "amend", "history")],
         ],
@@ -59,8 +61,15 @@ def test_every_other_command_runs(spark, small_dir, tmp_path):
             f"import-csv --csv {tmp_path}/csv --warehouse {tmp_path}/imported",
             f"amend-warehouse {data} {stored}",
         ],
-        [f"repair times {stored} --run-id 1", f"keyed-fact {data} {stored}"],
         [
+            f"repair times {stored} --run-id 1",
+            f"rebuild {data} {imported}",
+            f"repair-dates {as_csv} --run-id 1 --table day_books --column date_text --by file_name --beside",
+        ],
+        [f"keyed-fact {data} {stored}", f"summarise {imported} --picks 2", f"conform-places {as_csv}"],
+        [
+            f"cube {imported} --by year season --where state=WA state=NT speed_limit=60",
+            f"status {stored}",
             f"declare-fact {data} {stored}",
             *[f"{name} {stored} --output {tmp_path}/{name}" for name in ("audit", "report", "mine", "dashboard")],
         ],

@@ -102,6 +102,7 @@ def test_the_keyed_fact_takes_any_spelling_of_a_column_but_needs_the_month(
         fact_tables.build_keyed_fact(warehouse, populations)
 
 
+@pytest.mark.usefixtures("own_database")
 def test_the_declared_table_replaces_one_of_another_shape(spark, warehouses, awkward_dir, tmp_path):
     warehouse, populations = warehouses["csv"], read_raw(spark, awkward_dir, "state_populations")
     spark.range(3).write.saveAsTable("fact_table", path=str(tmp_path))
@@ -138,6 +139,18 @@ def test_a_dimension_that_lost_crashes_is_noticed(spark, tmp_path, monkeypatch):
     assert orphans(audit["integrity"]) == {"dim_vehicle": (1,)}
 
 
+def test_the_integrity_check_cleans_the_raw_crashes_once_for_all_its_tables(spark, awkward_dir, monkeypatch):
+    write, sources = Warehouse.write, []
+
+    def noting_the_sources(warehouse, name, table, *layout):
+        sources.extend(Path(file).name for file in table.inputFiles())
+        write(warehouse, name, table, *layout)
+
+    monkeypatch.setattr(Warehouse, "write", noting_the_sources)
+    referential_integrity(spark, awkward_dir)
+    assert sources.count("crashes.parquet") == 1
+
+
 def test_an_audit_needs_every_table(spark, tmp_path):
     with pytest.raises(MissingInputError):
         audit_warehouse(Warehouse(spark, tmp_path), str(tmp_path))

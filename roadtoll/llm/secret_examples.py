@@ -9,11 +9,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.llm.secret_scan import CONTEXT, CREDENTIAL_WORDS, DICTIONARY, PUBLIC_WORDS
+from roadtoll.llm.secret_candidates import CONTEXT, CREDENTIAL_WORDS, PASSWORD_WORDS
+from roadtoll.llm.secret_scan import DICTIONARY, PUBLIC_WORDS
 
 _NAME_PREFIXES = ("", "", "", "api_", "access_", "client_", "db_", "x-", "session.")
-_ASSIGNMENTS = (' = "', " = '", "=", '="', ": ", '": "', " ")
+_NAME_SUFFIXES = ("", "", "", "", "", "_prod", "2")
+
+# How a value, V, is written under a name, N, without a name, and in a URL.
+_NAMED = ('N = "V"', "N = 'V'", "N=V", 'N="V"', "N: V", '"N": "V",', "N V", "<N>V</N>", "--N V", "N = V;")
+_UNNAMED = ("V", "V", "V", *_NAMED[:6])
+_IN_URL = ("postgres://N:V@db.example.com/app", "url=https://N:V@example.org/", 'dsn: "redis://:V@localhost:6379"')
+
+_REFERENCES = ("${%s}", "{{ %s }}", "<your %s>", "os.environ[", "get_%s()", "self.%s", "%s", "new_%s", "********")
+_PLAIN_VALUES = ("true", "False", "None", "null", "yes", "required", "string", "jdbc:postgresql", "mongodb+srv", "v1.2")
 _PLACEHOLDERS = ("your_%s_here", "YOUR-%s-GOES-HERE", "${%s_VALUE}", "example_%s_123", "xxxxxxxxxxxx%s", "config.%s")
+_SIGNS = ("!#@%*,;&$?", "!#@%*_.^~-")
 _PATHS = {
     "plain": ("", "", "crawl", "src/app/main.py", "forum/thread/81", "notes.txt"),
     "settings": (".env", "config/production.yml", "deploy/settings.json"),
@@ -66,24 +76,36 @@ def _values() -> dict[str, list[Column]]:
         "password": [
             F.concat(_random("value", "A-Za-z0-9", 8, 14), _pick("sign", "!#@%*"), _draw("digits", 100)),
             F.concat(F.initcap(_random("value", "a-z", 5, 9)), _draw("digits", 9000) + 1000, _pick("sign", "!#@%*")),
+            *[F.translate(_random("value", "A-Za-z0-9+/", 4, 20), "+/ABCDabcd", signs) for signs in _SIGNS],
+            _random("value", "A-Za-z0-9", 6, 16),
+            F.concat(_random("value", "a-z", 3, 9), _draw("digits", 1000)),
         ],
+        "words": [_random("value", "a-z", 3, 20), F.concat_ws(" ", _random("value", "a-z", 3, 9), _prose("phrase"))],
         "harmless": [
+            F.replace(_pick("placeholder", _REFERENCES), F.lit("%s"), _pick("what", CREDENTIAL_WORDS)),
+            F.concat(F.lit("$"), F.upper(F.concat_ws("_", *words[:2]))),
+            _pick("placeholder", [*_PLAIN_VALUES, words[0], F.initcap(words[0])]),
+            _draw("digits", 5000).cast("string"),
             F.left(F.regexp_replace(_hex("value"), "[a-f]", ""), 8 + _draw("digits", 16)),
             F.concat(words[0], F.initcap(words[1]), F.initcap(words[2]), _pick("tail", ("", "V2", "64"))),
             F.upper(F.concat_ws("_", *words)),
             F.concat_ws("/", *words),
             F.concat_ws("-", _draw("year", 40) + 1990, _draw("month", 3) + 10, *words[:2]),
             F.replace(_pick("placeholder", _PLACEHOLDERS), F.lit("%s"), _pick("what", CREDENTIAL_WORDS)),
-            _random("value", "a-z", 8, 20),
             F.concat_ws("-", _random("value", "a-z", 4, 12), _random("prefix", "a-z", 4, 12)),
         ],
     }
 
 
-def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 16_000) -> DataFrame:
     """Made-up findings with the columns that ``SecretModel.train`` takes. Reviewed ones can be added."""
     values = {kind: _pick("form", forms) for kind, forms in _values().items()}
-    names = {"credential": _pick("name", CREDENTIAL_WORDS), "public": _pick("name", PUBLIC_WORDS)}
+    names = {
+        "credential": _pick("name", [word for word in CREDENTIAL_WORDS if word not in PASSWORD_WORDS]),
+        "password": _pick("name", PASSWORD_WORDS),
+        "public": _pick("name", PUBLIC_WORDS),
+        **dict.fromkeys(["user", "none"], _random("name", "a-z", 3, 9)),
+    }
     paths = {kind: _pick("path", choices) for kind, choices in _PATHS.items()}
 
     def of_kind(kind: str, options: dict[str, Column]) -> Column:
@@ -91,23 +113,28 @@ def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
 
     kinds = spark.range(rows, numPartitions=1).withColumns(
         {
-            "value_kind": _pick("value kind", [*values, "harmless"]),
-            "name_kind": _pick("name kind", [*names, "none"]),
+            "value_kind": _pick("value kind", [*values, "password", "harmless"]),
+            "name_kind": _pick("name kind", [*names, "password", "none"]),
             "path_kind": _pick("path kind", [*paths, "plain", "plain"]),
         }
     )
-    name = F.concat(_pick("prefix", _NAME_PREFIXES), of_kind("name_kind", names), _pick("sign", _ASSIGNMENTS))
+    layouts = {"user": _pick("layout", _IN_URL), "none": _pick("layout", _UNNAMED)}
+    name = F.concat(_pick("prefix", _NAME_PREFIXES), of_kind("name_kind", names), _pick("suffix", _NAME_SUFFIXES))
+    line = F.replace(F.coalesce(of_kind("name_kind", layouts), _pick("layout", _NAMED)), F.lit("N"), name)
     is_secret = """
         CASE value_kind
-            WHEN 'key' THEN name_kind = 'credential' OR name_kind = 'none' AND path_kind != 'checksums'
-            WHEN 'digest' THEN name_kind = 'credential'
-            WHEN 'password' THEN name_kind = 'credential' AND path_kind != 'example'
+            WHEN 'key' THEN name_kind != 'public' AND (name_kind != 'none' OR path_kind != 'checksums')
+            WHEN 'digest' THEN name_kind NOT IN ('public', 'none')
+            WHEN 'password' THEN name_kind NOT IN ('public', 'none') AND path_kind != 'example'
+            WHEN 'words' THEN path_kind != 'example'
+                AND (name_kind = 'user' OR name_kind = 'password' AND line RLIKE '["\\'>]V')
             ELSE false
         END"""
-    return kinds.select(
+    before, after = (F.substring_index("line", "V", side) for side in (1, -1))
+    return kinds.withColumn("line", line).select(
         of_kind("value_kind", values).alias("candidate"),
-        F.right(F.concat_ws("", _prose("before"), F.lit(" "), name), F.lit(CONTEXT)).alias("before"),
-        F.concat(F.lit(" "), _prose("after")).alias("after"),
+        F.right(F.concat_ws(" ", _prose("before"), before), F.lit(CONTEXT)).alias("before"),
+        F.left(F.concat_ws(" ", after, _prose("after")), F.lit(CONTEXT)).alias("after"),
         of_kind("path_kind", paths).alias("path"),
         F.expr(is_secret).alias("is_secret"),
     )

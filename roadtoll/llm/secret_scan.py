@@ -3,7 +3,6 @@
 Everything is an expression over one row's text, so a scan shuffles nothing.
 """
 
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,21 +12,10 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm.expressions import count_characters, entropy, let, or_empty, row_columns, share, whole_row
 from roadtoll.llm.saved_models import load_model, save_model
+from roadtoll.llm.secret_candidates import CREDENTIAL_WORDS, PASSWORD_WORDS, find_candidates
 from roadtoll.llm.trees import MAX_TRAINING_ROWS, Ensemble, fit_forest, training_sample
 
-# A candidate is a value that is assigned to a name, or a long token that isn't simply a word.
-_ASSIGNED = r"""(?<=[=: \t"'])(?<=[=:][ \t]{0,2}["']?)[^\s"'=:/,;<>][^\s"',;<>]{7,}+"""
-_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-])|[A-Z]++(?![\w+/-]))[\w+/-]++={0,2}"
-CANDIDATE = f"{_ASSIGNED}|{_TOKEN}"
-
-# The characters on either side of a candidate in which its neighbouring words are looked for.
-CONTEXT = 40
-
-# No candidate has fewer than eight characters, so this many of them fill a context.
-_NEIGHBOURS = math.ceil(CONTEXT / 8)
-
-# Words that announce a credential, and words that announce a harmless random-looking value.
-CREDENTIAL_WORDS = ("auth", "bearer", "credential", "key", "passphrase", "passwd", "password", "pwd", "secret", "token")
+# Words that announce a harmless random-looking value.
 PUBLIC_WORDS = ("checksum", "commit", "digest", "etag", "hash", "id", "integrity", "md5", "sha", "uuid", "version")
 
 # Words that identifiers and placeholders are made of, and that random keys are not.
@@ -35,9 +23,9 @@ DICTIONARY = tuple(
     """
     access account admin api app application build cache change client config connection content
     count create data database default delete dummy enter environment error event example factory
-    file get handler here index insert item key list load local manager message model name notes
-    number object page password path placeholder read release replace report request response
-    sample secret server service session set source string table test token type update user value
+    false file get handler here index insert item key list load local manager message model name none notes
+    null number object page password path placeholder read release replace report request response
+    sample secret server service session set source string table test token true type update user value
     window write your
     """.split()
 )
@@ -49,6 +37,12 @@ PATH_KINDS = (
     r"lock|checksums|\.sum\b|manifest",
 )
 
+# A value that stands for another: a variable, a template's slot, a call, a look-up or a row of stars.
+REFERENCE = r"\A(?:\$[{(]|\$[A-Z_]+\z|\{|%[(s]|<.*>\z|[a-z_.]{3,}[(\[]|\*+\z)"
+
+_USER_IN_URL = r"://[^\s/:@]*:\z"
+_REST_OF_NAME = r"(?:[_.-][\w.-]*)?[^a-z]{0,8}\z"
+
 
 def _features(found: Column, path: Column, dictionary: Sequence[str]) -> Column:
     """The features of a struct of a ``candidate`` and the text ``before`` and ``after`` it."""
@@ -64,12 +58,17 @@ def _features(found: Column, path: Column, dictionary: Sequence[str]) -> Column:
         *[share(count_characters(candidate, kind), length) for kind in ("[0-9]", "[A-Z]", "[0-9a-fA-F]", r"[\W_]")],
         entropy(candidate),
         share(count_characters(F.lower(candidate), words), length),
+        sum(candidate.rlike(kind).cast("int") for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s./-]")),
+        candidate.rlike(REFERENCE),
         before.rlike(r"""[=:]\s*["']?\z"""),
+        before.rlike(r"""(?:["']|> ?)\z"""),
+        before.rlike(_USER_IN_URL),
+        before.rlike(rf"{_USER_IN_URL}|(?:{'|'.join(PASSWORD_WORDS)}){_REST_OF_NAME}"),
         *[F.lower(path).rlike(kind) for kind in PATH_KINDS],
     ]
     for cues in (CREDENTIAL_WORDS, PUBLIC_WORDS):
-        cue = rf"(?<![a-z])(?:{'|'.join(cues)})s?(?![a-z])"
-        features += [before.rlike(cue + r"[^a-z]{0,8}\z"), around.rlike(cue)]
+        cue = rf"(?<![a-z])(?:api)?(?:{'|'.join(cues)})s?(?![a-z])"
+        features += [before.rlike(cue + _REST_OF_NAME), around.rlike(cue)]
     return F.array(*[feature.cast("double") for feature in features])
 
 
@@ -110,27 +109,8 @@ class SecretModel:
 def _with_candidates(docs: DataFrame, path: str | None) -> DataFrame:
     """Each row with its candidates in their contexts (``found``), and the ``gaps`` around them."""
     place = or_empty(F.col(path).cast("string")) if path else F.lit("")
-    rows = docs.select(whole_row(docs), "text", place.alias("path"))
-    text = or_empty("text")
-
-    def in_context(candidates: Column, gaps: Column) -> Column:
-        def one(candidate: Column, at: Column) -> Column:
-            # The nearby pieces are joined, since cutting the text at a place would read it from its start each time.
-            earlier, later = [], []
-            for step in range(_NEIGHBOURS):
-                earlier = [F.get(candidates, at - step - 1), F.get(gaps, at - step), *earlier]
-                later = [*later, F.get(gaps, at + step + 1), F.get(candidates, at + step + 1)]
-            before = F.substring_index(F.right(F.concat_ws("", *earlier), F.lit(CONTEXT)), "\n", -1)
-            after = F.substring_index(F.left(F.concat_ws("", *later), F.lit(CONTEXT)), "\n", 1)
-            return F.struct(candidate.alias("candidate"), before.alias("before"), after.alias("after"))
-
-        return F.struct(F.transform(candidates, one).alias("found"), gaps.alias("gaps"))
-
-    def split(candidates: Column) -> Column:
-        gaps = F.when(F.size(candidates) > 0, F.split(text, CANDIDATE))
-        return let(gaps, lambda held: in_context(candidates, held))
-
-    return rows.select("*", F.inline(F.transform(F.array(F.regexp_extract_all(text, F.lit(CANDIDATE), 0)), split)))
+    candidates = F.inline(F.array(find_candidates(or_empty("text"))))
+    return docs.select(whole_row(docs), "text", place.alias("path"), candidates)
 
 
 def list_candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
@@ -158,8 +138,8 @@ def scan_secrets(
     names the column that says where a text came from, if there is one.
 
     A null text has no candidates and stays null, and a null path is an empty one. Each row is
-    scanned by itself and in whole, so repeated rows agree and no rows give no rows. Other columns
-    are ignored.
+    scanned by itself and in whole, however long, so repeated rows agree and no rows give no rows.
+    Other columns are ignored.
     """
     scanned = _scanned(docs, model, path, threshold, mask)
     return scanned.select("row.doc_id", "n_candidates", "n_secrets", "secrets", "redacted_text")

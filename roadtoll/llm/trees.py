@@ -58,14 +58,15 @@ def _fit(sample: DataFrame, fit: Callable[[DataFrame], str]) -> Ensemble:
     return Ensemble(fit(rows.withColumn("features", array_to_vector(F.col("features")))))
 
 
-def fit_forest(sample: DataFrame, trees: int = 25, depth: int = 8) -> Ensemble:
+def fit_forest(sample: DataFrame, trees: int = 25, depth: int = 10) -> Ensemble:
     """A random forest on ``features`` and a Boolean ``label``. The probability is the share of votes.
 
     With one class the answer is always that class, and with no rows it is the negative one.
     """
 
     def fit(rows: DataFrame) -> str:
-        model = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=_SEED).fit(rows)
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=_SEED)
+        model = forest.setFeatureSubsetStrategy("onethird").fit(rows)
         return f"({_weighted_sum([tree.toDebugString for tree in model.trees], model.treeWeights)}) / {trees}"
 
     return _fit(sample, fit)

@@ -1,15 +1,22 @@
 """Finding and masking secrets. Every credential here is made up from a seeded random generator."""
 
+import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import groupby, pairwise
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from roadtoll.llm import secret_scan, trees
+from roadtoll.llm.secret_candidates import CANDIDATE, CONTEXT
 from roadtoll.llm.secret_examples import starter_findings
-from roadtoll.llm.secret_scan import CANDIDATE, CONTEXT, SecretModel, list_candidates, redact_secrets, scan_secrets
-from tests.helpers import assert_same_rows, plan_of, rows
+from roadtoll.llm.secret_scan import SecretModel, list_candidates, redact_secrets, scan_secrets
+from tests.helpers import assert_same_rows, frame, plan_of, rows
 from tests.llm.corpus import documents, odd_rows, prose
 
 HEX, ALPHANUMERIC = "0123456789abcdef", string.ascii_letters + string.digits
@@ -54,6 +61,92 @@ def test_the_forest_removes_false_alarms_on_held_out_lines(spark, model):
     assert not re.search("Python|Arrow|UDF|hashpartitioning", plan_of(scanned))
 
 
+# Each way of writing a password, with the shortest and longest length and the signs that the password has.
+FORMS = {
+    'password = "{}"': (8, 16, "!#%"),
+    'password   =   "{}"': (8, 16, "!#%"),
+    "  db_password:" + " " * 60 + "{}": (8, 16, "!#%"),
+    "PGPASSWORD='{}'": (8, 16, ","),
+    '"pwd": "{}", "user": "admin"': (8, 16, "; "),
+    'passwd = "{}"': (5, 7, "!#%"),
+    "<password>{}</password>": (8, 16, "!#%"),
+    "login --password {} --verbose": (8, 16, "!#%"),
+    "DATABASE_URL=postgres://admin:{}@host/app": (8, 16, "!%@"),
+    "postgres://admin:{}@db.example.net:5432/app": (8, 16, "!%"),
+    "Server=db;User=app;Password={};Timeout=30": (8, 16, "!#%"),
+}
+HARMLESS_VALUES = ["${DB_PASSWORD}", "$SECRET_VALUE", "your_password_here", "********", "null", "password", "{{pwd}}"]
+
+
+def made_up_password(seed, shortest, longest, signs):
+    chance = random.Random(seed)
+    characters = chance.choices(ALPHANUMERIC, k=chance.randint(shortest, longest) - 1)
+    characters.insert(chance.randint(1, 3), chance.choice(signs))
+    return "".join(characters)
+
+
+def test_each_form_of_password_is_masked_whole_and_nothing_else(spark, model):
+    lines = [(form, made_up_password(f"{form} {n}", *FORMS[form]), "[SECRET]") for form in FORMS for n in range(40)]
+    lines += [(form, value, value) for form in FORMS for value in HARMLESS_VALUES]
+    texts = [f"{prose(value, 9)}\n{form.format(value)}\n" for form, value, _ in lines]
+    docs = documents(spark, list(enumerate(texts)))
+    redacted = dict(rows(redact_secrets(docs, model).select("doc_id", "text")))
+    wrong = [line for n, line in enumerate(lines) if redacted[n].split("\n")[1] != line[0].format(line[2])]
+    missed = Counter(form for form, value, shown in wrong if shown != value)
+    assert max(missed.values(), default=0) <= 4 and len(wrong) - missed.total() <= 4, wrong
+
+
+def test_candidates_begin_and_end_where_their_values_do(spark):
+    cases = {
+        'token:\t\t"a\\", b; c" rest': ['a\\", b; c'],
+        "conf['secret'] => 'x' and key := y, pwd == z;": ["x", "y", "z"],
+        'password = "never closed': ["never"],
+        'password = "" and author: me': [],
+        "<Password kind='plain'>\n  two words\n</Password><key><a/></key>": ["two words"],
+        "run --api-key 'k 1' --token --quiet -pass p;q": ["k 1", "p;q"],
+        "AUTH_URL=https://me:p@ss@example.com:80/a@b": ["p@ss"],
+        "example.com/?user=bob&password=abc&next=1": ["bob&password", "abc"],
+        "name =      12345678, short=1234567": ["12345678"],
+    }
+    found = rows(list_candidates(documents(spark, list(enumerate(cases)))).select("doc_id", "candidate"))
+    assert {text: [value for n, value in found if n == place] for place, text in enumerate(cases)} == cases
+
+
+def test_the_features_are_those_of_a_plain_count(spark):
+    def plain(value):
+        def share(characters):
+            return sum(character in characters for character in value) / len(value)
+
+        runs = len(list(groupby(value, lambda it: (it.islower(), it.isupper(), it.isdigit()))))
+        repeats = sum(one == other for one, other in pairwise(value))
+        bits = -sum(share(character) * math.log2(share(character)) for character in set(value))
+        shares = map(share, [string.digits, string.ascii_uppercase, string.hexdigits, "!_"])
+        kinds = sum(share(kind) > 0 for kind in (string.ascii_lowercase, string.ascii_uppercase, string.digits, "!"))
+        covered = 4 * value.lower().count("user") / len(value)
+        return [len(value), (runs - 1) / len(value), repeats / len(value), *shares, bits, covered, kinds, 0]
+
+    # Assigned, enclosed, in a URL, a password; three kinds of path; a credential and a public word next to it or near.
+    contexts = {
+        ('dbPassword = "', '" id', ".env"): [1, 1, 0, 1, 1, 0, 0, 1, 1, 0, 1],
+        ("a token at ftp://me:", "@host", "docs/a"): [1, 0, 1, 1, 0, 1, 0, 0, 1, 0, 0],
+        ("monkey commit ", "", "yarn.lock"): [0, 0, 0, 0, 0, 0, 1, 0, 0, 1, 1],
+    }
+    cases = [(made_up(n, [*"aaZ9f!_", "User"], 1 + n), *context) for n in range(20) for context in contexts]
+    findings = frame(spark, "candidate string, before string, after string, path string", cases)
+    features = secret_scan._features(F.struct("candidate", "before", "after"), F.col("path"), ["user"])
+    for (value, *context), (computed,) in zip(cases, rows(findings.select(features)), strict=True):
+        assert computed == pytest.approx([*plain(value), *contexts[tuple(context)]])
+
+
+def test_the_sql_of_a_forest_counts_the_votes_of_its_trees(spark, monkeypatch):
+    fitted, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[0])
+    sample = spark.range(200).selectExpr("array(sin(id) * 1e-5, id % 7) AS features", "id % 3 = 0 AS label")
+    forest = trees.fit_forest(sample, trees=3)
+    for features, chance in rows(sample.select("features", F.expr(forest.probability("features"))))[::5]:
+        assert chance == pytest.approx(sum(tree.predict(Vectors.dense(features)) for tree in fitted[0].trees) / 3)
+
+
 def test_values_under_long_names_are_masked(spark, model):
     lines = []
     for seed in range(10):
@@ -78,10 +171,11 @@ def test_contexts_are_the_characters_around_a_candidate_on_its_line(spark):
     texts = ["".join(random.Random(seed).choices(parts, k=40)) for seed in range(30)] + [":12345678 " * 12]
     docs = documents(spark, list(enumerate(texts)))
     expected = []
-    for n, marked in rows(docs.select("doc_id", F.regexp_replace("text", CANDIDATE, "|$0|"))):
+    for n, marked in rows(docs.select("doc_id", F.regexp_replace("text", CANDIDATE, "|${lead}|${value}|"))):
         pieces = marked.split("|")
-        for at in range(1, len(pieces), 2):
-            before, after = "".join(pieces[:at])[-CONTEXT:], "".join(pieces[at + 1 :])[:CONTEXT]
+        for at in range(2, len(pieces), 3):
+            lead = re.sub(r"\s+", " ", pieces[at - 1])
+            before, after = "".join([*pieces[: at - 1], lead])[-CONTEXT:], "".join(pieces[at + 1 :])[:CONTEXT]
             expected.append((n, pieces[at], before.split("\n")[-1], after.split("\n")[0]))
     assert_same_rows(rows(list_candidates(docs).drop("path")), expected)
 

@@ -1,11 +1,11 @@
 """Finding benchmark items in training documents, verbatim or edited, by seeding and extending.
 
-1. An item's *seeds* are its word n-grams that the corpus's word frequencies make unlikely, however
-   many items have them. Every stretch that is long enough to be a copy has a seed, even if the item
-   has leaked so often that its words are common.
-2. A Bloom filter of bounded size lets the scan drop nearly all n-grams of the corpus. The rest are
-   joined to the seeds, which gives the passages that may hold an item.
-3. Smith-Waterman alignment scores each such passage against its item, word by word.
+1. Items get their seeds (see ``seeds``). What many items share is folded into targets of its own, so
+   that a phrase from a template doesn't join each of its documents to each of its items.
+2. A scan keeps the few n-grams of the corpus that may be seeds. Joined to the seeds, they give the
+   passages that may hold a target.
+3. Smith-Waterman alignment scores each such passage against its target, word by word. A shared passage
+   is aligned once per place, and only where it scores enough are its items aligned too.
 
 Case and punctuation are ignored throughout.
 """
@@ -16,42 +16,47 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.llm.alignment import MATCH, align
+from roadtoll.llm.alignment import GAP, MATCH, align
 from roadtoll.llm.batches import Columns, bounds_of, list_array, map_batches, map_texts, slices
 from roadtoll.llm.bloom import BloomFilter
 from roadtoll.llm.expressions import or_empty, row_columns, text_digest, whole_row
 from roadtoll.llm.key_sums import count_keys
 from roadtoll.llm.plain_words import plain_word_hashes
+from roadtoll.llm.seeds import SEED_WORDS, SeedFilter, own_triples, rare_seeds, stretch_seeds, triples, word_places
 from roadtoll.llm.storage import store, store_numbered, store_with_total
-from roadtoll.llm.words import ngram_hashes
-from roadtoll.operators.joins import lookup_join, skew_safe_join
+from roadtoll.operators.joins import lookup_join, shuffle_join, skew_safe_join
+
+# A shared passage goes on across a template's slot of up to so many words of an item's own.
+SLOT_WORDS = 4
+
+# The core of a shared passage is in at least one in so many of the items that have its commonest triple.
+_CORE_RATIO = 4
 
 
 @dataclass(frozen=True)
 class Sensitivity:
     """What counts as a seed, and what as a copy.
 
-    An n-gram of ``seed_words`` is a seed if its words' surprisal adds up to ``seed_bits``. An item's
-    ``min_seeds`` rarest n-grams are seeds in any case. Those that more than ``seed_items`` items have
-    are ranked apart, so a shared passage and the item's own words each get that many. The rarest
-    n-gram of every stretch that would be a copy by itself is a seed too.
+    A triple is a seed if its words' surprisal adds up to ``seed_bits``. A target's ``min_seeds`` rarest
+    triples of each shape are seeds in any case. Those that more than ``seed_items`` items have seed the
+    shared passage that they lie in, instead of each item.
 
     An alignment gains 2 for an equal word and loses 1 for a changed, added or missing one. It is a
     copy if it reaches ``similarity`` of the item's full score, but it needs the score of at least
     ``short_match`` equal words (or the whole item), and that of ``long_match`` is always enough.
+    An item of one word is copied by every text with that word, unless ``min_item_words`` rules it out.
     """
 
-    seed_words: int = 3
     seed_bits: float = 26.0
     seed_items: int = 8
     min_seeds: int = 8
     similarity: float = 0.5
     short_match: int = 8
     long_match: int = 13
+    min_item_words: int = 1
 
     def needed_score(self, item_words: Column) -> Column:
         """The lowest score at which a passage is a copy of an item of so many words."""
@@ -63,29 +68,24 @@ def _valid(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text", F.make_valid_utf8(or_empty("text")))
 
 
-def _distinct_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _stretch() -> Column:
+    return F.ceil(F.col("needed") / MATCH).cast("int").alias("stretch")
+
+
+def _distinct_items(benchmark: DataFrame, rules: Sensitivity) -> DataFrame:
     def describe(texts: pa.Array) -> Columns:
         words, bounds = plain_word_hashes(texts)
-        grams, gram_bounds = ngram_hashes(words, bounds, seed_words)
-        return [list_array(words.view(np.int64), bounds), list_array(grams.view(np.int64), gram_bounds)]
+        return [list_array(words.view(np.int64), bounds)]
 
     texts = _valid(benchmark.select(text_digest("text").alias("item_digest"), "text").distinct())
-    items = map_texts(texts, describe, "item_words array<bigint>, grams array<bigint>")
-    return store_numbered(items.where(F.size("item_words") >= seed_words), "item")
+    n_words = F.size("target_words")
+    items = map_texts(texts, describe, "target_words array<bigint>").where(n_words >= max(rules.min_item_words, 1))
+    return store_numbered(items.withColumn("needed", rules.needed_score(n_words)).select("*", _stretch()), "target")
 
 
-def _ranked_in_stretches(grams: DataFrame, rules: Sensitivity) -> DataFrame:
-    """Each n-gram with its ``rank`` by rarity in every run of words around it that is just long enough for a copy."""
-    place, n_words = F.col("item_place"), F.col("n_words")
-    length = F.greatest(F.ceil(rules.needed_score(n_words) / MATCH), F.lit(rules.seed_words))
-    starts = F.sequence(F.greatest(place + rules.seed_words - length, F.lit(0)), F.least(place, n_words - length))
-    rarest_first = Window.partitionBy("item", "stretch").orderBy(F.desc("bits"), "item_place")
-    return grams.withColumn("stretch", F.explode(starts)).withColumn("rank", F.row_number().over(rarest_first))
-
-
-def _rare_seeds(items: DataFrame, texts: DataFrame, rules: Sensitivity) -> DataFrame:
-    item_words = items.select("item", F.posexplode("item_words").alias("item_place", "key"))
-    wanted = BloomFilter.broadcast(item_words.select("key"))
+def _surprisals(items: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``bits`` of each of the items' words that the corpus has."""
+    wanted = BloomFilter.broadcast(items.select(F.explode("target_words")))
 
     def read_words(part: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         # Words that no item has are all counted under 0.
@@ -93,84 +93,130 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, rules: Sensitivity) -> DataF
         yield pa.array((words * wanted.value.may_hold(words)).view(np.int64)), bounds
 
     counts, n_words = store_with_total(count_keys(texts, read_words, "bigint"), F.sum("count"))
-    in_gram = Window.partitionBy("item").orderBy("item_place").rowsBetween(0, rules.seed_words - 1)
-    surprisal = F.log2((n_words + 1) / F.coalesce("count", F.lit(1)))
-    weighed = skew_safe_join(item_words, counts, ["key"]).select(
-        "item",
-        "item_place",
-        F.sum(surprisal).over(in_gram).alias("bits"),
-        (F.count("count").over(in_gram) == rules.seed_words).alias("can_occur"),
-    )
-    grams = items.selectExpr("item", "size(item_words) AS n_words", "posexplode(grams) AS (item_place, seed)")
-    holders = grams.groupBy("seed").agg(F.count_distinct("item").alias("holders"))
-    candidates = skew_safe_join(grams, holders, ["seed"]).join(weighed.where("can_occur"), ["item", "item_place"])
-    is_widespread = F.col("holders") > rules.seed_items
-    rarest_first = Window.partitionBy("item", is_widespread).orderBy(F.desc("bits"), "item_place")
-    is_rare = F.col("bits") >= rules.seed_bits
-    marked = candidates.withColumn("is_seed", is_rare | (F.row_number().over(rarest_first) <= rules.min_seeds))
-    seeds = _ranked_in_stretches(marked, rules).where("is_seed OR rank = 1")
-    return store(seeds.select("seed", "item", "item_place", "n_words").distinct())
-
-
-def _scan(batches: Iterator[pa.RecordBatch], seeds: Broadcast, seed_words: int) -> Iterator[Columns]:
+    return counts.select("key", F.log2((n_words + 1) / F.col("count")).alias("bits"))
+
+
+def _shared_runs(starts: np.ndarray, holders: np.ndarray, stretch: int) -> Iterator[np.ndarray]:
+    """The places of each run of an item's words that widespread triples cover, if it is enough for a copy.
+
+    A short end that far fewer items have is left off. Otherwise a template would be folded once for
+    every common word that follows it.
+    """
+
+    def covered(chosen: np.ndarray) -> np.ndarray:
+        return np.unique(np.add.outer(starts[chosen], range(SEED_WORDS)))
+
+    for run in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts) > SEED_WORDS + SLOT_WORDS) + 1):
+        core = run[holders[run] * _CORE_RATIO >= holders[run].max()]
+        if len(covered(core)) >= stretch:
+            first = core[0] if core[0] - run[0] < stretch - SEED_WORDS + 1 else run[0]
+            last = core[-1] if run[-1] - core[-1] < stretch - SEED_WORDS + 1 else run[-1]
+            run = np.arange(first, last + 1)
+        if len(covered(run)) >= stretch:
+            yield covered(run)
+
+
+def _cut_shared_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        found = []
+        for item in batch.to_pylist():
+            words, (starts, holders) = np.array(item["target_words"]), np.array(item["triples"]).T
+            described = item["target"], len(words), item["needed"]
+            found += [(*described, it[0], it[-1], words[it]) for it in _shared_runs(starts, holders, item["stretch"])]
+        yield list(zip(*found))
+
+
+def _shared_passages(items: DataFrame, widespread: DataFrame) -> tuple[DataFrame, int]:
+    """Where each ``item`` has a shared passage, and how many such rows there are. Their targets are negative."""
+    listed = F.sort_array(F.collect_list(F.array("place", "holders"))).alias("triples")
+    places = widespread.where("shape = 0").groupBy("target").agg(listed)
+    schema = "item bigint, n_words int, needed double, first bigint, last bigint, target_words array<bigint>"
+    cut = map_batches(shuffle_join(items, places, ["target"]), _cut_shared_passages, schema)
+    target = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("target_words"), 1))
+    return store_with_total(cut.withColumn("target", target), F.count("*"))
+
+
+def _scan(batches: Iterator[pa.RecordBatch], seeds: SeedFilter) -> Iterator[Columns]:
     """The documents with an n-gram that may be a seed, with their words and those n-grams."""
     for part in slices(batches, "text"):
         words, bounds = plain_word_hashes(part["text"])
-        grams, gram_bounds = ngram_hashes(words, bounds, seed_words)
-        hits = np.flatnonzero(seeds.value.may_hold(grams))
-        row = np.searchsorted(gram_bounds, hits, "right") - 1
+        at, hashes = seeds.hits(words)
+        row = np.searchsorted(bounds, at, "right") - 1
         n_hits = np.bincount(row, minlength=len(part))
-        seeds_and_places = grams[hits].view(np.int64), hits - gram_bounds[row]
-        found = [list_array(values, bounds_of(n_hits)) for values in seeds_and_places]
+        found = [list_array(values, bounds_of(n_hits)) for values in (hashes, at - bounds[row])]
         columns = [part["doc_id"], part["digest"], list_array(words.view(np.int64), bounds), *found]
         yield [column.filter(n_hits > 0) for column in columns]
 
 
-def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
-    """For seeds that put an item at about one place, the words there and an item's length around."""
-    hits = suspects.select("suspect", F.inline(F.arrays_zip("seed", "place")))
-    seeded = skew_safe_join(hits, seeds, ["seed"], "inner").withColumn("origin", F.col("place") - F.col("item_place"))
-    regions = seeded.groupBy("suspect", "item", "n_words", F.floor(F.col("origin") / F.col("n_words"))).agg(
-        F.greatest(F.min("origin") - F.col("n_words"), F.lit(0)).alias("first"),
-        (F.max("origin") + 2 * F.col("n_words")).alias("last"),
+def _passages(origins: DataFrame, suspects: DataFrame) -> DataFrame:
+    """For hits that put a target's start at about one ``origin``, all words that an alignment through them can reach.
+
+    It cannot have more added words than a whole verbatim copy would pay for.
+    """
+    n_words = F.col("n_words")
+    slack = n_words * (MATCH // -GAP)
+    regions = origins.groupBy("suspect", "target", n_words, F.floor(F.col("origin") / slack)).agg(
+        F.greatest(F.min("origin") - slack, F.lit(0)).alias("first"), (F.max("origin") + n_words + slack).alias("last")
     )
     with_words = skew_safe_join(regions, suspects.select("suspect", "words"), ["suspect"], "inner")
     passage = F.slice("words", F.col("first") + 1, F.col("last") - F.col("first"))
-    return with_words.select("suspect", "item", "first", passage.alias("passage"))
-
-
-def _may_be_copy(rules: Sensitivity) -> Column:
-    """False only if a passage lacks so many of its item's words that no alignment can score enough."""
-    n_words = F.size("item_words")
-    return MATCH * (n_words - F.size(F.array_except("item_words", "passage"))) >= rules.needed_score(n_words)
+    return with_words.select("suspect", "target", "first", passage.alias("passage"))
 
 
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        pairs = zip(batch["item_words"], batch["passage"])
-        alignments = [align(item.values.to_numpy(), words.values.to_numpy()) for item, words in pairs]
+        pairs = zip(batch["target_words"], batch["passage"])
+        alignments = [align(target.values.to_numpy(), words.values.to_numpy()) for target, words in pairs]
         score, start, stop = np.array(alignments).T
-        first, item_words = batch["first"].to_numpy(), batch["item_words"].value_lengths()
-        yield [batch["suspect"], batch["item_digest"], item_words, score, first + start, first + stop]
+        first = batch["first"].to_numpy()
+        yield [batch["suspect"], batch["target"], batch["needed"], score, first + start, first + stop]
+
+
+def _aligned(origins: DataFrame, suspects: DataFrame, targets: DataFrame) -> DataFrame:
+    """The alignments that score enough. A passage that lacks too many of its target's words is not aligned."""
+    wanted = targets.select("target", "target_words", "needed")
+    pairs = lookup_join(_passages(origins, suspects), wanted, ["target"], "inner")
+    hopeful = pairs.where(f"{MATCH} * (size(target_words) - size(array_except(target_words, passage))) >= needed")
+    schema = "suspect bigint, target bigint, needed double, score int, start_word int, stop_word int"
+    return map_batches(hopeful, _align_passages, schema).where("score >= needed").drop("needed")
+
+
+def _origins_of_holders(copied: DataFrame, holders: DataFrame) -> DataFrame:
+    """Where the items may start that a copied shared passage is enough for: the earliest and the latest place."""
+    reached = skew_safe_join(copied, holders.drop("target_words"), ["target"], "inner").where("score >= needed")
+    origin = "explode(array(start_word - last, stop_word - first)) AS origin"
+    return reached.selectExpr("suspect", "item AS target", "n_words", origin)
 
 
 def _copies(docs: DataFrame, benchmark: DataFrame, rules: Sensitivity) -> DataFrame:
     """The best copy of each distinct item text in each row."""
     texts = _valid(docs.select(F.col("doc_id").cast("bigint"), text_digest("text").alias("digest"), "text"))
-    items = _distinct_items(benchmark, rules.seed_words)
-    seeds = _rare_seeds(items, texts, rules)
-
-    scan = partial(_scan, seeds=BloomFilter.broadcast(seeds.select("seed")), seed_words=rules.seed_words)
-    scanned = "doc_id bigint, digest binary, words array<bigint>, seed array<bigint>, place array<int>"
-    suspects = store_numbered(map_batches(texts, scan, scanned), "suspect")
+    items = _distinct_items(benchmark, rules)
+    places_of = partial(word_places, surprisals=_surprisals(items, texts), longest_stretch=rules.long_match)
+    rarest = partial(rare_seeds, seed_bits=rules.seed_bits, min_seeds=rules.min_seeds)
+
+    places = store(places_of(items))
+    spread = triples(places).groupBy("seed").agg(F.count_distinct("target").alias("holders"))
+    counted, is_shared = store(skew_safe_join(triples(places), spread, ["seed"])), F.col("holders") > rules.seed_items
+    seeds = stretch_seeds(places).unionByName(rarest(own_triples(counted, is_shared).drop("holders")))
+    holders, any_shared = _shared_passages(items, counted.where(is_shared))
+    shared = holders.groupBy("target", "target_words").agg(F.min("needed").alias("needed")).select("*", _stretch())
+    seeds = store(seeds.unionByName(rarest(triples(places_of(shared)))) if any_shared else seeds)
+
+    scanned = "doc_id bigint, digest binary, words array<bigint>, seed array<bigint>, found_at array<int>"
+    suspects = store_numbered(map_batches(texts, partial(_scan, seeds=SeedFilter.of(seeds)), scanned), "suspect")
+    found = suspects.select("suspect", F.inline(F.arrays_zip("seed", "found_at")))
+    hits = skew_safe_join(found, seeds, ["seed"], "inner")
+    origins = hits.selectExpr("suspect", "target", "n_words", "found_at - place AS origin")
+    if any_shared:
+        copied = _aligned(origins.where("target < 0"), suspects, shared)
+        origins = origins.where("target >= 0").union(_origins_of_holders(copied, holders))
 
-    pairs = lookup_join(_passages(suspects, seeds), items.drop("grams"), ["item"], "inner")
-    scored = "suspect bigint, item_digest binary, item_words int, score int, start_word int, stop_word int"
-    aligned = map_batches(pairs.where(_may_be_copy(rules)), _align_passages, scored)
-    copies = aligned.where(F.col("score") >= rules.needed_score(F.col("item_words")))
     best = F.min(F.struct((-F.col("score")).alias("rank"), "start_word", "stop_word", "score")).alias("best")
-    chosen = copies.groupBy("suspect", "item_digest", "item_words").agg(best)
-    return skew_safe_join(chosen, suspects.select("suspect", "doc_id", "digest"), ["suspect"], "inner")
+    chosen = _aligned(origins, suspects, items).groupBy("suspect", "target").agg(best)
+    described = items.select("target", "item_digest", F.size("target_words").alias("item_words"))
+    located = skew_safe_join(chosen, suspects.select("suspect", "doc_id", "digest"), ["suspect"], "inner")
+    return lookup_join(located, described, ["target"], "inner")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Sensitivity = Sensitivity()) -> DataFrame:
@@ -178,11 +224,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Sensitivity
 
     It has ``doc_id``, ``item_id``, the best alignment's ``score``, its ``similarity`` (1 for a whole
     verbatim copy), and its place from ``start_word`` to before ``stop_word``. Of equally good
-    alignments the first counts. Every verbatim copy is found, and an edited one if it leaves a seed whole.
+    alignments the first counts. Every verbatim copy is found, of an item of any length and in any
+    script. An edited one is found if it keeps three rare words with at most one other between each two.
 
-    Null texts match nothing, and neither do items of fewer words than a seed. Ids are only carried
-    along, so repeated rows on either side repeat their matches. Other columns are ignored, and if
-    either table is empty, so is the result.
+    Null and wordless texts match nothing on either side. Long texts are searched in whole. Ids are only
+    carried along, so repeated rows on either side repeat their matches. Other columns are ignored, and
+    if either table is empty, so is the result.
     """
     item_ids = benchmark.select("item_id", text_digest("text").alias("item_digest"))
     return lookup_join(_copies(docs, benchmark, rules), item_ids, ["item_digest"], "inner").selectExpr(

@@ -1,6 +1,7 @@
 """Hashing the words of texts without regard to case and punctuation, straight from their bytes.
 
-A word is a run of Unicode letters, marks and digits. No word is ever made into a string.
+A word is a run of Unicode letters, marks and digits. In a script that is written without spaces,
+each character is a word. No word is ever made into a string.
 """
 
 import numpy as np
@@ -11,23 +12,28 @@ from roadtoll.llm.batches import binary_array, bounds_of, places, raw_bytes
 from roadtoll.llm.words import GOLDEN_MULTIPLIER, mix
 
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 # Words are read in parts of eight bytes. These masks keep the first 0 to 8 bytes of a part.
 _PART_BYTES = 8
 _FIRST_BYTES = np.array([2 ** (8 * kept) - 1 for kept in range(_PART_BYTES + 1)], np.uint64)
 
 
-def _in_word(data: np.ndarray) -> np.ndarray:
-    """For each byte of lower-case UTF-8, whether it is part of a word."""
+def _classify(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For lower-case UTF-8: whether each byte is part of a word, and the edges of the unspaced characters."""
     in_word = (data - ord("a") < 26) | (data - ord("0") < 10)
     wide = np.flatnonzero(data >= 0x80)
-    if len(wide):
-        wide_bytes = data[wide]
-        bounds = np.append(np.flatnonzero(wide_bytes >= 0xC0), len(wide))
-        characters = binary_array(wide_bytes, bounds).dictionary_encode()
-        counts = pc.match_substring_regex(characters.dictionary.cast(pa.large_string()), _WORD_CHARACTER)
-        in_word[wide] = np.repeat(counts.take(characters.indices).to_numpy(zero_copy_only=False), np.diff(bounds))
-    return in_word
+    wide_bytes = data[wide]
+    bounds = np.append(np.flatnonzero(wide_bytes >= 0xC0), len(wide))
+    characters = binary_array(wide_bytes, bounds).dictionary_encode()
+
+    def is_in(pattern: str) -> np.ndarray:
+        fits = pc.match_substring_regex(characters.dictionary.cast(pa.large_string()), pattern)
+        return fits.take(characters.indices).to_numpy(zero_copy_only=False)
+
+    in_word[wide] = np.repeat(is_in(_WORD_CHARACTER), np.diff(bounds))
+    unspaced = np.flatnonzero(is_in(UNSPACED_CHARACTER))
+    return in_word, np.column_stack([wide[bounds[unspaced]], wide[bounds[unspaced + 1] - 1] + 1]).ravel()
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -50,7 +56,10 @@ def plain_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = raw_bytes(pc.utf8_lower(texts))
     # A space before and after each text keeps words from running on into the next one.
     data, bounds = np.insert(data, bounds, ord(" ")), bounds + np.arange(len(bounds))
-    in_word = _in_word(data)
+    in_word, cuts = _classify(data)
+    if len(cuts):
+        data, in_word = np.insert(data, cuts, ord(" ")), np.insert(in_word, cuts, False)
+        bounds += np.searchsorted(cuts, bounds, "right")
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts = edges[::2] + 1
     return _hash_spans(data, starts, edges[1::2] - edges[::2]), np.searchsorted(starts, bounds)

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +12,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from roadtoll.llm import decontamination
 from roadtoll.llm.alignment import align
-from roadtoll.llm.decontamination import drop_contaminated, find_contamination
-from roadtoll.llm.plain_words import plain_word_hashes
+from roadtoll.llm.decontamination import Sensitivity, drop_contaminated, find_contamination
+from roadtoll.llm.plain_words import UNSPACED_CHARACTER, plain_word_hashes
 from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
@@ -52,7 +55,7 @@ def brute_force(docs, benchmark):
     def numbers(text):
         return np.array([hash(word) for word in re.findall(r"[^\W_]+", (text or "").lower())])
 
-    items = [(item_id, numbers(text)) for item_id, text in benchmark if len(numbers(text)) >= 3]
+    items = [(item_id, numbers(text)) for item_id, text in benchmark if len(numbers(text))]
     for doc_id, text in docs:
         words = numbers(text)
         for item_id, item in items:
@@ -70,10 +73,11 @@ def test_alignment_matches_the_full_table():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text() | st.text("aaaaAb9 ,éÉ\N{KELVIN SIGN}k\N{EM DASH}\N{KANGAROO}\u0301\0", max_size=90)))
+@given(st.lists(st.text() | st.text("aaaaAb9 ,éÉ\N{KELVIN SIGN}k\N{EM DASH}\N{KANGAROO}\u0301\0山の", max_size=90)))
 def test_plain_words_have_equal_hashes_just_if_they_are_equal(texts):
     given_texts = pa.array(texts, pa.string())
-    cleaned = pc.replace_substring_regex(pc.utf8_lower(given_texts), r"[^\p{L}\p{M}\p{N}]+", " ")
+    spaced = pc.replace_substring_regex(pc.utf8_lower(given_texts), UNSPACED_CHARACTER, r" \0 ")
+    cleaned = pc.replace_substring_regex(spaced, r"[^\p{L}\p{M}\p{N}]+", " ")
     by_text = [text.split() for text in cleaned.to_pylist()]
     words = [word for text in by_text for word in text]
     hashes, bounds = plain_word_hashes(given_texts)
@@ -89,7 +93,7 @@ def test_every_part_of_a_long_word_counts_in_its_place():
 
 def test_seeds_find_every_copy_that_aligning_all_pairs_finds(spark):
     expected = list(brute_force(corpus(), ITEMS))
-    assert {doc_id for doc_id, *_ in expected} == {*range(10), *range(11, 105), None}
+    assert {doc_id for doc_id, *_ in expected} == {*range(10), *range(11, 105), 9006, None}
     assert_same_rows(rows(find_contamination(documents(spark, corpus()), frame(spark, BENCHMARK, ITEMS))), expected)
 
 
@@ -126,6 +130,57 @@ def test_every_shortest_verbatim_copy_of_a_much_leaked_item_is_found(spark):
     assert_same_rows(found, list(brute_force(texts, items)))
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    sentence = "下列哪一项是水在标准大气压下的沸点"
+    items = frame(spark, BENCHMARK, [(1, f"{sentence}？"), (2, "Zygote cleavage"), (3, "Quixotry!")])
+    texts = [sentence, f"老师问道{sentence[:9]}个{sentence[10:]}然后等待", f"我们知道{sentence[:5]}对的"]
+    texts += ["zygote cleavage", f"{prose(1, 50)} zygote, cleavage and quixotry", "cleavage zygote", "cleavage"]
+    docs = documents(spark, list(enumerate(texts)))
+    found = rows(find_contamination(docs, items).select("doc_id", "item_id", "score"))
+    assert sorted(found) == [(0, 1, 34), (1, 1, 31), (3, 2, 4), (4, 2, 4), (4, 3, 2)]
+    assert find_contamination(docs, items, Sensitivity(min_item_words=3)).count() == 2
+
+
+# What each kind of edit makes of the word at a place.
+EDITS = {
+    "every third changed": lambda place, word: "other" if place % 3 == 2 else word,
+    "every second changed": lambda place, word: "other" if place % 2 else word,
+    "one added after every second": lambda place, word: f"{word} other" if place % 2 else word,
+    "one added after each": lambda place, word: f"{word} other",
+    "every third left out": lambda place, word: "" if place % 3 == 2 else word,
+    "two in five changed at random": lambda place, word: "other" if random.Random(word).random() < 0.4 else word,
+}
+
+
+def test_nine_in_ten_copies_of_each_kind_of_edit_are_found(spark):
+    items = [(n, prose(f"item {n}", 25 + n)) for n in range(40)]
+    copies = [(kind, " ".join(starmap(EDITS[kind], enumerate(text.split())))) for kind in EDITS for _, text in items]
+    texts = [(n, f"{prose(n, 60)} {copy} {prose(-n, 60)}") for n, (_, copy) in enumerate(copies)]
+    expected = set(brute_force(texts, items))
+    found = set(rows(find_contamination(documents(spark, texts), frame(spark, BENCHMARK, items))))
+    assert found <= expected
+    wanted, caught = (Counter(copies[match[0]][0] for match in matches) for matches in (expected, found))
+    assert all(caught[kind] >= 0.9 * wanted[kind] > 9 for kind in EDITS), (caught, wanted)
+
+
+def test_an_alignment_reaches_as_far_as_its_score_can_carry_it(spark):
+    words = prose("item", 40).split()
+    spread_out = [*words[:3], *(f"{one} {other} {prose(one, 3)}" for one, other in zip(words[3::2], words[4::2]))]
+    texts, items = [(1, f"{prose(1, 200)} {' '.join(spread_out)} {prose(2, 200)}")], [(1, " ".join(words))]
+    (match,) = rows(find_contamination(documents(spark, texts), frame(spark, BENCHMARK, items)))
+    assert [match] == list(brute_force(texts, items)) and match[5] - match[4] > 2 * len(words)
+
+
+@pytest.mark.parametrize("template", [OPENING, f"{prose('instruction', 20)} {OPENING}"], ids=["short", "long"])
+def test_a_phrase_from_a_template_makes_passages_in_proportion_to_its_documents(spark, monkeypatch, template):
+    cut, passages = decontamination._passages, []
+    monkeypatch.setattr(decontamination, "_passages", lambda *tables: passages.append(cut(*tables)) or passages[-1])
+    items = [(n, f"{template} {prose(f'item {n}', 20)}") for n in range(300)]
+    texts = [(n, f"{prose(n, 30)} {OPENING} {prose(-n, 30)}") for n in range(500)]
+    assert rows(find_contamination(documents(spark, texts), frame(spark, BENCHMARK, items))) == []
+    assert sum(table.count() for table in passages) < 2 * len(texts)
+
+
 def test_only_the_copies_go_even_if_a_clean_text_has_the_same_id(spark):
     clean = [(1, prose(1, 50)), (1, prose(1, 50)), (2, None), (None, "")]
     docs = documents(spark, [*clean, (1, ITEMS[0][1]), (None, ITEMS[1][1])])

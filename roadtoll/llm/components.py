@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -100,21 +101,23 @@ def _every(blocks: str) -> Column:
 
 
 def _blocks_with_pivots(members: DataFrame) -> DataFrame:
-    is_pivot = _block_of(F.greatest(F.expr(f"size div {PIVOTS}"), F.col("blocks")), salt=1) == 0
-    tiles = F.when(is_pivot, _every("blocks")).otherwise(F.array(_block_of("blocks")))
+    is_drawn = _block_of(F.greatest(F.expr(f"size div {PIVOTS}"), F.col("blocks")), salt=1) == 0
+    tiles = F.when(is_drawn | F.col("is_pivot"), _every("blocks")).otherwise(F.array(_block_of("blocks")))
     placed = members.select("group", "node", F.explode(tiles).alias("tile"))
     return placed.withColumns({"label": F.col("node"), "is_probe": F.lit(True)})
 
 
-def _stragglers_against_all(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
-    joined = lookup_join(members.where("blocks > 1"), components, ["node"])
-    labelled = joined.withColumn("label", F.coalesce("component", "node"))
+def unsettled_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
+    """The groups with several ``label``s: their ``largest``, and the ``probe_blocks`` that the others fill."""
     weights = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     groups = weights.groupBy("group").agg(
         F.max_by("label", F.struct("weight", "label")).alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("probe_blocks"),
     )
+    return groups.where("probe_blocks > 0")
+
 
+def _stragglers_against_all(unsettled: DataFrame) -> DataFrame:
     def place(probe_block: Column, block: Column, is_probe: bool) -> Column:
         tile = probe_block * F.col("blocks") + block
         return F.struct(tile.alias("tile"), F.lit(is_probe).alias("is_probe"))
@@ -122,26 +125,37 @@ def _stragglers_against_all(members: DataFrame, components: DataFrame, block_wei
     as_target = F.transform(_every("probe_blocks"), lambda probes: place(probes, _block_of("blocks"), False))
     as_probe = F.transform(_every("blocks"), lambda block: place(_block_of("probe_blocks"), block, True))
     tiles = F.when(F.col("label") == F.col("largest"), as_target).otherwise(F.concat(as_target, as_probe))
-    unsettled = lookup_join(labelled, groups.where("probe_blocks > 0"), ["group"], "inner")
     return unsettled.select("group", "node", "label", F.inline(tiles))
 
 
+class CrowdRule(NamedTuple):
+    """Another way for the groups whose stragglers fill more than ``max_blocks``.
+
+    ``settle`` gets those groups' members. It returns some links, and the members that are still to be
+    compared block against block.
+    """
+
+    max_blocks: int
+    settle: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+
 def components_within_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int
+    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int, crowds: CrowdRule | None = None
 ) -> DataFrame:
     """The ``connected_components`` that testing every two nodes of each group would give.
 
-    ``members`` has ``group``, ``node`` and ``weight``, and ``payloads`` has ``node`` and ``payload``.
-    Pairs never become rows: a task reports only the links that join two components.
+    ``members`` has ``group``, ``node``, ``weight`` and perhaps ``is_pivot``, and ``payloads`` has ``node``
+    and ``payload``. Pairs never become rows: a task reports only the links that join two components.
 
     A group is cut into blocks of about ``block_weight``, and a few pivots go into all its blocks.
-    That connects a group of near copies in linear time. Whatever is then still outside a group's
-    largest component is compared with all the group, block against block, so no link is lost.
+    That connects a group of near copies in linear time. The *stragglers*, which are then still outside
+    a group's largest component, are compared with all the group, block against block, so no link is lost.
     """
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("weight") / block_weight).alias("blocks")
     )
-    shared = skew_safe_join(members, sizes.where("size > 1"), ["group"], "inner")
+    marked = members if "is_pivot" in members.columns else members.withColumn("is_pivot", F.lit(False))
+    shared = skew_safe_join(marked, sizes.where("size > 1"), ["group"], "inner")
     members, most_blocks = store_with_total(shared, F.max("blocks"))
 
     # A tile reports fewer links than it has rows.
@@ -150,8 +164,18 @@ def components_within_groups(
     components = connected_components(_compare_tiles(blocks, payloads, matcher), n_links)
     if most_blocks <= 1:
         return components
-    stragglers = _stragglers_against_all(members, components, block_weight)
-    if n_further := stragglers.count():
-        further = _compare_tiles(stragglers, payloads, matcher)
-        return connected_components(components.union(further), n_links + n_further)
-    return components
+
+    joined = lookup_join(members.where("blocks > 1"), components, ["node"])
+    labelled = joined.select("group", "node", "weight", "blocks", F.coalesce("component", "node").alias("label"))
+    left_open = lookup_join(labelled, unsettled_groups(labelled, block_weight), ["group"], "inner")
+    unsettled, most_probe_blocks = store_with_total(left_open, F.max("probe_blocks"))
+    if not most_probe_blocks:
+        return components
+    if crowds and most_probe_blocks > crowds.max_blocks:
+        is_crowded = F.col("probe_blocks") > crowds.max_blocks
+        links, rest = crowds.settle(unsettled.where(is_crowded))
+        unsettled = unsettled.where(~is_crowded).unionByName(rest)
+        components, n_links = components.union(links), n_links + links.count()
+    stragglers = _stragglers_against_all(unsettled)
+    further = _compare_tiles(stragglers, payloads, matcher)
+    return connected_components(components.union(further), n_links + stragglers.count())

@@ -3,7 +3,8 @@
 A document is the set of its runs of words, with A-Z in lower case. Equal texts are folded into one
 node. Nodes that share a band are compared by their odd sketches, which gives clusters of
 candidates without moving any text. Only those clusters' texts are then read again, and linked on
-their full sets, so there are no false links.
+their full sets, so there are no false links. A crowd of texts that are alike but not linked, such as
+the pages of one template, is first thinned out by an exact prefix filter.
 """
 
 from collections.abc import Callable
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.llm.batches import Columns, bounds_of, list_array, map_texts
-from roadtoll.llm.components import components_within_groups
+from roadtoll.llm.components import CrowdRule, components_within_groups
 from roadtoll.llm.expressions import row_columns, text_digest, whole_row
 from roadtoll.llm.odd_sketch import OddSketcher
+from roadtoll.llm.prefix_filter import split_crowds
 from roadtoll.llm.storage import store, store_numbered
 from roadtoll.llm.words import distinct, hash_words, ngram_hashes, ngram_numbers, split_words
 from roadtoll.operators.joins import lookup_join, skew_safe_join
@@ -27,6 +29,10 @@ from roadtoll.operators.joins import lookup_join, skew_safe_join
 BLOCK_ROWS = 256
 BLOCK_BYTES = 4 * 1024 * 1024
 
+# Stragglers are compared with all their group as long as they fill no more blocks than this.
+MAX_SKETCH_BLOCKS = 64
+MAX_TEXT_BLOCKS = 2
+
 
 def _profile(texts: pa.Array, shingle_words: int, sketcher: OddSketcher) -> Columns:
     words, bounds = split_words(pc.ascii_lower(texts))
@@ -52,6 +58,19 @@ def _exact_matcher(
     return is_similar
 
 
+def _confirm(candidates: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """The components within each cluster of candidates, by their full sets."""
+    texts = candidates.select("node", "payload")
+    matcher = partial(_exact_matcher, shingle_words=shingle_words, threshold=threshold)
+
+    def by_prefixes(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+        finer, dense = split_crowds(crowded, texts, shingle_words, threshold, BLOCK_BYTES)
+        return components_within_groups(finer, texts, matcher, BLOCK_BYTES), dense
+
+    crowds = CrowdRule(MAX_TEXT_BLOCKS, by_prefixes)
+    return components_within_groups(candidates.drop("payload"), texts, matcher, BLOCK_BYTES, crowds)
+
+
 def _group_texts(
     docs: DataFrame, shingle_words: int, threshold: float, block_rows: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +91,9 @@ def _group_texts(
     )
 
     buckets = nodes.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
-    clusters = components_within_groups(buckets, nodes.select("node", "payload"), sketcher.matcher, block_rows)
+    unverified = CrowdRule(MAX_SKETCH_BLOCKS, lambda crowded: (crowded.select("node", "largest"), crowded.limit(0)))
+    sketches = nodes.select("node", "payload")
+    clusters = components_within_groups(buckets, sketches, sketcher.matcher, block_rows, unverified)
 
     wanted = lookup_join(nodes.select("node", "digest", "doc_id"), clusters, ["node"], "inner")
     found = lookup_join(texts, wanted.withColumnRenamed("doc_id", "first_id"), ["digest"], "inner")
@@ -82,13 +103,7 @@ def _group_texts(
         .select(F.col("component").alias("group"), "node", weight.alias("weight"), F.col("text").alias("payload"))
         .dropDuplicates(["node"])
     )
-    exact = Fraction(threshold).limit_denominator()
-    components = components_within_groups(
-        candidates.drop("payload"),
-        candidates.select("node", "payload"),
-        partial(_exact_matcher, shingle_words=shingle_words, threshold=exact),
-        BLOCK_BYTES,
-    )
+    components = _confirm(candidates, shingle_words, Fraction(threshold).limit_denominator())
 
     members = (
         lookup_join(nodes.select("node", "digest", "doc_id", "copies"), components, ["node"], "left")
@@ -115,7 +130,8 @@ def find_near_duplicates(
 
     A text of fewer than ``shingle_words`` words is one shingle. A null or wordless text has none,
     and is linked to nothing. Repeated rows get repeated results. A null id is higher than any
-    other, and equal to another null. Other columns are ignored, and no rows give no rows.
+    other, and equal to another null. Other columns are ignored, and no rows give no rows. Texts are
+    compared in whole, and may be of any length that fits a task's memory some twenty times.
     """
     profiles, groups = _group_texts(docs, shingle_words, threshold, block_rows)
     joined = skew_safe_join(profiles.select("doc_id", "digest", "n_shingles"), groups, ["digest"])

@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from roadtoll.llm import components, near_duplicates
 from roadtoll.llm.components import connected_components
 from roadtoll.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from roadtoll.llm.odd_sketch import OddSketcher
 from roadtoll.llm.words import mix
+from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
 from tests.helpers import assert_same_rows, frame, rows, settings
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
@@ -54,6 +56,33 @@ def test_components_are_those_of_all_pairs_however_groups_are_split(spark, n, th
     assert_same_rows(rows(found), list(brute_force(corpus(), n, threshold)))
 
 
+def test_crowds_that_are_thinned_out_by_prefixes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MAX_SKETCH_BLOCKS", 1)
+    template = prose("template", 100)
+    texts = [f"{template} {prose(n, 7 if n % 50 == 0 else 10 + n % 40)}" for n in range(300)]
+    texts += [edited(text, n, 1 + n % 4) for n, text in enumerate(texts[:40])]
+    docs = list(enumerate(texts))
+    expected = list(brute_force(docs, 3, 0.85))
+    assert 30 < sum(not kept for *_, kept in expected) < 100
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        assert_same_rows(rows(find_near_duplicates(documents(spark, docs), 3, 0.85, block_rows=16)), expected)
+
+
+def test_twice_the_pages_of_one_template_take_about_twice_the_texts_compared(spark, monkeypatch):
+    compare, template, compared = components._compare_tiles, prose("template", 300), {}
+
+    def counting(placed, payloads, matcher):
+        compared[pages] += placed.count() * (("payload", "string") in payloads.dtypes)
+        return compare(placed, payloads, matcher)
+
+    monkeypatch.setattr(components, "_compare_tiles", counting)
+    for pages in (1000, 2000):
+        compared[pages] = 0
+        docs = documents(spark, [(n, f"{template} {prose(n, 45)}") for n in range(pages)])
+        assert find_near_duplicates(docs, 3, 0.85).where("kept").count() == pages
+    assert all(pages <= count < 1.2 * pages for pages, count in compared.items()), compared
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose("copied", 200), prose("other", 50)
     copies = [(2, edited(text, 0, 1)), (2, edited(text, 0, 1)), (3, text), (None, text), (None, other), (None, other)]

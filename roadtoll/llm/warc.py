@@ -17,10 +17,11 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import folders
+from roadtoll.errors import MissingInputError
 from roadtoll.llm import warc_format
 from roadtoll.llm.batches import SLICE_BYTES, Columns, map_batches, slices
 from roadtoll.llm.expressions import joined_bytes, or_empty, text_digest
@@ -29,6 +30,11 @@ from roadtoll.operators.joins import lookup_join, skew_safe_join
 from roadtoll.operators.unions import union_all
 
 SUFFIX = ".warc.gz"
+
+# Spark commits text files as part-*.txt. Those in a folder of this name are archives like any .warc.gz file.
+PARTS_FOLDER = "warc-parts"
+_PART_SUFFIX = ".txt"
+
 UNKNOWN_URL = "about:invalid"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -37,7 +43,7 @@ _RECORDS_PER_BATCH = 512
 _PASS_THROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
 
 # The bytes that open a gzip member or a plain record, at which each kind of file is cut into pieces.
-_OPENINGS = {SUFFIX: b"\x1f\x8b", ".warc": b"WARC/"}
+_OPENINGS = {SUFFIX: b"\x1f\x8b", _PART_SUFFIX: b"\x1f\x8b", ".warc": b"WARC/"}
 
 # The columns of a stored record that come from its fields.
 _TEXT_FIELDS = {
@@ -126,7 +132,7 @@ def write_archives(
     nulls last, is a response, and the others are revisits of it. A repeated row repeats its record,
     id and all. Null HTML is an empty payload, and a null id or URL is read back as null. Spaces and
     control characters in a URL are percent-encoded. Other columns are ignored, and no rows give
-    no records.
+    no records. The files are standard gzipped archives, and keep the names that Spark commits them under.
     """
     spark = pages.sparkSession
     rows = pages.select(
@@ -149,11 +155,23 @@ def write_archives(
 
     # Spark's text writer commits files safely on any file system, but ends each value with a
     # separator. The members arrive without their final zero byte, and the separator puts it back.
-    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", layout.records_per_file)
+    options = {"maxRecordsPerFile": layout.records_per_file, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    writer = members.select(F.col("member").cast("string")).write.options(**options)
     with frugally(spark):
-        writer.text(folder, compression="none", lineSep="\0")
-    for path in folders.find(spark, folder, "part-*.txt"):
-        folders.rename(spark, path, path.removesuffix(".txt") + SUFFIX)
+        writer.text(folders.child(folder, PARTS_FOLDER), compression="none", lineSep="\0")
+
+
+def _is_part() -> Column:
+    return F.col("_metadata.file_path").rlike(rf"/{PARTS_FOLDER}/part-[^/]*\z")
+
+
+def _check_finished(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder in or below which a write was cut short. Only folders are looked at one by one."""
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=f"*{_PART_SUFFIX}")
+    holders = files.where(_is_part()).select(F.regexp_replace("path", r"/[^/]*\z", "")).distinct()
+    for parts in [*folders.find(spark, folder, PARTS_FOLDER), *(row[0] for row in holders.collect())]:
+        if not folders.is_complete(spark, parts):
+            raise MissingInputError(f"The archives in {parts} were not written to their end")
 
 
 def _file_pieces(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -167,7 +185,8 @@ def _file_pieces(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     codec = {"io.compression.codecs": _PASS_THROUGH, extension_setting: suffix[suffix.rindex(".") :]}
     reader = spark.read.options(**codec, encoding="ISO-8859-1", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
     lines = reader.text(folder, lineSep=_OPENINGS[suffix].decode("ISO-8859-1"))
-    return lines.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) AS piece")
+    archived = lines.where(_is_part()) if suffix == _PART_SUFFIX else lines
+    return archived.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) AS piece")
 
 
 def _with_openings(pieces: Iterable[bytes], opening: bytes, file_size: int) -> Iterator[bytes]:
@@ -207,7 +226,11 @@ def _parse_files(batches: Iterator[pa.RecordBatch], opening: bytes) -> Iterator[
 
 
 def stored_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all ``.warc`` and ``.warc.gz`` files under a folder. Damage is a row without a ``block``."""
+    """The records of all ``.warc`` and ``.warc.gz`` files and all written parts under a folder.
+
+    Damage is a row without a ``block``. Parts whose write did not end raise a ``MissingInputError``.
+    """
+    _check_finished(spark, folder)
     columns = [*(f"{name} string" for name in _TEXT_FIELDS), *(f"{name} bigint" for name in _NUMBER_FIELDS)]
     schema = f"file string, {', '.join(columns)}, block binary"
     return union_all(
@@ -295,7 +318,7 @@ def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the archives under a folder, with its ``payload`` and ``payload_digest``.
 
-    Nothing is dropped, and nothing stops the job. A record that cannot be trusted names its
+    Nothing is dropped, and no damage stops the job. A record that cannot be trusted names its
     ``problem``: one of those of ``reassemble``, ``broken_framing`` or ``wrong_digest``. Revisits
     have no payload until ``resolve_revisits`` gives them one.
     """

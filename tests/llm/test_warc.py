@@ -7,6 +7,7 @@ import zlib
 
 import pytest
 
+from roadtoll.errors import MissingInputError
 from roadtoll.llm import warc
 from roadtoll.llm.storage import store
 from roadtoll.llm.warc_format import decode_chunks, encode_chunks, read_records, sha1_base32
@@ -57,7 +58,7 @@ def test_pages_come_back_byte_for_byte(spark, tmp_path):
             for (page_id, url, html), kind, first in expected
         ],
     )
-    contents = [gzip.decompress(path.read_bytes()) for path in folder.glob("*.warc.gz")]
+    contents = [gzip.decompress(path.read_bytes()) for path in folder.glob(f"{warc.PARTS_FOLDER}/part-*")]
     assert len(contents) > 10
     assert all(content.startswith(b"WARC/1.1\r\n") and content.endswith(b"\r\n\r\n") for content in contents)
 
@@ -161,6 +162,17 @@ def test_reading_a_file_takes_far_less_memory_than_its_size(layout):
         tracemalloc.stop()
 
 
+def test_a_write_that_was_cut_short_is_refused_and_other_text_files_are_passed_over(spark, tmp_path):
+    crawl = tmp_path / "2025" / "a crawl"
+    warc.write_archives(frame(spark, PAGES, [(1, "http://example.org/", "x")]), str(crawl))
+    (crawl / "part-of-the-notes.txt").write_text("no archive")
+    assert rows(warc.read_archives(spark, str(tmp_path)).select("page_id", "problem")) == [(1, None)]
+    (crawl / warc.PARTS_FOLDER / "_SUCCESS").unlink()
+    for folder in (crawl, tmp_path):
+        with pytest.raises(MissingInputError):
+            warc.read_archives(spark, str(folder))
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     warc.write_archives(frame(spark, PAGES, []), str(tmp_path / "crawl"))
     assert rows(warc.read_archives(spark, str(tmp_path / "crawl"))) == []

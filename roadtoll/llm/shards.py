@@ -1,16 +1,18 @@
 """A corpus stored as shards of files, and resharding it by moving as few bytes as possible.
 
-A numbered manifest lists the files of each shard. Resharding plans its transfers from the
-manifest alone (see ``transfers``), rewrites only the files that give up rows, and then writes the
-next manifest. Until that is complete readers see the old shards, and no old file is removed.
+A numbered manifest, itself a table, lists the files of each shard. Resharding plans its transfers from
+the shards' totals (see ``transfers``), rewrites only the files that give up rows, and then writes the
+next manifest. Until that is complete readers see the old shards, and no old file is removed. Nothing
+that is collected grows with the number of files.
 """
 
 import heapq
+import json
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,103 +22,132 @@ from roadtoll import folders
 from roadtoll.errors import ForeignFolderError, MissingInputError
 from roadtoll.llm.batches import Columns, map_batches
 from roadtoll.llm.expressions import or_empty, whole_row
-from roadtoll.llm.storage import frugally
-from roadtoll.llm.transfers import Transfer, pair_off, plan_transfers
+from roadtoll.llm.storage import frugally, store
+from roadtoll.llm.transfers import Transfer, plan_transfers
 from roadtoll.operators.joins import lookup_join, shuffle_join
 from roadtoll.session import small_table
 
 MAX_ROWS_PER_FILE = 500_000
 
-_MANIFEST = {"path": "string", "shard": "int", "rows": "bigint", "size": "bigint"}
+# A shard takes at most this share of its capacity too much, to keep a group together across two files.
+OVERSHOOT = 0.02
 
+_MANIFEST = "path string, shard int, rows bigint, size bigint, first_hash bigint, last_hash bigint"
+_LEGS = "array<struct<target int, capacity bigint, start bigint, stop bigint>>"
 
-class ShardFile(NamedTuple):
-    """An entry of the manifest. The path is relative to the corpus's folder."""
+Member = tuple[int, int, int]
+"""A row's place in its file, its size and the hash of its text."""
 
-    path: str
-    shard: int
-    rows: int
-    size: int
 
-
-class Block(NamedTuple):
-    """So many bytes of a file are to end up in a shard."""
-
-    file: ShardFile
-    shard: int
-    size: int
+def _relative_path() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -3)
 
 
-def _relative_path() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -3).alias("path")
+def _folder_of(path: Column) -> Column:
+    return F.substring_index(path, "/", 2)
 
 
-def _write_files(rows: DataFrame, folder: str) -> list[ShardFile]:
-    """Write rows to new files of their shards, and list those."""
+def _write_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to new files of their shards, with equal texts side by side, and return their manifest."""
     spark, written = rows.sparkSession, folders.child(folder, f"data-{uuid.uuid4().hex}")
+    writer = rows.sortWithinPartitions("shard", "text_hash").write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
     with frugally(spark):
-        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(written, partitionBy="shard")
-    sizes = spark.read.schema(rows.schema).parquet(written).select(_relative_path(), "shard", "size")
-    return [ShardFile(*entry) for entry in sizes.groupBy("path", "shard").agg(F.count("*"), F.sum("size")).collect()]
+        writer.parquet(written, partitionBy="shard")
+    stored = spark.read.schema(rows.schema).parquet(written).withColumn("path", _relative_path())
+    figures = ["count(*) AS rows", "sum(size) AS size", "min(text_hash) AS first_hash", "max(text_hash) AS last_hash"]
+    return stored.groupBy("path", "shard").agg(*map(F.expr, figures))
 
 
-def plan_blocks(files: Sequence[ShardFile], transfers: Sequence[Transfer]) -> list[Block]:
-    """Meet each transfer with whole files as far as they fit, so that few have to be divided.
+def plan_blocks(
+    files: DataFrame, sizes: Mapping[int, int], capacities: Mapping[int, int], transfers: Sequence[Transfer]
+) -> DataFrame:
+    """The files of a manifest that give up rows, each with the ``quotas`` of bytes that go to each shard.
 
-    A file that stays where it is has no block.
+    A shard's files are laid end to end. Its first bytes stay, and the others go to its targets in turn,
+    so at most one file is divided for each transfer. ``joins_before`` and ``joins_after`` are the hashes
+    of equal texts that go on in a neighbouring file.
     """
-    by_shard, quotas = defaultdict(list), defaultdict(dict)
-    for file in sorted(files, key=lambda file: (-file.size, file.path)):
-        by_shard[file.shard].append(file)
+    leaving = defaultdict(dict)
     for source, target, size in transfers:
-        quotas[source][target] = size
-
-    blocks = []
-    for shard, leaving in quotas.items():
-        room = {shard: sum(file.size for file in by_shard[shard]) - sum(leaving.values()), **leaving}
-        divided = []
-        for file in by_shard[shard]:
-            target = next((target for target, left in room.items() if left >= file.size), None)
-            if target is None:
-                divided.append((file, file.size))
-                continue
-            room[target] -= file.size
-            if target != shard:
-                blocks.append(Block(file, target, file.size))
-        blocks += [Block(*part) for part in pair_off(divided, room.items())]
-    return blocks
-
-
-def _deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Give a file's groups of equal texts, largest first, to the shard that is still owed the most."""
+        leaving[source][target] = size
+
+    def legs(shard: int) -> Iterator[dict[str, int]]:
+        amounts = {shard: sizes[shard] - sum(leaving[shard].values()), **leaving[shard]}
+        for (target, size), stop in zip(amounts.items(), accumulate(amounts.values())):
+            yield {"target": target, "capacity": capacities.get(target, 0), "start": stop - size, "stop": stop}
+
+    routes = small_table(files.sparkSession, [(it, list(legs(it))) for it in leaving], {"shard": "int", "legs": _LEGS})
+    in_turn = "OVER (PARTITION BY shard ORDER BY path)"
+    overlap = "least(leg.stop, stop) - greatest(leg.start, stop - size)"
+    quotas = f"transform(legs, leg -> named_struct('target', leg.target, 'capacity', leg.capacity, 'size', {overlap}))"
+    return (
+        lookup_join(files, routes, ["shard"], "inner")
+        .selectExpr(
+            "*",
+            f"sum(size) {in_turn} AS stop",
+            f"if(first_hash = lag(last_hash) {in_turn}, first_hash, NULL) AS joins_before",
+            f"if(last_hash = lead(first_hash) {in_turn}, last_hash, NULL) AS joins_after",
+        )
+        .withColumn("quotas", F.expr(f"filter({quotas}, quota -> quota.size > 0)"))
+        .where("quotas.target != array(shard)")
+        .select("path", "quotas", "joins_before", "joins_after")
+    )
+
+
+def deal_rows(
+    members: Sequence[Member], quotas: Sequence[Mapping[str, int]], joins_before: int | None, joins_after: int | None
+) -> dict[int, int]:
+    """The shard of each place of a divided file, given its row of ``plan_blocks``.
+
+    Groups of equal texts go, largest first, to the shard that is still owed the most. A group is only
+    taken apart if it is larger than that whole shard. One that goes on in a neighbouring file follows
+    that file, unless the cut between two shards falls well inside it.
+    """
+    groups, dealt = defaultdict(list), {}
+    for place, size, text_hash in members:
+        groups[text_hash].append((size, place))
+    owed, capacities = ({quota["target"]: quota[figure] for quota in quotas} for figure in ("size", "capacity"))
+
+    def weight(group: list[tuple[int, int]]) -> int:
+        return sum(size for size, _ in group)
+
+    def give(group: list[tuple[int, int]], shard: int) -> None:
+        owed[shard] -= weight(group)
+        dealt.update((place, shard) for _, place in group)
+
+    loose = []
+    for text_hash, shard in ((joins_before, quotas[0]["target"]), (joins_after, quotas[-1]["target"])):
+        group = groups.pop(text_hash, [])
+        if weight(group) <= owed[shard] + OVERSHOOT * capacities[shard]:
+            give(group, shard)
+        else:
+            loose += [[row] for row in group]
+    waiting = sorted((-weight(group), group) for group in [*groups.values(), *loose])
+    while waiting:
+        group, shard = heapq.heappop(waiting)[1], max(owed, key=owed.get)
+        if len(group) == 1 or weight(group) <= capacities[shard]:
+            give(group, shard)
+        else:
+            for row in group:
+                heapq.heappush(waiting, (-row[0], [row]))
+    return dealt
+
+
+def _deal_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for path, members, quotas in zip(batch["path"].to_pylist(), batch["members"], batch["quotas"].to_pylist()):
-            groups = defaultdict(list)
-            for place, size, text_hash in zip(*(column.to_pylist() for column in members.values.flatten())):
-                groups[text_hash].append((place, size))
-            waiting = [(-sum(size for _, size in group), group) for group in groups.values()]
-            heapq.heapify(waiting)
-            owed, dealt = dict(sorted(quotas)), []
-            while waiting:
-                negated_size, group = heapq.heappop(waiting)
-                shard = max(owed, key=owed.get)
-                if len(group) > 1 and -negated_size > owed[shard]:
-                    for place, size in group:
-                        heapq.heappush(waiting, (-size, [(place, size)]))
-                else:
-                    owed[shard] += negated_size
-                    dealt += [(path, place, shard) for place, _ in group]
-            yield list(zip(*dealt))
+        for plan, members in zip(batch.drop_columns("members").to_pylist(), batch["members"]):
+            path = plan.pop("path")
+            dealt = deal_rows(list(zip(*(column.to_pylist() for column in members.values.flatten()))), **plan)
+            yield [[path] * len(dealt), list(dealt), list(dealt.values())]
 
 
 @dataclass(frozen=True)
 class ShardedCorpus:
-    """One version of the shards in a folder."""
+    """One version of the shards in a folder, named by its manifest."""
 
     spark: SparkSession
     folder: str
-    version: int
-    files: Sequence[ShardFile]
+    manifest: str
 
     @classmethod
     def create(cls, docs: DataFrame, folder: str, shard: Column) -> "ShardedCorpus":
@@ -137,8 +168,7 @@ class ShardedCorpus:
         )
         rows.drop("shard").limit(0).write.parquet(folders.child(folder, "schema"))
         ranged = rows.withColumn("task", F.spark_partition_id()).repartitionByRange("shard", "text_hash", "task")
-        in_order = ranged.sortWithinPartitions("shard", "text_hash", "task").drop("task")
-        return cls(spark, folder, 0, ())._followed_by(_write_files(in_order, folder))
+        return cls(spark, folder, "manifest-0")._followed_by(_write_files(ranged.drop("task"), folder))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "ShardedCorpus":
@@ -146,64 +176,62 @@ class ShardedCorpus:
         markers = folders.find(spark, folder, f"manifest-*/{folders.SUCCESS_MARKER}")
         if not markers:
             raise MissingInputError(f"There are no shards in {folder}")
-        manifest = max(markers).rpartition("/")[0]
-        files = sorted(ShardFile(*entry) for entry in spark.read.parquet(manifest).collect())
-        return cls(spark, folder, int(manifest.split("-")[-2]), files)
+        return cls(spark, folder, max(markers).split("/")[-2])
+
+    def _followed_by(self, files: DataFrame) -> "ShardedCorpus":
+        manifest = f"manifest-{int(self.manifest.split('-')[1]) + 1:08d}-{uuid.uuid4().hex}"
+        files.write.parquet(folders.child(self.folder, manifest))
+        return ShardedCorpus(self.spark, self.folder, manifest)
 
-    def _followed_by(self, files: Sequence[ShardFile]) -> "ShardedCorpus":
-        manifest = folders.child(self.folder, f"manifest-{self.version + 1:08d}-{uuid.uuid4().hex}")
-        small_table(self.spark, files, _MANIFEST).write.parquet(manifest)
-        return ShardedCorpus(self.spark, self.folder, self.version + 1, sorted(files))
+    @property
+    def files(self) -> DataFrame:
+        """The manifest: each file's ``path`` within the folder, its ``shard``, ``rows`` and ``size``."""
+        return self.spark.read.schema(_MANIFEST).parquet(folders.child(self.folder, self.manifest))
 
     def sizes(self) -> dict[int, int]:
         """The bytes in each shard that has any."""
-        totals = Counter()
-        for file in self.files:
-            totals[file.shard] += file.size
-        return dict(totals)
+        return dict(self.files.groupBy("shard").sum("size").collect())
 
-    def _scan(self, files: Sequence[ShardFile]) -> DataFrame:
-        empty = folders.child(self.folder, "schema")
-        paths = [folders.child(self.folder, file.path) for file in files] or [empty]
-        stored = self.spark.read.schema(self.spark.read.parquet(empty).schema).parquet(*paths)
-        return stored.select("*", _relative_path(), F.col("_metadata.row_index").alias("place"))
+    def _scan(self, files: DataFrame) -> DataFrame:
+        """The rows of some files, each with its ``place`` and its file's other columns.
+
+        Files leave a shard from its end, so the first and last wanted name in each folder skip the rest.
+        """
+        ends = files.groupBy(_folder_of(F.col("path"))).agg(F.array(F.min("path"), F.max("path")))
+        ranges, empty, path = dict(ends.collect()), folders.child(self.folder, "schema"), _relative_path()
+        reader = self.spark.read.schema(self.spark.read.parquet(empty).schema).option("recursiveFileLookup", True)
+        stored = reader.parquet(*[folders.child(self.folder, name) for name in ranges] or [empty])
+        wanted = F.from_json(F.lit(json.dumps(ranges)), "map<string, array<string>>")[_folder_of(path)]
+        placed = stored.where(path.between(wanted[0], wanted[1])).select(
+            "*", path.alias("path"), F.col("_metadata.row_index").alias("place")
+        )
+        return lookup_join(placed, files, ["path"], "inner")
 
     def read(self) -> DataFrame:
         """Every document as the struct ``row``, with its ``size``, its ``shard`` and its ``slot`` there, from 0."""
         before = F.sum("rows").over(Window.partitionBy("shard").orderBy("size", "rows", "path")) - F.col("rows")
-        manifest = small_table(self.spark, self.files, _MANIFEST).select("path", "shard", before.alias("before"))
-        located = lookup_join(self._scan(self.files), manifest, ["path"], "inner")
+        located = self._scan(self.files.select("path", "shard", before.alias("before")))
         return located.selectExpr("row", "size", "shard", "before + place AS slot")
 
-    def _moved_whole(self, blocks: Sequence[Block]) -> DataFrame:
-        targets = [(block.file.path, block.shard) for block in blocks]
-        table = small_table(self.spark, targets, {"path": "string", "shard": "int"})
-        return lookup_join(self._scan([block.file for block in blocks]), table, ["path"], "inner")
-
-    def _divided(self, blocks: Sequence[Block]) -> DataFrame:
-        quotas = defaultdict(list)
-        for file, shard, size in blocks:
-            quotas[file].append([shard, size])
-        listed = [(file.path, parts) for file, parts in quotas.items()]
-        table = small_table(self.spark, listed, {"path": "string", "quotas": "array<array<bigint>>"})
-        rows = self._scan(list(quotas))
+    def _divided(self, plans: DataFrame) -> DataFrame:
+        rows = self._scan(plans.select("path"))
         members = F.sort_array(F.collect_list(F.struct("place", "size", "text_hash"))).alias("members")
-        files = lookup_join(rows.groupBy("path").agg(members), table, ["path"], "inner")
-        dealt = map_batches(files, _deal_rows, "path string, place bigint, shard int")
+        files = shuffle_join(rows.groupBy("path").agg(members), plans, ["path"])
+        dealt = map_batches(files, _deal_files, "path string, place bigint, shard int")
         return shuffle_join(rows, dealt, ["path", "place"])
 
     def reshard(self, capacities: Mapping[int, int], zones: Mapping[int, Hashable] | None = None) -> "ShardedCorpus":
         """Bring the shards to new capacities in bytes, and return the new version.
 
-        Rows are never cut, so a shard can miss its capacity by part of a row for each divided
-        file that it draws on. Equal texts of one file stay together unless they outweigh what a
-        shard is owed. Repeated rows are all kept, and an empty corpus stays empty.
+        Rows are never cut, not even one that is larger than a shard, and equal texts stay together as
+        ``deal_rows`` says. So a shard can miss its capacity by part of a row or group for each divided
+        file that it draws on. Repeated rows are all kept, and an empty corpus stays empty.
         """
-        blocks = plan_blocks(self.files, plan_transfers(self.sizes(), capacities, zones))
-        if not blocks:
+        sizes = self.sizes()
+        if not (transfers := plan_transfers(sizes, capacities, zones)):
             return self
-        whole = self._moved_whole([block for block in blocks if block.size == block.file.size])
-        divided = self._divided([block for block in blocks if block.size < block.file.size])
-        written = _write_files(whole.unionByName(divided).select("row", "size", "text_hash", "shard"), self.folder)
-        affected = {block.file for block in blocks}
-        return self._followed_by([file for file in self.files if file not in affected] + written)
+        plans = store(plan_blocks(self.files, sizes, capacities, transfers))
+        whole = self._scan(plans.where("size(quotas) = 1").selectExpr("path", "quotas[0].target AS shard"))
+        moved = whole.unionByName(self._divided(plans.where("size(quotas) > 1")))
+        written = _write_files(moved.select("row", "size", "text_hash", "shard"), self.folder)
+        return self._followed_by(shuffle_join(self.files, plans, ["path"], "left_anti").unionByName(written))

@@ -2,14 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadtoll.errors import ForeignFolderError, MissingInputError
-from roadtoll.llm.shards import ShardedCorpus, ShardFile, plan_blocks
+from roadtoll.llm.shards import ShardedCorpus, deal_rows, plan_blocks
 from roadtoll.llm.transfers import Transfer, fair_capacities, plan_transfers
-from tests.helpers import assert_same_rows, rows, settings
+from tests.helpers import assert_same_rows, frame, rows, settings
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -42,10 +43,41 @@ def test_capacities_that_are_too_small_are_refused():
         plan_transfers({0: 5}, {0: 2, 1: 2})
 
 
-def test_whole_files_stay_or_move_before_any_is_divided():
-    files = [ShardFile(path, 0, 1, size) for path, size in (("a", 50), ("b", 30), ("c", 20))]
-    blocks = plan_blocks(files, [Transfer(0, 1, 35)])
-    assert [(file.path, shard, size) for file, shard, size in blocks] == [("b", 1, 30), ("c", 0, 15), ("c", 1, 5)]
+def test_at_most_one_file_is_divided_for_each_transfer(spark):
+    listed = [("a", 0, 50, 1, 2), ("b", 0, 30, 2, 3), ("c", 0, 20, 4, 5), ("d", 0, 10, 6, 7), ("e", 3, 9, 7, 8)]
+    files = frame(spark, "path string, shard int, size bigint, first_hash bigint, last_hash bigint", listed)
+    plans = plan_blocks(files, {0: 110, 3: 9}, {0: 65, 1: 35, 2: 10, 3: 9}, [Transfer(0, 1, 35), Transfer(0, 2, 10)])
+    assert sorted(rows(plans.select("path", "quotas.target", "quotas.size", "joins_before", "joins_after"))) == [
+        ("b", (0, 1), (15, 15), 2, None),
+        ("c", (1,), (20,), None, None),
+        ("d", (2,), (10,), None, None),
+    ]
+
+
+def test_dealing_keeps_groups_whole_and_is_within_a_group_of_the_best_deal():
+    chance = random.Random(2)
+    for _ in range(100):
+        groups = [(chance.randint(1, 30), chance.randint(1, 3)) for _ in range(6)]
+        texts = [(size, text_hash) for text_hash, (size, copies) in enumerate(groups) for _ in range(copies)]
+        owed = fair_capacities(sum(size for size, _ in texts), {shard: chance.random() + 0.1 for shard in range(3)})
+
+        def overshoot(shards):
+            taken = [sum(size * n for (size, n), it in zip(groups, shards) if it == shard) for shard in owed]
+            return max(taken[shard] - size for shard, size in owed.items())
+
+        quotas = [{"target": shard, "capacity": 1000, "size": size} for shard, size in owed.items()]
+        dealt = deal_rows([(place, *text) for place, text in enumerate(texts)], quotas, None, None)
+        chosen = sorted({(text_hash, dealt[place]) for place, (_, text_hash) in enumerate(texts)})
+        assert len(chosen) == len(groups)
+        best = min(map(overshoot, product(owed, repeat=len(groups))))
+        assert overshoot([shard for _, shard in chosen]) <= best + sorted(size * n for size, n in groups)[-2]
+
+
+def test_a_group_follows_its_neighbouring_file_and_parts_only_if_no_shard_holds_it():
+    quotas = [{"target": 0, "capacity": 100, "size": 2}, {"target": 1, "capacity": 100, "size": 8}]
+    assert deal_rows([(0, 3, 7), (1, 6, 8), (2, 1, 9)], quotas, 7, 9) == {0: 0, 1: 1, 2: 1}
+    halves = [{"target": shard, "capacity": 100, "size": 60} for shard in (0, 1)]
+    assert sorted(deal_rows([(place, 30, 7) for place in range(4)], halves, None, None).values()) == [0, 0, 1, 1]
 
 
 def assert_holds(corpus, docs):
@@ -69,7 +101,7 @@ def test_resharding_keeps_every_row_evens_the_sizes_and_spares_other_files(spark
     new = old.reshard(capacities)
 
     assert new.sizes() == {shard: pytest.approx(size, rel=0.05) for shard, size in capacities.items()}
-    assert {file.shard for file in set(old.files) & set(new.files)} == {0, 1}
+    assert set(rows(old.files.intersect(new.files).select("shard"))) == {(0,), (1,)}
     assert ShardedCorpus.open(spark, folder) == new
     assert new.reshard(new.sizes()) is new
     assert_holds(new, docs)
@@ -86,7 +118,16 @@ def test_a_stop_before_the_manifest_leaves_the_old_shards(spark, tmp_path, monke
     assert ShardedCorpus.open(spark, folder) == old
     new = old.reshard(capacities)
     assert_holds(new, docs)
-    assert new.read().select("row.text", "shard").distinct().count() <= 21
+    assert new.read().select("row.text", "shard").distinct().count() == 20
+
+
+def test_a_text_larger_than_a_shard_stays_whole_and_the_result_can_be_resharded(spark, tmp_path):
+    docs = documents(spark, [(0, prose(0, 5000)), *[(n, prose(n, 10)) for n in range(1, 60)]])
+    corpus = ShardedCorpus.create(docs, str(tmp_path / "corpus"), F.lit(0))
+    for shards in (range(4), range(3, 5)):
+        corpus = corpus.reshard(fair_capacities(sum(corpus.sizes().values()), dict.fromkeys(shards, 1)))
+        assert corpus.sizes().keys() <= set(shards)
+    assert_holds(corpus, docs)
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):

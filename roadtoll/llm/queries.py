@@ -9,6 +9,7 @@ from roadtoll import folders
 from roadtoll.llm import warc
 from roadtoll.llm.collocations import mine_collocations
 from roadtoll.llm.decontamination import find_contamination
+from roadtoll.llm.expressions import or_empty
 from roadtoll.llm.hard_negatives import mine_hard_negatives
 from roadtoll.llm.near_duplicates import find_near_duplicates
 from roadtoll.llm.packing import pack_pieces
@@ -18,9 +19,12 @@ from roadtoll.llm.recurring_passages import remove_recurring_passages
 from roadtoll.llm.repeated_spans import remove_repeated_spans
 from roadtoll.llm.secret_examples import starter_findings
 from roadtoll.llm.secret_scan import SecretModel, scan_secrets
+from roadtoll.llm.shards import ShardedCorpus
 from roadtoll.llm.storage import store
 from roadtoll.llm.tokenizing import cut_into_pieces, tokenizer_file
+from roadtoll.llm.transfers import fair_capacities
 from roadtoll.llm.unigram import UnigramModel
+from roadtoll.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
 from roadtoll.operators.joins import skew_safe_join
 from roadtoll.sources.raw import raw_path
 
@@ -28,6 +32,15 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
 ANCHOR_STRIDE = 50
+SHARDS = 8
+
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,6 +112,20 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
 
 
+def even_shards(corpus: ShardedCorpus) -> DataFrame:
+    """Reshard a stored corpus to eight shards of equal bytes, and give each document's place in those."""
+    even = corpus.reshard(fair_capacities(sum(corpus.sizes().values()), dict.fromkeys(range(SHARDS), 1)))
+    return even.read().select(
+        "row.doc_id",
+        "size",
+        F.crc32(or_empty("row.text")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every repeated string of 200 bytes is removed."""
     cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
@@ -129,6 +156,12 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Judge every page's URL by the rules, and where none fits by trees that are trained on labelled URLs."""
+    judged = judge_urls(pages.select("page_id", "url"), UrlModel.train(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def recurring_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once every recurring run of 35 words is removed."""
     cleaned = remove_recurring_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -1,6 +1,6 @@
 """Allowing or blocking URLs: by rule where one fits, and otherwise by gradient-boosted trees.
 
-The trees see only the URL's spelling, and how often labelled hosts with its suffixes were blocked.
+The trees see only the URL's spelling, and how often labelled hosts with its suffixes and words were blocked.
 """
 
 import string
@@ -28,6 +28,11 @@ FOLDS = 5
 # A suffix's rate is pulled towards the overall one, as if by this many more hosts.
 PRIOR_HOSTS = 5
 
+# A word is telling if at least so many hosts have it, and this share of them is blocked.
+MIN_WORD_HOSTS = 10
+TELLING_SHARE = 0.9
+MAX_TELLING_WORDS = 1000
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -69,6 +74,19 @@ def _lexical_features() -> dict[str, Column]:
     }
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit("(?<![a-z])[a-z]{3,24}(?![a-z])"), 0)
+
+
+def _telling_words(labelled: DataFrame, max_words: int) -> tuple[str, ...]:
+    """The commonest words of hosts and paths that nearly only blocked hosts have, counted over all labelled URLs."""
+    words = labelled.withColumn("word", F.explode(F.array_distinct(_words(F.concat("host", "path")))))
+    hosts = words.groupBy("word", "host").agg(F.avg(F.col("label").cast("int")).alias("blocked"))
+    counted = hosts.groupBy("word").agg(F.count("*").alias("hosts"), F.round(F.avg("blocked"), 6).alias("blocked"))
+    telling = counted.where(f"hosts >= {MIN_WORD_HOSTS} AND blocked >= {TELLING_SHARE}")
+    return tuple(row.word for row in telling.orderBy(F.desc("hosts"), "word").take(max_words))
+
+
 def _suffix(labels: int) -> Column:
     return F.concat(F.lit(f"{labels}:"), F.substring_index("host", ".", -labels))
 
@@ -98,9 +116,11 @@ class SuffixRates:
         suffixes = hosts.withColumn("suffix", F.explode(F.array(*map(_suffix, SUFFIX_LABELS)))).groupBy("suffix")
         return cls(overall, broadcast_if_small(suffixes.agg(F.array(*map(rate, range(FOLDS))).alias("rates"))))
 
-    def with_features(self, urls: DataFrame) -> DataFrame:
+    def with_features(self, urls: DataFrame, telling_words: Sequence[str]) -> DataFrame:
         """Add the array ``features`` to rows that have ``url``, ``host`` and ``path``."""
         features = list(_lexical_features().values())
+        for part in ("host", "path"):
+            features.append(F.size(F.filter(_words(F.col(part)), lambda word: word.isin(*telling_words))))
         for labels in SUFFIX_LABELS:
             suffix, rates = f"suffix_{labels}", f"rates_{labels}"
             urls = skew_safe_join(urls.withColumn(suffix, _suffix(labels)), self.table.toDF(suffix, rates), [suffix])
@@ -110,33 +130,37 @@ class SuffixRates:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees and the suffix statistics that they were trained with."""
+    """Boosted trees, and the suffix statistics and telling words that they were trained with."""
 
     suffixes: SuffixRates
+    telling_words: Sequence[str]
     trees: Ensemble
 
     @classmethod
-    def train(cls, labelled: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> "UrlModel":
+    def train(
+        cls, labelled: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, max_words: int = MAX_TELLING_WORDS
+    ) -> "UrlModel":
         """Learn from ``url`` and the Boolean ``blocked``. Rows with a null in either are ignored.
 
         The statistics cover all rows, and the trees are fitted on at most ``max_training_rows``
-        distinct ones. Without any, the model allows everything.
+        distinct ones. The model keeps at most ``max_words`` words. Without rows, it allows everything.
         """
         known = labelled.select("url", F.col("blocked").cast("boolean").alias("label")).dropna()
-        suffixes = SuffixRates.of(_with_parts(known))
+        suffixes, words = SuffixRates.of(_with_parts(known)), _telling_words(_with_parts(known), max_words)
         sample = _with_parts(training_sample(known, max_training_rows))
-        return cls(suffixes, fit_boosted_trees(suffixes.with_features(sample)))
+        return cls(suffixes, words, fit_boosted_trees(suffixes.with_features(sample, words)))
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder. Unsaved, it lasts only as long as the application."""
         parts = {"overall": self.suffixes.overall, "suffixes": self.suffixes.table, "trees": self.trees.template}
-        save_model(self.suffixes.table.sparkSession, folder, "urls", parts)
+        save_model(self.suffixes.table.sparkSession, folder, "urls", parts | {"words": list(self.telling_words)})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
         """The model that was saved in a folder. Its trees are run as SQL, so the folder must be a trusted one."""
         parts = load_model(spark, folder, "urls")
-        return cls(SuffixRates(parts["overall"], broadcast_if_small(parts["suffixes"])), Ensemble(parts["trees"]))
+        suffixes = SuffixRates(parts["overall"], broadcast_if_small(parts["suffixes"]))
+        return cls(suffixes, tuple(parts["words"]), Ensemble(parts["trees"]))
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
@@ -156,9 +180,10 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     They replace columns of those names. The longest rule that fits decides; of equally long ones,
     that with the longer host, and then a block. Without one, a URL is blocked if its probability is
     above the threshold. A null URL is an empty one, and one without ``://`` has an empty host and
-    path. Each row is judged by itself, so repeated rows agree and no rows give no rows.
+    path. Each row is judged by itself and in whole, however long, so repeated rows agree and no rows
+    give no rows.
     """
-    featured = model.suffixes.with_features(_with_parts(pages.select(whole_row(pages), "url")))
+    featured = model.suffixes.with_features(_with_parts(pages.select(whole_row(pages), "url")), model.telling_words)
     scored = featured.withColumns(
         {"block_probability": F.expr(model.trees.probability("features")), "fitting": _longest_rule(rules)}
     )

@@ -1,14 +1,17 @@
 """URL parts and rules by hand, and the trees on held-out hosts. All URLs are made up."""
 
+import math
 import random
 import re
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from roadtoll.llm import trees
+from roadtoll.llm import queries, trees
 from roadtoll.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
 from tests.helpers import assert_same_rows, frame, plan_of, rows
 from tests.llm.corpus import prose
@@ -23,18 +26,21 @@ RULES = [
 
 
 def labelled_urls(seed, count):
-    """Unwanted URLs give themselves away by one thing each: their host, their parameters or their suffix."""
+    """Unwanted URLs give themselves away by one thing each: their host, a word, their parameters or suffix."""
     chance = random.Random(seed)
     for _ in range(count):
         name, *path = prose(chance.random(), chance.randint(1, 5)).split()
-        suffix, query, kind = chance.choice(["com", "org", "net"]), "?page=2" * chance.randrange(2), chance.randrange(7)
+        suffix, query, kind = chance.choice(["com", "org", "net"]), "?page=2" * chance.randrange(2), chance.randrange(9)
+        name = chance.choice([name, f"{name}-{prose(name, 1)}"])
         if kind == 0:
             name = f"{chance.getrandbits(48):x}"
         if kind == 1:
             query = "?" + "&".join(f"{key}={chance.randrange(99)}" for key in "abcde"[: chance.randint(3, 5)])
         if kind == 2:
             suffix = "bad"
-        yield f"https://{name}.example.{suffix}/{'/'.join(path)}{query}", kind < 3
+        if kind == 3:
+            name = chance.choice(["casino", "spam", "pills"]) + chance.choice(".-") + name
+        yield f"https://{name}.example.{suffix}/{'/'.join(path)}{query}", kind < 4
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +55,57 @@ def test_the_trees_judge_held_out_urls_without_python(spark):
     assert not re.search("Python|Arrow|UDF", plan_of(judged))
 
 
+def test_the_query_follows_its_five_rules_and_elsewhere_judges_hosts_it_has_never_seen(spark):
+    training = list(labelled_urls(1, 3000))
+    seen = {urlsplit(url).netloc for url, _ in training}
+    labels = {url: blocked for url, blocked in labelled_urls(2, 1500) if urlsplit(url).netloc not in seen}
+    by_name = {"red-cross": False, "my-library": False, "casino": True, "spam": True}
+    labels |= {f"https://{name}.example.net/": blocked for name, blocked in by_name.items()}
+    hosts = ["example.org", "a.example.org", "borg", "org", "x.com"]
+    paths = ["", "/es/", "/en/12", "/fr/1", "/de/", "/de"]
+    urls = [*labels, *(f"http://{host}{path}" for host in hosts for path in paths)]
+    pages = frame(spark, "page_id int, url string", list(enumerate(urls)))
+    rules = {"example.org/en/1": BLOCK, "example.org/es/": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK, "org/": ALLOW}
+
+    outcomes = Counter()
+    for page_id, host, path, rule, verdict, _ in rows(queries.url_verdicts(pages, frame(spark, LABELLED, training))):
+        parents = [host.split(".", skipped)[-1] for skipped in range(host.count(".") + 1)]
+        assert (host, path) == urlsplit(urls[page_id])[1:3]
+        assert rule == next((it for it in rules if any((parent + path).startswith(it) for parent in parents)), None)
+        assert verdict == rules.get(rule, verdict)
+        assert by_name.get(host.removesuffix(".example.net"), verdict == BLOCK) == (verdict == BLOCK)
+        if rule is None:
+            outcomes[labels.get(urls[page_id]), verdict] += 1
+    assert outcomes[True, BLOCK] >= 9 * max(outcomes[True, ALLOW], outcomes[False, BLOCK], 10)
+
+
+def test_the_features_are_those_of_a_plain_count(spark):
+    def entropy(text):
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    labelled = [*labelled_urls(3, 300), ("http://a-b.c9.bad/spam/casinos/x.html?a=1&&b#c?d", True)]
+    model = UrlModel.train(frame(spark, LABELLED, labelled), max_training_rows=1)
+    assert {"bad"} <= set(model.telling_words) <= {"bad", "casino", "pills", "spam"}
+    split = frame(spark, "url string, host string, path string", [(url, *urlsplit(url)[1:3]) for url, _ in labelled])
+    folds = dict(rows(split.select("host", F.pmod(F.hash("host"), F.lit(5)))))
+    verdicts = {host: [blocked for url, blocked in labelled if urlsplit(url).netloc == host] for host in folds}
+    shares = {host: sum(blocked) / len(blocked) for host, blocked in verdicts.items()}
+
+    def suffix_rate(host, labels):
+        others = [other for other in folds if folds[other] != folds[host]]
+        alike = [other for other in others if other.split(".")[-labels:] == host.split(".")[-labels:]]
+        return (sum(map(shares.get, alike)) + 5 * sum(shares.values()) / len(shares)) / (len(alike) + 5)
+
+    for url, features in rows(model.suffixes.with_features(split, ["casino", "spam"]).select("url", "features")):
+        _, host, path, query, _ = urlsplit(url)
+        counts = [len(list(filter(None, text.split(mark)))) for text, mark in ((host, "."), (path, "/"), (query, "&"))]
+        expected = [len(url), len(host), len(path), *counts[:2]]
+        expected += [sum(map(str.isdigit, text)) / len(text) for text in (url, host)]
+        expected += [host.count("-"), entropy(url), entropy(host), counts[2], len(query), len(path.partition(".")[2])]
+        expected += [sum(word in ("casino", "spam") for word in re.split("[^a-z]", text)) for text in (host, path)]
+        assert features == pytest.approx([*expected, suffix_rate(host, 1), suffix_rate(host, 2)], abs=1e-5)
+
+
 def test_the_longest_fitting_rule_decides(spark, untrained):
     cases = [
         ("https://WWW.Example.ORG/en/12?x=/#y", "www.example.org", "/en/12", "example.org/en/1", BLOCK),

@@ -78,7 +78,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, plan: Evolution = Evolution(
 
     No sequence holds more than ``max_tokens``, and its pieces lie end to end from offset 0. Every
     row is a piece of its own, even if it repeats another. A null length is 0, and a length beyond
-    ``max_tokens`` is an error. The same rows in the same files always give the same packing.
+    ``max_tokens`` is an error. The same rows in the same files always give the same packing, ties
+    included, and no rows give no rows.
     """
     length = F.coalesce("length", F.lit(0))
     size = F.when(length.between(0, max_tokens), length).otherwise(F.raise_error("A piece does not fit a sequence"))

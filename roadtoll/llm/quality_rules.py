@@ -90,12 +90,12 @@ def binomial_tail(successes: Column, trials: Column, rate: float) -> Column:
     return F.exp(F.aggregate(counts, F.struct(none.alias("term"), none.alias("total")), add_term).total)
 
 
-def measure_texts(docs: DataFrame, stratum: str = "lang", *carried: Column) -> DataFrame:
+def measure_texts(docs: DataFrame, stratum: str | None = "lang", *carried: Column) -> DataFrame:
     """``doc_id``, ``stratum``, a hash of the text, its ``text_counts`` and ``base_failed``, for every row."""
     counted = docs.select(
         *carried,
         "doc_id",
-        F.to_json(F.struct(stratum)).alias("stratum"),
+        F.to_json(F.struct(stratum or F.lit("all"))).alias("stratum"),
         F.xxhash64(or_empty("text")).alias("text_hash"),
         F.inline(text_counts(F.col("text"))),
     )
@@ -164,21 +164,22 @@ def apply_cutoffs(measured: DataFrame, calibration: Calibration) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()
+    docs: DataFrame, labels: DataFrame, stratum: str | None = "lang", limit: RiskLimit = RiskLimit()
 ) -> DataFrame:
     """The counts and the verdict of every row of ``docs``, under cutoffs calibrated on its labelled rows.
 
     A null, empty or short text fails the base rules. A stratum with too few good labels to certify
     anything is held to those alone. A null stratum is one like any other, a null id has no label,
     and a signal right at its cutoff passes. Repeated rows get repeated verdicts, but count once as
-    evidence. Other columns are ignored, and no rows give no rows.
+    evidence. Other columns are ignored, and no rows give no rows. Texts of any length are counted in
+    whole. Without a ``stratum`` column, all documents are one stratum.
     """
     measured = store(measure_texts(docs, stratum))
     return apply_cutoffs(measured, calibrate(measured, labels, limit))
 
 
 def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit: RiskLimit = RiskLimit()
+    docs: DataFrame, labels: DataFrame, stratum: str | None = "lang", limit: RiskLimit = RiskLimit()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns. The texts are never shuffled."""
     measured = store(measure_texts(docs, stratum, whole_row(docs)))

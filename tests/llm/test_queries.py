@@ -1,11 +1,16 @@
 """The text queries against their SQL, and the pipeline from end to end. The planted key is made up."""
 
+import zlib
+from functools import partial
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from roadtoll.llm import queries
+from roadtoll.llm.secret_examples import starter_findings
+from roadtoll.llm.shards import ShardedCorpus
 from tests.helpers import assert_same_rows, frame, rows
 from tests.llm.corpus import documents, edited, odd_rows, prose
 
@@ -77,3 +82,24 @@ def test_each_stage_removes_or_changes_just_what_it_is_for(spark, tmp_path, monk
 
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [], []))) == []
+
+
+def test_stages_need_only_ids_and_texts_and_keep_the_types_they_are_given(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "starter_findings", partial(starter_findings, rows=0))
+    folder, text = data_folder(spark, tmp_path, [], [(1, 1)], []), prose(1, 100)
+    docs = frame(spark, "doc_id int, text string, n_chars int", [(1, text, len(text))])
+    for given in (docs, docs.drop("n_chars")):
+        for stage in (corpus_pipeline.quality_rules, corpus_pipeline.secret_scan):
+            result = stage(spark, given, folder)
+            assert (result.dtypes, rows(result)) == (given.dtypes, rows(given))
+
+
+def test_every_document_gets_a_place_in_one_of_eight_even_shards(spark, medium_dir, tmp_path):
+    docs = queries.read_table(spark, medium_dir, "documents")
+    uneven = ShardedCorpus.create(docs, str(tmp_path / "corpus"), F.greatest(F.hash("text") % 3, F.lit(0)))
+    placed = queries.even_shards(uneven)
+    texts = [(doc_id, text.encode()) for doc_id, text in rows(docs.select("doc_id", "text"))]
+    assert_same_rows([row[:3] for row in rows(placed)], [(n, len(text) + 1, zlib.crc32(text)) for n, text in texts])
+    sizes = dict(rows(placed.groupBy("shard").sum("size")))
+    assert sizes == dict.fromkeys(range(8), pytest.approx(sum(sizes.values()) / 8, rel=0.01))
+    assert placed.select("text_crc32", "shard").distinct().count() == len({text for _, text in texts})

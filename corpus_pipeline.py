@@ -2,8 +2,9 @@
 
 A stage is a function of the session, the documents that the stage before it kept, and the data
 folder, which holds ``labels`` and ``benchmark``. All but the last return the columns that they
-were given. Null and empty texts go in the first stage, repeated rows in the second, and an empty
-table passes through all five.
+were given, in their types and whatever their names; only ``doc_id`` and ``text`` are needed. Null and
+empty texts go in the first stage, repeated rows in the second, and an empty table passes through all
+five. Every stage reads whole texts, however long.
 
 As a program, this keeps each stage's result in an output folder, and goes on where it broke off.
 """
@@ -27,29 +28,38 @@ from roadtoll.session import build_session
 INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
+def _if_present(column: str, docs: DataFrame) -> str | None:
+    return column if column in docs.columns else None
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or their language's certified cutoffs."""
-    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
+    """Drop the documents that fail the base rules or their language's certified cutoffs.
+
+    Null and empty texts fail, and a signal right at its cutoff passes. Without ``lang`` there is one set of cutoffs.
+    """
+    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"), _if_present("lang", docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: one row with its lowest id, even if several have that."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that copy a benchmark item."""
+    """Drop the documents that copy a benchmark item anywhere. A score that is just enough counts as a copy."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and bring ``n_chars`` up to date. No document is dropped."""
-    redacted = redact_secrets(docs, SecretModel.train(starter_findings(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Mask credentials, and bring any ``n_chars`` up to date. No document is dropped, and ``source`` is optional."""
+    redacted = redact_secrets(docs, SecretModel.train(starter_findings(spark)), _if_present("source", docs))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
+    """Give each piece of each document its place in a training sequence. Only a longer text than one is cut."""
     return packing_plan(docs)
 
 

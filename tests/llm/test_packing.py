@@ -85,6 +85,27 @@ def test_evolution_beats_best_fit_and_is_repeatable(spark):
     assert_same_rows(rows(pack_pieces(pieces, 1000)), rows(packed))
 
 
+def fewest_bins(sizes, capacity, loads=()):
+    """The optimum, by trying each item in every bin and in a new one."""
+    if not sizes:
+        return len(loads)
+    size, rest = sizes[0], sizes[1:]
+    filled = [(*loads[:at], load + size, *loads[at + 1 :]) for at, load in enumerate(loads) if load + size <= capacity]
+    return min(fewest_bins(rest, capacity, choice) for choice in [*filled, (*loads, size)])
+
+
+def test_evolution_reaches_the_optimum_of_an_exhaustive_search():
+    chance, improved = random.Random(3), 0
+    for seed in range(60):
+        sizes = sorted((chance.randint(15, 60) for _ in range(9)), reverse=True)
+        island = Island(np.array(sizes), 100, np.random.default_rng(seed))
+        founders = [island.founder(noise=step / 4) for step in range(5)]
+        best = island.evolve(founders, size=5, births=100)[0]
+        assert np.bincount(best, island.sizes).max() <= 100 and len(set(best)) == fewest_bins(sizes, 100)
+        improved += len(set(best)) < len(set(founders[0]))
+    assert improved
+
+
 def test_a_child_holds_every_item_once_and_inherits_whole_bins():
     island = Island(np.array(triplets(60)), 1000, np.random.default_rng(1))
     host, donor = island.founder(noise=0), island.founder(noise=1)

@@ -95,9 +95,9 @@ class _Rewrite:
 
 def _as_only_writer(repair: Callable[..., Repaired]) -> Callable[..., Repaired]:
     @wraps(repair)
-    def leased(warehouse: Warehouse, *arguments: object, **options: object) -> Repaired:
-        with warehouse.writing():
-            return repair(warehouse, *arguments, **options)
+    def leased(warehouse: Warehouse, run_id: str, *arguments: object, **options: object) -> Repaired:
+        with warehouse.writing(f"{repair.__name__} {run_id}"):
+            return repair(warehouse, run_id, *arguments, **options)
 
     return leased
 

@@ -130,7 +130,8 @@ def test_a_repair_that_died_while_writing_has_not_touched_the_table(spark, wareh
     assert repair.repair_times(warehouse, "first").rows_changed == 1
 
 
-@pytest.mark.parametrize("moves", [1, 2])
+# The first move takes the lease, and the next two swap the tables.
+@pytest.mark.parametrize("moves", [1, 2, 3])
 def test_a_repair_that_died_while_moving_tables_is_finished(spark, warehouse, monkeypatch, moves):
     load_times(spark, warehouse, FAULTY_TIMES)
     rename, left = folders.rename, iter(range(moves - 1, -1, -1))

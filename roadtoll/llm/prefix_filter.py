@@ -14,27 +14,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.llm.batches import Columns, map_batches, slices
+from roadtoll.llm.batches import Columns, bounds_of, list_array, map_batches, places, slices
 from roadtoll.llm.components import unsettled_groups
 from roadtoll.llm.storage import store
-from roadtoll.llm.words import distinct, hash_words, ngram_hashes, split_words
+from roadtoll.llm.words import distinct, hash_words, mix, ngram_hashes, split_words
 from roadtoll.operators.joins import lookup_join, shuffle_join, skew_safe_join
 
 
 def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """A row for each distinct shingle of each ``payload``. Its hash within its crowd is its ``group``."""
+    """Each shingle of a slice of ``payload``s once, with its ``holders``. Its hash within its crowd is its ``group``.
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    A template's shingle is a hot key, so it is counted and joined as one row per slice and not per page.
+    """
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices(batches, "payload"):
             words, bounds = split_words(pc.ascii_lower(part["payload"]))
             hashes, bounds = ngram_hashes(hash_words(words), bounds, shingle_words)
-            sets = [distinct(one) for one in np.split(hashes.view(np.int64), bounds[1:-1])]
+            sets = [distinct(one) for one in np.split(hashes, bounds[1:-1])]
             sizes = np.array([len(one) for one in sets])
-            owners = [part["crowd"].to_numpy(), part["node"].to_numpy(), sizes]
-            yield [*(np.repeat(column, sizes) for column in owners), np.concatenate(sets)]
+            text = places(sizes)[0]
+            keys = (np.concatenate(sets) ^ mix(part["crowd"].to_numpy().view(np.uint64))[text]).view(np.int64)
+            groups, counts = np.unique(keys, return_counts=True)
+            holders = pa.StructArray.from_arrays([part["node"], pa.array(sizes)], ["node", "set_size"])
+            yield [groups, list_array(holders.take(text[np.argsort(keys)]), bounds_of(counts))]
 
-    shingles = map_batches(texts, explode, "crowd bigint, node bigint, set_size bigint, shingle bigint")
-    return store(shingles.select("node", "set_size", F.xxhash64("crowd", "shingle").alias("group")))
+    return store(map_batches(texts, invert, "group bigint, holders array<struct<node bigint, set_size bigint>>"))
 
 
 def _meeting_places(shingles: DataFrame, threshold: Fraction) -> DataFrame:
@@ -44,9 +49,10 @@ def _meeting_places(shingles: DataFrame, threshold: Fraction) -> DataFrame:
         both = F.col("set_size") + F.col(other_size)
         return F.col(shared) * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
 
-    counts = shingles.groupBy("group").count().where("count > 1")
+    counts = shingles.groupBy("group").agg(F.sum(F.size("holders")).alias("count")).where("count > 1")
+    shared = skew_safe_join(shingles, counts, ["group"], "inner").select("group", "count", F.inline("holders"))
     from_there_on = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("group")))
-    ranked = skew_safe_join(shingles, counts, ["group"], "inner").withColumn("rest", from_there_on.cast("bigint"))
+    ranked = shared.withColumn("rest", from_there_on.cast("bigint"))
     prefixes = store(ranked.where(F.col("rest") * threshold.denominator >= F.col("set_size") * threshold.numerator))
 
     # The smaller set of a pair has enough left even for a partner of its own size.

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from roadtoll import folders
 from roadtoll.errors import MissingInputError
 from roadtoll.ingest import deliveries
-from roadtoll.operators.lineage import materialize
 from roadtoll.operators.profiling import null_cell_count
 from roadtoll.operators.unions import union_labelled
 from roadtoll.operators.weights import total_weight

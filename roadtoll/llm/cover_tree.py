@@ -28,9 +28,15 @@ NO_SCORE = -SCORE_LIMIT
 
 # More than the rounding error of any angle. It only widens bounds, since scores are exact.
 _TOLERANCE = 1e-5
-_EXACT_IN_DOUBLES = 2**52
 _CELLS_PER_STEP = 1 << 21
 
+# Each step of a descent opens this many times the nodes of the step before.
+_WIDENING = 4
+
+# No partial sum of an inner product exceeds the product of the norms. So below these bounds on that
+# product a type holds every step exactly, and the narrowest is the fastest.
+_EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52, np.int64: math.inf}
+
 Admits = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """For some queries and some rows, both by number, a matrix that says which pairs may be returned."""
 
@@ -62,7 +68,7 @@ class _Leaders:
         all_scores, all_rows = [self.scores[queries]], [self.rows[queries]]
         for _ in range(min(k, len(rows))):
             best = scores.argmax(axis=1)
-            all_scores.append(scores[lines, best])
+            all_scores.append(scores[lines, best].astype(np.int64))
             all_rows.append(rows[best])
             scores[lines, best] = NO_SCORE
         all_scores, all_rows = np.column_stack(all_scores), np.column_stack(all_rows)
@@ -132,7 +138,7 @@ class _Search:
     ) -> None:
         self._tree, self._admits, self._highest = tree, admits, windows[:, 1]
         self._reach = _norms(queries) * _norms(vectors).max()
-        exact_type = np.float64 if self._reach.max(initial=0) < _EXACT_IN_DOUBLES else np.int64
+        exact_type = next(kind for kind, bound in _EXACT_BELOW.items() if self._reach.max(initial=0) < bound)
         self._vectors, self._queries = vectors.astype(exact_type), queries.astype(exact_type)
         self.leaders = _Leaders(windows[:, 0], k)
 
@@ -140,7 +146,7 @@ class _Search:
         """Open each query's nodes in the order of their best possible score, until none can matter.
 
         ``gaps`` is the frontier: the least angle between each waiting node and each query. A query
-        opens twice as many nodes in every round, and those that open the same node do it together.
+        opens more nodes at every step, and those that open the same node do it together.
         """
         tree, opened = self._tree, 1
         gaps = np.full((len(queries), len(tree.radius)), np.inf)
@@ -159,7 +165,7 @@ class _Search:
                     gaps[asking, children] = self._gaps(queries[asking], children)
                 else:
                     self._verify(queries[asking], np.sort(tree.order[tree.first_row[node] : tree.stop_row[node]]))
-            opened = min(2 * opened, len(tree.radius))
+            opened = min(_WIDENING * opened, len(tree.radius))
 
     def _gaps(self, queries: np.ndarray, nodes: slice) -> np.ndarray:
         """The least angle from each query to each node, or infinity if all of the node scores too high."""
@@ -176,6 +182,7 @@ class _Search:
             scores = asking @ self._vectors[rows].T
             counts = (scores >= self.leaders.floor[queries, None].astype(scores.dtype)) & (scores <= highest)
             lines = np.flatnonzero(counts.any(axis=1))
-            if len(lines):
-                is_offered = counts[lines] & self._admits(queries[lines], rows)
-                self.leaders.offer(queries[lines], rows, np.where(is_offered, scores[lines].astype(np.int64), NO_SCORE))
+            is_offered = counts[lines] & self._admits(queries[lines], rows)
+            has_offer = is_offered.any(axis=1)
+            if len(lines := lines[has_offer]):
+                self.leaders.offer(queries[lines], rows, np.where(is_offered[has_offer], scores[lines], NO_SCORE))

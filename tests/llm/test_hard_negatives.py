@@ -55,6 +55,14 @@ def test_the_search_equals_a_scan_among_ties_zeros_and_huge_scores(seed, width,
     assert list(zip(*found)) == scan(vectors, queries, windows, 4, lambda query, row: (query + row) % 3)
 
 
+@pytest.mark.parametrize("norm", [2**11, 2890, 2**12, 2**13, 2**26 - 9, 2**27])
+def test_scores_one_apart_are_told_apart_around_the_limit_of_each_number_type(norm):
+    vectors, queries = np.array([[norm, n] for n in range(-9, 10)]), np.array([[norm + 1, 1], [-norm, 1]] * 2)
+    windows = (queries @ vectors.T)[:, [4, 11]] + [[0], [0], [1], [1]]
+    found = CoverTree.build(vectors, leaf_rows=4).search(vectors, queries, windows, 10, admit_all)
+    assert list(zip(*found)) == scan(vectors, queries, windows, 10)
+
+
 def test_children_part_their_parent_and_cover_their_rows_at_a_lower_level():
     vectors = clusters(1500, width=3)
     tree, norms = CoverTree.build(vectors, leaf_rows=8), np.linalg.norm(vectors, axis=1)

@@ -5,8 +5,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from roadtoll.functions.text import quoted
 
@@ -23,6 +24,9 @@ LANE_SHARE = 1 / 16
 # The sample has about this many rows of the smallest key that can be hot.
 _SAMPLED_HOT_ROWS = 200
 
+# With so many cells for each value that can be heavy, at most one light value in as many shares a heavy cell.
+CELLS_PER_HEAVY_VALUE = 64
+
 _KEEPS_LEFT_ROWS = ("left", "left_semi", "left_anti")
 
 
@@ -53,6 +57,33 @@ def sample_key_load(table: DataFrame, key: Column, max_tasks: int) -> KeyLoad:
     return KeyLoad(found[0].rows if found else 0, {row.key: row.rows for row in found[1:]})
 
 
+def heavy_values(table: DataFrame, columns: Sequence[str], one_in: int) -> DataFrame:
+    """Every value of some columns, null included, that at least one row in ``one_in`` has, counted exactly.
+
+    The result has ``column_name``, the ``value`` as text, its ``row_count`` and the table's ``total_rows``.
+    Counting every value would shuffle a row per id. So a first pass counts the rows in a fixed number of
+    hash cells, and a second counts only the values in heavy cells (Park, Chen and Yu, 1995).
+    """
+    if one_in < 1 or not columns:
+        raise ValueError("Name at least one column, and a share of at most all rows")
+    texts = table.select([F.col(quoted(name)).cast("string").alias(name) for name in dict.fromkeys(columns)])
+    cell = F.pmod(F.xxhash64("value"), F.lit(one_in * CELLS_PER_HEAVY_VALUE))
+    values = texts.unpivot([], None, "column_name", "value").withColumn("cell", cell)
+    row_count, is_heavy = F.count("*").alias("row_count"), F.col("row_count") * one_in >= F.col("total_rows")
+
+    # The cells bound the window, and at most ``one_in`` of a column are heavy, which bounds the broadcast.
+    heavy_cells = (
+        values.groupBy("column_name", "cell")
+        .agg(row_count)
+        .withColumn("total_rows", F.sum("row_count").over(Window.partitionBy("column_name")))
+        .where(is_heavy)
+        .drop("row_count")
+    )
+    suspects = values.join(F.broadcast(heavy_cells), ["column_name", "cell"])
+    counted = suspects.groupBy("column_name", "value").agg(row_count, F.max("total_rows").alias("total_rows"))
+    return counted.where(is_heavy)
+
+
 def _lanes_wanted(table: DataFrame, key_hash: Column, tasks: int) -> dict[int, int]:
     loads = sample_key_load(table, key_hash, tasks).hot(tasks)
     return {key: math.ceil(load / LANE_SHARE) for key, load in loads.items()}
@@ -73,26 +104,23 @@ def _every_lane(lanes: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), lanes - 1))
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, both_sides: bool = False
-) -> DataFrame:
-    """An equi-join that spreads the hot keys of ``left`` over tasks, with or without adaptive execution.
-
-    ``left`` is sampled at once. Each row of a hot key then takes one of that key's lanes, and the
-    key's rows in ``right`` are copied to all of them. No other key is salted or copied. An inner
-    join may ask for the same on ``both_sides``, and a key that is hot in both gets a grid of lanes.
-    The sample only decides where rows meet, so the result is that of a plain join.
-    """
-    if how != "inner" and (both_sides or how not in _KEEPS_LEFT_ROWS):
-        raise ValueError(f"A side that a {how} join copies to several lanes would give its rows several times")
-    check_key_types(left, right, on)
-    key_hash, tasks = F.xxhash64(*on), int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _plan_lanes(
+    left: DataFrame, right: DataFrame, key_hash: Column, both_sides: bool
+) -> tuple[dict[int, int], dict[int, int]]:
+    """The lanes of each side's hot keys. The grid of a key that is hot in both is kept to what the tasks need."""
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = _lanes_wanted(left, key_hash, tasks)
     columns = _lanes_wanted(right, key_hash, tasks) if both_sides else {}
     for key in rows.keys() & columns.keys():
         excess = max(math.sqrt(rows[key] * columns[key] * LANE_SHARE / tasks), 1)
         rows[key], columns[key] = math.ceil(rows[key] / excess), math.ceil(columns[key] / excess)
+    return rows, columns
+
 
+def _deal_to_lanes(
+    left: DataFrame, right: DataFrame, key_hash: Column, rows: Mapping[int, int], columns: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with their lanes, and the names of the columns that hold those."""
     salts = []
     if rows:
         lanes = _lane_count(key_hash, rows)
@@ -104,9 +132,52 @@ def salted_join(
         left = left.withColumn("_right_lane", _every_lane(lanes))
         right = right.withColumn("_right_lane", _one_lane(right, lanes))
         salts.append("_right_lane")
+    return left, right, salts
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", *, both_sides: bool = False
+) -> DataFrame:
+    """An equi-join that spreads the hot keys of ``left`` over tasks, with or without adaptive execution.
+
+    ``left`` is sampled at once. Each row of a hot key then takes one of that key's lanes, and the
+    key's rows in ``right`` are copied to all of them. No other key is salted or copied. An inner
+    join may ask for the same on ``both_sides``, and a key that is hot in both gets a grid of lanes.
+    The sample only decides where rows meet, so the result is that of a plain join.
+    """
+    if how != "inner" and (both_sides or how not in _KEEPS_LEFT_ROWS):
+        raise ValueError(f"A side that a {how} join copies to several lanes would give its rows several times")
+    check_key_types(left, right, on)
+    key_hash = F.xxhash64(*on)
+    left, right, salts = _deal_to_lanes(left, right, key_hash, *_plan_lanes(left, right, key_hash, both_sides))
     return left.hint("merge").join(right, [*on, *salts], how).drop(*salts)
 
 
+def salted_full_join(left: DataFrame, right: DataFrame, key: str, *, both_sides: bool = False) -> DataFrame:
+    """A full outer join on an integer key that spreads hot keys, which adaptive execution never does for one.
+
+    Lanes are dealt as in a ``salted_join``. A row is only copied if the sample has seen its key on the
+    other side, so a copy that finds no partner in its lane is spare and goes. Rows with a null key match
+    nothing, and pass the shuffle by. The sides may share no column but the key.
+    """
+    check_key_types(left, right, [key])
+    if not isinstance(left.schema[key].dataType, IntegralType):
+        raise TypeError(f"The join key {key} must be an integer")
+    value = F.col(quoted(key)).cast("bigint")
+    first = left.where(value.isNotNull()).withColumn("_in_left", F.lit(True))
+    second = right.where(value.isNotNull()).withColumn("_in_right", F.lit(True))
+    rows, columns = _plan_lanes(first, second, value, both_sides)
+    first, second, salts = _deal_to_lanes(first, second, value, rows, columns)
+
+    is_spare = (F.isnull("_in_left") & value.isin(list(rows))) | (F.isnull("_in_right") & value.isin(list(columns)))
+    joined = first.hint("merge").join(second, [key, *salts], "full").where(~is_spare)
+    return (
+        joined.drop("_in_left", "_in_right", *salts)
+        .unionByName(left.where(value.isNull()), allowMissingColumns=True)
+        .unionByName(right.where(value.isNull()), allowMissingColumns=True)
+    )
+
+
 def check_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     """Refuse keys whose types differ between the sides, since equal values would then hash differently."""
     if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in on):

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from roadtoll import folders
-from roadtoll.domain import DEATHS, MISSING_CODE
+from roadtoll.domain import DEATHS, LGA, MISSING_CODE
 from roadtoll.functions.ratios import percentage
 from roadtoll.ingest import deliveries, population_reports
 from roadtoll.operators import distributions, profiling, sketches
 from roadtoll.operators.census import Census
 from roadtoll.operators.cleaning import columns_of_type, sentinel_to_null
+from roadtoll.operators.hot_keys import heavy_values
 from roadtoll.operators.integrity import check_references
 from roadtoll.operators.key_sets import except_keys
 from roadtoll.operators.lineage import checkpoint, materialize
@@ -22,6 +23,7 @@ from roadtoll.plans.load import trial_warehouse
 from roadtoll.quality import age_gaps, location_gaps, reconciliation, repair_checks, star_checks, validity
 from roadtoll.quality.area_matches import compare_match_rules
 from roadtoll.quality.table_report import table_report
+from roadtoll.quality.victim_ledger import victims_beside_crashes
 from roadtoll.session import map_concurrently, run_concurrently
 from roadtoll.sources import text_files
 from roadtoll.sources.raw import read_raw
@@ -32,6 +34,9 @@ from roadtoll.warehouse.star import derive_star
 
 _PROFILED = ("crashes", "fatalities")
 
+# A key with one row in so many fills half of one of Spark's usual 200 tasks.
+HOT_ONE_IN = 400
+
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, data_dir, name) for name in _PROFILED}
@@ -223,6 +228,19 @@ def victim_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return reconciliation.victim_count_findings(star.cleaned_crashes, star.cleaned_fatalities)
 
 
+def victim_crash_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every victim record beside its crash's year and place, with what differs, and every crash without a victim."""
+    star = derive_star(spark, data_dir)
+    return victims_beside_crashes(star.cleaned_crashes, star.cleaned_fatalities)
+
+
+def hot_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crash ids, states and areas that are frequent enough in a raw table to hold up a join, counted exactly."""
+    tables = {name: read_raw(spark, data_dir, name) for name in (*_PROFILED, "crash_updates")}
+    found = {name: heavy_values(table, ["crash_id", "state", LGA], HOT_ONE_IN) for name, table in tables.items()}
+    return union_labelled(found, "table_name")
+
+
 def delivery_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's crash file checked against its day books, year by year."""
     crash_files, day_books = map_concurrently(

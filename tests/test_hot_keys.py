@@ -1,15 +1,23 @@
 """Salted joins: their rows against a plain join's, and their tasks' loads without adaptive execution."""
 
+from collections import Counter
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from roadtoll.operators.hot_keys import MIN_HOT_ROWS_SETTING, salted_join, sample_key_load
+from roadtoll.operators.hot_keys import (
+    MIN_HOT_ROWS_SETTING,
+    heavy_values,
+    salted_full_join,
+    salted_join,
+    sample_key_load,
+)
 from roadtoll.operators.joins import attach_child_summary, lookup_join, shuffle_join, skew_safe_join
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
+from roadtoll.quality.queries import victim_crash_ledger
 from roadtoll.reports.queries import rate_by_demographics
-from tests.helpers import assert_matches_sql, assert_same_rows, plan_of, rows, settings, write_data_dir
+from tests.helpers import assert_matches_sql, assert_same_rows, plan_of, rows, settings, shuffled_rows, write_data_dir
 
 TASKS = 24
 
@@ -98,3 +106,64 @@ def test_a_report_with_a_hot_crash_id_is_right_without_adaptive_execution(spark,
     report = rate_by_demographics(spark, data_dir)
     assert "lane" in plan_of(report)
     assert_matches_sql(report, "rate_by_demographics", data_dir)
+
+
+@pytest.mark.parametrize("both_sides", [False, True])
+def test_a_salted_full_join_gives_each_unmatched_row_once(spark, both_sides):
+    # 1 is hot on both sides. 2 and 3 are hot on one and rare on the other, and 4 and 5 are on one side only.
+    def side(hot, rare, first, name):
+        key = f"CASE WHEN id < 400 THEN array({hot}, NULL)[id % 4] WHEN id < 402 THEN {rare} ELSE id + {first} END"
+        return spark.range(500, numPartitions=2).selectExpr(f"int({key}) AS key", f"id % 3 AS {name}")
+
+    left, right = side("1, 2, 4", 3, 0, "a"), side("1, 3, 5", 2, 50, "b")
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "50"}):
+        salted = salted_full_join(left, right, "key", both_sides=both_sides)
+    assert "_left_lane" in plan_of(salted) and ("_right_lane" in plan_of(salted)) == both_sides
+    assert Counter(rows(salted)) == Counter(rows(left.join(right, "key", "full")))
+
+
+@pytest.mark.parametrize("adaptive", ["false", "true"])
+def test_a_full_join_needs_the_salt_even_under_adaptive_execution(spark, adaptive):
+    eager_to_split = {
+        "spark.sql.adaptive.enabled": adaptive,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    left, right = facts(spark, 7), lookup(spark).where("value < 20000")
+    with settings(spark, eager_to_split):
+        assert largest_over_median_task(shuffle_join(left, right, ["key"], "full")) > 8
+        assert largest_over_median_task(salted_full_join(left, right, "key")) < 2
+
+
+def test_a_full_join_on_a_text_is_refused(spark):
+    names = spark.range(1).selectExpr("string(id) AS key")
+    with pytest.raises(TypeError):
+        salted_full_join(names, names, "key")
+
+
+def test_the_ledger_keeps_every_victim_of_a_hot_crash_id(spark, tmp_path):
+    crashes = [{"crash_id": n % 3000, "year": "2015", "state": "WA" if n < 3100 else None} for n in range(3200)]
+    victims = [{"crash_id": (7, n, None)[n % 3], "year": str(2015 + n % 2), "state": "WA"} for n in range(4500)]
+    data_dir = write_data_dir(tmp_path, crashes=crashes, fatalities=victims)
+    ledger = victim_crash_ledger(spark, data_dir)
+    assert "lane" in plan_of(ledger)
+    assert_matches_sql(ledger, "victim_crash_ledger", data_dir)
+    findings = dict(rows(ledger.groupBy("finding").count()))
+    assert findings == {"agrees": 1250, "differs": 1250, "no_crash": 2000, "no_victims": 2000}
+
+
+@pytest.mark.parametrize("cells", [1, 64])
+def test_heavy_values_are_exact_however_many_share_a_cell(spark, monkeypatch, cells):
+    monkeypatch.setattr("roadtoll.operators.hot_keys.CELLS_PER_HEAVY_VALUE", cells)
+    at_the_bound = "CASE WHEN id < 100 THEN -1 WHEN id < 199 THEN -2 WHEN id < 500 THEN NULL ELSE id END"
+    table = spark.range(2000).selectExpr(f"{at_the_bound} AS value", "string(int(log2(id + 1))) AS `cell.no`")
+    counts = Counter((name, value) for row in rows(table) for name, value in zip(table.columns, row))
+    expected = [(name, value and str(value), n, 2000) for (name, value), n in counts.items() if n >= 100]
+    assert_same_rows(rows(heavy_values(table, table.columns, 20)), expected)
+
+
+def test_light_values_are_never_shuffled(spark):
+    heavy = heavy_values(facts(spark, 7, 300_000), ["key"], 10)
+    assert [tuple(row) for row in heavy.collect()] == [("key", "7", 100_001, 300_000)]
+    assert 0 < shuffled_rows(heavy) < 5000

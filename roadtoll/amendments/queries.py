@@ -1,9 +1,12 @@
 """Applying a data folder's amendment notices to its crashes."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import folders
+from roadtoll.amendments.changes import export_changes
 from roadtoll.amendments.history import CrashHistory
 from roadtoll.amendments.register import CrashRegister
 from roadtoll.amendments.star import apply_amendments, compare_editions
@@ -53,3 +56,13 @@ def warehouse_apply_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse, carry the notices through all its tables, and return how each changed."""
     before, raw = trial_warehouse(spark, data_dir, FULL_LOAD), raw_folder(spark, data_dir)
     return compare_editions(before, apply_amendments(before, raw, raw("crash_updates")))
+
+
+def amendment_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amend a warehouse, and export the rows that each dimension of single crashes has gained or lost."""
+    before, raw = trial_warehouse(spark, data_dir, FULL_LOAD), raw_folder(spark, data_dir)
+    after = apply_amendments(before, raw, raw("crash_updates"))
+    exported = export_changes(before, after, folders.new_work_folder(spark, "changes"))
+    labelled = [changes.select(F.lit(name).alias("table_name"), "*") for name, changes in exported.items()]
+    stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), labelled)
+    return stacked.select(*[name for name in stacked.columns if name != "row_change"], "row_change")

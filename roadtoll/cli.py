@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import catalog, folders
+from roadtoll.amendments.changes import export_changes
 from roadtoll.amendments.history import CrashHistory
 from roadtoll.amendments.register import CrashRegister
 from roadtoll.amendments.star import apply_amendments, compare_editions
@@ -15,6 +16,7 @@ from roadtoll.amendments.totals import MonthlyTotals
 from roadtoll.errors import RoadtollError
 from roadtoll.functions.date_layouts import LAYOUTS
 from roadtoll.ingest.layouts import read_any
+from roadtoll.operators.unions import union_labelled
 from roadtoll.plans import fact_tables, load, publish, repair
 from roadtoll.plans.audit import audit_warehouse
 from roadtoll.plans.csv_import import import_csv_warehouse
@@ -23,7 +25,7 @@ from roadtoll.plans.rebuild import rebuild_warehouse
 from roadtoll.plans.refresh import refresh_warehouse
 from roadtoll.plans.validate import publish_validated
 from roadtoll.quality.table_report import table_report
-from roadtoll.reports import cube, dashboard
+from roadtoll.reports import circumstances, cube, dashboard
 from roadtoll.reports.summaries import PICKS, Summaries, store_summaries
 from roadtoll.session import build_session
 from roadtoll.sources import text_files
@@ -155,6 +157,11 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(dashboard.flatten(_warehouse(spark, args)), args.output)
 
 
+def _victims(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write one wide row per person killed, with all that is known of the crash."""
+    return write_table(circumstances.flatten_victims(_warehouse(spark, args)), args.output)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run every stage from the load to the mining, or resume a run that was stopped."""
     return refresh_warehouse(raw_folder(spark, args.data), _warehouse(spark, args), args.run_id)
@@ -180,6 +187,14 @@ def _amend_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     return compare_editions(before, apply_amendments(before, raw, raw("crash_updates")))
 
 
+def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export the rows that the dimensions of single crashes have gained and lost since an edition, and count them."""
+    latest = _warehouse(spark, args)
+    exported = export_changes(latest.as_of(args.since), latest, args.output)
+    counts = {name: changes.groupBy("row_change").count() for name, changes in exported.items()}
+    return union_labelled(counts, "table_name")
+
+
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add amendment notices to the stored history of every crash's versions."""
     history = CrashHistory(spark, args.output)
@@ -228,6 +243,7 @@ _ARGUMENTS = {
     "--by": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "columns to group by"},
     "--where": {"nargs": "+", "default": [], "metavar": "DIMENSION=MEMBER", "help": "the members to keep"},
     "--picks": {"type": int, "default": PICKS, "help": "summaries to store beside the finest"},
+    "--since": {"type": int, "required": True, "help": "number of an earlier edition, as status gave it"},
     "table": {"help": "file or folder"},
     "repair": {"choices": REPAIRS},
     "stream": {"choices": STREAMS},
@@ -255,10 +271,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], Seque
     "cube": (_cube, [*_STORED, "--by", "--where"]),
     "mine": (_mine, [*_STORED, "--output"]),
     "dashboard": (_dashboard, [*_STORED, "--output"]),
+    "victims": (_victims, [*_STORED, "--output"]),
     "refresh": (_refresh, ["--data", *_STORED, "--run-id"]),
     "sql": (_sql, ["statement", *_STORED]),
     "amend": (_amend, ["--data", "--output"]),
     "amend-warehouse": (_amend_warehouse, ["--data", *_STORED]),
+    "changes": (_changes, [*_STORED, "--since", "--output"]),
     "history": (_history, ["--data", "--output"]),
     "stream": (_stream, ["stream", "--inbox", "--output", "--every"]),
     "profile": (_profile, ["table", "--format", "--key"]),

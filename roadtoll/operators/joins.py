@@ -1,6 +1,6 @@
 """Joins of a large table, in which any key may be hot, to a table with few rows per key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from roadtoll.operators.lineage import Measured, measure
 _KEY_HASH = "_key_hash"
 _ADAPTIVE_SWITCHES = ("enabled", "skewJoin.enabled")
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join of two tables that grow with the data. ``right`` is broadcast only if marked so.

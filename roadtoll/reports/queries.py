@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import folders
-from roadtoll.plans.load import trial_warehouse
-from roadtoll.reports import areas, cube, dashboard, legacy, standard, trends
+from roadtoll.plans.load import load_warehouse, trial_warehouse
+from roadtoll.reports import areas, circumstances, cube, dashboard, legacy, standard, trends
 from roadtoll.reports.summaries import store_summaries
+from roadtoll.sources.raw import raw_folder
 from roadtoll.sources.tables import write_table
 from roadtoll.warehouse.places import place_spellings
 from roadtoll.warehouse.star import derive_star
+from roadtoll.warehouse.store import Warehouse
 
 
 def rate_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +144,13 @@ def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(extract, folders.new_work_folder(spark, "dashboard"))
 
 
+def victim_circumstances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star into buckets, and give one wide row per person killed with all that is known of the crash."""
+    warehouse = Warehouse(spark, folders.new_work_folder(spark, "warehouse"))
+    load_warehouse(raw_folder(spark, data_dir), warehouse, circumstances.INPUTS)
+    return circumstances.flatten_victims(warehouse)
+
+
 def state_deaths_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road deaths per 100,000 residents in each state and year, and in the year before."""
     star = derive_star(spark, data_dir)

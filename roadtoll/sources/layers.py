@@ -70,6 +70,21 @@ class Manifest:
         grown = {"patches": (*self.patches, patch), "patched_keys": self.patched_keys + keys.rows}
         return replace(self, key=key, write_id=uuid.uuid4().hex, **grown)
 
+    def since(self, earlier: "Manifest") -> "Manifest | None":
+        """Just the patches that were added to an earlier manifest, or none if this one did not grow from it."""
+        known = len(earlier.patches)
+        if self.base != earlier.base or list(self.patches[:known]) != list(earlier.patches):
+            return None
+        return replace(self, patches=self.patches[known:], patched_keys=self.patched_keys - earlier.patched_keys)
+
+    def touched_keys(self, spark: SparkSession, root: str) -> DataFrame:
+        """The keys of one or more patches, once for each patch. They are marked for broadcast if they are few."""
+        changes = spark.read.parquet(*[folders.child(root, patch) for patch in self.patches])
+        return changes.where("_is_gone").select(self.key).hint(self._join_hint(spark))
+
+    def _join_hint(self, spark: SparkSession) -> str:
+        return "broadcast" if self.patched_keys * _KEY_BYTES <= broadcast_limit(spark) else "merge"
+
     def apply_patches(self, root: str, base: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """The rows of the base whose key no patch has touched, and for each other key those of its last patch.
 
@@ -80,11 +95,10 @@ class Manifest:
         spark = base.sparkSession
         schema = base.withColumns({"_is_gone": F.lit(True), "_patch": F.lit(0)}).schema
         changes = spark.read.schema(schema).parquet(*[folders.child(root, patch) for patch in self.patches])
-        is_small = self.patched_keys * _KEY_BYTES <= broadcast_limit(spark)
         gone = changes.where("_is_gone")
         gathered = gone.repartition(buckets.count, self.key) if buckets else gone
         last = gathered.groupBy(self.key).agg(F.max("_patch").alias("_patch"))
-        last = last.hint("broadcast" if is_small else "merge")
+        last = last.hint(self._join_hint(spark))
 
         added = skew_safe_join(changes.where("NOT _is_gone"), last, [self.key, "_patch"], "left_semi")
         if buckets:

@@ -14,7 +14,7 @@ from roadtoll.errors import MissingInputError, RoadtollError
 from roadtoll.functions.calendar import parse_date
 from roadtoll.functions.text import read_as, read_or_fail
 from roadtoll.operators.cleaning import clean_headers, conform
-from roadtoll.operators.joins import broadcast_within, skew_safe_join
+from roadtoll.operators.joins import Join, broadcast_within, shuffle_join, skew_safe_join
 from roadtoll.operators.lineage import Measured
 from roadtoll.operators.unions import union_all
 from roadtoll.schemas import REPAIR_FLAGS, WAREHOUSE_TABLES, ddl
@@ -87,6 +87,12 @@ class Warehouse(Star):
     def _latest_edition(self) -> int:
         return max(folders.numbers(self.spark, self.path(_EDITIONS), _PUBLISHED), default=0)
 
+    def as_of(self, edition: int) -> "Warehouse":
+        """The warehouse as an edition left it. One that was begun but never published is refused."""
+        if edition and edition not in folders.numbers(self.spark, self.path(_EDITIONS), _PUBLISHED):
+            raise MissingInputError(f"{self.root} has no published edition {edition}")
+        return Warehouse(self.spark, self.root, self.file_format, edition)
+
     def check_writable(self) -> None:
         """Raise if this job's lease is lost, or a later edition may depend on this one's files."""
         if lease := _held_leases.get({}).get(self._shared_root):
@@ -264,6 +270,22 @@ class Warehouse(Star):
 
         return list(zip(*map_concurrently(self.spark, parts, names)))
 
+    def joins(self, *names: str) -> list[Join]:
+        """How each of the ``aligned`` parts meets a lookup by crash id: buckets stay put, and hot ids are split."""
+        return [shuffle_join, skew_safe_join] if all(map(self.buckets, names)) else [skew_safe_join]
+
+    def unshared_rows(self, earlier: "Warehouse", name: str) -> tuple[DataFrame, DataFrame]:
+        """A table as it was earlier and as it is here, both without the rows that they read from the same files."""
+        before = earlier.table(name)
+        added = self._sharing(name).since(earlier._sharing(name)) if self.root == earlier.root else None
+        if added is None:
+            return before, self.table(name)
+        if not added.patches:
+            return before.limit(0), before.limit(0)
+        keys, parts = added.touched_keys(self.spark, self._shared_root), zip(earlier.joins(name), earlier.aligned(name))
+        replaced = union_all(join(rows, keys, [added.key], "left_semi") for join, (rows,) in parts)
+        return replaced, _declared(added.apply_patches(self._shared_root, self.untyped(name).limit(0)), name)
+
     def crashes(self, *columns: str) -> DataFrame:
         return self.table("crash_records").select(*columns)
 

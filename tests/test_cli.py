@@ -70,6 +70,8 @@ def test_every_other_command_runs(spark, small_dir, tmp_path):
         [
             f"cube {imported} --by year season --where state=WA state=NT speed_limit=60",
             f"status {stored}",
+            f"victims {stored} --output {tmp_path}/victims",
+            f"changes {stored} --since 0 --output {tmp_path}/changes",
             f"declare-fact {data} {stored}",
             *[f"{name} {stored} --output {tmp_path}/{name}" for name in ("audit", "report", "mine", "dashboard")],
         ],

@@ -39,12 +39,13 @@ class CrashHistory(OriginalCrashes):
         Only the crashes that they name are looked at, and only entries that change are written.
         """
         arrived = decoded(raw_notices)
-        with folders.scratch():
+        with self.writing(), folders.scratch():
             known = lookup_join(self._log.read(), arrived.select("crash_id").distinct(), ["crash_id"], "left_semi")
             periods = _with_next_issue(_counted(known.unionByName(arrived, allowMissingColumns=True)))
             changed = measure(periods.where("version IS NULL OR NOT valid_to <=> next_issue"))
-        if changed.rows:
-            self._log.append(changed.frame.withColumn("valid_to", F.col("next_issue")))
+            if changed.rows:
+                self._lease.check()
+                self._log.append(changed.frame.withColumn("valid_to", F.col("next_issue")))
         return changed.rows
 
     def versions(self) -> DataFrame:

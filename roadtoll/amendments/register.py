@@ -1,5 +1,8 @@
 """The stored crash table that amendment notices are merged into."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import folders
@@ -8,6 +11,7 @@ from roadtoll.operators.joins import broadcast_within, lookup_join, skew_safe_jo
 from roadtoll.operators.lineage import measure
 from roadtoll.schemas import CLEAN_CRASHES
 from roadtoll.sources.numbered import ChangeLog, SnapshotTable
+from roadtoll.warehouse.lease import Lease
 from roadtoll.warehouse.staging import clean
 
 
@@ -16,11 +20,31 @@ class OriginalCrashes:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._originals = SnapshotTable(spark, folders.child(root, "originals"), CLEAN_CRASHES)
+        self._spark, self._leases = spark, folders.child(root, "leases")
+        self._lease: Lease | None = None
+
+    @contextmanager
+    def writing(self, run_id: str | None = None) -> Iterator[None]:
+        """Be the only writer for the length of a block, or raise a ``WarehouseBusyError`` at once.
+
+        Two writers would give their notices the same version, and one would replace the other's. A block
+        within another shares its lease, and raises if that has been lost meanwhile.
+        """
+        if self._lease:
+            self._lease.check()
+            yield
+            return
+        try:
+            with Lease(self._spark, self._leases, run_id).held() as self._lease:
+                yield
+        finally:
+            self._lease = None
 
     def start(self, raw_crashes: DataFrame) -> None:
         """Store the crashes that the notices amend, unless that has been done."""
-        if not self._originals.numbers():
-            self._originals.write(0, clean(raw_crashes).distinct())
+        with self.writing():
+            if not self._originals.numbers():
+                self._originals.write(0, clean(raw_crashes).distinct())
 
 
 class CrashRegister(OriginalCrashes):
@@ -58,13 +82,18 @@ class CrashRegister(OriginalCrashes):
 
     def record(self, raw_notices: DataFrame) -> None:
         """Apply notices without reading anything that is stored, as a stream does with each batch."""
-        self._log.append(winners(decoded(raw_notices)))
+        self._append(winners(decoded(raw_notices)))
 
     def merge(self, raw_notices: DataFrame) -> bool:
         """Like ``record``, but store only notices that beat the stored ones. True if there were any."""
         latest = measure(winners(decoded(raw_notices)))
         ids = broadcast_within(latest.frame.select("crash_id"), latest)
-        fresh = measure(newer_than(latest.frame, skew_safe_join(self._log.read(), ids, ["crash_id"], "left_semi")))
-        if fresh.rows:
-            self._log.append(fresh.frame)
+        with self.writing():
+            fresh = measure(newer_than(latest.frame, skew_safe_join(self._log.read(), ids, ["crash_id"], "left_semi")))
+            if fresh.rows:
+                self._append(fresh.frame)
         return fresh.rows > 0
+
+    def _append(self, notices: DataFrame) -> None:
+        with self.writing():
+            self._log.append(notices)

@@ -53,11 +53,12 @@ class MonthlyTotals:
 
     def apply(self, register: CrashRegister, raw_notices: DataFrame) -> DataFrame:
         """Merge notices into a started register, follow it, and return what that changed."""
-        self.refresh(register)
-        before = register.version()
-        register.merge(raw_notices)
-        self.refresh(register)
-        return self.changes_since(before)
+        with register.writing():
+            self.refresh(register)
+            before = register.version()
+            register.merge(raw_notices)
+            self.refresh(register)
+            return self.changes_since(before)
 
     def changes_since(self, version: int) -> DataFrame:
         """Each month's totals at a version and now, and whether they differ."""

@@ -16,6 +16,8 @@ from roadtoll.warehouse.staging import decode
 
 LATE_AFTER_HOURS = 24
 
+_STREAM_RUN = "notice stream"
+
 _COUNTS = (
     "notice_count",
     "late_count",
@@ -34,12 +36,16 @@ class NoticeUpsert(StreamingJob):
         self.register = CrashRegister(spark, self.path("register"))
 
     def run(self, notices: Feed, every: str | None = None) -> None:
-        """Apply what has arrived. The register is the only state, and a batch done twice does no harm."""
-        self._follow(
-            lambda session: notices.stream(session, CRASH_UPDATES),
-            lambda batch, _: self.register.record(batch),
-            every,
-        )
+        """Apply what has arrived. The register is the only state, and a batch done twice does no harm.
+
+        Other writers are refused while the stream runs. A restart takes its own lease over without waiting.
+        """
+        with self.register.writing(run_id=_STREAM_RUN):
+            self._follow(
+                lambda session: notices.stream(session, CRASH_UPDATES),
+                lambda batch, _: self.register.record(batch),
+                every,
+            )
 
     def result(self) -> DataFrame:
         """The winning notice of every amended crash, withdrawals included."""

@@ -1,4 +1,4 @@
-"""The right to write to a warehouse, which one job has at a time.
+"""The right to write to a warehouse or a register, which one job has at a time.
 
 Leases are numbered folders. A job takes the next number by renaming a folder of its own to it, which
 only one can do on a file system with atomic renames. It renews its lease while it runs and marks it

@@ -10,11 +10,14 @@ from roadtoll.amendments.history import CrashHistory
 from roadtoll.amendments.register import CrashRegister
 from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.amendments.totals import MonthlyTotals
+from roadtoll.errors import WarehouseBusyError
 from roadtoll.plans import repair
 from roadtoll.plans.load import load_warehouse
 from roadtoll.schemas import PER_CRASH_TABLES, STAR_TABLES
 from roadtoll.sources.numbered import ChangeLog
 from roadtoll.sources.raw import raw_folder
+from roadtoll.streaming.feeds import Feed
+from roadtoll.streaming.notices import NoticeUpsert
 from roadtoll.warehouse import dimensions
 from roadtoll.warehouse.star import DerivedStar
 from roadtoll.warehouse.store import Warehouse
@@ -93,6 +96,44 @@ def test_a_stop_during_a_merge_loses_no_rows(spark, register, monkeypatch):
     assert (OLD, 5) in months(register)
 
 
+def test_a_second_writer_is_refused_during_a_merge_and_loses_nothing_by_waiting(spark, register, tmp_path, monkeypatch):
+    rival, append = CrashRegister(spark, tmp_path / "register"), ChangeLog.append
+    rival_notice = notice(spark, 2, "revise", crash(RECENT, 7))
+
+    def append_after_the_rival(log, new_rows):
+        with pytest.raises(WarehouseBusyError):
+            rival.merge(rival_notice)
+        append(log, new_rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ChangeLog, "append", append_after_the_rival)
+        register.merge(notice(spark, 1, "revise", crash(OLD, 5)))
+    assert rival.merge(rival_notice)
+    assert_same_rows(months(register), [(OLD, 5), (RECENT, 7), (None, 1)])
+
+
+def test_a_stream_keeps_other_writers_out_but_yields_to_its_own_restart(spark, register, tmp_path, monkeypatch):
+    notice(spark, 1, "revise", crash(OLD, 5)).write.parquet(str(tmp_path / "feed"))
+    feed, late = Feed(str(tmp_path / "feed")), notice(spark, 2, "withdraw", {"crash_id": OLD})
+
+    def stall(stream, store, every):
+        with pytest.raises(WarehouseBusyError):
+            register.merge(late)
+        NoticeUpsert(spark, tmp_path).run(feed)
+        store(late, 0)
+
+    stalled = NoticeUpsert(spark, tmp_path)
+    monkeypatch.setattr(stalled, "_follow", stall)
+    with pytest.raises(WarehouseBusyError, match="taken over"):
+        stalled.run(feed)
+    assert (OLD, 5) in months(register) and register.version() == 1
+
+
+def test_a_history_takes_one_writer_at_a_time(spark, tmp_path):
+    with CrashHistory(spark, tmp_path).writing(), pytest.raises(WarehouseBusyError):
+        CrashHistory(spark, tmp_path).add(notice(spark, 1, "revise", crash(OLD, 5)))
+
+
 def test_totals_catch_up_with_several_merges_at_once(spark, register, tmp_path):
     totals = MonthlyTotals(spark, tmp_path / "totals")
     totals.refresh(register)

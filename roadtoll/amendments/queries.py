@@ -13,6 +13,8 @@ from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.amendments.totals import MonthlyTotals
 from roadtoll.domain import DEATHS, LGA
 from roadtoll.plans.load import FULL_LOAD, trial_warehouse
+from roadtoll.reports import cube
+from roadtoll.reports.summaries import refresh_summaries, store_summaries
 from roadtoll.sources.raw import raw_folder, read_raw
 
 HISTORY_BATCHES = 3
@@ -66,3 +68,11 @@ def amendment_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = [changes.select(F.lit(name).alias("table_name"), "*") for name, changes in exported.items()]
     stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), labelled)
     return stacked.select(*[name for name in stacked.columns if name != "row_change"], "row_change")
+
+
+def amended_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise a warehouse, amend it, let the summaries follow, and give each area's yearly totals from them."""
+    before, raw = trial_warehouse(spark, data_dir, FULL_LOAD), raw_folder(spark, data_dir)
+    store_summaries(before)
+    after = apply_amendments(before, raw, raw("crash_updates"))
+    return cube.answer(refresh_summaries(after), ["year", *cube.GEOGRAPHY])

@@ -26,7 +26,7 @@ from roadtoll.plans.refresh import refresh_warehouse
 from roadtoll.plans.validate import publish_validated
 from roadtoll.quality.table_report import table_report
 from roadtoll.reports import circumstances, cube, dashboard
-from roadtoll.reports.summaries import PICKS, Summaries, store_summaries
+from roadtoll.reports.summaries import PICKS, Summaries, refresh_summaries
 from roadtoll.session import build_session
 from roadtoll.sources import text_files
 from roadtoll.sources.raw import raw_folder, read_raw
@@ -133,8 +133,8 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _summarise(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Choose and store the summary tables that save cube questions the most reading."""
-    groupings = store_summaries(_warehouse(spark, args), args.picks).groupings
+    """Choose and store the summary tables that save cube questions the most reading, or carry them past amendments."""
+    groupings = refresh_summaries(_warehouse(spark, args), args.picks).groupings
     return groupings.where("pick_no IS NOT NULL").orderBy("pick_no")
 
 

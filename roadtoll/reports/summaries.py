@@ -1,6 +1,7 @@
 """Stored totals of crashes and deaths, from which cube questions are answered without reading a crash."""
 
 from collections.abc import Collection
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from roadtoll import folders
 from roadtoll.domain import DEATHS, LGA, SA4
 from roadtoll.errors import MissingInputError
 from roadtoll.operators.lattice import Lattice, cheapest_source
-from roadtoll.reports.measures import CRASHES, summed, totals
+from roadtoll.operators.unions import union_all
+from roadtoll.reports.measures import CRASHES, FATALITIES, summed
 from roadtoll.session import map_concurrently, small_table
 from roadtoll.sources.tables import write_table
 from roadtoll.warehouse.dimensions import fill_place_names
@@ -22,6 +24,11 @@ LATTICE = Lattice(
 # The summaries that are stored beside the finest.
 PICKS = 5
 
+_FINEST = LATTICE.codes[-1]
+
+# The finest cells count their crashes that state any deaths. Once the last is withdrawn, deaths are null and not 0.
+_STATED = "stated_crashes"
+
 _GROUPINGS = {
     "grouping_code": "string",
     "cell_count": "bigint",
@@ -44,7 +51,7 @@ class Summaries:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse, spark, listed = warehouse, warehouse.spark, _path(warehouse, "groupings")
+        self.warehouse, spark, listed = warehouse, warehouse.spark, _path(warehouse, "groupings")
         if not folders.is_complete(spark, listed):
             raise MissingInputError(f"{warehouse.root} has no summaries of its present edition")
         current = spark.read.parquet(listed).where(F.col("records_id") == warehouse.write_id("crash_records"))
@@ -56,7 +63,23 @@ class Summaries:
     def smallest_with(self, columns: Collection[str]) -> DataFrame:
         """The cells of the smallest summary that has all the columns."""
         code = cheapest_source(LATTICE.code_for(columns), self._sizes, self._sizes)
-        return self._warehouse.spark.read.parquet(_path(self._warehouse, code))
+        return self.warehouse.spark.read.parquet(_path(self.warehouse, code))
+
+
+def _as_cells(crashes: DataFrame, sign: int) -> DataFrame:
+    """What each crash adds to its finest cell, or with a sign of -1 takes from it."""
+    return fill_place_names(crashes).selectExpr(
+        *LATTICE.columns(_FINEST),
+        f"bigint({sign}) AS {CRASHES}",
+        f"{sign} * {DEATHS} AS {FATALITIES}",
+        f"{sign} * bigint({DEATHS} IS NOT NULL) AS {_STATED}",
+    )
+
+
+def _added_up(cells: DataFrame) -> DataFrame:
+    deaths = F.when(F.sum(_STATED) > 0, F.sum(FATALITIES))
+    sums = [F.sum(CRASHES).alias(CRASHES), deaths.alias(FATALITIES), F.sum(_STATED).alias(_STATED)]
+    return cells.groupBy(LATTICE.columns(_FINEST)).agg(*sums).where(F.col(CRASHES) > 0)
 
 
 def store_summaries(warehouse: Warehouse, picks: int = PICKS) -> Summaries:
@@ -65,7 +88,34 @@ def store_summaries(warehouse: Warehouse, picks: int = PICKS) -> Summaries:
     The crashes are read once. All groupings are sized exactly from the finest, and only their sizes are
     collected. The list is emptied first and filled last, so a build that is cut short answers nothing.
     """
-    spark, finest = warehouse.spark, LATTICE.codes[-1]
+    return _store(warehouse, _as_cells(warehouse.crashes(*LATTICE.columns(_FINEST), DEATHS), 1), picks)
+
+
+def refresh_summaries(warehouse: Warehouse, picks: int = PICKS) -> Summaries:
+    """Store what ``store_summaries`` would, but start from the latest earlier edition that has summaries.
+
+    The crashes that were amended since are taken from its finest cells as they were, and added as they
+    are now. No other crash is grouped again. All are counted anew if there are no such summaries, or if
+    the crash records have been written whole since.
+    """
+    earlier = _latest_before(warehouse)
+    if not (earlier and warehouse.shares_files(earlier.warehouse, "crash_records")):
+        return store_summaries(warehouse, picks)
+    old, new = warehouse.unshared_rows(earlier.warehouse, "crash_records")
+    known = earlier.smallest_with(LATTICE.columns(_FINEST))
+    return _store(warehouse, union_all([known, _as_cells(old, -1), _as_cells(new, 1)]), picks)
+
+
+def _latest_before(warehouse: Warehouse) -> Summaries | None:
+    for edition in reversed([number for number in warehouse.editions() if number < warehouse.edition]):
+        with suppress(MissingInputError):
+            return Summaries(warehouse.as_of(edition))
+    return None
+
+
+def _store(warehouse: Warehouse, parts: DataFrame, picks: int) -> Summaries:
+    """Add parts of cells up to the finest summary, and choose and store the others from it."""
+    spark = warehouse.spark
 
     def list_groupings(rows: list[tuple]) -> None:
         listed = small_table(spark, rows, _GROUPINGS)
@@ -79,10 +129,9 @@ def store_summaries(warehouse: Warehouse, picks: int = PICKS) -> Summaries:
         source, pick_no = cheapest_source(code, stored, sizes), stored.index(code) if code in stored else None
         return code, sizes[code], largest.get(code, 0), pick_no, source, sizes[source]
 
-    crashes = fill_place_names(warehouse.crashes(*LATTICE.columns(finest), DEATHS))
     with warehouse.writing():
         list_groupings([])
-        cells = write_table(totals(crashes, *LATTICE.columns(finest)), _path(warehouse, finest))
+        cells = write_table(_added_up(parts), _path(warehouse, _FINEST))
         sized = LATTICE.all_cells(cells, [CRASHES]).groupBy("grouping_code").agg(F.count("*"), F.max(CRASHES)).collect()
         sizes = dict.fromkeys(LATTICE.codes, 0) | {code: count for code, count, _ in sized}
         largest, stored = {code: most for code, _, most in sized}, LATTICE.choose(sizes, picks)

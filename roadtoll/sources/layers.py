@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import folders
@@ -24,6 +24,9 @@ MAX_PATCHES = 16
 MAX_PATCHED_SHARE = 0.25
 ALWAYS_PATCHED_KEYS = 100_000
 
+# Up to this many keys are looked up by name. More would touch most pages of a table anyway.
+MAX_LISTED_KEYS = 1000
+
 _KEY_BYTES = 24
 
 
@@ -79,8 +82,17 @@ class Manifest:
 
     def touched_keys(self, spark: SparkSession, root: str) -> DataFrame:
         """The keys of one or more patches, once for each patch. They are marked for broadcast if they are few."""
+        return self._gone(spark, root).hint(self._join_hint(spark))
+
+    def may_be_touched(self, spark: SparkSession, root: str) -> Column:
+        """A filter that keeps all rows of the ``touched_keys``. If they are few, scans skip buckets and pages by it."""
+        if self.patched_keys > MAX_LISTED_KEYS:
+            return F.lit(True)
+        return F.col(self.key).isin([key for (key,) in self._gone(spark, root).collect()])
+
+    def _gone(self, spark: SparkSession, root: str) -> DataFrame:
         changes = spark.read.parquet(*[folders.child(root, patch) for patch in self.patches])
-        return changes.where("_is_gone").select(self.key).hint(self._join_hint(spark))
+        return changes.where("_is_gone").select(self.key)
 
     def _join_hint(self, spark: SparkSession) -> str:
         return "broadcast" if self.patched_keys * _KEY_BYTES <= broadcast_limit(spark) else "merge"

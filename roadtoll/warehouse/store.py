@@ -84,12 +84,16 @@ class Warehouse(Star):
         """Where the repairs of one run keep the tables as they found them."""
         return self.shelf("backups", run_id)
 
+    def editions(self) -> list[int]:
+        """The numbers of the first edition and of all that were published since, in order."""
+        return sorted([0, *folders.numbers(self.spark, self.path(_EDITIONS), _PUBLISHED)])
+
     def _latest_edition(self) -> int:
-        return max(folders.numbers(self.spark, self.path(_EDITIONS), _PUBLISHED), default=0)
+        return self.editions()[-1]
 
     def as_of(self, edition: int) -> "Warehouse":
         """The warehouse as an edition left it. One that was begun but never published is refused."""
-        if edition and edition not in folders.numbers(self.spark, self.path(_EDITIONS), _PUBLISHED):
+        if edition not in self.editions():
             raise MissingInputError(f"{self.root} has no published edition {edition}")
         return Warehouse(self.spark, self.root, self.file_format, edition)
 
@@ -274,16 +278,23 @@ class Warehouse(Star):
         """How each of the ``aligned`` parts meets a lookup by crash id: buckets stay put, and hot ids are split."""
         return [shuffle_join, skew_safe_join] if all(map(self.buckets, names)) else [skew_safe_join]
 
+    def _patches_since(self, earlier: "Warehouse", name: str) -> Manifest | None:
+        return self._sharing(name).since(earlier._sharing(name)) if self.root == earlier.root else None
+
+    def shares_files(self, earlier: "Warehouse", name: str) -> bool:
+        """Whether a table is that of an earlier edition, with nothing but patches added."""
+        return self._patches_since(earlier, name) is not None
+
     def unshared_rows(self, earlier: "Warehouse", name: str) -> tuple[DataFrame, DataFrame]:
         """A table as it was earlier and as it is here, both without the rows that they read from the same files."""
-        before = earlier.table(name)
-        added = self._sharing(name).since(earlier._sharing(name)) if self.root == earlier.root else None
+        before, added = earlier.table(name), self._patches_since(earlier, name)
         if added is None:
             return before, self.table(name)
         if not added.patches:
             return before.limit(0), before.limit(0)
         keys, parts = added.touched_keys(self.spark, self._shared_root), zip(earlier.joins(name), earlier.aligned(name))
-        replaced = union_all(join(rows, keys, [added.key], "left_semi") for join, (rows,) in parts)
+        wanted = added.may_be_touched(self.spark, self._shared_root)
+        replaced = union_all(join(rows.where(wanted), keys, [added.key], "left_semi") for join, (rows,) in parts)
         return replaced, _declared(added.apply_patches(self._shared_root, self.untyped(name).limit(0)), name)
 
     def crashes(self, *columns: str) -> DataFrame:

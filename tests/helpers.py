@@ -137,20 +137,28 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def shuffled_rows(result):
-    """The rows that a frame's shuffles wrote when it was collected or checkpointed."""
-
+def _metric_total(result, kind, metric):
     def total(step):
         if step.nodeName() == "AdaptiveSparkPlan":
             return total(step.executedPlan())
         if step.nodeName().endswith("QueryStage"):
             return total(step.plan())
-        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        own = step.metrics().apply(metric).value() if step.nodeName().startswith(kind) else 0
         return own + sum(total(step.children().apply(place)) for place in range(step.children().size()))
 
     return total(result._jdf.queryExecution().executedPlan())
 
 
+def shuffled_rows(result):
+    """The rows that a frame's shuffles wrote when it was collected or checkpointed."""
+    return _metric_total(result, "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(result):
+    """The rows that a frame read from Parquet files when it was collected."""
+    return _metric_total(result, "Scan parquet", "numOutputRows")
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -15,7 +15,7 @@ from roadtoll.session import map_concurrently
 from roadtoll.sources import layers
 from roadtoll.sources.buckets import Buckets
 from roadtoll.warehouse.store import Warehouse
-from tests.helpers import assert_same_rows, frame, rows, settings, shuffled_rows
+from tests.helpers import assert_same_rows, frame, rows, scanned_rows, settings, shuffled_rows
 from tests.test_editions import COLUMNS, ROADS, exchange, load_ids
 
 
@@ -24,6 +24,7 @@ def test_the_changes_between_any_two_editions_are_their_difference(
     spark, tmp_path, monkeypatch, buckets, broadcast_limit
 ):
     monkeypatch.setattr(layers, "MAX_PATCHES", 3)
+    monkeypatch.setattr(layers, "MAX_LISTED_KEYS", 4)
     chance, warehouse = random.Random(2), Warehouse(spark, tmp_path)
     history = [[(chance.choice([*range(6), None]), chance.choice([60, None]), None) for _ in range(20)]]
     warehouse.write(ROADS, frame(spark, COLUMNS, history[0]), buckets)
@@ -44,7 +45,8 @@ def test_the_changes_between_any_two_editions_are_their_difference(
 
 
 @pytest.mark.parametrize("broadcast_limit", ["0", "100000"])
-def test_only_the_patched_crashes_are_shuffled(spark, tmp_path, broadcast_limit):
+def test_only_the_patched_crashes_are_shuffled(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(layers, "MAX_LISTED_KEYS", 0)
     warehouse = Warehouse(spark, tmp_path)
     warehouse.write(ROADS, frame(spark, COLUMNS, [(n, 60, "Local") for n in range(5000)]), Buckets("crash_id", 4))
     exchange(warehouse, [7], [(7, 50, "Local")])
@@ -56,6 +58,17 @@ def test_only_the_patched_crashes_are_shuffled(spark, tmp_path, broadcast_limit)
     assert shuffled_rows(changes) < 50
 
 
+def test_a_few_patched_crashes_are_looked_up_without_a_scan(spark, tmp_path):
+    warehouse, size = Warehouse(spark, tmp_path), 1_000_000
+    roads = spark.range(size).selectExpr("id AS crash_id", "60 AS speed_limit", "'Local' AS national_road_type")
+    warehouse.write(ROADS, roads, Buckets("crash_id", 4))
+    ids = list(range(500_000, 500_020))
+    exchange(warehouse, ids, [])
+    changes = row_changes(warehouse.as_of(0), warehouse, ROADS)
+    assert_same_rows([tuple(row) for row in changes.collect()], [(crash_id, 60, "Local", -1) for crash_id in ids])
+    assert 0 < scanned_rows(changes) < size / 10
+
+
 def test_an_abandoned_edition_is_not_compared(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.write(ROADS, frame(spark, COLUMNS, [(1, 60, None)]))

@@ -7,12 +7,18 @@ from pathlib import Path
 
 import pytest
 
+from roadtoll.domain import DEATHS, LGA
 from roadtoll.errors import MissingInputError
 from roadtoll.operators.lattice import Lattice, cheapest_source
+from roadtoll.operators.lineage import measure
 from roadtoll.plans.load import trial_warehouse
 from roadtoll.reports import cube, queries, summaries
-from roadtoll.reports.summaries import LATTICE, Summaries, store_summaries
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows
+from roadtoll.reports.summaries import LATTICE, Summaries, refresh_summaries, store_summaries
+from roadtoll.sources.buckets import Buckets
+from roadtoll.warehouse.staging import clean
+from roadtoll.warehouse.star import crash_records
+from roadtoll.warehouse.store import Warehouse
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, raw_frame, rows
 
 SMALL_LATTICE = Lattice([("a", "b"), ("c",), ("d",)])
 
@@ -102,3 +108,39 @@ def test_missing_outdated_and_unfinished_summaries_answer_nothing(spark, awkward
         store_summaries(warehouse, picks=1)
     with pytest.raises(MissingInputError):
         Summaries(warehouse)
+
+
+def records(spark, crashes):
+    """Crash records from made-up ids, areas and deaths."""
+    raw = [{"crash_id": crash_id, "year": "2015", LGA: area, DEATHS: deaths} for crash_id, area, deaths in crashes]
+    return crash_records(clean(raw_frame(spark, "crashes", raw)))
+
+
+def amend(warehouse, ids, crashes):
+    earlier, keys = warehouse.as_of(warehouse.edition), measure(frame(warehouse.spark, "crash_id bigint", ids))
+    with warehouse.new_edition() as edition:
+        edition.exchange("crash_records", earlier, keys, records(warehouse.spark, crashes))
+
+
+def by_area(source):
+    return rows(cube.cells(source, [LGA]))
+
+
+def test_summaries_catch_up_with_several_amendments_without_counting_anew(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path)
+    first = [(1, "Ash", 2), (2, "Ash", None), (3, "Birch", 1), (4, None, 1), (4, None, 3), (None, "Cedar", 0)]
+    warehouse.write("crash_records", records(spark, first), Buckets("crash_id", 2, (4,)))
+    refresh_summaries(warehouse, picks=1)
+    amend(warehouse, [1, 3, 9], [(3, "Cedar", None), (9, "Elm", 1)])
+    amend(warehouse, [4, 9], [(4, "Unknown", 5)])
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "crashes", lambda *_: pytest.fail("All crashes were counted"))
+        followed = refresh_summaries(warehouse, picks=1)
+    assert_same_rows(by_area(followed), [("Ash", 1, None), ("Cedar", 2, 0), ("Unknown", 1, 5)])
+    assert_same_rows(rows(followed.groupings), rows(store_summaries(warehouse, picks=1).groupings))
+    assert_same_rows(by_area(Summaries(warehouse.as_of(0))), by_area(warehouse.as_of(0)))
+
+    with warehouse.new_edition() as edition:
+        edition.write("crash_records", records(spark, [(7, "Fir", 1)]))
+    assert by_area(refresh_summaries(warehouse, picks=1)) == [("Fir", 1, 1)]

@@ -23,20 +23,22 @@ class PhraseAutomaton:
         self._vocabulary = words.unique()
         if not 0 < len(self._vocabulary) <= MAX_VOCABULARY:
             raise ValueError(f"An automaton takes phrases of 1 to {MAX_VOCABULARY} distinct words")
-        self._automaton, spelled = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), self._spell(words)
-        for start, stop in pairwise(bounds.tolist()):
-            self._automaton.add_word(spelled[start:stop])
+        self._automaton, spelled = ahocorasick.Automaton(ahocorasick.STORE_INTS), self._spell(words)
+        for phrase, (start, stop) in enumerate(pairwise(bounds.tolist())):
+            self._automaton.add_word(spelled[start:stop], phrase)
         self._automaton.make_automaton()
+        self._lengths = np.diff(bounds)
 
     def _spell(self, words: pa.Array) -> str:
         letters = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy() + _OTHER_WORD + 1
         return letters.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text of each occurrence, its first word and the word after its last. Overlaps count."""
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text of each occurrence, its first word, the word after its last, and its phrase. Overlaps count."""
         words, bounds = split_words(texts)
-        last, length = np.array(list(self._automaton.iter(self._spell(words))), np.int64).reshape(-1, 2).T
+        last, phrase = np.array(list(self._automaton.iter(self._spell(words))), np.int64).reshape(-1, 2).T
         text = np.searchsorted(bounds, last, "right") - 1
         stop = last + 1 - bounds[text]
-        is_inside = stop >= length
-        return text[is_inside], (stop - length)[is_inside], stop[is_inside]
+        start = stop - self._lengths[phrase]
+        is_inside = start >= 0
+        return text[is_inside], start[is_inside], stop[is_inside], phrase[is_inside]

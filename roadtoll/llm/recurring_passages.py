@@ -51,6 +51,7 @@ CROWD_BITS = 11
 
 _CUT_WORDS_PER_STEP = 1 << 20
 _DOCUMENT = ["owner", "version"]
+_PASSAGE = ["shard", "passage"]
 _ADDED = ("n_words", "n_removed", "removed_spans", "kept_text")
 
 
@@ -131,10 +132,11 @@ def _stream_through_automata(batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
         for shard in map(shards.slice, firsts, sizes):
             passages, searched = shard["text"].filter(shard["digest"].is_null()), shard.drop_null()
             for span in spans(pc.binary_length(passages).to_numpy(), MAX_VOCABULARY):
-                text, start, stop = PhraseAutomaton(passages[span]).find(searched["text"])
+                text, start, stop, phrase = PhraseAutomaton(passages[span]).find(searched["text"])
                 found, matches = np.unique(text, return_counts=True)
                 matched = pa.StructArray.from_arrays([start.astype(np.int32), stop.astype(np.int32)], ["start", "stop"])
-                yield [searched["digest"].take(found), list_array(matched, bounds_of(matches))]
+                lists = [list_array(values, bounds_of(matches)) for values in (matched, pa.array(phrase + span.start))]
+                yield [searched["shard"].take(found), searched["digest"].take(found), *lists]
 
 
 class RecurringPassages:
@@ -158,20 +160,30 @@ class RecurringPassages:
         self.passages = store(_confirm(self._wordings, window))
 
     def locate(self) -> DataFrame:
-        """Every occurrence of a passage: the ``document_key``, and the words from ``start`` up to ``stop``."""
+        """Every occurrence of a passage: the ``document_key``, and the words from ``start`` up to ``stop``.
+
+        The occurrences of one passage have the same ``shard``, and the same number there in ``passage``.
+        """
         digest = text_digest("text").alias("digest")
         routed = self._wordings.select("shard", "text", F.lit(True).alias("is_searched"))
         shards = _by_shard(routed.union(self.passages.select("shard", "text", F.lit(False))))
         labelled = shards.select("shard", "text", F.when(F.col("is_searched"), digest).alias("digest"))
-        schema = "digest binary, matches array<struct<start int, stop int>>"
+        schema = "shard bigint, digest binary, matches array<struct<start int, stop int>>, passages array<bigint>"
         matches = store(map_batches(labelled, _stream_through_automata, schema))
         return (
             skew_safe_join(self._cuttings.select(digest, "places"), matches, ["digest"], "inner")
-            .select(F.inline("places"), "matches")
-            .select(*_DOCUMENT, "offset", F.inline("matches"))
-            .selectExpr(*_DOCUMENT, "offset + start AS start", "offset + stop AS stop")
+            .select(F.inline("places"), "shard", "matches", "passages")
+            .selectExpr("*", "posexplode(matches) AS (match_no, span)")
+            .withColumn("passage", F.expr("passages[match_no]"))
+            .selectExpr(*_DOCUMENT, "offset + span.start AS start", "offset + span.stop AS stop", *_PASSAGE)
         )
 
+    def locate_repeats(self) -> DataFrame:
+        """Like ``locate``, but without each passage's first occurrence by ``document_key`` and ``start``."""
+        located, place = store(self.locate()), F.struct(*_DOCUMENT, "start")
+        firsts = located.groupBy(_PASSAGE).agg(F.min(place).alias("first"))
+        return skew_safe_join(located, firsts, _PASSAGE, "inner").where(place != F.col("first")).drop("first")
+
 
 def _merged_spans(occurrences: DataFrame) -> DataFrame:
     """Each document's longest runs of covered words. A run ends where no span has begun that hasn't ended."""
@@ -206,7 +218,9 @@ def _without_spans(texts: pa.Array, removed: pa.Array) -> Columns:
     return [np.diff(first_word), binary_array(kept, bounds - bounds_of(lost))]
 
 
-def remove_recurring_passages(docs: DataFrame, window: int = WINDOW_WORDS, **spreading: int) -> DataFrame:
+def remove_recurring_passages(
+    docs: DataFrame, window: int = WINDOW_WORDS, *, keep_first: bool = False, **spreading: int
+) -> DataFrame:
     """Take out every word that is in a run of ``window`` words which also starts somewhere else.
 
     Words are runs of anything but ASCII white space, and compare exactly. All occurrences go, the
@@ -218,9 +232,14 @@ def remove_recurring_passages(docs: DataFrame, window: int = WINDOW_WORDS, **spr
     A null text counts as empty, and a text shorter than a window is kept whole. A text may be of
     any length that fits a task's memory. Repeated rows are copies of each other, so they lose all
     their windows. Ids may be null or shared. An empty table gives an empty one.
+
+    With ``keep_first`` a run goes only if it also starts earlier, so the corpus keeps one copy. The
+    lowest ``doc_id`` is the earliest, null counts as 0, and a hash orders texts that share an id.
+    Rows with the same id and text then share their place, and keep the same words.
     """
     with folders.scratch():
-        removed = broadcast_if_small(_merged_spans(RecurringPassages(docs, window, **spreading).locate()))
+        found = RecurringPassages(docs, window, **spreading)
+        removed = broadcast_if_small(_merged_spans(found.locate_repeats() if keep_first else found.locate()))
     joined = skew_safe_join(docs.select(whole_row(docs), *document_key()), removed, _DOCUMENT)
     rows = joined.selectExpr("row", "coalesce(removed_spans, array()) AS removed_spans")
 

@@ -51,7 +51,8 @@ def assert_equals_brute_force(spark, docs, window, **spreading):
 @given(word_lists(1), word_lists(0))
 def test_the_automaton_finds_every_occurrence_and_none_across_texts(phrases, texts):
     automaton = PhraseAutomaton(pa.array(map(" ".join, phrases)))
-    found = automaton.find(pa.array(map("\n ".join, texts)))
+    *found, matched = automaton.find(pa.array(map("\n ".join, texts)))
+    assert [texts[number][start:stop] for number, start, stop in zip(*found)] == [phrases[it] for it in matched]
     assert sorted(zip(*found)) == [
         (number, start, stop)
         for number, words in enumerate(texts)
@@ -99,6 +100,31 @@ def test_the_result_is_the_same_however_the_work_is_spread(spark, window, crowd_
         assert_equals_brute_force(spark, docs, window, shard_words=100, crowd_bits=crowd_bits)
 
 
+def without_repeats(docs, window):
+    seen, kept = set(), {}
+    for doc_id, text in sorted(set(docs), key=lambda doc: doc[0] or 0):
+        words, covered = (text or "").split(), set()
+        for start, run in enumerate(windows_of(words, window)):
+            if run in seen:
+                covered.update(range(start, start + window))
+            seen.add(run)
+        kept[doc_id] = " ".join(word for place, word in enumerate(words) if place not in covered)
+    return [(doc_id, kept[doc_id]) for doc_id, _ in docs]
+
+
+@pytest.mark.parametrize("crowd_bits", [11, 2])
+def test_keeping_the_first_copy_equals_reading_the_corpus_in_order(spark, crowd_bits):
+    chance, copied = random.Random(4), prose("a third of the rows", 40)
+    docs = [(n, " ".join(chance.choices("abc", k=chance.randrange(60))) if n % 3 else copied) for n in range(1, 120)]
+    docs += [(None, docs[0][1]), (-1, None), (-2, ""), (-3, "a " * 30), *[(500, prose("delivered twice", 20))] * 2]
+    cleaned = remove_recurring_passages(
+        documents(spark, docs), 7, keep_first=True, shard_words=100, crowd_bits=crowd_bits
+    )
+    found = [(doc_id, " ".join(text.split())) for doc_id, text in rows(cleaned.select("doc_id", "kept_text"))]
+    assert_same_rows(found, without_repeats(docs, 7))
+    assert [doc_id for doc_id, text in found if text.split() == copied.split()] == [3]
+
+
 def test_a_line_in_every_page_crowds_no_shard_and_is_located_as_often_as_it_was_counted(spark):
     line = prose("line", 8)
     pages = [f"{prose(n, 5)} {line} {prose(-n, 5)}" for n in range(1, 1501)]

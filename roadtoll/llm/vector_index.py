@@ -3,6 +3,10 @@
 Rows are dealt to trees, and queries to blocks, by a hash of their row numbers, so no vector or label
 is hot. Every block of queries meets every tree in a task of bounded size. A tree passes on at most
 ``k`` rows per query, and the best of those are the exact answer.
+
+The trees are searched in growing waves. A query's ``k``-th best score so far becomes the floor of its
+window in the next, so later trees skip more nodes, and most pass on nothing. Ties aside, the rows that
+are ranked for a query grow with the logarithm of the trees.
 """
 
 import math
@@ -22,6 +26,9 @@ from roadtoll.operators.ordering import top_k_per_group
 # A tree, and a block of queries, has about this many components.
 BLOCK_COMPONENTS = 1 << 19
 
+# The first wave has this many trees, and each further one multiplies those searched by as much.
+WAVE_GROWTH = 16
+
 _TREE = (
     "tree bigint, members array<struct<id bigint, label bigint, vector array<int>>>, order array<bigint>, "
     "first_row array<bigint>, stop_row array<bigint>, first_child array<bigint>, radius array<double>"
@@ -55,14 +62,23 @@ def _dealt(number: str, hands: int) -> Column:
     return F.pmod(F.xxhash64(number), F.lit(hands))
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.expr(f"sequence(0L, {count - 1}L)"))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.expr(f"sequence({numbers[0]}L, {numbers[-1]}L)"))
 
 
 class VectorIndex:
     """An exact index of stored rows that have a unique ``number``, an ``id``, a ``label`` and a ``vector``."""
 
-    def __init__(self, rows: DataFrame, block_components: int = BLOCK_COMPONENTS, leaf_rows: int = LEAF_ROWS) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        block_components: int = BLOCK_COMPONENTS,
+        leaf_rows: int = LEAF_ROWS,
+        wave_growth: int = WAVE_GROWTH,
+    ) -> None:
+        if wave_growth < 2:
+            raise ValueError("Waves have to grow by a factor of 2 or more")
+        self._wave_growth = wave_growth
         count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
         self._block_rows = max(block_components // max(width or 0, 16), 1)
         self._tree_count = self._blocks_for(count)
@@ -86,18 +102,34 @@ class VectorIndex:
         score wanted. The result has the query's ``number``, and ``found_id``, ``score`` and ``rank``.
         Higher scores come first, and then smaller ids.
         """
+        block_numbers = range(self._blocks_for(queries.count()))
+
+        def ranked(found: DataFrame) -> DataFrame:
+            return top_k_per_group(found, ["number"], [F.desc("score"), F.asc("found_id")], k, "rank")
+
+        wave = range(min(self._wave_growth, self._tree_count))
+        best = ranked(self._search_wave(queries, block_numbers, wave, k, same_label))
+        while wave := range(wave.stop, min(wave.stop * self._wave_growth, self._tree_count)):
+            leaders = store(best)
+            floors = leaders.where(F.col("rank") == k).select("number", "score")
+            raised = shuffle_join(queries, floors, ["number"], "left").withColumn("lowest", F.nvl("score", "lowest"))
+            best = ranked(leaders.drop("rank").union(self._search_wave(raised, block_numbers, wave, k, same_label)))
+        return best
+
+    def _search_wave(
+        self, queries: DataFrame, block_numbers: range, wave: range, k: int, same_label: bool
+    ) -> DataFrame:
+        """Each query's ``k`` best rows in each tree of a wave."""
 
         def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             cells = (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
             return (_search_cell(cell, k, same_label) for cell in cells)
 
-        block_count = self._blocks_for(queries.count())
         packed = F.collect_list(F.struct("number", "id", "label", "vector", "lowest", "highest"))
-        blocks = queries.groupBy(_dealt("number", block_count).alias("block")).agg(packed.alias("queries"))
+        blocks = queries.groupBy(_dealt("number", len(block_numbers)).alias("block")).agg(packed.alias("queries"))
         cells = shuffle_join(
-            self._trees.withColumn("block", _each_of(block_count)),
-            blocks.withColumn("tree", _each_of(self._tree_count)),
+            self._trees.where(F.col("tree").between(wave[0], wave[-1])).withColumn("block", _each_of(block_numbers)),
+            blocks.withColumn("tree", _each_of(wave)),
             ["tree", "block"],
         )
-        found = map_batches(cells, search_cells, "number bigint, found_id bigint, score bigint")
-        return top_k_per_group(found, ["number"], [F.desc("score"), F.asc("found_id")], k, "rank")
+        return map_batches(cells, search_cells, "number bigint, found_id bigint, score bigint")

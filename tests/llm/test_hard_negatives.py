@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from roadtoll.errors import UnreadableValueError
 from roadtoll.llm.cover_tree import LEVEL_RATIO, SCORE_LIMIT, CoverTree
 from roadtoll.llm.hard_negatives import mine_hard_negatives
+from roadtoll.llm.storage import store
+from roadtoll.llm.vector_index import VectorIndex
 from tests.helpers import assert_same_rows, plan_of, rows
 
 EMBEDDINGS = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float64())), ("label", pa.int32())])
@@ -107,7 +109,7 @@ def by_scoring_every_pair(records, stride):
     return expected
 
 
-@pytest.mark.parametrize("sizes", [{}, {"block_components": 1600, "leaf_rows": 4}])
+@pytest.mark.parametrize("sizes", [{}, {"block_components": 1600, "leaf_rows": 4, "wave_growth": 2}])
 def test_mining_equals_scoring_every_pair(spark, sizes):
     chance = np.random.default_rng(3)
     vectors = (chance.normal(0, 0.3, (450, 4)) * chance.choice([0.02, 1, 3], (450, 1))).tolist()
@@ -120,6 +122,23 @@ def test_mining_equals_scoring_every_pair(spark, sizes):
     assert "Cartesian" not in plan_of(mined)
 
 
+def test_later_waves_pass_on_few_rows_and_lose_none(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(0, 1, (3200, 4)).tolist()
+    records = [(n, vector, n % 3) for n, vector in enumerate(vectors)]
+    search_wave, rows_per_tree = VectorIndex._search_wave, []
+
+    def counted(index, queries, block_numbers, wave, *wanted):
+        found = store(search_wave(index, queries, block_numbers, wave, *wanted))
+        rows_per_tree.append(found.count() / len(wave))
+        return found
+
+    monkeypatch.setattr(VectorIndex, "_search_wave", counted)
+    mined = mine_hard_negatives(embeddings(spark, records), F.col("vec_id") % 50 == 0, block_components=800)
+    assert_same_rows(rows(mined), by_scoring_every_pair(records, 50))
+    first_positives, later_positives, first_negatives, later_negatives = rows_per_tree
+    assert later_positives < first_positives / 5 and later_negatives < first_negatives / 5
+
+
 def test_both_ends_of_the_window_count_and_a_positive_below_zero_has_no_negative(spark):
     scores = {1: (101, 0), 2: (96, 1), 3: (95, 1), 4: (51, 1), 5: (50, 1), 6: (-100, 0), 7: (-70, 1)}
     records = [(0, [1 / 256], 0), *[(n, [score / 256], label) for n, (score, label) in scores.items()]]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm.secret_candidates import CONTEXT, CREDENTIAL_WORDS, PASSWORD_WORDS
 from roadtoll.llm.secret_scan import DICTIONARY, PUBLIC_WORDS
+from roadtoll.llm.storage import store
 
 _NAME_PREFIXES = ("", "", "", "api_", "access_", "client_", "db_", "x-", "session.")
 _NAME_SUFFIXES = ("", "", "", "", "", "_prod", "2")
@@ -131,10 +132,12 @@ def starter_findings(spark: SparkSession, rows: int = 16_000) -> DataFrame:
             ELSE false
         END"""
     before, after = (F.substring_index("line", "V", side) for side in (1, -1))
-    return kinds.withColumn("line", line).select(
+    findings = kinds.withColumn("line", line).select(
         of_kind("value_kind", values).alias("candidate"),
         F.right(F.concat_ws(" ", _prose("before"), before), F.lit(CONTEXT)).alias("before"),
         F.left(F.concat_ws(" ", after, _prose("after")), F.lit(CONTEXT)).alias("after"),
         of_kind("path_kind", paths).alias("path"),
         F.expr(is_secret).alias("is_secret"),
     )
+    # Spark would copy all these expressions into a later filter, and then fail to compile it.
+    return store(findings)

@@ -16,7 +16,7 @@ from roadtoll.llm import secret_scan, trees
 from roadtoll.llm.secret_candidates import CANDIDATE, CONTEXT
 from roadtoll.llm.secret_examples import starter_findings
 from roadtoll.llm.secret_scan import SecretModel, list_candidates, redact_secrets, scan_secrets
-from tests.helpers import assert_same_rows, frame, plan_of, rows
+from tests.helpers import assert_same_rows, frame, plan_of, rows, settings
 from tests.llm.corpus import documents, odd_rows, prose
 
 HEX, ALPHANUMERIC = "0123456789abcdef", string.ascii_letters + string.digits
@@ -46,7 +46,8 @@ def held_out_lines(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return SecretModel.train(starter_findings(spark))
+    with settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        return SecretModel.train(starter_findings(spark))
 
 
 def test_the_forest_removes_false_alarms_on_held_out_lines(spark, model):

@@ -62,7 +62,7 @@ def apply_amendments(warehouse: Warehouse, raw: RawTables, raw_notices: DataFram
         revised = DerivedStar(spark, raw, crash_records(in_force(fresh.frame)))
         with amended.new_edition() as edition:
             map_concurrently(spark, exchange, ["crash_records", *PER_CRASH_TABLES])
-            star = DerivedStar(spark, raw, edition.table("crash_records"))
+            star = DerivedStar(spark, raw, edition.table("crash_records"), edition.buckets("crash_records"))
             others = STAR_TABLES.keys() - {"dim_driver", *PER_CRASH_TABLES}
             run_concurrently(spark, store_victims, list_notices, lambda: store_tables(star, edition, others))
     return amended

@@ -68,6 +68,10 @@ def _open_inputs(spark: SparkSession, raw: RawTables, tables: Collection[str]) -
     return map_concurrently(spark, raw, ["crashes", *[_FURTHER_INPUTS[it] for it in _FURTHER_INPUTS if it in tables]])
 
 
+def _plan_buckets(inputs: Iterable[DataFrame]) -> Buckets:
+    return Buckets.plan([table for table in inputs if "crash_id" in table.columns], "crash_id")
+
+
 def _stage(cleaned: DataFrame, warehouse: Warehouse, as_records: bool, buckets: Buckets | None) -> DataFrame:
     """Store the crashes with their ``copies`` as Parquet, which is cheap to read again and again.
 
@@ -85,7 +89,8 @@ def _build(raw: RawTables, warehouse: Warehouse, tables: Collection[str], bucket
     """Store tables in a warehouse or edition that has none of them yet."""
     star = DerivedStar(warehouse.spark, raw)
     if buckets or "crash_records" in tables or len(tables) >= _WORTH_STAGING:
-        star = DerivedStar(star.spark, raw, _stage(star.cleaned_crashes, warehouse, "crash_records" in tables, buckets))
+        staged = _stage(star.cleaned_crashes, warehouse, "crash_records" in tables, buckets)
+        star = DerivedStar(star.spark, raw, staged, buckets)
     store_tables(star, warehouse, [name for name in tables if not warehouse.has(name)], buckets)
     return star
 
@@ -99,9 +104,9 @@ def load_warehouse(raw: RawTables, warehouse: Warehouse, tables: Collection[str]
     dimensions of single crashes need no shuffle of their own. Until all are written, readers see the
     earlier tables and other writers are refused. Tables of a full load that are left out stay as they are.
     """
-    with_ids = [table for table in _open_inputs(warehouse.spark, raw, tables) if "crash_id" in table.columns]
+    inputs = _open_inputs(warehouse.spark, raw, tables)
     with folders.scratch(), warehouse.new_edition(keep=set(FULL_LOAD) - set(tables)) as edition:
-        star = _build(raw, edition, tables, Buckets.plan(with_ids, "crash_id"))
+        star = _build(raw, edition, tables, _plan_buckets(inputs))
         crash_rows, victim_rows = run_concurrently(
             warehouse.spark,
             lambda: total_weight(star.counted_crashes, "copies"),
@@ -114,12 +119,13 @@ def load_warehouse(raw: RawTables, warehouse: Warehouse, tables: Collection[str]
 def trial_warehouse(spark: SparkSession, data_dir: str, tables: Collection[str]) -> Warehouse:
     """A warehouse in a work folder that holds just some tables, for trying a job on raw data.
 
-    It is read about once, so its tables are not put in buckets.
+    With all the dimensions of single crashes it is put in buckets, as a load is: one shuffle then serves
+    them all, and the jobs that follow. Fewer tables are read about once, and are stored as they come.
     """
     raw, warehouse = raw_folder(spark, data_dir), Warehouse(spark, folders.new_work_folder(spark, "warehouse"))
-    _open_inputs(spark, raw, tables)
+    inputs = _open_inputs(spark, raw, tables)
     with folders.scratch():
-        _build(raw, warehouse, tables, None)
+        _build(raw, warehouse, tables, _plan_buckets(inputs) if set(PER_CRASH_TABLES) <= set(tables) else None)
     return warehouse
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.text import literal, quoted
 from roadtoll.operators.hot_keys import sample_key_load
+from roadtoll.operators.joins import Join, shuffle_join, skew_safe_join
 from roadtoll.operators.unions import union_all
 from roadtoll.sources import tables
 
@@ -55,6 +56,11 @@ class Buckets:
         count = int(spark.conf.get(BUCKETS_SETTING, str(wanted)))
         return cls(key, count, tuple(load.hot(count * len(sources))))
 
+    @property
+    def join(self) -> Join:
+        """How two whole tables in these buckets are joined by the key: where they lie, unless a key is hot."""
+        return skew_safe_join if self.hot_keys else shuffle_join
+
     def is_hot(self) -> Column:
         """The filter for the rows of hot keys."""
         is_listed = F.col(self.key).isin([value for value in self.hot_keys if value is not None])

@@ -12,6 +12,7 @@ from roadtoll.functions import calendar
 from roadtoll.functions.crash import provenance, state_from_name
 from roadtoll.functions.text import contained
 from roadtoll.operators.imputation import with_fill_value
+from roadtoll.operators.joins import Join, skew_safe_join
 from roadtoll.operators.lineage import materialize, measure
 from roadtoll.operators.matching import first_containing_match
 from roadtoll.operators.ordering import ascending, number_rows
@@ -86,13 +87,13 @@ def unfilled_people(fatalities: DataFrame, crashes: DataFrame) -> DataFrame:
     return stage_victims(fatalities.select(PERSON).distinct(), crashes)
 
 
-def people(fatalities: DataFrame, crashes: DataFrame) -> DataFrame:
+def people(fatalities: DataFrame, crashes: DataFrame, join: Join = skew_safe_join) -> DataFrame:
     """The people killed in the crashes, of any road-user kind, with missing ages filled.
 
-    Repeated rows count towards the medians, but are folded before anything is shuffled. Filling
+    Repeated rows count towards the medians, but are folded before they meet their crashes. Filling
     can then only make a row equal to one whose age is the fill, so only those are folded again.
     """
-    counted = materialize(stage_victims(fatalities.groupBy(PERSON).count(), crashes))
+    counted = materialize(stage_victims(fatalities.groupBy(PERSON).count(), crashes, join))
     offered = with_fill_value(counted, "age", "age_group", UNKNOWN_AGE_GROUPS, weight="count")
     has_fill = F.expr("age IS NULL OR age <=> fill")
     filled = offered.where(has_fill).withColumn("age", F.col("fill")).select(PERSON).distinct()

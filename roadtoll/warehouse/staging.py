@@ -9,7 +9,7 @@ from roadtoll.functions.clock import normalize_time
 from roadtoll.functions.crash import in_period
 from roadtoll.functions.text import whole_number
 from roadtoll.operators.cleaning import sentinel_to_null
-from roadtoll.operators.joins import shuffle_join, skew_safe_join
+from roadtoll.operators.joins import Join, shuffle_join, skew_safe_join
 from roadtoll.operators.unions import union_labelled
 
 
@@ -34,14 +34,14 @@ def stage_crashes(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def stage_victims(cleaned_fatalities: DataFrame, cleaned_crashes: DataFrame) -> DataFrame:
+def stage_victims(cleaned_fatalities: DataFrame, cleaned_crashes: DataFrame, join: Join = skew_safe_join) -> DataFrame:
     """The cleaned victim rows whose crash was kept.
 
     The ids are distinct, so an inner join does the work of a semi-join. Spark would move a
     semi-join below an aggregation of the victims, and so shuffle a hot id before it was folded.
     """
     kept_ids = cleaned_crashes.select("crash_id").distinct()
-    return skew_safe_join(cleaned_fatalities, kept_ids, ["crash_id"], "inner")
+    return join(cleaned_fatalities, kept_ids, ["crash_id"], "inner")
 
 
 def _year_fault() -> Column:

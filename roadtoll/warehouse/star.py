@@ -12,6 +12,7 @@ from roadtoll.operators.cleaning import row_hash
 from roadtoll.operators.lineage import measure
 from roadtoll.schemas import CLEAN_CRASHES
 from roadtoll.session import map_concurrently, run_concurrently
+from roadtoll.sources.buckets import Buckets
 from roadtoll.sources.raw import RawTables, raw_folder
 from roadtoll.warehouse import dimensions, facts, staging
 
@@ -60,12 +61,20 @@ class DerivedStar(Star):
     """The star schema computed from raw tables. Only what is asked for is read and built.
 
     If stored ``crash_records`` are given, the other tables start from those and not from the raw crashes.
+    If those lie in ``buckets``, the victims are dealt to the same, and the crashes stay where they are.
     """
 
-    def __init__(self, spark: SparkSession, raw: RawTables, crash_records: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: RawTables,
+        crash_records: DataFrame | None = None,
+        buckets: Buckets | None = None,
+    ) -> None:
         self.spark = spark
         self.raw = raw
         self._records = crash_records
+        self._buckets = buckets
         self._tables = {} if crash_records is None else {"crash_records": crash_records}
 
     @cached_property
@@ -126,6 +135,8 @@ class DerivedStar(Star):
 
     @cached_property
     def _people(self) -> DataFrame:
+        if buckets := self._buckets:
+            return dimensions.people(buckets.gather(self.cleaned_fatalities), self.counted_crashes, buckets.join)
         return dimensions.people(self.cleaned_fatalities, self.counted_crashes)
 
 

@@ -23,8 +23,9 @@ from roadtoll.sources import tables
 BUCKETS_SETTING = "spark.roadtoll.buckets"
 
 # Without that setting there is a bucket for each core, as long as their rows stay within these bounds.
+# The upper one is for each table: a task holds a bucket of whole crashes in about 1 KB a row to fold and sort it.
 MIN_BUCKET_ROWS = 50_000
-MAX_BUCKET_ROWS = 8_000_000
+MAX_BUCKET_ROWS = 400_000
 MAX_BUCKETS = 32_768
 
 
@@ -52,7 +53,7 @@ class Buckets:
         spark = sources[0].sparkSession
         load = sample_key_load(union_all(source.select(key) for source in sources), F.col(key), MAX_BUCKETS)
         for_cores = min(spark.sparkContext.defaultParallelism, load.rows // MIN_BUCKET_ROWS)
-        wanted = min(max(for_cores, math.ceil(load.rows / MAX_BUCKET_ROWS), 2), MAX_BUCKETS)
+        wanted = min(max(for_cores, math.ceil(load.rows / len(sources) / MAX_BUCKET_ROWS), 2), MAX_BUCKETS)
         count = int(spark.conf.get(BUCKETS_SETTING, str(wanted)))
         return cls(key, count, tuple(load.hot(count * len(sources))))
 

@@ -84,3 +84,8 @@ def test_the_buckets_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr("roadtoll.sources.buckets.MAX_BUCKET_ROWS", 100_000)
     assert Buckets.plan([spark.range(10)], "id") == Buckets("id", 2)
     assert Buckets.plan([spark.range(10_000_000)], "id").count == pytest.approx(100, rel=0.05)
+
+
+def test_a_bucket_stays_small_enough_for_a_task_however_few_the_cores(spark):
+    table_rows = 2_000_000 * spark.sparkContext.defaultParallelism
+    assert table_rows / Buckets.plan([spark.range(table_rows)] * 2, "id").count < 500_000

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from roadtoll.domain import DEATHS, VEHICLE_FLAGS
 from roadtoll.functions.calendar import SEASONS, is_month, season_of
 from roadtoll.functions.crash import YES, holiday_status
-from roadtoll.operators.joins import skew_safe_join
 from roadtoll.operators.unions import union_tagged
 from roadtoll.reports.measures import CRASHES, FATALITIES, RATE, fatality_rates, highest_first
 from roadtoll.warehouse.star import VICTIM_GROUP, Star
@@ -24,7 +23,8 @@ def by_vehicle_type(star: Star) -> DataFrame:
 
 
 def _per_victim_group(star: Star, crashes: DataFrame) -> DataFrame:
-    return skew_safe_join(crashes, star.victim_groups(), ["crash_id"], "inner")
+    join = star.id_join("crash_records", "dim_driver")
+    return join(crashes, star.victim_groups(), ["crash_id"], "inner")
 
 
 def by_demographics(star: Star) -> DataFrame:

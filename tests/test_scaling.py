@@ -5,7 +5,9 @@ import pytest
 from roadtoll.amendments.star import apply_amendments
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
 from roadtoll.plans.load import FULL_LOAD, trial_warehouse
+from roadtoll.reports import standard
 from roadtoll.sources.raw import raw_folder
+from roadtoll.warehouse.rebuild import rebuilt_records
 from tests.helpers import settings, shuffled_rows, write_data_dir
 
 CRASHES = 2000
@@ -29,3 +31,9 @@ def test_amended_crashes_are_read_in_place_when_the_notices_are_too_many_to_broa
     with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
         records = editions[1].table("crash_records")
     assert len(records.collect()) == CRASHES and shuffled_rows(records) < 20
+
+
+def test_crashes_are_rebuilt_and_joined_to_their_victims_in_place(editions):
+    records, report = rebuilt_records(editions[0]), standard.by_demographics(editions[0])
+    assert len(records.collect()) == CRASHES and shuffled_rows(records) == 0
+    assert [row.total_crashes for row in report.collect()] == [CRASHES] and shuffled_rows(report) < 20

@@ -12,15 +12,16 @@ from roadtoll.sources.tables import write_table
 from roadtoll.warehouse.store import Warehouse
 
 
-def row_changes(before: Warehouse, after: Warehouse, name: str) -> DataFrame:
+def row_changes(before: Warehouse, after: Warehouse, name: str, ignored: Collection[str] = ()) -> DataFrame:
     """Each distinct row of a table that was added or removed, with its ``row_change``: 1 or -1 for each time.
 
     If only patches lie between the editions, just the patched crashes are compared: a few are looked up
     in the shared files, and many take one scan. Otherwise all rows are compared. Either way a row that was
     replaced by an equal one, or that came and went between the two, is no change. Nulls equal each other,
-    and repair flags are left out.
+    and repair flags and the ``ignored`` columns are left out.
     """
-    old, new = after.unshared_rows(before, name)
+    # Naming the columns anew sheds their tables' names, with which a union would not keep its buckets.
+    old, new = (rows.toDF(*rows.columns).drop(*ignored) for rows in after.unshared_rows(before, name))
     signed = old.withColumn("row_change", F.lit(-1)).unionByName(new.withColumn("row_change", F.lit(1)))
     return signed.groupBy(new.columns).agg(F.sum("row_change").alias("row_change")).where("row_change != 0")
 

@@ -2,13 +2,15 @@
 
 from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll import folders
+from roadtoll.amendments.changes import row_changes
 from roadtoll.amendments.notices import decoded, in_force, newer_than, winners
 from roadtoll.operators.lineage import measure
-from roadtoll.operators.unions import union_labelled
+from roadtoll.operators.profiling import null_cell_count
+from roadtoll.operators.unions import union_all, union_labelled
 from roadtoll.plans.load import store_tables
 from roadtoll.schemas import PER_CRASH_TABLES, STAR_TABLES
 from roadtoll.session import map_concurrently, run_concurrently
@@ -22,6 +24,8 @@ _APPLIED = "applied_notices"
 
 _SURROGATE_KEYS = ("driver_id", "lga_id")
 
+_FIGURES = ("rows_before", "rows_after", "rows_added", "rows_removed", "null_cells_after")
+
 
 def _applied(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(_APPLIED).withColumn("issued_at", F.timestamp_micros("issued_micros"))
@@ -69,22 +73,23 @@ def apply_amendments(warehouse: Warehouse, raw: RawTables, raw_notices: DataFram
 
 
 def compare_editions(before: Warehouse, after: Warehouse) -> DataFrame:
-    """Each table's rows before and after, those found on one side only, and its null cells after."""
+    """Each table's rows before and after, those found on one side only, and its null cells after.
+
+    Rows that both editions read from the same files are counted, but need not be compared.
+    """
+
+    def measured(rows: DataFrame, **figures: Column) -> DataFrame:
+        return rows.agg(*[figures.get(label, F.lit(0)).alias(label) for label in _FIGURES])
 
     def compared(name: str) -> DataFrame:
         columns = [column for column in STAR_TABLES[name] if column not in _SURROGATE_KEYS]
-        both = union_labelled({"before": before.table(name), "after": after.table(name)}, "side")
-        nulls = " + ".join(f"int({column} IS NULL)" for column in columns)
-        counts = [F.expr(f"count_if(side = '{side}') AS {side}") for side in ("before", "after")]
-        figures = {
-            "rows_before": "before",
-            "rows_after": "after",
-            "rows_added": "greatest(after - before, 0)",
-            "rows_removed": "greatest(before - after, 0)",
-            "null_cells_after": f"after * ({nulls})",
-        }
-        sums = [f"coalesce(sum({figure}), 0) AS {label}" for label, figure in figures.items()]
-        return both.groupBy(columns).agg(*counts).selectExpr(*sums)
+        added, removed = (F.sum(F.greatest(sign * F.col("row_change"), F.lit(0))) for sign in (1, -1))
+        parts = [
+            measured(before.table(name), rows_before=F.count("*")),
+            measured(after.table(name), rows_after=F.count("*"), null_cells_after=null_cell_count(columns)),
+            measured(row_changes(before, after, name, _SURROGATE_KEYS), rows_added=added, rows_removed=removed),
+        ]
+        return union_all(parts).selectExpr(*[f"coalesce(sum({label}), 0) AS {label}" for label in _FIGURES])
 
     comparisons = map_concurrently(after.spark, compared, STAR_TABLES)
     return union_labelled(dict(zip(STAR_TABLES, comparisons)), "table_name")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadtoll.amendments.star import apply_amendments
+from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
 from roadtoll.plans.load import FULL_LOAD, trial_warehouse
 from roadtoll.reports import standard
@@ -37,3 +37,9 @@ def test_crashes_are_rebuilt_and_joined_to_their_victims_in_place(editions):
     records, report = rebuilt_records(editions[0]), standard.by_demographics(editions[0])
     assert len(records.collect()) == CRASHES and shuffled_rows(records) == 0
     assert [row.total_crashes for row in report.collect()] == [CRASHES] and shuffled_rows(report) < 20
+
+
+def test_comparing_two_editions_shuffles_only_the_facts(editions):
+    compared = compare_editions(*editions)
+    assert ("dim_location", CRASHES, CRASHES, 1, 1, CRASHES) in map(tuple, compared.collect())
+    assert shuffled_rows(compared) < 2 * CRASHES + 300

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadtoll import folders
 from roadtoll.amendments.changes import row_changes
 from roadtoll.amendments.notices import decoded, in_force, newer_than, winners
-from roadtoll.operators.lineage import measure
+from roadtoll.operators.lineage import materialize, measure
 from roadtoll.operators.profiling import null_cell_count
 from roadtoll.operators.unions import union_all, union_labelled
 from roadtoll.plans.load import store_tables
@@ -63,7 +63,7 @@ def apply_amendments(warehouse: Warehouse, raw: RawTables, raw_notices: DataFram
         if not fresh.rows:
             return warehouse
         ids = measure(fresh.frame.select("crash_id"))
-        revised = DerivedStar(spark, raw, crash_records(in_force(fresh.frame)))
+        revised = DerivedStar(spark, raw, materialize(crash_records(in_force(fresh.frame))))
         with amended.new_edition() as edition:
             map_concurrently(spark, exchange, ["crash_records", *PER_CRASH_TABLES])
             star = DerivedStar(spark, raw, edition.table("crash_records"), edition.buckets("crash_records"))

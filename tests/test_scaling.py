@@ -2,6 +2,7 @@
 
 import pytest
 
+from roadtoll.amendments.changes import row_changes
 from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
 from roadtoll.plans.load import FULL_LOAD, trial_warehouse
@@ -43,3 +44,11 @@ def test_comparing_two_editions_shuffles_only_the_facts(editions):
     compared = compare_editions(*editions)
     assert ("dim_location", CRASHES, CRASHES, 1, 1, CRASHES) in map(tuple, compared.collect())
     assert shuffled_rows(compared) < 2 * CRASHES + 300
+
+
+def test_a_change_feed_leaves_the_untouched_rows_in_place_without_a_broadcast(spark, editions, monkeypatch):
+    monkeypatch.setattr("roadtoll.sources.layers.MAX_LISTED_KEYS", 0)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        changes = row_changes(*editions, "dim_location")
+    assert sorted((row.state, row.row_change) for row in changes.collect()) == [("NT", 1), ("WA", -1)]
+    assert shuffled_rows(changes) < 20

@@ -70,3 +70,10 @@ def test_the_second_stage_counts_the_values_of_the_first(spark, unknown_groups,
 def test_without_any_known_value_nulls_stay(spark):
     people = frame(spark, "band string, age double", [("A", None), (None, None)])
     assert_same_rows(rows(impute_group_median(people, "age", "band", ["Unknown"])), rows(people))
+
+
+def test_a_median_is_exact_when_its_slices_are_cut_by_a_sample(spark, monkeypatch):
+    monkeypatch.setattr("roadtoll.operators.medians._SAMPLED_VALUES", 100)
+    counts = spark.range(20_000).selectExpr("id % 2 AS half", "double(id * id) AS value", "1 + id % 3 AS weight")
+    expected = [(half, median(n * n for n in range(half, 20_000, 2) for _ in range(1 + n % 3))) for half in (0, 1)]
+    assert sorted(rows(weighted_median(counts, ["half"], 10_000, values_per_task=1000))) == expected

@@ -112,6 +112,11 @@ def approx_distinct_crash_rollup(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def _audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The audited tables, stored in buckets, so that a task profiles one bucket however large they are."""
+    return trial_warehouse(spark, data_dir, star_checks.AUDITED_TABLES).tables(star_checks.AUDITED_TABLES)
+
+
 def warehouse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every column of the audited warehouse tables."""
     tables = derive_star(spark, data_dir).tables(star_checks.AUDITED_TABLES)
@@ -120,7 +125,7 @@ def warehouse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, repeated keys, repeated rows and null cells of each audited warehouse table."""
-    return star_checks.table_summary(derive_star(spark, data_dir).tables(star_checks.AUDITED_TABLES))
+    return star_checks.table_summary(_audited_tables(spark, data_dir))
 
 
 def fact_table_report(spark: SparkSession, data_dir: str) -> DataFrame:

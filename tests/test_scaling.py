@@ -6,6 +6,7 @@ from roadtoll.amendments.changes import row_changes
 from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
 from roadtoll.plans.load import FULL_LOAD, trial_warehouse
+from roadtoll.quality.queries import warehouse_table_summary
 from roadtoll.reports import standard
 from roadtoll.sources.raw import raw_folder
 from roadtoll.warehouse.rebuild import rebuilt_records
@@ -52,3 +53,9 @@ def test_a_change_feed_leaves_the_untouched_rows_in_place_without_a_broadcast(sp
         changes = row_changes(*editions, "dim_location")
     assert sorted((row.state, row.row_change) for row in changes.collect()) == [("NT", 1), ("WA", -1)]
     assert shuffled_rows(changes) < 20
+
+
+def test_the_dimensions_are_summarised_bucket_by_bucket(spark, data_dir):
+    summary = warehouse_table_summary(spark, data_dir)
+    assert sum(row.row_count for row in summary.collect()) == 7 * CRASHES
+    assert shuffled_rows(summary) < 2 * CRASHES + 100

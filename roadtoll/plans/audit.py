@@ -16,7 +16,7 @@ def audit_warehouse(warehouse: Warehouse, report_dir: str) -> dict[str, DataFram
 
     ``columns`` and ``tables`` profile each audited table. ``time_validity``, ``date_validity``,
     ``integrity`` and ``year_distribution`` are what they say, and ``summary`` has the headline
-    figures. All come from one census, so each table is scanned once. A missing table fails the
+    figures. All come from one census of the tables' values. A missing table fails the
     audit before it writes. The warehouse is only read.
     """
     tables = warehouse.tables(star_checks.AUDITED_TABLES)

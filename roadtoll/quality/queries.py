@@ -119,8 +119,7 @@ def _audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def warehouse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every column of the audited warehouse tables."""
-    tables = derive_star(spark, data_dir).tables(star_checks.AUDITED_TABLES)
-    return Census(tables).columns.drop("value_count", "whole_sum", "std_value")
+    return Census(_audited_tables(spark, data_dir)).columns.drop("value_count", "whole_sum", "std_value")
 
 
 def warehouse_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:

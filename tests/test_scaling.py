@@ -4,13 +4,14 @@ import pytest
 
 from roadtoll.amendments.changes import row_changes
 from roadtoll.amendments.star import apply_amendments, compare_editions
+from roadtoll.operators.census import Census
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
 from roadtoll.plans.load import FULL_LOAD, trial_warehouse
 from roadtoll.quality.queries import warehouse_table_summary
 from roadtoll.reports import standard
 from roadtoll.sources.raw import raw_folder
 from roadtoll.warehouse.rebuild import rebuilt_records
-from tests.helpers import settings, shuffled_rows, write_data_dir
+from tests.helpers import rows, settings, shuffled_rows, write_data_dir
 
 CRASHES = 2000
 
@@ -59,3 +60,14 @@ def test_the_dimensions_are_summarised_bucket_by_bucket(spark, data_dir):
     summary = warehouse_table_summary(spark, data_dir)
     assert sum(row.row_count for row in summary.collect()) == 7 * CRASHES
     assert shuffled_rows(summary) < 2 * CRASHES + 100
+
+
+def test_a_column_profile_shuffles_values_and_not_rows(spark, monkeypatch):
+    table, kept = spark.range(10_000, numPartitions=1).selectExpr("id % 100 - 70 AS low", "id DIV 100 AS high"), []
+    write, checkpoint = type(table).write.fget, type(table).checkpoint
+    monkeypatch.setattr(type(table), "write", property(lambda frame: kept.append(frame) or write(frame)))
+    monkeypatch.setattr(type(table), "checkpoint", lambda frame: kept.append(frame) or checkpoint(frame))
+    census = Census({"numbers": table})
+    assert sum(shuffled_rows(frame) for frame in kept if frame.collect()) < 1000
+    figures = census.columns.select("column_name", "distinct_count", "whole_sum", "median_value")
+    assert sorted(rows(figures)) == [("high", 100, 495_000, 49.5), ("low", 100, -205_000, -20.5)]

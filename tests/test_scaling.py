@@ -71,3 +71,11 @@ def test_a_column_profile_shuffles_values_and_not_rows(spark, monkeypatch):
     assert sum(shuffled_rows(frame) for frame in kept if frame.collect()) < 1000
     figures = census.columns.select("column_name", "distinct_count", "whole_sum", "median_value")
     assert sorted(rows(figures)) == [("high", 100, 495_000, 49.5), ("low", 100, -205_000, -20.5)]
+
+
+def test_a_census_counts_null_and_repeated_ids_in_tables_that_have_nothing_else(spark):
+    first = spark.range(5).selectExpr("nullif(id DIV 2, 0) AS crash_id")
+    census = Census({"first": first, "second": first.where("crash_id = 2")})
+    assert sorted(rows(census.holders("crash_id"))) == [(1, 1), (2, 3)]
+    profiles = census.table_profiles("crash_id").select("table_name", "row_count", "duplicate_rows", "null_cells")
+    assert sorted(rows(profiles)) == [("first", 5, 2, 2), ("second", 1, 0, 0)]

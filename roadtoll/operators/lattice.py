@@ -6,6 +6,7 @@ one's cells. Groupings are chosen greedily by the reading they save, which achie
 the best possible saving (Harinarayan, Rajaraman and Ullman, 1996).
 """
 
+import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -13,6 +14,9 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A task is given so many cells that rolling them up makes at most about this many.
+CELLS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Lattice:
@@ -39,20 +43,31 @@ class Lattice:
     def all_cells(self, finest: DataFrame, measures: Sequence[str]) -> DataFrame:
         """The cells of every grouping under its ``grouping_code``, from those of the finest.
 
-        One hierarchy is rolled up at a time, and the cells are summed before the next. So a step
-        multiplies its rows by a hierarchy's levels, and not by the number of all groupings.
+        One hierarchy is rolled up at a time. The cells are first dealt to tasks by all their other columns,
+        so they are shuffled before they multiply, and are summed where they lie. The last two of four or
+        more hierarchies share one shuffle, so those with the fewest members should come last.
         """
-        cells, keys = finest.withColumn("grouping_code", F.lit("")), ["grouping_code", *self.columns(self.codes[-1])]
-        for levels in self.hierarchies:
-            depth = F.col("_depth")
-            cut = {column: F.when(depth > level, F.col(column)) for level, column in enumerate(levels)}
-            cells = (
-                cells.withColumn("_depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
-                .withColumns(cut | {"grouping_code": F.concat("grouping_code", depth)})
-                .groupBy(keys)
-                .agg(*[F.sum(measure).alias(measure) for measure in measures])
-            )
-        return cells
+        columns, steps = self.columns(self.codes[-1]), [[levels] for levels in self.hierarchies]
+        if len(steps) >= 4:
+            steps[-2:] = [list(self.hierarchies[-2:])]
+        cells, depths, size = finest, [], finest.count()
+        for rolled in steps:
+            growth = math.prod(len(levels) + 1 for levels in rolled)
+            tasks = max(math.ceil(size * growth / CELLS_PER_TASK), finest.sparkSession.sparkContext.defaultParallelism)
+            if fixed := [column for column in columns if not any(column in levels for levels in rolled)]:
+                cells = cells.repartition(tasks, *depths, *fixed)
+            for levels in rolled:
+                depths.append(depth := f"_depth_{len(depths)}")
+                cut = {column: F.when(F.col(depth) > level, F.col(column)) for level, column in enumerate(levels)}
+                cells = (
+                    cells.withColumn(depth, F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
+                    .withColumns(cut)
+                    .groupBy(*depths, *columns)
+                    .agg(*[F.sum(measure).alias(measure) for measure in measures])
+                )
+            # Some cells merge, so their number lies between what it was and ``growth`` times that.
+            size *= math.sqrt(growth)
+        return cells.select(F.concat_ws("", *depths).alias("grouping_code"), *columns, *measures)
 
     def choose(self, sizes: Mapping[str, int], picks: int) -> list[str]:
         """The finest grouping, and then one by one those that save the most reading. Ties go to the lowest code."""

@@ -5,6 +5,7 @@ import pytest
 from roadtoll.amendments.changes import row_changes
 from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.operators.census import Census
+from roadtoll.operators.lattice import Lattice
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
 from roadtoll.plans.load import FULL_LOAD, trial_warehouse
 from roadtoll.quality.queries import warehouse_table_summary
@@ -79,3 +80,11 @@ def test_a_census_counts_null_and_repeated_ids_in_tables_that_have_nothing_else(
     assert sorted(rows(census.holders("crash_id"))) == [(1, 1), (2, 3)]
     profiles = census.table_profiles("crash_id").select("table_name", "row_count", "duplicate_rows", "null_cells")
     assert sorted(rows(profiles)) == [("first", 5, 2, 2), ("second", 1, 0, 0)]
+
+
+def test_cells_are_shuffled_before_they_multiply(spark):
+    lattice = Lattice([("a",), ("b",), ("c",), ("d",)])
+    finest = spark.range(500).selectExpr(*[f"id * {n} AS {name}" for n, name in enumerate("abcd", 1)], "1L AS n")
+    sizes = lattice.all_cells(finest, ["n"]).groupBy("grouping_code").count()
+    assert dict(sizes.collect()) == dict.fromkeys(lattice.codes, 500) | {"0000": 1}
+    assert shuffled_rows(sizes) < 10 * 500

@@ -12,7 +12,7 @@ from roadtoll.operators.lineage import measure
 from roadtoll.schemas import CLEAN_CRASHES
 from roadtoll.sources.numbered import ChangeLog, SnapshotTable
 from roadtoll.warehouse.lease import Lease
-from roadtoll.warehouse.staging import clean
+from roadtoll.warehouse.staging import clean_and_spread
 
 
 class OriginalCrashes:
@@ -44,7 +44,7 @@ class OriginalCrashes:
         """Store the crashes that the notices amend, unless that has been done."""
         with self.writing():
             if not self._originals.numbers():
-                self._originals.write(0, clean(raw_crashes).distinct())
+                self._originals.write(0, clean_and_spread(raw_crashes).distinct())
 
 
 class CrashRegister(OriginalCrashes):

@@ -72,8 +72,14 @@ class Buckets:
         return ~self.is_hot() if None in self.hot_keys else F.isnull(self.key) | ~self.is_hot()
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Deal rows to the buckets ahead of an aggregation by their key, unless a hot key has to be folded first."""
-        return rows if self.hot_keys else rows.repartition(self.count, self.key)
+        """Deal rows to the buckets ahead of an aggregation by their key, which bounds what a task has to hold.
+
+        The rows of a hot key stay spread over the tasks, which fold them before they are brought together.
+        """
+        task = F.col(self.key)
+        if self.hot_keys:
+            task = F.when(self.is_hot(), F.spark_partition_id()).otherwise(task)
+        return rows.repartition(self.count, task)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Store rows in place of an earlier table. Rows that lie in these buckets already are not shuffled."""

@@ -11,6 +11,7 @@ from roadtoll.functions.text import whole_number
 from roadtoll.operators.cleaning import sentinel_to_null
 from roadtoll.operators.joins import Join, shuffle_join, skew_safe_join
 from roadtoll.operators.unions import union_labelled
+from roadtoll.sources.buckets import Buckets
 
 
 def decode(rows: DataFrame) -> DataFrame:
@@ -27,6 +28,16 @@ def clean(rows: DataFrame) -> DataFrame:
     return decode(rows).where(in_period(F.col("year")))
 
 
+def clean_and_spread(rows: DataFrame) -> DataFrame:
+    """The ``clean`` rows, dealt to tasks of a bounded size so that their repeats can be folded there.
+
+    A scan's task can hold millions of well-compressed rows, and folding them would keep all in memory.
+    Whole rows decide the task, unless an id is hot: its rows might all be copies of one.
+    """
+    buckets, cleaned = Buckets.plan([decode(rows)], "crash_id"), clean(rows)
+    return buckets.gather(cleaned) if buckets.hot_keys else cleaned.repartition(buckets.count, *cleaned.columns)
+
+
 def stage_crashes(cleaned: DataFrame) -> DataFrame:
     """Cleaned crash rows with a standard clock time, and the first of their month as ``date``."""
     return cleaned.withColumns(

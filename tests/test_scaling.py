@@ -1,10 +1,13 @@
 """Large tables stay where they lie, and no task's share grows with them. The crashes are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadtoll.amendments.changes import row_changes
+from roadtoll.amendments.register import CrashRegister
 from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.operators.census import Census
+from roadtoll.operators.hot_keys import MIN_HOT_ROWS_SETTING
 from roadtoll.operators.lattice import Lattice
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
 from roadtoll.plans.load import FULL_LOAD, trial_warehouse
@@ -88,3 +91,17 @@ def test_cells_are_shuffled_before_they_multiply(spark):
     sizes = lattice.all_cells(finest, ["n"]).groupBy("grouping_code").count()
     assert dict(sizes.collect()) == dict.fromkeys(lattice.codes, 500) | {"0000": 1}
     assert shuffled_rows(sizes) < 10 * 500
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    monkeypatch.setattr("roadtoll.sources.buckets.MAX_BUCKET_ROWS", 200)
+    with settings(spark, {MIN_HOT_ROWS_SETTING: "100"}):
+        yield
+
+
+@pytest.mark.parametrize("store", [CrashRegister])
+def test_the_original_crashes_are_folded_in_tasks_of_a_bounded_size(spark, data_dir, tmp_path, small_tasks, store):
+    store(spark, str(tmp_path)).start(raw_folder(spark, data_dir)("crashes"))
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "originals").rglob("part-*")]
+    assert sum(sizes) == CRASHES and max(sizes) < 300

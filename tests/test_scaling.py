@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roadtoll.amendments.changes import row_changes
+from roadtoll.amendments.history import CrashHistory
 from roadtoll.amendments.register import CrashRegister
 from roadtoll.amendments.star import apply_amendments, compare_editions
 from roadtoll.operators.census import Census
@@ -100,7 +101,7 @@ def small_tasks(spark, monkeypatch):
         yield
 
 
-@pytest.mark.parametrize("store", [CrashRegister])
+@pytest.mark.parametrize("store", [CrashRegister, CrashHistory])
 def test_the_original_crashes_are_folded_in_tasks_of_a_bounded_size(spark, data_dir, tmp_path, small_tasks, store):
     store(spark, str(tmp_path)).start(raw_folder(spark, data_dir)("crashes"))
     sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "originals").rglob("part-*")]

@@ -72,15 +72,18 @@ def _plan_buckets(inputs: Iterable[DataFrame]) -> Buckets:
     return Buckets.plan([table for table in inputs if "crash_id" in table.columns], "crash_id")
 
 
-def _stage(cleaned: DataFrame, warehouse: Warehouse, as_records: bool, buckets: Buckets | None) -> DataFrame:
+def _stage(star: DerivedStar, warehouse: Warehouse, as_records: bool, buckets: Buckets | None) -> DataFrame:
     """Store the crashes with their ``copies`` as Parquet, which is cheap to read again and again.
 
     If ``crash_records`` is wanted, they are that table. Otherwise their repeats need not be folded.
     """
-    spark, gathered = warehouse.spark, buckets.gather(cleaned) if buckets else cleaned
+    spark, gathered = warehouse.spark, buckets.gather(star.cleaned_crashes) if buckets else star.cleaned_crashes
     is_kept = as_records and warehouse.file_format == "parquet"
     stage = warehouse if is_kept else Warehouse(spark, folders.new_work_folder(spark, "stage"))
-    counted = crash_records(gathered) if as_records else gathered.selectExpr("*", "1L AS copies")
+    if as_records:
+        counted = crash_records(gathered) if buckets else star.table("crash_records")
+    else:
+        counted = gathered.selectExpr("*", "1L AS copies")
     stage.write("crash_records", counted, buckets)
     return stage.untyped("crash_records")
 
@@ -89,7 +92,7 @@ def _build(raw: RawTables, warehouse: Warehouse, tables: Collection[str], bucket
     """Store tables in a warehouse or edition that has none of them yet."""
     star = DerivedStar(warehouse.spark, raw)
     if buckets or "crash_records" in tables or len(tables) >= _WORTH_STAGING:
-        staged = _stage(star.cleaned_crashes, warehouse, "crash_records" in tables, buckets)
+        staged = _stage(star, warehouse, "crash_records" in tables, buckets)
         star = DerivedStar(star.spark, raw, staged, buckets)
     store_tables(star, warehouse, [name for name in tables if not warehouse.has(name)], buckets)
     return star

@@ -179,7 +179,7 @@ _BUILDERS: dict[str, Callable[[DerivedStar], DataFrame]] = {
     "dim_crash_type": lambda star: dimensions.crash_type(star.counted_crashes),
     "dim_season": lambda star: dimensions.season(star.counted_crashes),
     "fact_monthly": lambda star: facts.monthly(star.counted_crashes),
-    "crash_records": lambda star: crash_records(star.cleaned_crashes),
+    "crash_records": lambda star: crash_records(staging.clean_and_spread(star.raw("crashes"))),
     "fact_keyed": lambda star: keyed_facts(star, star.raw("state_populations")),
 }
 

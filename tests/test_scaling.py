@@ -1,8 +1,12 @@
 """Large tables stay where they lie, and no task's share grows with them. The crashes are made up."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from roadtoll import catalog
 from roadtoll.amendments.changes import row_changes
 from roadtoll.amendments.history import CrashHistory
 from roadtoll.amendments.register import CrashRegister
@@ -16,7 +20,8 @@ from roadtoll.quality.queries import warehouse_table_summary
 from roadtoll.reports import standard
 from roadtoll.sources.raw import raw_folder
 from roadtoll.warehouse.rebuild import rebuilt_records
-from tests.helpers import rows, settings, shuffled_rows, write_data_dir
+from roadtoll.warehouse.star import derive_star
+from tests.helpers import plan_of, rows, settings, shuffled_rows, write_data_dir
 
 CRASHES = 2000
 
@@ -106,3 +111,20 @@ def test_the_original_crashes_are_folded_in_tasks_of_a_bounded_size(spark, data_
     store(spark, str(tmp_path)).start(raw_folder(spark, data_dir)("crashes"))
     sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "originals").rglob("part-*")]
     assert sum(sizes) == CRASHES and max(sizes) < 300
+
+
+def test_reports_fold_repeated_crashes_in_tasks_of_a_bounded_size_and_not_in_the_scan(spark, data_dir, small_tasks):
+    crashes = derive_star(spark, data_dir).crashes("state")
+    sizes = [count for _, count in rows(crashes.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == CRASHES and max(sizes) < 300
+    assert "Aggregate" not in plan_of(crashes).partition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "monthly_deaths_forecast",
+    ],
+)
+def test_a_query_on_raw_crashes_takes_more_tasks_for_more_rows(spark, data_dir, small_tasks, name):
+    assert re.search(r"hashpartitioning\(crash_id#[^)]+, 10\)", plan_of(catalog.queries()[name](spark, data_dir)))

@@ -127,6 +127,7 @@ def test_reports_fold_repeated_crashes_in_tasks_of_a_bounded_size_and_not_in_the
         "monthly_rolling_deaths",
         "multi_fatality_model",
         "rate_by_holiday",
+        "state_deaths_per_capita",
     ],
 )
 def test_a_query_on_raw_crashes_takes_more_tasks_for_more_rows(spark, data_dir, small_tasks, name):

@@ -11,6 +11,9 @@ from roadtoll.sources.raw import raw_path, read_raw
 
 REPLAY_BATCHES = 3
 
+# A stream's tasks hold their share of a batch in memory, so a larger table is replayed in more batches.
+BATCH_ROWS_PER_CORE = 250_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -29,12 +32,14 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_
     """A stored raw table as a feed of several batches, for backfilling a streaming job.
 
     A table with enough files is streamed where it lies. A smaller one is first cut into pieces.
+    There are more than ``batches`` if those would give a core over ``BATCH_ROWS_PER_CORE`` rows each.
     """
     table, folder = read_raw(spark, data_dir, name), raw_path(data_dir, name)
-    files = len(table.inputFiles())
+    files, rows = len(table.inputFiles()), table.count()
+    batches = max(batches, math.ceil(rows / (BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
     if files < batches or not folders.is_folder(spark, folder):
         folder = folders.new_work_folder(spark, "feed")
-        rows_per_file = math.ceil(table.count() / batches)
+        rows_per_file = math.ceil(rows / batches)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
         files = folders.count_matches(spark, folder, "part-*")
     return Feed(folder, math.ceil(files / batches))

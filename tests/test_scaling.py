@@ -19,6 +19,7 @@ from roadtoll.plans.load import FULL_LOAD, trial_warehouse
 from roadtoll.quality.queries import warehouse_table_summary
 from roadtoll.reports import standard
 from roadtoll.sources.raw import raw_folder
+from roadtoll.streaming.feeds import replay
 from roadtoll.warehouse.rebuild import rebuilt_records
 from roadtoll.warehouse.star import derive_star
 from tests.helpers import plan_of, rows, settings, shuffled_rows, write_data_dir
@@ -132,3 +133,10 @@ def test_reports_fold_repeated_crashes_in_tasks_of_a_bounded_size_and_not_in_the
 )
 def test_a_query_on_raw_crashes_takes_more_tasks_for_more_rows(spark, data_dir, small_tasks, name):
     assert re.search(r"hashpartitioning\(crash_id#[^)]+, 10\)", plan_of(catalog.queries()[name](spark, data_dir)))
+
+
+def test_a_larger_table_is_replayed_in_more_batches(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("roadtoll.streaming.feeds.BATCH_ROWS_PER_CORE", 200 / spark.sparkContext.defaultParallelism)
+    feed = replay(spark, data_dir, "crashes")
+    sizes = [count for _, count in rows(spark.read.parquet(feed.folder).groupBy("_metadata.file_path").count())]
+    assert sum(sizes) == CRASHES and max(sizes) * feed.files_per_batch <= 200

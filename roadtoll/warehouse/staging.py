@@ -50,9 +50,12 @@ def stage_victims(cleaned_fatalities: DataFrame, cleaned_crashes: DataFrame, joi
 
     The ids are distinct, so an inner join does the work of a semi-join. Spark would move a
     semi-join below an aggregation of the victims, and so shuffle a hot id before it was folded.
+    A plain ``shuffle_join`` is for tables without hot ids. There a semi-join spares each task the set of its ids.
     """
-    kept_ids = cleaned_crashes.select("crash_id").distinct()
-    return join(cleaned_fatalities, kept_ids, ["crash_id"], "inner")
+    kept_ids = cleaned_crashes.select("crash_id")
+    if join is shuffle_join:
+        return join(cleaned_fatalities, kept_ids, ["crash_id"], "left_semi")
+    return join(cleaned_fatalities, kept_ids.distinct(), ["crash_id"], "inner")
 
 
 def _year_fault() -> Column:

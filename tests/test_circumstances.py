@@ -5,7 +5,8 @@ from roadtoll.operators.hot_keys import MIN_HOT_ROWS_SETTING
 from roadtoll.plans.load import trial_warehouse
 from roadtoll.reports.circumstances import INPUTS, flatten_victims
 from roadtoll.reports.queries import victim_circumstances
-from roadtoll.sources.buckets import BUCKETS_SETTING
+from roadtoll.sources.buckets import BUCKETS_SETTING, Buckets
+from roadtoll.warehouse.staging import stage_victims
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -50,3 +51,10 @@ def test_only_a_hot_id_is_shuffled(spark, tmp_path):
         wide = victim_circumstances(spark, data_dir)
     assert len(wide.collect()) == len(victims) and 1000 <= shuffled_rows(wide) < 1100
     assert_matches_sql(wide, "victim_circumstances", data_dir)
+
+
+def test_victims_in_buckets_find_their_crashes_without_a_set_of_all_crash_ids(spark):
+    crashes = frame(spark, "crash_id bigint", [1, 1, 2, None])
+    victims = frame(spark, "crash_id bigint, age double", [(1, 20.0), (1, 20.0), (3, 30.0), (None, 40.0)])
+    kept = stage_victims(victims, crashes, Buckets("crash_id", 2).join)
+    assert rows(kept) == [(1, 20.0), (1, 20.0)] and "Aggregate" not in plan_of(kept)

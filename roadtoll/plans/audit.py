@@ -22,7 +22,7 @@ def audit_warehouse(warehouse: Warehouse, report_dir: str) -> dict[str, DataFram
     tables = warehouse.tables(star_checks.AUDITED_TABLES)
     relations = [(dimension, star_checks.FACT) for dimension in star_checks.CRASH_DIMENSIONS]
     with folders.scratch():
-        census = Census(tables)
+        census = Census(tables, warehouse.buckets("dim_time"))
         years, times = (census.distribution("dim_time", column) for column in ("year", "time"))
         checks = {
             "time_validity": validity.counted_time_faults(years, times),

@@ -21,6 +21,10 @@ def _is_out_of_range(year: Column) -> Column:
     return ~in_period(number) & (number != MISSING_CODE)
 
 
+def _rows_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("row_count"))))
+
+
 def time_faults(rows: DataFrame) -> DataFrame:
     """One row: years outside the reporting period, malformed clock times, and examples of those.
 
@@ -35,13 +39,9 @@ def counted_time_faults(years: DataFrame, times: DataFrame) -> DataFrame:
     """The ``time_faults`` of a table, from the ``row_count`` of each of its years and of its times."""
     is_bad_time = is_malformed_time(F.col("time"))
     examples = times.where(is_bad_time).select("time").distinct().orderBy("time").limit(EXAMPLES)
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("row_count"))))
-
-    return times.agg(rows_where(F.lit(True)).alias("total_rows"), rows_where(is_bad_time).alias("bad_times")).select(
+    return times.agg(_rows_where(F.lit(True)).alias("total_rows"), _rows_where(is_bad_time).alias("bad_times")).select(
         "total_rows",
-        years.agg(rows_where(_is_out_of_range(F.col("year")))).scalar().alias("years_out_of_range"),
+        years.agg(_rows_where(_is_out_of_range(F.col("year")))).scalar().alias("years_out_of_range"),
         "bad_times",
         examples.agg(F.sort_array(F.collect_list("time"))).scalar().alias("sample_times"),
     )
@@ -52,15 +52,18 @@ def date_faults(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFra
 
     The verdict is ``date`` if it has that type already, ``invalid`` if any value cannot be read,
     and otherwise ``convertible``. Nulls are counted, but never make a column invalid.
+    Rows are counted per value first, so each spelling is only read once.
     """
     if_valid = "date" if isinstance(rows.schema[column].dataType, DateType) else "convertible"
-    bad_dates = F.count(column) - F.count("_day")
+    bad_dates = _rows_where(F.isnotnull("_written") & F.isnull("_day"))
     return (
-        rows.withColumn("_day", parse_date(F.col(column)))
+        rows.groupBy(*by, F.col(column).alias("_written"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("_day", parse_date(F.col("_written")))
         .groupBy(*by)
         .agg(
-            F.count("*").alias("total_rows"),
-            F.count_if(F.isnull(column)).alias("null_dates"),
+            _rows_where(F.lit(True)).alias("total_rows"),
+            _rows_where(F.isnull("_written")).alias("null_dates"),
             bad_dates.alias("bad_dates"),
             F.when(bad_dates > 0, "invalid").otherwise(if_valid).alias("verdict"),
             F.min("_day").alias("first_date"),

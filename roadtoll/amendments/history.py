@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import folders
-from roadtoll.amendments.notices import DECODED_NOTICES, decoded, in_force
+from roadtoll.amendments.notices import DECODED_NOTICES, decoded, in_force, spread
 from roadtoll.amendments.register import OriginalCrashes
 from roadtoll.operators.joins import lookup_join, shuffle_join
 from roadtoll.operators.lineage import measure
@@ -40,8 +40,10 @@ class CrashHistory(OriginalCrashes):
         """
         arrived = decoded(raw_notices)
         with self.writing(), folders.scratch():
-            known = lookup_join(self._log.read(), arrived.select("crash_id").distinct(), ["crash_id"], "left_semi")
-            periods = _with_next_issue(_counted(known.unionByName(arrived, allowMissingColumns=True)))
+            stored = self._log.read()
+            known = lookup_join(stored, arrived.select("crash_id").distinct(), ["crash_id"], "left_semi")
+            concerned, every = (rows.unionByName(arrived, allowMissingColumns=True) for rows in (known, stored))
+            periods = _with_next_issue(_counted(spread(concerned, among=every)))
             changed = measure(periods.where("version IS NULL OR NOT valid_to <=> next_issue"))
             if changed.rows:
                 self._lease.check()
@@ -59,5 +61,5 @@ class CrashHistory(OriginalCrashes):
             F.min("issued_at").alias("valid_to"), F.bool_or(F.isnull("issued_at")).alias("has_undated")
         )
         originals = lookup_join(self._originals.read(), firsts, ["crash_id"]).where("has_undated IS NOT TRUE")
-        amended = in_force(_counted(entries)).withColumnRenamed("issued_at", "valid_from")
+        amended = in_force(_counted(spread(entries))).withColumnRenamed("issued_at", "valid_from")
         return amended.unionByName(originals, allowMissingColumns=True).drop("has_undated", "version")

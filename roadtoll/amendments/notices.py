@@ -7,6 +7,7 @@ from roadtoll.functions.crash import in_period
 from roadtoll.operators.joins import shuffle_join
 from roadtoll.operators.ordering import first_row_per_key
 from roadtoll.schemas import CLEAN_CRASHES, NOTICE
+from roadtoll.sources.buckets import Buckets
 from roadtoll.warehouse.staging import decode
 
 WITHDRAW = "withdraw"
@@ -32,6 +33,14 @@ def decoded(raw_notices: DataFrame) -> DataFrame:
     return decode(raw_notices).where("crash_id IS NOT NULL").selectExpr(*DECODED_NOTICES)
 
 
+def spread(notices: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Notices dealt by crash to tasks of a bounded size, since choosing between them sorts all that a task has.
+
+    The tasks are planned from a sample. If the notices are costly to compute, name stored ones that they are ``among``.
+    """
+    return Buckets.plan([notices if among is None else among], "crash_id").gather(notices)
+
+
 def winners(notices: DataFrame) -> DataFrame:
     """The latest notice of each crash."""
     return first_row_per_key(notices, ["crash_id"], PRECEDENCE, descending=True)

@@ -15,6 +15,7 @@ from roadtoll.operators.census import Census
 from roadtoll.operators.hot_keys import MIN_HOT_ROWS_SETTING
 from roadtoll.operators.lattice import Lattice
 from roadtoll.operators.lineage import BROADCAST_LIMIT_SETTING
+from roadtoll.operators.ordering import first_row_per_key
 from roadtoll.plans.load import FULL_LOAD, trial_warehouse
 from roadtoll.quality.queries import warehouse_table_summary
 from roadtoll.reports import standard
@@ -22,7 +23,7 @@ from roadtoll.sources.raw import raw_folder
 from roadtoll.streaming.feeds import replay
 from roadtoll.warehouse.rebuild import rebuilt_records
 from roadtoll.warehouse.star import derive_star
-from tests.helpers import plan_of, rows, settings, shuffled_rows, write_data_dir
+from tests.helpers import plan_of, raw_frame, rows, settings, shuffled_rows, write_data_dir
 
 CRASHES = 2000
 
@@ -140,3 +141,27 @@ def test_a_larger_table_is_replayed_in_more_batches(spark, data_dir, monkeypatch
     feed = replay(spark, data_dir, "crashes")
     sizes = [count for _, count in rows(spark.read.parquet(feed.folder).groupBy("_metadata.file_path").count())]
     assert sum(sizes) == CRASHES and max(sizes) * feed.files_per_batch <= 200
+
+
+@pytest.fixture
+def many_notices(spark):
+    notices = [{"update_id": n, "crash_id": n // 2, "year": "2015"} for n in range(CRASHES)]
+    return raw_frame(spark, "crash_updates", notices).coalesce(1)
+
+
+def _watch_task_sizes(monkeypatch, module):
+    sizes = []
+
+    def choose(notices, *arguments, **options):
+        sizes.extend(count for _, count in rows(notices.groupBy(F.spark_partition_id()).count()))
+        return first_row_per_key(notices, *arguments, **options)
+
+    monkeypatch.setattr(f"roadtoll.amendments.{module}.first_row_per_key", choose)
+    return sizes
+
+
+def test_a_history_sorts_its_notices_in_bounded_tasks(spark, many_notices, tmp_path, small_tasks, monkeypatch):
+    history, sizes = CrashHistory(spark, str(tmp_path)), _watch_task_sizes(monkeypatch, "history")
+    history.add(many_notices)
+    assert sorted(rows(history.versions().select("update_id"))) == [(n,) for n in range(1, CRASHES, 2)]
+    assert max(sizes) < 300

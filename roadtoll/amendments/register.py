@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import folders
-from roadtoll.amendments.notices import DECODED_NOTICES, decoded, in_force, newer_than, winners
+from roadtoll.amendments.notices import DECODED_NOTICES, decoded, in_force, newer_than, spread, winners
 from roadtoll.operators.joins import broadcast_within, lookup_join, skew_safe_join
 from roadtoll.operators.lineage import measure
 from roadtoll.schemas import CLEAN_CRASHES
@@ -74,11 +74,12 @@ class CrashRegister(OriginalCrashes):
 
     def crashes(self, as_of: int | None = None, ids: DataFrame | None = None) -> DataFrame:
         """All crashes in force, or those with some ids. ``update_id`` is null for one that was never amended."""
-        originals, notices = self._originals.read(), self._log.read(as_of=as_of).drop("version")
+        stored = self._log.read(as_of=as_of)
+        originals, notices = self._originals.read(), stored.drop("version")
         if ids is not None:
             originals, notices = (skew_safe_join(rows, ids, ["crash_id"], "left_semi") for rows in (originals, notices))
         untouched = lookup_join(originals, notices.select("crash_id").distinct(), ["crash_id"], "left_anti")
-        return untouched.unionByName(in_force(winners(notices)), allowMissingColumns=True)
+        return untouched.unionByName(in_force(winners(spread(notices, among=stored))), allowMissingColumns=True)
 
     def record(self, raw_notices: DataFrame) -> None:
         """Apply notices without reading anything that is stored, as a stream does with each batch."""
@@ -86,7 +87,7 @@ class CrashRegister(OriginalCrashes):
 
     def merge(self, raw_notices: DataFrame) -> bool:
         """Like ``record``, but store only notices that beat the stored ones. True if there were any."""
-        latest = measure(winners(decoded(raw_notices)))
+        latest = measure(winners(spread(decoded(raw_notices))))
         ids = broadcast_within(latest.frame.select("crash_id"), latest)
         with self.writing():
             fresh = measure(newer_than(latest.frame, skew_safe_join(self._log.read(), ids, ["crash_id"], "left_semi")))

@@ -165,3 +165,10 @@ def test_a_history_sorts_its_notices_in_bounded_tasks(spark, many_notices, tmp_p
     history.add(many_notices)
     assert sorted(rows(history.versions().select("update_id"))) == [(n,) for n in range(1, CRASHES, 2)]
     assert max(sizes) < 300
+
+
+def test_a_register_sorts_its_notices_in_bounded_tasks(spark, many_notices, tmp_path, small_tasks, monkeypatch):
+    register, sizes = CrashRegister(spark, str(tmp_path)), _watch_task_sizes(monkeypatch, "notices")
+    register.merge(many_notices)
+    assert sorted(rows(register.crashes().select("update_id"))) == [(n,) for n in range(1, CRASHES, 2)]
+    assert max(sizes) < 300
